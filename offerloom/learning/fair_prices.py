@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -15,9 +16,11 @@ from offerloom.learning.training import fit_and_save
 from offerloom.operators.catalog import current_deals, listed, priced
 from offerloom.operators.joins import lookup
 from offerloom.operators.ordered import lower_medians
+from offerloom.session import materialize
 from offerloom.sources.tables import Table
 
 COMMON_TERMS = 512
+MISREAD_FACTOR = 100.0  # a price this far off its category has lost a separator or is a glued range
 _LOG_PRICE_LIMIT = 700.0  # beyond this, the price would not be a finite number above zero
 
 
@@ -42,7 +45,7 @@ class PriceModel:
     @classmethod
     def train(cls, listings: DataFrame, folder: str) -> PriceModel:
         """Learn from :func:`usual_prices`, and save to ``folder``."""
-        examples = _with_terms(listings).withColumn("label", F.log("usual_price"))
+        examples = materialize(_with_terms(_with_robust_label(listings)))
         stages = [
             CountVectorizer(inputCol="terms", outputCol="features", vocabSize=COMMON_TERMS),
             LinearRegression(regParam=0.001, standardization=False, solver="normal"),
@@ -80,6 +83,14 @@ def error_report(predicted: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
+def _with_robust_label(listings: DataFrame) -> DataFrame:
+    """The log price as ``label``. A misread price would dominate a least-squares fit, so it counts as typical."""
+    grouped = listings.withColumns({"group": F.struct("category"), "label": F.log("usual_price")})
+    typical = grouped.groupBy("group").agg(F.percentile_approx("label", 0.5).alias("typical"))
+    is_misread = F.abs(F.col("label") - F.col("typical")) > math.log(MISREAD_FACTOR)
+    return lookup(grouped, typical, ["group"]).withColumn("label", F.when(is_misread, F.col("typical")).otherwise(F.col("label")))
+
+
 def _with_terms(listings: DataFrame) -> DataFrame:
     fields = F.array(*(F.concat_ws("", F.lit(f"{name}="), name) for name in ("category", "retailer")))
     return listings.withColumn("terms", F.concat(word_set(F.col("product_name")), fields))

@@ -18,6 +18,8 @@ HOT_KEY_ROWS = 20_000
 # Every key beyond this many has less than a thousandth of the rows and needs no salt.
 MAX_HOT_KEYS = 1_000
 SAMPLE_FRACTION = 0.005
+# Salts are hashed to tasks, so it takes several per task for the shares to even out.
+SALTS_PER_TASK = 8
 TILE_ROWS = 512
 
 
@@ -41,7 +43,7 @@ class Salting:
         counts = rows.select(key.alias("key")).sample(SAMPLE_FRACTION, seed=0).groupBy("key").count()
         frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
         hot = [row.key for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
-        return cls(key.isin(hot), shuffle_partitions(rows.sparkSession) if hot else 1)
+        return cls(key.isin(hot), SALTS_PER_TASK * shuffle_partitions(rows.sparkSession) if hot else 1)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Salt the large side. The salt ignores row order, so a retried task repeats it exactly."""

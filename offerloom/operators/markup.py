@@ -5,6 +5,7 @@ and cleaning them is column logic in :mod:`offerloom.operators.extraction`.
 """
 
 import re
+from collections import defaultdict
 from html import unescape
 
 # Elements that never have content or an end tag.
@@ -117,30 +118,35 @@ class CardFinder:
         """Every match as (selector, [start, end, href]), where its content is ``texts[start:end]``."""
         pieces = _MARKUP.split(html)
         texts, matches = pieces[::4], []
-        open_tags, open_elements, inherited = [], [], 0
+        open_elements, open_counts, inherited = [], defaultdict(int), 0
         for place, (tag, inside) in enumerate(zip(pieces[2::4], pieces[3::4]), 1):
             if tag is None:
                 continue
             if tag[0] == "/":
-                tag = tag[1:].lower()
-                closed = None if tag in open_tags else tag
-                while closed != tag:
-                    closed, (inherited, element) = open_tags.pop(), open_elements.pop()
+                # An end tag closes whatever is still open inside its element; a stray one is ignored.
+                tag, closed = tag[1:].lower(), None
+                while open_counts[tag] and closed != tag:
+                    closed, inherited, element = open_elements.pop()
+                    open_counts[closed] -= 1
                     element[1] = place
                 continue
             tag, passed, href, is_empty = self._memo.get((tag, inside)) or self._read_tag(tag, inside)
             reached = passed & (self._first_steps | inherited << 1)
             element = [place, place if is_empty else len(texts), href]
-            matched = reached & self._any_last_step
-            while matched:
-                matches.append((self._last_steps[matched & -matched], element))
-                matched &= matched - 1
+            if reached & self._any_last_step:
+                matches.extend((selector, element) for selector in self._selectors_ending(reached))
             if not is_empty:
-                open_tags.append(tag)
-                open_elements.append((inherited, element))
+                open_elements.append((tag, inherited, element))
+                open_counts[tag] += 1
                 inherited |= reached
         return matches, texts
 
+    def _selectors_ending(self, reached):
+        """The selectors with a chain that ends in one of these steps, each once."""
+        if reached not in self._memo:
+            self._memo[reached] = {selector for bit, selector in self._last_steps.items() if bit & reached}
+        return self._memo[reached]
+
     def _read_tag(self, tag, inside):
         """A start tag's name, the steps it passes, its href and whether it is empty. Most tags recur."""
         attributes, unquoted = {"": tag.lower()}, ""

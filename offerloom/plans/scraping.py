@@ -2,30 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.functions.ids import stable_id
 from offerloom.functions.times import parse_iso_time
-from offerloom.operators import extraction, offers
+from offerloom.operators import extraction
 from offerloom.operators.extraction import OFFER_FIELDS
-from offerloom.operators.joins import lookup
+from offerloom.operators.offers import DEFAULT_CATEGORY, DEFAULT_CURRENCY, MESSAGE_LIMIT
 from offerloom.operators.profiles import CASCADE, DOCUMENT_ORDER, fetch_list
 from offerloom.plans.common import output_folder, save
 from offerloom.session import cached
-from offerloom.sources.files import Files
 from offerloom.sources.inputs import read_table
-from offerloom.sources.outbox import Outbox
-from offerloom.sources.snapshots import write_snapshot
+from offerloom.sources.producer import ScrapeOutput
 from offerloom.sources.store import DealStore
-from offerloom.sources.tables import KeyedTable, Table
 from offerloom.sources.topic import open_topic
 from offerloom.streaming.ingest import DealIngest
 
-SUMMARY = """
-    run_id bigint, retailer_no int, line_no int, retailer string, deal_count bigint, title_line string,
-    price_line string, url_line string"""
-
 
 def search_urls(spark: SparkSession, tables: str) -> DataFrame:
     """List the addresses that a crawler must fetch: each run's search at every retailer."""
@@ -93,7 +85,9 @@ def scrape_run_ingest(
     profiles: str | None = None,
     card_cap: int | None = None,
     offer_cap: int | None = None,
-    message_limit: int = offers.MESSAGE_LIMIT,
+    message_limit: int = MESSAGE_LIMIT,
+    currency: str = DEFAULT_CURRENCY,
+    category: str = DEFAULT_CATEGORY,
 ) -> DataFrame:
     """Run the whole producer: extract each page's leading offers, then save, summarise and publish them.
 
@@ -102,19 +96,12 @@ def scrape_run_ingest(
     tables, and the two caps override theirs. A rerun passes on only the offers that are new.
     """
     folder = output_folder(spark, output, "scrape_run_ingest")
+    pages = extraction.read_pages(*_pages_and_profiles(spark, tables, profiles))
     leading = extraction.leading_offers(card_cap, offer_cap)
-    outbox = _fill_outbox(spark, tables, folder, leading, profiles, message_limit)
-
-    summary = KeyedTable(spark, f"{folder}/summary", SUMMARY, ["run_id", "retailer", "line_no"])
-    for label, load in outbox.loads_missing_from(summary.log):
-        snapshots = f"{folder}/snapshots/{label}"
-        if not Files(spark, snapshots).glob(f"{snapshots}/all_deals_*"):
-            write_snapshot(offers.to_snapshot(offers.as_shown(load)), snapshots)
-        whole_runs = lookup(outbox.read(), load.select("run_id").distinct(), ["run_id"], "left_semi")
-        summary.upsert(offers.summary_lines(offers.as_shown(whole_runs), ["run_order", "page_id", "position"]), label)
-
-    outbox.send(open_topic(spark, topic or f"{folder}/topic"))
-    return outbox.read().select(
+    scrape = ScrapeOutput(spark, folder).add_pages(pages, read_table(spark, tables, "scrape_runs"), leading, message_limit)
+    scrape.save_and_summarize(currency, category)
+    scrape.outbox.send(open_topic(spark, topic or f"{folder}/topic"))
+    return scrape.outbox.read().select(
         "page_id", "position", "run_id", "deal_id", "user_id", "retailer", "item", "price", "discount", "url", "event_time"
     )
 
@@ -123,7 +110,8 @@ def pages_to_store(spark: SparkSession, tables: str, output: str | None = None,
     """Run producer and consumer in turn: publish all offers of the pages, and stream them into ``store``."""
     folder = output_folder(spark, output, "pages_to_store")
     log = open_topic(spark, topic or f"{folder}/topic")
-    _fill_outbox(spark, tables, folder, F.col("offers")).send(log)
+    pages = extraction.read_pages(*_pages_and_profiles(spark, tables))
+    ScrapeOutput(spark, folder).add_pages(pages, read_table(spark, tables, "scrape_runs")).outbox.send(log)
 
     store = DealStore(spark, f"{folder}/store")
     DealIngest(spark, store, f"{folder}/checkpoint").run(log.read_stream())
@@ -140,23 +128,3 @@ def _offers_of_mode(spark: SparkSession, tables: str, mode: str) -> DataFrame:
     pages, profiles = _pages_and_profiles(spark, tables)
     profiles = profiles.where(F.col("extract_mode") == mode)
     return extraction.offer_rows(extraction.read_pages(extraction.pages_of(pages, profiles), profiles))
-
-
-def _fill_outbox(
-    spark: SparkSession,
-    tables: str,
-    folder: str,
-    chosen: Column,
-    profiles: str | None = None,
-    message_limit: int = offers.MESSAGE_LIMIT,
-) -> Outbox:
-    """Record a message for every valid one of the ``chosen`` offers, and the pages that gave none."""
-    with cached(extraction.read_pages(*_pages_and_profiles(spark, tables, profiles))) as pages:
-        Table(spark, f"{folder}/failed_pages").append_new(extraction.barren_pages(pages), ["page_id"])
-        valid = offers.only_valid(extraction.offer_rows(pages, chosen)).select(
-            *("page_id", "position", "run_id", "run_order", "original_price", *OFFER_FIELDS),
-            stable_id("card", "page_id", "position").alias("deal_id"),
-            F.col("fetched_at").alias("scraped_at"),
-        )
-        messages = offers.to_messages(offers.with_users(valid, read_table(spark, tables, "scrape_runs")))
-        return Outbox(spark, f"{folder}/outbox").add(messages, message_limit)

@@ -24,8 +24,8 @@ _ORIGIN = {"msg_time": "timestamp", "msg_partition": "int", "msg_offset": "bigin
 class DealStore:
     """The namespace at ``location`` with the tables ``deals`` and ``recommended_deals``.
 
-    Beside them lie ``rejects``, the faulty records that ingest met, and ``quarantine``, the
-    batches of good messages that could not be written.
+    Beside them lie ``rejects``, the faulty records that ingest met; ``quarantine``, the batches of
+    good messages that could not be written; and ``retries``, those of them that were written later.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -42,6 +42,7 @@ class DealStore:
         self.recommendations = recommendation_table(spark, location)
         self.rejects = Table(spark, f"{location}/rejects", f"{TABLES['deal_topic']}, reason string, dropped boolean")
         self.quarantine = Table(spark, f"{location}/quarantine", f"{versions}, error string")
+        self.retries = Table(spark, f"{location}/retries", "batch_id bigint, messages bigint")
 
     def create(self) -> DealStore:
         """Create whichever of the two tables is absent. Existing rows are never touched."""

@@ -108,10 +108,6 @@ class Table:
     def read_last_write(self) -> DataFrame:
         return self.read_versions(self.versions()[-1:])
 
-    def loads(self) -> Iterator[tuple[str, DataFrame]]:
-        """The label and rows of each write, oldest first."""
-        return ((version.label, self.read_versions([version])) for version in self.live_versions())
-
     def loads_missing_from(self, consumer: Table) -> Iterator[tuple[str, DataFrame]]:
         """The label and rows of each write after the last one that ``consumer`` has a label of."""
         done = {version.label for version in consumer.versions()}

@@ -72,8 +72,9 @@ class DealIngest(StreamJob):
 
     def retry_quarantine(self) -> None:
         """Write the quarantined batches again, while the stream is stopped. Newer versions of a deal stay."""
-        for label, messages in self.store.quarantine.loads():
+        for label, messages in self.store.quarantine.loads_missing_from(self.store.retries):
             self.write(messages.drop("error"), label)
+            self.store.retries.append(messages.groupBy("batch_id").agg(F.count("*").alias("messages")), label)
 
     def outcomes(self) -> DataFrame:
         """Whether each message since the last compaction was ``stored`` or ``quarantined`` when it first came.
