@@ -18,13 +18,13 @@ _GROUPING_SEPARATOR = rf"{SPACE}|[.,](?!{DIGIT}{{1,2}}\z)"
 
 
 def price_characters(shown: Column) -> Column:
-    """A shown price without its words and symbols; null if nothing else is left."""
-    return F.nullif(strip(F.regexp_replace(shown, f"[^{DIGIT}.,{SPACE}]+", "")), F.lit(""))
+    """A shown price without its words and symbols."""
+    return strip(F.regexp_replace(shown, f"[^{DIGIT}.,{SPACE}]+", ""))
 
 
 def price_text(shown: Column) -> Column:
     """:func:`price_characters` in the form that offers carry, with ``N/A`` for nothing."""
-    return F.coalesce(price_characters(shown), F.lit(NOT_AVAILABLE))
+    return F.coalesce(F.nullif(price_characters(shown), F.lit("")), F.lit(NOT_AVAILABLE))
 
 
 def price_value(shown: Column) -> Column:

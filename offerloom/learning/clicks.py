@@ -11,7 +11,7 @@ from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.learning.training import chance_of_yes, fit_and_save
+from offerloom.learning.training import NothingToLearn, chance_of_yes, fit_and_save
 from offerloom.operators.browsing import CLICK, EVENT_WEIGHTS, PURCHASE, VIEW, is_event, with_deal
 from offerloom.operators.feedback import PAIR
 from offerloom.operators.joins import lookup
@@ -67,7 +67,7 @@ class ClickModel:
         history = materialize(history)
         base_rate = history.agg(F.avg("label")).first()[0]
         if base_rate is None:
-            raise ValueError("there are no views to learn from")
+            raise NothingToLearn("there are no views to learn from")
         excess = F.col("label") - base_rate
         users = history.groupBy("user_id").agg(F.count("*").alias("views"), F.sum(excess).alias("excess_clicks"))
         interests = history.groupBy("user_id", "category").agg(F.count("*").alias("category_views"))

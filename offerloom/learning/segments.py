@@ -8,12 +8,11 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.learning.training import fit_and_save
+from offerloom.learning.training import NothingToLearn, fit_and_save
+from offerloom.operators.browsing import MAX_CATEGORIES
 from offerloom.operators.joins import lookup
 from offerloom.session import collect_at_most, materialize
 
-MAX_CATEGORIES = 10_000
-
 
 def assign_segments(affinity: DataFrame, segments: int, folder: str) -> tuple[DataFrame, DataFrame]:
     """Cluster users with k-means, and save the model to ``folder``.
@@ -23,7 +22,7 @@ def assign_segments(affinity: DataFrame, segments: int, folder: str) -> tuple[Da
     """
     found = collect_at_most(affinity.select("category").distinct(), MAX_CATEGORIES, "categories")
     if not found:
-        raise ValueError("no user has browsed a category")
+        raise NothingToLearn("no user has browsed a category")
     categories = F.lit(sorted(row.category for row in found))
     shares = affinity.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("category", "affinity"))).alias("shares"))
     interests = F.transform(categories, lambda category: F.zeroifnull(F.try_element_at("shares", category)))

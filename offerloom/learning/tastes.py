@@ -1,104 +1,88 @@
-"""Recommending unseen listings from everyone's browsing, in two stages.
+"""Recommending unseen listings from everyone's browsing.
 
-Scoring every listing for every user is out of reach, so candidates are first retrieved: the
-recently popular listings of the categories that a user browses. A matrix factorisation (implicit
-ALS) then weighs each candidate by what similar shoppers liked.
+The chance that a user visits a listing is modelled as their *taste* for its category, times the
+listing's recent *share* of that category's visits. A taste blends the user's own visits with what
+a matrix factorisation (implicit ALS) expects from similar shoppers. Since all users rank a
+category alike, their exact best listings are found without scoring every listing for every user.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerloom.functions.times import DAY, elapsed
-from offerloom.operators.browsing import of_known_shoppers, weighted_events, with_deal
+from offerloom.learning.training import NothingToLearn
+from offerloom.operators.browsing import MAX_CATEGORIES, of_known_shoppers, weighted_events
 from offerloom.operators.catalog import listed
 from offerloom.operators.joins import lookup
 from offerloom.operators.ordered import number_rows
 from offerloom.operators.ranking import top_k
-from offerloom.operators.recommend import ANY_CATEGORY, LIST_LENGTH, category_pool
-from offerloom.session import materialize, shuffle_partitions
+from offerloom.operators.recommend import LIST_LENGTH
+from offerloom.session import collect_at_most, materialize, shuffle_partitions, tasks_for
 from offerloom.sources.tables import Table
 
+RANK = 8
 HALF_LIFE = 14 * DAY  # of a visit's part in a listing's popularity
-PRIOR_VISITS = 3.0  # every user is taken to have made this many visits like an average shopper
+BORROWED_VISITS = 12  # the factorisation has as much say in a taste as this many visits of the user's own
+
 _PAIR = ["user_no", "listing_no"]
+_LEAST_PREFERENCE = 0.001
 _PLACES_PER_TASK = 10_000
 
 
 def interactions(events: DataFrame, deals: DataFrame) -> DataFrame:
     """The weighted events of signed-in users on listings."""
-    return with_deal(weighted_events(of_known_shoppers(events), "event_time"), listed(deals), "product_url", "category")
+    return weighted_events(of_known_shoppers(events), listed(deals), "product_url", "category")
 
 
 @dataclass(frozen=True)
 class TasteModel:
-    """The factorisation, and the tables from which candidates are retrieved."""
+    """The tables that a training leaves behind."""
 
-    factors: ALSModel
     users: DataFrame
-    listings: DataFrame  # numbered from the largest audience down
+    listings: DataFrame  # numbered from the largest audience down, and placed by share within their category
     visits: DataFrame
-    pools: DataFrame  # each category's listings, and all listings, by falling popularity
-
-    _TABLES = ("users", "listings", "visits", "pools")
+    tastes: DataFrame
 
     @classmethod
     def train(cls, history: DataFrame, now: Column, folder: str) -> TasteModel:
         """Learn from the :func:`interactions` in ``history``, and save to ``folder``."""
-        spark = history.sparkSession
 
         def saved(name: str, rows: DataFrame) -> DataFrame:
-            return Table(spark, f"{folder}/{name}").replace(rows).read()
+            return Table(history.sparkSession, f"{folder}/{name}").replace(rows).read()
 
-        visits = materialize(
+        pairs = materialize(
             history.groupBy("user_id", "product_url").agg(
                 F.log1p(F.sum("weight")).alias("strength"),
                 F.pow(0.5, elapsed(F.max("event_time"), now) / HALF_LIFE).alias("freshness"),
                 F.max("category").alias("category"),
             )
         )
-        listings = visits.groupBy("product_url").agg(
-            F.count("*").alias("audience"),
-            F.sum("freshness").alias("popularity"),
-            category_pool(F.mode("category", deterministic=True)).alias("pool"),
-        )
-        listings = saved("listings", number_rows(listings, [], [F.desc("audience"), "product_url"], "listing_no"))
-        users = saved("users", number_rows(visits.select("user_id").distinct(), [], ["user_id"], "user_no"))
-        numbered = lookup(lookup(visits, users, ["user_id"]), listings, ["product_url"])
-        visits = saved("visits", numbered.select(*_PAIR, "pool", "strength"))
-
-        members = listings.withColumn("pool", _own_and_open_pool())
-        totals = members.groupBy("pool").agg(F.sum("popularity").alias("total"))
-        places = lookup(number_rows(members, ["pool"], [F.desc("popularity"), "listing_no"], "place"), totals, ["pool"])
-        pools = saved("pools", places.select("pool", "place", "listing_no", F.try_divide("popularity", "total").alias("share")))
-
-        blocks = shuffle_partitions(spark)
-        als = ALS(rank=8, maxIter=6, regParam=0.1, alpha=5.0, implicitPrefs=True, seed=0)
-        als.setParams(userCol="user_no", itemCol="listing_no", ratingCol="strength", numUserBlocks=blocks, numItemBlocks=blocks)
-        als.fit(visits).save(f"{folder}/factors")
-        return cls(ALSModel.load(f"{folder}/factors"), users, listings, visits, pools)
+        if pairs.isEmpty():
+            raise NothingToLearn("no signed-in user has visited a listing")
+        users = saved("users", number_rows(pairs.select("user_id").distinct(), [], ["user_id"], "user_no"))
+        listings = saved("listings", _ranked_listings(pairs))
+        numbered = lookup(lookup(pairs.drop("category"), users, ["user_id"]), listings, ["product_url"])
+        visits = saved("visits", numbered.select(*_PAIR, "category", "strength"))
+        factors = _factorize(visits)
+        factors.save(f"{folder}/factors")
+        return cls(users, listings, visits, saved("tastes", _tastes(factors, listings, visits)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TasteModel:
-        return cls(ALSModel.load(f"{folder}/factors"), *(Table(spark, f"{folder}/{name}").read() for name in cls._TABLES))
+        return cls(*(Table(spark, f"{folder}/{table.name}").read() for table in fields(cls)))
 
     def recommend(self, k: int = LIST_LENGTH) -> DataFrame:
-        """Each user's ``k`` best listings among those they have not visited, with a ``score``."""
-        tastes = self.visits.withColumn("pool", _own_and_open_pool()).groupBy("user_no", "pool").count()
-        pull = F.when(F.col("pool") == ANY_CATEGORY, PRIOR_VISITS).otherwise(F.col("count"))
-        retrieved = (
-            lookup(_leading_places(tastes, F.col("count") + k), self.pools, ["pool", "place"])
-            .groupBy(*_PAIR)
-            .agg(F.sum(pull * F.zeroifnull("share")).alias("expected_visits"))
-            .join(self.visits, _PAIR, "left_anti")
-        )
-        score = F.col("expected_visits") * F.exp(F.nanvl("prediction", F.lit(0.0)))
-        scored = self.factors.transform(retrieved).withColumn("score", score)
-        return self._named(top_k(scored, ["user_no"], [F.desc("score"), "listing_no"], k), "score")
+        """Each user's ``k`` likeliest listings among those they have not visited, with a ``score``."""
+        places = _leading_places(self.tastes, F.col("visited") + k)
+        contenders = lookup(places, self.listings.select("category", "place", "listing_no", "share"), ["category", "place"])
+        scored = contenders.select(*_PAIR, (F.col("taste") * F.col("share")).alias("score"))
+        best = top_k(scored.join(self.visits, _PAIR, "left_anti"), ["user_no"], [F.desc("score"), "listing_no"], k)
+        return self._named(best, "score")
 
     def most_popular(self, k: int = LIST_LENGTH) -> DataFrame:
         """The lists to beat: each user's ``k`` unvisited listings with the largest audience."""
@@ -109,7 +93,7 @@ class TasteModel:
     def hit_report(self, lists: DataFrame, later: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         """Of the users who ``later`` visit a listing new to them, how many had one in their list."""
         pair = ["user_id", "product_url"]
-        visited = lookup(later.select(*pair).distinct(), self.users, ["user_id"])
+        visited = lookup(materialize(later.select(*pair).distinct()), self.users, ["user_id"])
         visited = lookup(visited, self.listings.select("product_url", "listing_no"), ["product_url"], "left")
         discoveries = lookup(visited, self.visits, _PAIR, "left_anti")
         rivals = {"model": lists, "popular": self.most_popular(k)}
@@ -123,17 +107,56 @@ class TasteModel:
         )
 
     def _named(self, lists: DataFrame, *columns: str) -> DataFrame:
-        named = lookup(lists.join(self.users, "user_no"), self.listings, ["listing_no"])
+        named = lookup(lists.join(self.users, "user_no"), self.listings.select("listing_no", "product_url"), ["listing_no"])
         return named.select("user_id", "rank_no", "product_url", *columns)
 
 
-def _own_and_open_pool() -> Column:
-    return F.explode(F.array_compact(F.array("pool", F.lit(ANY_CATEGORY))))
+def _ranked_listings(pairs: DataFrame) -> DataFrame:
+    listings = pairs.groupBy("product_url").agg(
+        F.count("*").alias("audience"),
+        F.sum("freshness").alias("popularity"),
+        F.coalesce(F.mode("category", deterministic=True), F.lit("")).alias("category"),
+    )
+    numbered = number_rows(listings, [], [F.desc("audience"), "product_url"], "listing_no")
+    placed = number_rows(numbered, ["category"], [F.desc("popularity"), "listing_no"], "place")
+    totals = materialize(numbered.groupBy("category").agg(F.sum("popularity").alias("total")))
+    return lookup(placed, totals, ["category"]).withColumn("share", F.zeroifnull(F.try_divide("popularity", "total")))
+
+
+def _factorize(visits: DataFrame) -> ALSModel:
+    als = ALS(rank=RANK, maxIter=6, regParam=0.1, alpha=5.0, implicitPrefs=True, seed=0)
+    als.setParams(userCol="user_no", itemCol="listing_no", ratingCol="strength")
+    return als.setNumBlocks(tasks_for(visits)).fit(visits)
+
+
+def _tastes(factors: ALSModel, listings: DataFrame, visits: DataFrame) -> DataFrame:
+    """Every user's ``taste`` for every category, and how many of its listings they have ``visited``."""
+    centre = F.array(*(F.sum(F.col("share") * F.col("features")[axis]) for axis in range(RANK)))
+    categories = materialize(
+        listings.join(factors.itemFactors, F.col("id") == F.col("listing_no"))
+        .groupBy("category")
+        .agg(F.sum("popularity").alias("popularity"), centre.alias("centre"))
+    )
+    collect_at_most(categories.select("category"), MAX_CATEGORIES, "categories")
+    all_categories = categories.agg(F.collect_list(F.struct(*categories.columns))).scalar()
+
+    preference = sum(F.col("features")[axis] * F.col("centre")[axis] for axis in range(RANK))
+    expected = factors.userFactors.select("*", F.inline(all_categories)).select(
+        F.col("id").cast("long").alias("user_no"),
+        "category",
+        (F.col("popularity") * F.greatest(preference, F.lit(_LEAST_PREFERENCE))).alias("expected"),
+    )
+    own = visits.groupBy("user_no", "category").agg(F.count("*").alias("visited"))
+    user = Window.partitionBy("user_no")
+    borrowed = BORROWED_VISITS * F.col("expected") / F.sum("expected").over(user)
+    taste = (F.col("visited") + borrowed) / (F.sum("visited").over(user) + BORROWED_VISITS)
+    both = expected.join(own, ["user_no", "category"], "left").fillna({"visited": 0})
+    return both.select("user_no", "category", "visited", taste.alias("taste"))
 
 
 def _leading_places(rows: DataFrame, depth: Column) -> DataFrame:
     """Each row once for every ``place`` from 1 to ``depth``. A very deep row is shared among tasks."""
     stretches = rows.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_TASK))))
     places = F.sequence("first", F.least(depth, F.col("first") + _PLACES_PER_TASK - 1))
-    spread = stretches.repartition(shuffle_partitions(rows.sparkSession), "user_no", "first")
+    spread = stretches.repartition(shuffle_partitions(rows.sparkSession), *stretches.columns)
     return spread.withColumn("place", F.explode(places)).drop("first")

@@ -15,11 +15,13 @@ from offerloom.operators.graphs import page_rank, with_node_ids
 from offerloom.operators.joins import lookup
 from offerloom.operators.ordered import in_order, previous
 from offerloom.schemas import DEFAULT_USER, FEED_THRESHOLD
+from offerloom.session import materialize
 
 VIEW, CLICK, PURCHASE = "view", "click", "purchase"
 EVENT_WEIGHTS = {VIEW: 1, CLICK: 2, PURCHASE: 5}
 SESSION_GAP = 30 * MINUTE
 DEEP_DISCOUNT = 40
+MAX_CATEGORIES = 10_000  # checked wherever all categories are held side by side
 
 
 def is_event(*event_types: str) -> Column:
@@ -37,21 +39,22 @@ def of_known_shoppers(events: DataFrame) -> DataFrame:
     return events.where(F.col("user_id") != DEFAULT_USER)
 
 
-def weighted_events(events: DataFrame, *columns: str) -> DataFrame:
-    """Each view, click and purchase of a user once, with its ``weight`` and the given further columns."""
-    relevant = events.where(is_event(*EVENT_WEIGHTS) & F.col("user_id").isNotNull())
-    return relevant.select("event_id", "user_id", "deal_id", event_weight().alias("weight"), *columns).distinct()
-
-
 def with_deal(rows: DataFrame, deals: DataFrame, *fields: str, how: str = "inner") -> DataFrame:
     """Add ``fields`` of the snapshot row that each row's ``deal_id`` points to."""
     return lookup(rows, deals.select(F.col("id").alias("deal_id"), *fields), ["deal_id"], how)
 
 
+def weighted_events(events: DataFrame, deals: DataFrame, *fields: str) -> DataFrame:
+    """Each view, click and purchase of a user on a known deal, once, with its ``weight`` and the deal's ``fields``."""
+    relevant = events.where(is_event(*EVENT_WEIGHTS) & F.col("user_id").isNotNull())
+    weighted = relevant.select("event_id", "user_id", "deal_id", "event_time", event_weight().alias("weight"))
+    return with_deal(weighted, deals, *fields).drop("deal_id").distinct()
+
+
 def category_affinity(events: DataFrame, deals: DataFrame) -> DataFrame:
     """Each user's event ``weight`` per category, their ``total``, and the share, ``affinity``."""
     weights = (
-        with_deal(weighted_events(events), deals.where(F.col("category").isNotNull()), "category")
+        weighted_events(events, deals.where(F.col("category").isNotNull()), "category")
         .groupBy("user_id", "category")
         .agg(F.sum("weight").alias("weight"))
         # By now even the busiest user has only one row per category.
@@ -143,9 +146,9 @@ def category_reach(events: DataFrame, deals: DataFrame, days: int = 7) -> DataFr
 def rank_listings(events: DataFrame, deals: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank ``score`` of each viewed listing, where a link is a step from one view to the next."""
     views = of_known_shoppers(events).where(is_event(VIEW)).select("event_id", "user_id", "deal_id", "event_time")
-    visits = with_deal(views.distinct(), listed(deals), "product_url").drop("deal_id")
+    visits = with_deal(views, listed(deals), "product_url").drop("deal_id").distinct()
     trails = in_order(visits, ["user_id"], ["event_time", "event_id"])
-    steps = (
+    steps = materialize(
         trails.scan(came_from=previous(F.col("product_url")), left_at=previous(F.col("event_time")))
         .rows.where(F.col("came_from") != F.col("product_url"))
         .where(elapsed(F.col("left_at"), F.col("event_time")) <= SESSION_GAP)

@@ -176,16 +176,20 @@ def discount_cube(deals: DataFrame) -> DataFrame:
         F.count(price).alias("priced"),
         F.sum(price).alias("price_sum"),
     )
-    cube = listings.cube("retailer", "category").agg(
-        F.get(F.lit(["both", "retailer", "category", "all"]), F.grouping_id().cast("int")).alias("grain"),
-        F.sum("deals").alias("deal_count"),
-        F.sum("discounted").alias("discounted_count"),
-        F.sum("in_feed").alias("feed_count"),
+    measures = [
+        F.zeroifnull(F.sum("deals")).alias("deal_count"),
+        F.zeroifnull(F.sum("discounted")).alias("discounted_count"),
+        F.zeroifnull(F.sum("in_feed")).alias("feed_count"),
         F.count_distinct("listing").alias("listing_count"),
         F.try_divide(F.sum("pct_sum"), F.sum("discounted")).alias("mean_pct"),
         F.max("max_pct").alias("max_pct"),
         F.try_divide(F.sum("price_sum"), F.sum("priced")).alias("mean_price"),
-    )
+    ]
+    grain = F.get(F.lit(["both", "retailer", "category"]), F.grouping_id().cast("int"))
+    grouped = listings.groupingSets([["retailer", "category"], ["retailer"], ["category"]], "retailer", "category")
+    # The overall row is an aggregate of its own, because a cube of no rows would lack it.
+    overall = listings.agg(F.lit("all").alias("grain"), *measures)
+    cube = grouped.agg(grain.alias("grain"), *measures).unionByName(overall, allowMissingColumns=True)
     return cube.select("grain", *cube.drop("grain").columns)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructField, StructType
 
 from offerloom.functions.links import absolute_link
 from offerloom.functions.prices import discount_text, percent_off, price_characters, price_value
-from offerloom.functions.text import cut, has_digit, squeeze, strip
+from offerloom.functions.text import cut, has_digit, or_empty, squeeze, strip
 from offerloom.functions.times import day_number
 from offerloom.operators import markup
 from offerloom.operators.ordered import in_order, running_total
@@ -93,58 +93,86 @@ def find_cards(pages: DataFrame, profiles: DataFrame, *, read_fields: bool = Tru
 
 def read_pages(pages: DataFrame, profiles: DataFrame) -> DataFrame:
     """:func:`find_cards`, with each page's ``card_count`` and its array of ``offers`` for the cards."""
-    offers = F.when(F.col("extract_mode") == CASCADE, _cascade_offers()).otherwise(_document_order_offers())
-    return find_cards(pages, profiles).withColumns({"card_count": F.size("cards"), "offers": offers}).drop("cards")
+    usable = F.filter(_card_readings(), lambda reading: _defect(reading).isNull())
+    found = find_cards(pages, profiles)
+    return found.withColumns({"card_count": F.size("cards"), "offers": F.transform(usable, _with_discount)}).drop("cards")
+
+
+def faulty_cards(pages: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The cards that gave no offer or a doubtful one, with what was read from them and the first ``reason``."""
+    reading = F.col("reading")
+    doubt = (
+        F.when((F.col("extract_mode") == CASCADE) & ~_QUALIFIES["title"](reading["item"]), "short_title")
+        .when(~has_digit(reading["price"]), "unreadable_price")
+        .when(reading["url"] == "", "no_link")
+    )
+    cards = find_cards(pages, profiles).withColumn("reading", F.explode(_card_readings()))
+    return cards.select(
+        "page_id",
+        "reading.position",
+        "retailer",
+        *(f"reading.{name}" for name in ("item", "price", "url")),
+        F.coalesce(_defect(reading), doubt).alias("reason"),
+        _defect(reading).isNotNull().alias("dropped"),
+    ).where(F.col("reason").isNotNull())
 
 
-def _offered(card: Column, field: str) -> Column:
-    """The values that a field's selectors offer, in the order of the selectors."""
-    matches = F.sort_array(card[field])
-    return matches["href"] if field == "link" else F.transform(matches["texts"], lambda texts: squeeze(_joined(texts)))
+def _card_readings() -> Column:
+    """What each of a page's cards says, usable or not."""
+    by_cascade = F.when(F.col("extract_mode") == CASCADE, F.transform("cards", _read_by_cascade))
+    return by_cascade.otherwise(F.transform("cards", _read_in_document_order))
 
 
-def _joined(texts: Column) -> Column:
-    return F.array_join(texts, "")
-
+def _read_by_cascade(card: Column, position: Column) -> Column:
+    """Each field is the first value that qualifies, cleaned; or else the last value offered, as it is."""
 
-def _cascade_offers() -> Column:
-    def chosen(card: Column, field: str, clean: Callable[[Column], Column]) -> Column:
+    def chosen(field: str, clean: Callable[[Column], Column]) -> Column:
         offered = _offered(card, field)
         winner = F.get(F.filter(offered, _QUALIFIES[field]), 0)
         return F.coalesce(clean(winner), F.try_element_at(offered, F.lit(-1)))
 
-    def offer(card: Column, position: Column) -> Column:
-        return F.struct(
-            position.alias("position"),
-            chosen(card, "title", lambda title: cut(title, TITLE_LIMIT)).alias("item"),
-            chosen(card, "price", price_characters).alias("price"),
-            F.lit(None).cast("string").alias("original_price"),
-            chosen(card, "link", lambda href: absolute_link(href, F.col("base_url"))).alias("url"),
-            F.lit(NOT_AVAILABLE).alias("discount"),
-        )
+    return F.struct(
+        position.alias("position"),
+        chosen("title", lambda title: cut(title, TITLE_LIMIT)).alias("item"),
+        chosen("price", price_characters).alias("price"),
+        F.lit(None).cast("string").alias("original_price"),
+        chosen("link", lambda href: absolute_link(href, F.col("base_url"))).alias("url"),
+    )
 
-    return F.filter(F.transform("cards", offer), lambda found: (found["item"] != "") & (found["price"] != ""))
 
+def _read_in_document_order(card: Column, position: Column) -> Column:
+    """Each field is the card's first match, so an old price that is shown first is taken for the price."""
+    title, price, old_price = (F.get(card[field], 0) for field in ("title", "price", "old_price"))
+    return F.struct(
+        position.alias("position"),
+        cut(_joined(F.transform(title["texts"], strip)), TITLE_LIMIT).alias("item"),
+        price_characters(_joined(price["texts"])).alias("price"),
+        F.nullif(price_characters(_joined(old_price["texts"])), F.lit("")).alias("original_price"),
+        absolute_link(title["href"], F.col("base_url")).alias("url"),
+    )
 
-def _document_order_offers() -> Column:
-    def offer(card: Column, position: Column) -> Column:
-        title, price, old_price = (F.get(card[field], 0) for field in ("title", "price", "old_price"))
-        return F.struct(
-            position.alias("position"),
-            cut(_joined(F.transform(title["texts"], strip)), TITLE_LIMIT).alias("item"),
-            price_characters(_joined(price["texts"])).alias("price"),
-            price_characters(_joined(old_price["texts"])).alias("original_price"),
-            absolute_link(title["href"], F.col("base_url")).alias("url"),
-        )
 
-    def with_discount(found: Column) -> Column:
-        percent = percent_off(price_value(found["original_price"]), price_value(found["price"]))
-        return found.withField("discount", discount_text(percent))
+def _offered(card: Column, field: str) -> Column:
+    """The values that a field's selectors offer, in the order of the selectors."""
+    matches = F.sort_array(card[field])
+    return matches["href"] if field == "link" else F.transform(matches["texts"], lambda texts: squeeze(_joined(texts)))
 
-    usable = F.filter(
-        F.transform("cards", offer), lambda found: (F.length(found["item"]) >= 3) & found["price"].isNotNull()
-    )
-    return F.transform(usable, with_discount)
+
+def _joined(texts: Column) -> Column:
+    return F.array_join(texts, "")
+
+
+def _defect(reading: Column) -> Column:
+    """Why a card's reading is no offer, or null if it is one."""
+    shortest_title = F.when(F.col("extract_mode") == CASCADE, 1).otherwise(3)
+    no_title = F.length(or_empty(reading["item"])) < shortest_title
+    return F.when(no_title, "no_title").when(or_empty(reading["price"]) == "", "no_price")
+
+
+def _with_discount(reading: Column) -> Column:
+    old_price = reading["original_price"]
+    percent = F.when(old_price.isNotNull(), percent_off(price_value(old_price), price_value(reading["price"])))
+    return reading.withField("discount", discount_text(percent))
 
 
 def leading_offers(card_cap: int | None = None, offer_cap: int | None = None) -> Column:

@@ -11,7 +11,6 @@ from offerloom.operators.catalog import listed
 from offerloom.operators.joins import lookup
 from offerloom.operators.ordered import following, in_order, running_total
 from offerloom.operators.recommend import LIST_LENGTH, by_interest, current_candidates, deepest_discounts
-from offerloom.session import materialize
 
 PAIR = ("user_id", "deal_id")
 
@@ -82,7 +81,7 @@ def backtest(events: DataFrame, deals: DataFrame, cut: Column, k: int = LIST_LEN
     """Recommend from what was known before ``cut``, and score each list by the user's later browsing."""
     known_deals = deals.where(F.col("scraped_at") < cut)
     identity = ("deal_id", "product_url")
-    affinity = materialize(category_affinity(events.where(F.col("event_time") < cut), known_deals))
+    affinity = category_affinity(events.where(F.col("event_time") < cut), known_deals)
     lists = by_interest(affinity, deepest_discounts(current_candidates(known_deals), k, identity), k, identity)
 
     later = events.where((F.col("event_time") >= cut) & is_event(*EVENT_WEIGHTS)).select(*PAIR).dropna()

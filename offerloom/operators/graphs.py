@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.operators.joins import Salting, lookup
-from offerloom.session import materialize, pin, shuffle_partitions
+from offerloom.session import materialize, pin, tasks_for
 
 
 def with_node_ids(rows: DataFrame, key: str, name: str) -> DataFrame:
@@ -67,8 +67,8 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
         F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("total")).alias("share")
     )
     # The links are placed once; each iteration shuffles only one number per node.
-    salting = Salting.measure(shares, ["node"])
-    placed = salting.scatter(shares).repartition(shuffle_partitions(links.sparkSession), "node", "_salt").persist()
+    salting = Salting.measure(links.withColumnRenamed("source", "node"), ["node"])
+    placed = salting.scatter(shares).repartition(tasks_for(links), "node", "_salt").persist()
 
     inflows = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
     even_share = 1 / node_count

@@ -1,4 +1,7 @@
-"""Records of the topic: parsing them into messages, and auditing the log itself."""
+"""Records of the topic: parsing them into messages, and auditing the log itself.
+
+A redelivered record is an exact copy, so ``distinct`` counts each record once.
+"""
 
 from __future__ import annotations
 
@@ -50,20 +53,15 @@ def read_messages(records: DataFrame) -> DataFrame:
     return only_messages(parse_records(records))
 
 
-def once_per_record(rows: DataFrame) -> DataFrame:
-    """Drop redeliveries. They are exact copies, which a table can hash without sorting."""
-    return rows.dropDuplicates(list(RECORD_KEY)) if rows.isStreaming else rows.distinct()
-
-
 def faulty_records(parsed: DataFrame) -> DataFrame:
     """Each record with a ``reason``, once, with its bytes unchanged."""
     columns = [*RECORD_KEY, "topic", "msg_time", "msg_key", "msg_value", "reason", "dropped"]
-    return once_per_record(parsed.where(F.col("reason").isNotNull()).select(*columns))
+    return parsed.where(F.col("reason").isNotNull()).select(*columns).distinct()
 
 
 def replay(records: DataFrame) -> DataFrame:
     """Every record once with its key and payload as text, numbered within its partition."""
-    return number_rows(once_per_record(records.drop("topic")), ["msg_partition"], ["msg_offset"], "read_no").select(
+    return number_rows(records.drop("topic").distinct(), ["msg_partition"], ["msg_offset"], "read_no").select(
         *RECORD_KEY,
         "read_no",
         "msg_time",
@@ -75,7 +73,7 @@ def replay(records: DataFrame) -> DataFrame:
 
 def offset_gaps(records: DataFrame) -> DataFrame:
     """The runs of offsets that are missing between two records of a partition."""
-    places = once_per_record(records.select(*LOG_POSITION))
+    places = records.select(*LOG_POSITION).distinct()
     linked = in_order(places, ["msg_partition"], ["msg_offset"]).scan(
         offset_before=previous(F.col("msg_offset")), time_before=previous(F.col("msg_time"))
     )

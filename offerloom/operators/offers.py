@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from offerloom.functions.payloads import json_object
 from offerloom.functions.prices import price_value
 from offerloom.functions.text import cut, has_digit, or_empty, strip
-from offerloom.functions.times import iso_text
+from offerloom.functions.times import iso_text, utc_day
 from offerloom.operators.joins import lookup
 from offerloom.operators.ranking import top_k
-from offerloom.schemas import DEFAULT_USER, NOT_AVAILABLE, TITLE_LIMIT, UNKNOWN_RETAILER, URL_LIMIT
+from offerloom.schemas import DEFAULT_USER, MESSAGE_LIMIT, NOT_AVAILABLE, TITLE_LIMIT, UNKNOWN_RETAILER, URL_LIMIT
 
-MESSAGE_LIMIT = 10 * 1024 * 1024
 DEFAULT_CURRENCY = "EGP"
 DEFAULT_CATEGORY = "air_fryer"
 
@@ -135,5 +134,19 @@ def summary_lines(offers: DataFrame, arrival: Sequence[str], lines: int = 5) ->
     )
 
 
+def daily_coverage(searches: DataFrame, offers: DataFrame) -> DataFrame:
+    """Per retailer and day, how many of the ``searches`` (one per run and retailer) brought any offers."""
+    delivered = offers.groupBy("run_id", "retailer").agg(F.count("*").alias("offers"))
+    days = searches.join(delivered, ["run_id", "retailer"], "left").groupBy(
+        "retailer", utc_day(F.col("started_at")).alias("run_day")
+    )
+    return days.agg(
+        F.count("*").alias("runs"),
+        F.count("offers").alias("runs_with_offers"),
+        F.zeroifnull(F.sum("offers")).alias("offers"),
+        (F.count("offers") / F.count("*")).alias("coverage"),
+    )
+
+
 def _abridged(text: Column, length: int) -> Column:
     return F.concat(cut(text, length), F.lit("..."))

@@ -59,6 +59,7 @@ class OrderedGroups:
 
     sliced: DataFrame
     keys: tuple[str, ...]
+    slices: int
 
     @property
     def rows(self) -> DataFrame:
@@ -76,13 +77,15 @@ class OrderedGroups:
             name: measure.accumulate(measure.value).over(measure.window(piece, "_seq", measure.includes_row))
             for name, measure in measures.items()
         }
-        corrected = {name: measure.combine(F.col(name), F.col("_carry")[name]) for name, measure in measures.items()}
-        scanned = (
-            self.sliced.withColumns({**within_slice, "_piece": F.struct(*piece)})
-            .join(F.broadcast(self._carries(measures)), "_piece", "left")
-            .withColumns(corrected)
-        )
-        return replace(self, sliced=scanned.drop("_piece", "_carry"))
+        scanned = self.sliced.withColumns(within_slice)
+        if self.slices > 1:
+            corrected = {name: measure.combine(F.col(name), F.col("_carry")[name]) for name, measure in measures.items()}
+            scanned = (
+                scanned.join(F.broadcast(self._carries(measures)), F.col("_piece") == F.struct(*piece), "left")
+                .withColumns(corrected)
+                .drop("_piece", "_carry")
+            )
+        return replace(self, sliced=scanned)
 
     def _carries(self, measures: dict[str, Measure]) -> DataFrame:
         """What groups bring into a slice from other slices.
@@ -110,14 +113,12 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     order with a unique column. The slice bounds come from a random sample, hence the checkpoint:
     every reader and every retried task must see the same slices.
     """
-    sliced = (
+    sliced = pin(
         rows.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
-        .withColumns({"_slice": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()})
+        .withColumns({"_whole": F.lit(True), "_slice": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()})
     )
-    if keys:
-        return OrderedGroups(pin(sliced), tuple(keys))
-    return OrderedGroups(pin(sliced.withColumn("_whole", F.lit(True))), ("_whole",))
+    return OrderedGroups(sliced, tuple(keys) or ("_whole",), sliced.rdd.getNumPartitions())
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

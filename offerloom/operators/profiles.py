@@ -36,6 +36,7 @@ def fetch_list(runs: DataFrame, profiles: DataFrame) -> DataFrame:
         retailer.alias("retailer"),
         F.coalesce("user_id", F.lit(DEFAULT_USER)).alias("user_id"),
         search_link(F.coalesce("product_query", F.lit(DEFAULT_QUERY)), prefix, space_as).alias("search_url"),
+        "started_at",
     )
 
 

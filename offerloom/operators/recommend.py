@@ -18,7 +18,7 @@ from offerloom.operators.joins import join_in_tiles, lookup
 from offerloom.operators.ordered import number_rows
 from offerloom.operators.ranking import latest, shortlists, top_k
 from offerloom.schemas import FEED_THRESHOLD
-from offerloom.session import materialize
+from offerloom.session import materialize, spread
 
 LIST_LENGTH = 10
 ANY_CATEGORY = "*"  # the pool of all candidates
@@ -68,7 +68,8 @@ def _in_category_pools(candidates: DataFrame) -> DataFrame:
 
 def deepest_discounts(candidates: DataFrame, k: int = LIST_LENGTH, identity: Sequence[str] = ("deal_id",)) -> DataFrame:
     """The ``k`` deepest discounts of each category and of all; ``identity`` columns break ties."""
-    return shortlists(_in_category_pools(candidates), ["pool"], [F.desc("pct"), *identity], k, [*identity, "pct"])
+    order, fields = [F.desc("pct"), *identity], [*identity, "pct"]
+    return materialize(shortlists(_in_category_pools(candidates), ["pool"], order, k, fields))
 
 
 def by_interest(
@@ -79,13 +80,13 @@ def by_interest(
     Within a category the score rises with the discount, and a deal outside the user's
     categories can only win by being among the deepest of all.
     """
-    own_pools = affinity.select("user_id", "total", category_pool(F.col("category")).alias("pool"), "weight")
-    open_pool = affinity.select("user_id", "total", F.lit(ANY_CATEGORY).alias("pool"), F.lit(0).alias("weight")).distinct()
     weight, total, pct = F.col("weight"), F.col("total"), F.col("pct")
+    own_pools = F.collect_list(F.struct(category_pool(F.col("category")).alias("pool"), weight))
+    open_pool = F.struct(F.lit(ANY_CATEGORY).alias("pool"), F.lit(0).cast("long").alias("weight"))
+    users = affinity.groupBy("user_id").agg(F.max(total).alias("total"), F.array_append(own_pools, open_pool).alias("pools"))
     contenders = (
-        lookup(own_pools.unionByName(open_pool), pools, ["pool"])
+        lookup(users.select("user_id", total, F.inline("pools")), pools, ["pool"])
         .select("user_id", total, weight, F.inline("shortlist"))
-        .repartition("user_id")
         .groupBy("user_id", total, *identity, pct)
         .agg(F.max(weight).alias("weight"))
     )
@@ -137,7 +138,8 @@ def by_saved_query(shoppers: DataFrame, candidates: DataFrame, k: int = LIST_LEN
     queries = materialize(_split_by_frequency(seekers.select("query").distinct(), offer_words.groupBy("word").count()))
 
     query_pools = queries.select("query", F.explode(_subsets(F.col("common"))).alias("pool"))
-    pools = shortlists(_in_word_pools(offers, query_pools.select("pool").distinct()), ["pool"], order, k, fields)
+    members = _in_word_pools(spread(offers), materialize(query_pools.select("pool").distinct()))
+    pools = shortlists(members, ["pool"], order, k, fields)
     contenders = lookup(query_pools, pools, ["pool"]).select("query", F.inline("shortlist"))
 
     rare_words = queries.select("query", F.explode("rare").alias("word"))

@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.labels import card_description, category_label, price_label
+from offerloom.functions.prices import stated_percent
 from offerloom.functions.text import or_empty
 from offerloom.operators.catalog import SCRAPE_ORDER
+from offerloom.operators.offers import DEFAULT_CURRENCY
 from offerloom.operators.ordered import number_rows
 from offerloom.operators.profiles import checked_profiles
+from offerloom.operators.quality import with_event_time
+from offerloom.operators.ranking import latest
 from offerloom.schemas import FEED_THRESHOLD
 
 
@@ -62,13 +66,29 @@ def in_feed(deals: DataFrame, threshold: int = FEED_THRESHOLD) -> DataFrame:
     return deals.where(F.col("pct") >= threshold)
 
 
-def button_feeds(deals: DataFrame, profiles: DataFrame, threshold: int = FEED_THRESHOLD) -> DataFrame:
-    """The feed behind each retailer button, numbered in ``feed_no``. Only case is forgiven in the name."""
-    labels = [row.button_label for row in checked_profiles(profiles) if row.button_label is not None]
-    buttons = F.filter(F.lit(labels).cast("array<string>"), lambda label: F.lower(label) == F.col("retailer_key"))
-    shown = with_cards(in_feed(deals, threshold)).select(
-        F.explode(buttons).alias("button_label"), *SCRAPE_ORDER, "name", "site", "price", "pct", "link"
+def latest_stored(deals: DataFrame, categories: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame:
+    """Each listing's latest stored deal by event time, as a snapshot row. ``categories`` maps a ``url`` to its own."""
+    newest = latest(with_event_time(deals.where(F.col("url") != "")), ["url"], ["event_time", "deal_id"])
+    return (
+        newest.join(categories, "url", "left")
+        .withColumnsRenamed({"item": "product_name", "url": "product_url"})
+        .withColumns({"pct": stated_percent(F.col("discount")), "currency": F.lit(currency)})
     )
+
+
+def button_feeds(feed: DataFrame, profiles: DataFrame, match_profile_name: bool = False) -> DataFrame:
+    """The deals behind each retailer button, numbered in ``feed_no``. Only case is forgiven in the name."""
+    names = [
+        [row.button_label, row.retailer] if match_profile_name else [row.button_label]
+        for row in checked_profiles(profiles)
+        if row.button_label is not None
+    ]
+    buttons = F.filter(
+        F.lit(names).cast("array<array<string>>"),
+        lambda accepted: F.array_contains(F.transform(accepted, F.lower), F.col("retailer_key")),
+    )
+    shown = with_cards(feed).withColumn("button", F.explode(buttons))
+    shown = shown.select(F.col("button")[0].alias("button_label"), *SCRAPE_ORDER, "name", "site", "price", "pct", "link")
     return number_rows(shown, ["button_label"], SCRAPE_ORDER, "feed_no")
 
 

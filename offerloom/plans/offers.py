@@ -11,6 +11,7 @@ from offerloom.operators import offers
 from offerloom.operators.extraction import OFFER_FIELDS
 from offerloom.operators.profiles import with_full_urls
 from offerloom.plans.common import output_folder, save
+from offerloom.schemas import MESSAGE_LIMIT
 from offerloom.sources.inputs import read_table
 from offerloom.sources.outbox import Outbox
 from offerloom.sources.snapshots import read_snapshot_files, scan_snapshots, write_snapshot
@@ -77,7 +78,7 @@ def publish_offers(
     output: str | None = None,
     *,
     topic: str | None = None,
-    message_limit: int = offers.MESSAGE_LIMIT,
+    message_limit: int = MESSAGE_LIMIT,
     strict: bool = False,
 ) -> DataFrame:
     """Publish one JSON message per valid offer to ``topic``, by default a folder in the output.

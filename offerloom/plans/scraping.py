@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from offerloom.functions.times import parse_iso_time
 from offerloom.operators import extraction
 from offerloom.operators.extraction import OFFER_FIELDS
-from offerloom.operators.offers import DEFAULT_CATEGORY, DEFAULT_CURRENCY, MESSAGE_LIMIT
+from offerloom.operators.offers import DEFAULT_CATEGORY, DEFAULT_CURRENCY, daily_coverage, only_valid
 from offerloom.operators.profiles import CASCADE, DOCUMENT_ORDER, fetch_list
 from offerloom.plans.common import output_folder, save
+from offerloom.schemas import MESSAGE_LIMIT
 from offerloom.session import cached
 from offerloom.sources.inputs import read_table
 from offerloom.sources.producer import ScrapeOutput
@@ -21,7 +22,7 @@ from offerloom.streaming.ingest import DealIngest
 
 def search_urls(spark: SparkSession, tables: str) -> DataFrame:
     """List the addresses that a crawler must fetch: each run's search at every retailer."""
-    return fetch_list(read_table(spark, tables, "scrape_runs"), read_table(spark, tables, "retailer_profiles"))
+    return _searches(spark, tables).drop("started_at")
 
 
 def card_select(spark: SparkSession, tables: str) -> DataFrame:
@@ -66,6 +67,18 @@ def cascade_selector_usage(spark: SparkSession, tables: str) -> DataFrame:
     return extraction.selector_usage(*_pages_and_profiles(spark, tables))
 
 
+def card_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    """List the cards that extraction drops or lets through in a doubtful state, each with its reason."""
+    return extraction.faulty_cards(*_pages_and_profiles(spark, tables))
+
+
+def retailer_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Show per retailer and day which share of the runs got valid offers, from saved pages or handed over."""
+    extracted = extraction.offer_rows(extraction.read_pages(*_pages_and_profiles(spark, tables)))
+    offers = extracted.unionByName(read_table(spark, tables, "raw_offers"), allowMissingColumns=True)
+    return daily_coverage(_searches(spark, tables), only_valid(offers))
+
+
 def run_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Tally each run's pages, cards and offers per retailer and in total, to show where offers get lost."""
     return extraction.run_tallies(extraction.read_pages(*_pages_and_profiles(spark, tables)))
@@ -119,6 +132,10 @@ def pages_to_store(spark: SparkSession, tables: str, output: str | None = None,
     return deals.withColumn("event_time", parse_iso_time(F.col("event_time")))
 
 
+def _searches(spark: SparkSession, tables: str) -> DataFrame:
+    return fetch_list(read_table(spark, tables, "scrape_runs"), read_table(spark, tables, "retailer_profiles"))
+
+
 def _pages_and_profiles(spark: SparkSession, tables: str, profiles: str | None = None) -> tuple[DataFrame, DataFrame]:
     chosen = spark.read.parquet(profiles) if profiles else read_table(spark, tables, "retailer_profiles")
     return read_table(spark, tables, "listing_pages"), chosen

@@ -48,7 +48,7 @@ def catch_up(spark: SparkSession, topic: str, store: str, checkpoint: str, *, ro
 
 def compact_store(spark: SparkSession, store: str) -> DataFrame:
     """Compact both tables of a store, log the folders that this leaves unused, and describe the store."""
-    opened = DealStore(spark, store)
+    opened = DealStore(spark, store).create()
     for table in (opened.deals, opened.recommendations):
         table.compact()
         for folder in table.log.obsolete_folders():

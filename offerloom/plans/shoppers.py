@@ -25,8 +25,8 @@ def user_affinity(spark: SparkSession, tables: str, output: str | None = None) -
 
 def recommend_deals(spark: SparkSession, tables: str, output: str | None = None, *, k: int = LIST_LENGTH) -> DataFrame:
     """Give each user who has browsed their best current deals, and write them as ``recommendations``."""
-    pools = materialize(recommend.deepest_discounts(_candidates(spark, tables), k))
-    lists = materialize(recommend.by_interest(materialize(affinity_of(spark, tables)), pools, k))
+    pools = recommend.deepest_discounts(_candidates(spark, tables), k)
+    lists = materialize(recommend.by_interest(affinity_of(spark, tables), pools, k))
     folder = output_folder(spark, output, "recommend_deals")
     save(recommend.as_recommendations(lists, F.current_timestamp()), folder, "recommendations")
     return lists

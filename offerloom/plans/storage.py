@@ -78,8 +78,8 @@ def store_compaction(
     store = _seeded_store(spark, tables, output_folder(spark, output, "store_compaction"))
     arrived = messages.read_messages(topic_of(spark, tables, topic).read())
     with cached(arrived.withColumn("day", utc_day(F.col("msg_time")))) as dated:
-        for (day,) in sorted(collect_at_most(dated.select("day").distinct(), MAX_LOG_DAYS, "days in the topic")):
-            store.upsert_deals(dated.where(F.col("day") == day))
+        for day, size in sorted(collect_at_most(dated.groupBy("day").count(), MAX_LOG_DAYS, "days in the topic")):
+            store.upsert_deals(dated.where(F.col("day") == day), f"day-{day}-{size}")
     return store.compact_deals()
 
 

@@ -1,4 +1,7 @@
-"""Jobs that prepare what the home and search pages show."""
+"""Jobs that prepare what the home and search pages show.
+
+``snapshots`` is a folder of exported snapshot files to read instead of the table of saved ones.
+"""
 
 from __future__ import annotations
 
@@ -8,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.operators import search, storefront
+from offerloom.operators.catalog import listing_categories
 from offerloom.operators.storefront import Search
 from offerloom.plans.common import output_folder, save, snapshot_of
 from offerloom.schemas import FEED_THRESHOLD
 from offerloom.session import cached
 from offerloom.sources.inputs import read_table
-from offerloom.sources.snapshots import UNREADABLE, scan_snapshots, split_unreadable
+from offerloom.sources.snapshots import UNREADABLE, read_snapshot_files, scan_snapshots, split_unreadable
 from offerloom.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -22,13 +26,15 @@ logger = logging.getLogger(__name__)
 SHOWCASE_SEARCHES = (Search(), Search("FRYER"), Search("0% off", "Sahlora", "air_fryer"))
 
 
-def snapshot_scan(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def snapshot_scan(
+    spark: SparkSession, tables: str, output: str | None = None, *, snapshots: str | None = None
+) -> DataFrame:
     """Load snapshot files into the typed table ``deals``, and set unreadable ones aside in ``quarantine``.
 
     A file that has been loaded before adds nothing. An unreadable one shows as a row at position -1.
     """
     folder = output_folder(spark, output, "snapshot_scan")
-    with cached(scan_snapshots(read_table(spark, tables, "snapshot_files"))) as scanned:
+    with cached(_scanned(spark, tables, snapshots)) as scanned:
         deals, unreadable = split_unreadable(scanned)
         loaded = Table(spark, f"{folder}/deals").append_new(deals, ["file_path", "position"]).read()
         set_aside = Table(spark, f"{folder}/quarantine").append_new(unreadable, ["file_path"]).read()
@@ -39,13 +45,20 @@ def snapshot_scan(spark: SparkSession, tables: str, output: str | None = None) -
     )
 
 
-def home_feed(spark: SparkSession, tables: str, output: str | None = None, *, threshold: int = FEED_THRESHOLD) -> DataFrame:
+def home_feed(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    snapshots: str | None = None,
+    threshold: int = FEED_THRESHOLD,
+) -> DataFrame:
     """Build the home page's ``feed``: a card for every deal in the snapshot files that reaches ``threshold``.
 
     Files that cannot be read are listed in ``unreadable_files`` and do not stop the job.
     """
     folder = output_folder(spark, output, "home_feed")
-    with cached(scan_snapshots(read_table(spark, tables, "snapshot_files"))) as scanned:
+    with cached(_scanned(spark, tables, snapshots)) as scanned:
         deals, unreadable = split_unreadable(scanned)
         if skipped := save(unreadable.select("file_path"), folder, "unreadable_files").count():
             logger.warning("skipped %d unreadable snapshot files", skipped)
@@ -55,9 +68,22 @@ def home_feed(spark: SparkSession, tables: str, output: str | None = None, *, th
         return save(cards, folder, "feed")
 
 
-def feed_by_retailer(spark: SparkSession, tables: str, *, threshold: int = FEED_THRESHOLD) -> DataFrame:
-    """List the discounted deals behind each retailer button of the home page, in snapshot order."""
-    feeds = storefront.button_feeds(snapshot_of(spark, tables), read_table(spark, tables, "retailer_profiles"), threshold)
+def stored_deal_feed(spark: SparkSession, tables: str, *, threshold: int = FEED_THRESHOLD) -> DataFrame:
+    """Serve the home feed from the store instead of a snapshot: one card per listing that is discounted now."""
+    deals = storefront.latest_stored(read_table(spark, tables, "deals"), listing_categories(snapshot_of(spark, tables)))
+    cards = storefront.with_cards(storefront.in_feed(deals, threshold))
+    return cards.select("deal_id", "name", "description", "price_label", "site", "link", "retailer_key")
+
+
+def feed_by_retailer(
+    spark: SparkSession, tables: str, *, threshold: int = FEED_THRESHOLD, match_profile_name: bool = False
+) -> DataFrame:
+    """List the discounted deals behind each retailer button of the home page, in snapshot order.
+
+    A button whose label is not its retailer's name shows that retailer only with ``match_profile_name``.
+    """
+    deals, profiles = snapshot_of(spark, tables), read_table(spark, tables, "retailer_profiles")
+    feeds = storefront.button_feeds(storefront.in_feed(deals, threshold), profiles, match_profile_name)
     return feeds.select("button_label", "id", "feed_no", "name", "site", "price", "pct", "link")
 
 
@@ -110,3 +136,8 @@ def faceted_search(spark: SparkSession, tables: str) -> DataFrame:
 def top_search_terms(spark: SparkSession, tables: str, *, min_share: float = 0.005) -> DataFrame:
     """Find the words that shoppers search for most, as a guide to what to scrape next."""
     return search.frequent_terms(read_table(spark, tables, "search_requests"), min_share)
+
+
+def _scanned(spark: SparkSession, tables: str, snapshots: str | None) -> DataFrame:
+    files = read_snapshot_files(spark, snapshots) if snapshots else read_table(spark, tables, "snapshot_files")
+    return scan_snapshots(files)

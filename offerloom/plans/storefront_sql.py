@@ -1,6 +1,6 @@
 """Expected results of the jobs behind the home and search pages."""
 
-from offerloom.plans.common_sql import SNAPSHOT, json_number, percent, words
+from offerloom.plans.common_sql import SNAPSHOT, iso_time, json_number, percent, words
 
 _DESCRIPTION = "replace(category, '_', ' ') || coalesce(' • ' || pct || '% off', '')"
 # printf rounds an exact half to even, and only multiples of an eighth can be exact halves of a cent.
@@ -39,6 +39,20 @@ SELECT file_path, position, product_name AS name, {_DESCRIPTION} AS description,
 FROM elements WHERE pct >= 20
 """
 
+STORED_FEED_CARDS = f"""
+WITH {SNAPSHOT},
+newest AS (
+    SELECT *, {percent("discount")} AS pct, 'EGP' AS currency FROM deals WHERE url <> ''
+    QUALIFY row_number() OVER (PARTITION BY url
+        ORDER BY coalesce({iso_time("original_timestamp")}, processed_timestamp) DESC, deal_id DESC) = 1),
+categories AS (
+    SELECT product_url AS url, last(category ORDER BY scraped_at, id) AS category FROM typed
+    WHERE category IS NOT NULL GROUP BY ALL)
+SELECT deal_id, item AS name, {_DESCRIPTION} AS description, {_PRICE_LABEL} AS price_label, retailer AS site,
+    url AS link, lower(retailer) AS retailer_key
+FROM newest LEFT JOIN categories USING (url) WHERE pct >= 20
+"""
+
 BUTTON_FEEDS = f"""
 WITH {SNAPSHOT}
 SELECT button_label, id, row_number() OVER (PARTITION BY button_label ORDER BY scraped_at, id) AS feed_no,

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.operators.catalog import listing_categories
 from offerloom.operators.recommend import LIST_LENGTH
+from offerloom.plans import services
 from offerloom.plans.common import affinity_of, output_folder, snapshot_of, topic_of
 from offerloom.schemas import FEED_THRESHOLD
 from offerloom.session import materialize
-from offerloom.sources.inputs import read_table, stream_table
+from offerloom.sources.inputs import read_table, stream_table, table_path
 from offerloom.sources.store import DealStore
 from offerloom.sources.topic import throttled
 from offerloom.streaming import ingest, listings, scoring, shoppers
@@ -28,20 +29,29 @@ def stream_ingest_deals(
 ) -> DataFrame:
     """Stream the topic into the ``store``, which starts from the stored deals among the tables."""
     folder = output_folder(spark, output, "stream_ingest_deals")
-    job = ingest.DealIngest(spark, DealStore(spark, f"{folder}/store"), f"{folder}/checkpoint")
-    job.store.seed_deals(read_table(spark, tables, "deals"))
-    return job.run(topic_of(spark, tables, topic).read_stream(), trigger).store.read_deals()
+    location = f"{folder}/store"
+    store = DealStore(spark, location).seed_deals(read_table(spark, tables, "deals"))
+    services.ingest(spark, topic or table_path(tables, "deal_topic"), location, f"{folder}/checkpoint", trigger=trigger)
+    return store.read_deals()
 
 
 def stream_rate_limit(
-    spark: SparkSession, tables: str, output: str | None = None, *, topic: str | None = None, batches: int = 4
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    topic: str | None = None,
+    rows_per_batch: int | None = None,
 ) -> DataFrame:
-    """Work a backlog into the ``store`` in a number of even batches, and tell which batch brought each record."""
+    """Work a backlog into the ``store`` in bounded batches, and tell which batch brought each record.
+
+    Unless ``rows_per_batch`` is given, a batch takes a quarter of the backlog. Their sizes go to ``batch_sizes``.
+    """
     folder = output_folder(spark, output, "stream_rate_limit")
     backlog = topic_of(spark, tables, topic)
-    rows_per_batch = max(math.ceil(backlog.read().count() / batches), 1)
+    limit = rows_per_batch or max(math.ceil(backlog.read().count() / 4), 1)
     job = ingest.AuditedIngest(spark, DealStore(spark, f"{folder}/store"), folder)
-    return job.run(throttled(backlog, rows_per_batch, f"{folder}/segments").read_stream()).deliveries()
+    return job.run(throttled(backlog, limit, f"{folder}/segments").read_stream()).deliveries()
 
 
 def flatten_envelope(

@@ -7,6 +7,7 @@ UNKNOWN_PRODUCT = "Unknown Product"
 
 TITLE_LIMIT = 200
 URL_LIMIT = 500
+MESSAGE_LIMIT = 10 * 2**20  # bytes
 FEED_THRESHOLD = 20  # percent off from which a deal is shown on the home page
 
 # The order in which records of the topic supersede each other.

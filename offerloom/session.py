@@ -52,6 +52,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame, rows_per_task: int = 25_000) -> int:
+    """How many tasks an iterative job should keep ``rows`` in. Each idle task would cost every iteration."""
+    return min(rows.count() // rows_per_task + 1, shuffle_partitions(rows.sparkSession))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named in ``spark.checkpoint.dir``.
 

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.operators.offers import MESSAGE_LIMIT
+from offerloom.schemas import MESSAGE_LIMIT
 from offerloom.sources.tables import Table
 from offerloom.sources.topic import Topic
 

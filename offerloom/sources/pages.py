@@ -20,13 +20,17 @@ def read_page_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per ``.html`` file at any depth below ``folder``, with its whole text unchanged.
 
     The file's name is the ``page_id``. Its folder names the ``retailer``, either plainly or in
-    the form of :func:`page_file`.
+    the form of :func:`page_file`, and a folder ``run=N`` further up gives the ``run_id``. The
+    result has the columns of ``listing_pages``, so extraction can read it as it is.
     """
     files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.html")
     parent = F.regexp_extract("path", _PAGE_PATH, 1)
     return files.select(
         F.regexp_extract("path", _PAGE_PATH, 2).try_cast("long").alias("page_id"),
+        F.regexp_extract("path", r"/run=(\d+)/", 1).try_cast("long").alias("run_id"),
         F.coalesce(F.try_url_decode(F.replace(parent, F.lit("+"), F.lit("%2B"))), parent).alias("retailer"),
+        F.lit(None).cast("string").alias("final_url"),
+        F.lit(None).cast("int").alias("http_status"),
         F.col("modificationTime").alias("fetched_at"),
         F.col("content").cast("string").alias("html"),
     )

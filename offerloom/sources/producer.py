@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from offerloom.functions.ids import stable_id
 from offerloom.operators import extraction, offers
 from offerloom.operators.joins import lookup
+from offerloom.schemas import MESSAGE_LIMIT
 from offerloom.session import cached
 from offerloom.sources.files import Files
 from offerloom.sources.outbox import Outbox
@@ -32,7 +33,7 @@ class ScrapeOutput:
         )
 
     def add_pages(
-        self, read: DataFrame, runs: DataFrame, chosen: Column | str = "offers", message_limit: int = offers.MESSAGE_LIMIT
+        self, read: DataFrame, runs: DataFrame, chosen: Column | str = "offers", message_limit: int = MESSAGE_LIMIT
     ) -> ScrapeOutput:
         """Record a message for each valid one of the ``chosen`` offers of pages that have been read."""
         with cached(read) as pages:

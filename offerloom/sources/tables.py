@@ -86,11 +86,14 @@ class Table:
         return any(version.label == label for version in self.versions())
 
     def stored_schema(self) -> StructType:
-        """The schema found in the files, as opposed to the one this object was given."""
+        """The schema in the newest files, or the one this object was given if there are no files."""
         for version in reversed(self.versions()):
-            if self._scan([version]).inputFiles():
+            # An empty write in buckets leaves no file.
+            if not self._is_bucketed(version) or self._files.glob(f"{self._folder(version)}/{_BUCKET}=*"):
                 return self.spark.read.parquet(self._folder(version)).drop(_BUCKET).schema
-        raise FileNotFoundError(f"no table at {self.path}")
+        if self.schema is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        return self.schema
 
     def read(self) -> DataFrame:
         """The present content."""
@@ -163,9 +166,7 @@ class Table:
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         """The rows with their bucket, which is null for those that were not written in buckets."""
         if self.schema is None:
-            if not versions:
-                raise FileNotFoundError(f"no table at {self.path}")
-            self.schema = self.spark.read.parquet(self._folder(versions[-1])).drop(_BUCKET).schema
+            self.schema = self.stored_schema()
         plain = [self._folder(version) for version in versions if not self._is_bucketed(version)]
         parts = [self._read_folders(self._folder(version)) for version in versions if self._is_bucketed(version)]
         if plain or not parts:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from offerloom.operators.joins import lookup
 from offerloom.operators.ordered import number_rows
-from offerloom.schemas import TABLES
+from offerloom.schemas import MESSAGE_LIMIT, RECORD_KEY, TABLES
 from offerloom.session import materialize, shuffle_partitions
 from offerloom.sources.files import Files
 from offerloom.sources.inputs import stream_parquet
@@ -40,6 +41,8 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
+            # A topic has few partitions, so their offset ranges are split to keep all cores busy.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
         }
         return options | ({"maxOffsetsPerTrigger": str(self.rows_per_batch)} if self.rows_per_batch else {})
 
@@ -52,7 +55,8 @@ class KafkaTopic:
     def publish(self, messages: DataFrame) -> None:
         """Send each ``payload`` as one unkeyed record."""
         writer = messages.select(F.col("payload").alias("value")).write.format("kafka")
-        writer.option("kafka.bootstrap.servers", self.servers).save(topic=self.name)
+        options = {"kafka.bootstrap.servers": self.servers, "kafka.max.request.size": 2 * MESSAGE_LIMIT}
+        writer.save(topic=self.name, **options)
 
 
 @dataclass(frozen=True)
@@ -109,7 +113,8 @@ def throttled(topic: Topic, rows_per_batch: int | None, staging: str, segment_ro
 
     The default limit is ``ROWS_PER_PARTITION`` for each partition. A broker applies the limit
     itself. A file source can only count files, and takes them by age, so a folder's backlog is
-    first cut into even segments under ``staging``, dated in order. A restart reuses them.
+    first cut into even segments under ``staging``, dated in order. A later call adds the records
+    that have arrived since.
     """
     if rows_per_batch is None:
         rows_per_batch = ROWS_PER_PARTITION * max(topic.read().select("msg_partition").distinct().count(), 1)
@@ -118,23 +123,31 @@ def throttled(topic: Topic, rows_per_batch: int | None, staging: str, segment_ro
     if isinstance(topic, KafkaTopic):
         return KafkaTopic(topic.spark, topic.servers, topic.name, rows_per_batch)
 
-    files_per_batch = math.ceil(rows_per_batch / segment_rows)
-    files = Files(topic.spark, staging)
-    if not files.exists(staging):
-        unfinished = f"{staging}-{time.time_ns()}"
-        _write_segments(topic.read(), rows_per_batch // files_per_batch, unfinished)
-        now = time.time_ns() // 1_000_000
-        for age, segment in enumerate(reversed(files.glob(f"{unfinished}/*/*.parquet"))):
-            files.set_modified(segment, now - age)
-        files.rename(unfinished, staging)
-    return FolderTopic(topic.spark, staging, files_per_batch)
+    files_per_batch = _files_per_batch(rows_per_batch, segment_rows)
+    segments = FolderTopic(topic.spark, f"{staging}/limit-{rows_per_batch}", files_per_batch)
+    files, backlog = Files(topic.spark, staging), topic.read()
+    if files.exists(segments.path):
+        backlog = lookup(backlog, segments.read().select(*RECORD_KEY).distinct(), RECORD_KEY, "left_anti")
 
+    unfinished = f"{staging}/{uuid.uuid4().hex}"
+    _write_segments(backlog, rows_per_batch, files_per_batch, unfinished)
+    now = time.time_ns() // 1_000_000
+    for age, segment in enumerate(reversed(files.glob(f"{unfinished}/*/*.parquet"))):
+        files.set_modified(segment, now - age)
+    files.rename(unfinished, f"{segments.path}/{now}")
+    return segments
 
-def _write_segments(records: DataFrame, segment_rows: int, folder: str) -> None:
+
+def _files_per_batch(rows_per_batch: int, segment_rows: int) -> int:
+    """Each file is one task: take eight where the batch is worth it, and more to stay within ``segment_rows``."""
+    return max(math.ceil(rows_per_batch / segment_rows), min(8, rows_per_batch // 2_000))
+
+
+def _write_segments(records: DataFrame, rows_per_batch: int, files_per_batch: int, folder: str) -> None:
     """One file per segment, in folders that sort in reading order. Partitions advance side by side."""
     starts = records.groupBy("msg_partition").agg(F.min("msg_offset").alias("start"))
     waiting = lookup(records.withColumn("copy", F.monotonically_increasing_id()), starts, ["msg_partition"])
     queued = number_rows(waiting, [], [F.col("msg_offset") - F.col("start"), "msg_partition", "copy"], "turn")
-    segment = F.lpad(F.floor((F.col("turn") - 1) / segment_rows).cast("string"), 12, "0")
-    segments = queued.select(*records.columns, segment.alias("segment"))
+    segment = F.call_function("div", (F.col("turn") - 1) * files_per_batch, F.lit(rows_per_batch))
+    segments = queued.select(*records.columns, F.lpad(segment.cast("string"), 12, "0").alias("segment"))
     segments.repartition(shuffle_partitions(records.sparkSession), "segment").write.parquet(folder, partitionBy="segment")

@@ -5,8 +5,10 @@ from __future__ import annotations
 import logging
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple, Self
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -23,6 +25,8 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -41,6 +45,20 @@ def stream_writer(stream: DataFrame, checkpoint: str, trigger: str) -> DataStrea
     return writer.trigger(availableNow=True) if trigger == AVAILABLE_NOW else writer.trigger(processingTime=trigger)
 
 
+def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row of a stream once, where rows with one ``key`` are copies, however far apart they come.
+
+    Spark shuffles a stream by its key before it drops any copy, so a flood of one row would
+    all go to one task. Each task therefore first drops the copies that it can see by itself.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(~batch.select(key).to_pandas().duplicated()))
+
+    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates(list(key))
+
+
 class StreamJob(ABC):
     """A stream transformation, and the upkeep of tables from each of its batches.
 

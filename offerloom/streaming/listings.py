@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.prices import stated_percent
 from offerloom.functions.times import HOUR, interval_start, parse_iso_time
-from offerloom.operators.messages import once_per_record, read_messages
+from offerloom.operators.messages import read_messages
 from offerloom.operators.ordered import following, in_order, previous
 from offerloom.operators.ranking import latest
 from offerloom.schemas import FEED_THRESHOLD, LOG_POSITION, RECORD_KEY, UNKNOWN_RETAILER
 from offerloom.session import cached
 from offerloom.sources.tables import KeyedTable, Table
-from offerloom.streaming.job import Batch, StreamJob
+from offerloom.streaming.job import Batch, StreamJob, first_deliveries
 
 
 def newest_per_listing(records: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ class RetailerHours(StreamJob):
             F.coalesce("retailer", F.lit(UNKNOWN_RETAILER)).alias("retailer"),
             F.when(F.col("price") > 0, F.col("price")).alias("price"),
         )
-        hours = once_per_record(messages).groupBy(*self.hours.key)
+        hours = first_deliveries(messages, RECORD_KEY).groupBy(*self.hours.key)
         return hours.agg(
             F.count("*").alias("message_count"),
             F.count("price").alias("priced_count"),

@@ -12,9 +12,9 @@ from offerloom.functions.prices import stated_percent
 from offerloom.learning.clicks import ModelRegistry
 from offerloom.operators import recommend
 from offerloom.operators.joins import lookup
-from offerloom.operators.messages import once_per_record, read_messages
+from offerloom.operators.messages import read_messages
 from offerloom.schemas import LOG_POSITION, RECORD_KEY
-from offerloom.session import cached, pin
+from offerloom.session import cached
 from offerloom.sources.store import recommendation_table
 from offerloom.sources.tables import KeyedTable
 from offerloom.streaming.job import Batch, StreamJob
@@ -49,7 +49,7 @@ class MessageScoring(StreamJob):
         return read_messages(source).select("topic", *LOG_POSITION, "user_id", "deal_id", "url", "retailer", "price", pct)
 
     def handle(self, batch: Batch) -> None:
-        messages = lookup(once_per_record(batch.rows), self.categories, ["url"], "left")
+        messages = lookup(batch.rows.distinct(), self.categories, ["url"], "left")
         with cached(self.score(messages)) as scored:
             record_id = F.concat_ws(":", "topic", *RECORD_KEY)
             self.recommendations.upsert(recommend.as_recommendations(scored, F.col("msg_time"), record_id), batch.label)
@@ -123,7 +123,7 @@ class TopRecommendations(StreamJob):
     def handle(self, batch: Batch) -> None:
         changed = lookup(batch.rows, self.categories, ["url"], "left")
         self.candidates.upsert(changed, batch.label, remove=F.zeroifnull("price") <= 0)
-        pools = pin(recommend.deepest_discounts(self.candidates.read(), self.k, self._IDENTITY))
+        pools = recommend.deepest_discounts(self.candidates.read(), self.k, self._IDENTITY)
         affected = self._affected_users(pools)
         if affected is None:
             self.lists.replace(recommend.by_interest(self.affinity, pools, self.k, self._IDENTITY), batch.label)

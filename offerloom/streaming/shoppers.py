@@ -17,12 +17,7 @@ from offerloom.operators.joins import lookup
 from offerloom.operators.ranking import top_k
 from offerloom.session import cached
 from offerloom.sources.tables import KeyedTable, Table
-from offerloom.streaming.job import Batch, StreamJob
-
-
-def first_deliveries(events: DataFrame) -> DataFrame:
-    """Each event once, however far apart its deliveries are. No watermark, so none is too late."""
-    return events.dropDuplicates(["event_id"])
+from offerloom.streaming.job import Batch, StreamJob, first_deliveries
 
 
 class UserFeatures(StreamJob):
@@ -43,7 +38,8 @@ class UserFeatures(StreamJob):
         )
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return first_deliveries(source.where(F.col("user_id").isNotNull() & is_event(*EVENT_WEIGHTS)))
+        events = source.where(F.col("user_id").isNotNull() & is_event(*EVENT_WEIGHTS))
+        return first_deliveries(events.select("event_id", *PAIR, "event_type", "event_time"), ["event_id"])
 
     def handle(self, batch: Batch) -> None:
         counts = {f"{event_type}_count": is_event(event_type).cast("long") for event_type in EVENT_WEIGHTS}
@@ -88,7 +84,8 @@ class BrowseSessions(StreamJob):
         )
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return first_deliveries(source.where(F.col("user_id").isNotNull()))
+        events = source.where(F.col("user_id").isNotNull())
+        return first_deliveries(events.select("event_id", "user_id", "event_type", "event_time"), ["event_id"])
 
     def handle(self, batch: Batch) -> None:
         start = F.col("session_start")
@@ -145,8 +142,8 @@ class TrendingListings(StreamJob):
         )
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        events = first_deliveries(source.where(is_event(*EVENT_WEIGHTS)))
-        return events.select("deal_id", "event_time", event_weight().alias("weight"))
+        events = source.where(is_event(*EVENT_WEIGHTS)).withColumn("weight", event_weight())
+        return first_deliveries(events.select("event_id", "deal_id", "event_time", "weight"), ["event_id"])
 
     def handle(self, batch: Batch) -> None:
         listing, ranking = self.weights.key, ["window_start", "category"]

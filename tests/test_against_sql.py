@@ -18,6 +18,7 @@ from offerloom.plans import (
     storefront,
     storefront_sql,
 )
+from offerloom.sources.tables import Table
 from tests.helpers import assert_same_rows, rows_of
 
 EXPECTED = {
@@ -44,6 +45,7 @@ EXPECTED = {
     storage.pseudonymize_users: storage_sql.ROWS_PER_TOKEN,
     storefront.snapshot_scan: storefront_sql.SCANNED_SNAPSHOTS,
     storefront.home_feed: storefront_sql.FEED_CARDS,
+    storefront.stored_deal_feed: storefront_sql.STORED_FEED_CARDS,
     storefront.feed_by_retailer: storefront_sql.BUTTON_FEEDS,
     storefront.search_page: storefront_sql.SHOWCASE_RESULTS,
     storefront.retailer_facet: storefront_sql.RETAILER_OPTIONS,
@@ -131,3 +133,18 @@ def test_reach_is_close_to_the_exact_counts(spark, data):
     for row in exact:
         for name in ("daily_users", "weekly_users"):
             assert estimates[row["category"], row["event_day"]][name] == pytest.approx(row[name], rel=0.03)
+
+
+def test_a_button_can_also_show_the_retailer_of_its_profile(spark, awkward):
+    shown = storefront.feed_by_retailer(spark, awkward.folder, match_profile_name=True)
+    assert {row["site"] for row in rows_of(shown) if row["button_label"] == "Qvolt"} == {"Qvolt", "Q.VOLT"}
+
+
+def test_a_search_does_not_narrow_the_filter_lists(spark, awkward, tmp_path):
+    found = storefront.search_page(spark, awkward.folder, tmp_path, query="100%", retailer="Sahlora")
+    expected = awkward.sql("""
+        SELECT id FROM snapshot_deals WHERE retailer = 'Sahlora'
+            AND (contains(product_name, '100%') OR discount_percentage = '100%' AND category IS NOT NULL)""")
+    assert_same_rows(found.select("id"), expected)
+    assert_same_rows(Table(spark, f"{tmp_path}/retailers").read(), awkward.sql(storefront_sql.RETAILER_OPTIONS))
+    assert_same_rows(Table(spark, f"{tmp_path}/categories").read(), awkward.sql(storefront_sql.CATEGORY_OPTIONS))

@@ -4,7 +4,7 @@ import time
 from collections import Counter
 from datetime import timedelta
 from fractions import Fraction
-from itertools import groupby
+from itertools import groupby, product
 
 import pytest
 
@@ -98,6 +98,38 @@ def test_run_counts(spark, data, readings):
     assert_same_rows(scraping.run_counts(spark, data.folder), expected)
 
 
+def test_card_rejects(spark, data, readings):
+    found = {(row["page_id"], row["position"]): row for row in rows_of(scraping.card_rejects(spark, data.folder))}
+    for r in readings:
+        offers = {offer["position"]: offer for offer in r.offers}
+        for position in range(len(r.cards)):
+            row, offer = found.pop((r.page["page_id"], position), {}), offers.get(position)
+            if offer is None:
+                assert row["dropped"] and (not row["price"] if row["reason"] == "no_price" else len(row["item"] or "") < 3)
+                continue
+            doubts = {
+                "short_title": r.profile["extract_mode"] == "cascade" and len(offer["item"]) <= 3,
+                "unreadable_price": not any(map(str.isdecimal, offer["price"])),
+                "no_link": not offer["url"],
+            }
+            assert row.get("reason") == next(filter(doubts.get, doubts), None) and not row.get("dropped")
+    assert not found
+
+
+def test_retailer_coverage(spark, data, readings):
+    offers = data.rows("raw_offers") + [offer | {"run_id": r.page["run_id"]} for r in readings for offer in r.offers]
+    counts = Counter((offer["run_id"], offer["retailer"]) for offer in offers if offer["item"] and offer["price"] != "N/A")
+    days = {}
+    for run, shop in product(data.rows("scrape_runs"), data.rows("retailer_profiles")):
+        days.setdefault((shop["retailer"], run["started_at"].date()), []).append(counts[run["run_id"], shop["retailer"]])
+    expected = [
+        {"retailer": retailer, "run_day": day, "runs": len(runs), "offers": sum(runs)}
+        | {"runs_with_offers": sum(map(bool, runs)), "coverage": sum(map(bool, runs)) / len(runs)}
+        for (retailer, day), runs in days.items()
+    ]
+    assert_same_rows(scraping.retailer_coverage(spark, data.folder), expected)
+
+
 def test_selector_usage(spark, data, readings):
     fields = ("title", "price", "link")
     cascades = [row for row in data.rows("retailer_profiles") if row["extract_mode"] == "cascade"]

@@ -141,6 +141,7 @@ def test_a_broker_is_read_from_its_start_within_the_limit(spark):
         "subscribe": "deals",
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
         "maxOffsetsPerTrigger": "450",
     }
     kafka_schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"

@@ -9,7 +9,8 @@ from datetime import UTC, datetime
 import pytest
 
 from offerloom.operators.offers import only_valid
-from offerloom.plans import offers, offers_sql, scraping, services
+from offerloom.plans import offers, offers_sql, scraping, services, storefront
+from offerloom.plans.common_sql import percent
 from offerloom.sources.inputs import read_table
 from offerloom.sources.producer import ScrapeOutput
 from offerloom.sources.snapshots import write_snapshot
@@ -76,6 +77,15 @@ def test_a_snapshot_is_split_into_whole_arrays_with_text_unescaped(spark, awkwar
     assert any("قلاية".encode() in file.read_bytes() for file in tmp_path.rglob("part-*"))
 
 
+def test_the_home_feed_can_be_built_from_an_exported_snapshot(spark, awkward, tmp_path):
+    offers.export_snapshots(spark, awkward.folder, tmp_path)
+    feed = storefront.home_feed(spark, awkward.folder, snapshots=str(tmp_path))
+    expected = f"""
+        SELECT product_name AS name, product_url AS link FROM ({offers_sql.EXPORTED_DEALS})
+        WHERE {percent("discount_percentage")} >= 20"""
+    assert_same_rows(feed.select("name", "link"), awkward.sql(expected))
+
+
 def test_a_snapshot_never_replaces_another(spark, awkward, tmp_path):
     offers.export_snapshots(spark, awkward.folder, tmp_path, name="today")
     with pytest.raises(FileExistsError):
