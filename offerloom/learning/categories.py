@@ -38,7 +38,9 @@ class CategoryModel:
         stages = [
             CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY),
             # Unscaled features hold rare words back, so that wrongly filed names are not learnt by heart.
-            LogisticRegression(labelCol="label_no", family="multinomial", regParam=1e-4, standardization=False, maxIter=40),
+            LogisticRegression(
+                labelCol="label_no", family="multinomial", regParam=1e-4, standardization=False, maxIter=40
+            ),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
         ]
         return cls(fit_and_save(stages, labels.transform(_with_words(names, "product_name")), folder))

@@ -67,9 +67,15 @@ class PriceModel:
         """Add ``predicted_price`` to distinct rows with a ``product_name``, ``category`` and ``retailer``."""
         terms = self.regression.transform(_with_terms(listings)).withColumn("term", F.explode("terms"))
         correction = F.zeroifnull(F.sum(F.col("correction") * F.col("say")) / F.sum("say"))
-        log_price = F.greatest(F.least(F.col("prediction") + correction, F.lit(_LOG_PRICE_LIMIT)), F.lit(-_LOG_PRICE_LIMIT))
+        log_price = F.greatest(
+            F.least(F.col("prediction") + correction, F.lit(_LOG_PRICE_LIMIT)), F.lit(-_LOG_PRICE_LIMIT)
+        )
         corrected = lookup(terms.select(*listings.columns, "prediction", "term"), self.corrections, ["term"], "left")
-        return corrected.groupBy(*listings.columns, "prediction").agg(F.exp(log_price).alias("predicted_price")).drop("prediction")
+        return (
+            corrected.groupBy(*listings.columns, "prediction")
+            .agg(F.exp(log_price).alias("predicted_price"))
+            .drop("prediction")
+        )
 
 
 def error_report(predicted: DataFrame, training: DataFrame) -> DataFrame:
@@ -79,7 +85,10 @@ def error_report(predicted: DataFrame, training: DataFrame) -> DataFrame:
     errors = {"model_error": "predicted_price", "category_median_error": "median"}
     return lookup(predicted.select("*", group), medians, ["group"], "left").agg(
         F.count("*").alias("listings"),
-        *(F.percentile_approx(F.abs(F.col(guess) / F.col("usual_price") - 1), 0.5).alias(name) for name, guess in errors.items()),
+        *(
+            F.percentile_approx(F.abs(F.col(guess) / F.col("usual_price") - 1), 0.5).alias(name)
+            for name, guess in errors.items()
+        ),
     )
 
 
@@ -88,7 +97,9 @@ def _with_robust_label(listings: DataFrame) -> DataFrame:
     grouped = listings.withColumns({"group": F.struct("category"), "label": F.log("usual_price")})
     typical = grouped.groupBy("group").agg(F.percentile_approx("label", 0.5).alias("typical"))
     is_misread = F.abs(F.col("label") - F.col("typical")) > math.log(MISREAD_FACTOR)
-    return lookup(grouped, typical, ["group"]).withColumn("label", F.when(is_misread, F.col("typical")).otherwise(F.col("label")))
+    return lookup(grouped, typical, ["group"]).withColumn(
+        "label", F.when(is_misread, F.col("typical")).otherwise(F.col("label"))
+    )
 
 
 def _with_terms(listings: DataFrame) -> DataFrame:

@@ -22,7 +22,9 @@ TRIALS = """
 def feedback_examples(recommendations: DataFrame, events: DataFrame, deals: DataFrame) -> DataFrame:
     """Each recommendation with ``label`` 1 if it was taken up within a day, and when that was ``known_at``."""
     outcomes = reactions(shown_recommendations(recommendations), events, DAY).select(
-        *PAIR, was_taken_up().cast("int").alias("label"), shifted(F.col("recommendation_timestamp"), DAY).alias("known_at")
+        *PAIR,
+        was_taken_up().cast("int").alias("label"),
+        shifted(F.col("recommendation_timestamp"), DAY).alias("known_at"),
     )
     return with_deal(outcomes, deals, *DEAL_FEATURES)
 
@@ -51,12 +53,16 @@ class Retrainer:
         history = view_examples(events.where(F.col("event_time") < split), deals)
         if self.registry.champion() is None:
             self.registry.promote(self.registry.train("browsing", history))
-        models = {"champion": self.registry.champion(), "challenger": self.registry.train("feedback", history, training)}
+        models = {
+            "champion": self.registry.champion(), "challenger": self.registry.train("feedback", history, training)
+        }
 
         record = {"clock": clock, **models}
         for role, name in models.items():
             quality = measure_quality(self.registry.load(name).predict(held_out))
-            record |= {"held_out_rows": quality.examples, f"{role}_log_loss": quality.log_loss, f"{role}_auc": quality.auc}
+            record |= {
+                "held_out_rows": quality.examples, f"{role}_log_loss": quality.log_loss, f"{role}_auc": quality.auc
+            }
         record["promoted"] = record["challenger_log_loss"] < record["champion_log_loss"]
         if record["promoted"]:
             self.registry.promote(models["challenger"])

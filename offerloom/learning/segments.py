@@ -24,14 +24,18 @@ def assign_segments(affinity: DataFrame, segments: int, folder: str) -> tuple[Da
     if not found:
         raise NothingToLearn("no user has browsed a category")
     categories = F.lit(sorted(row.category for row in found))
-    shares = affinity.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("category", "affinity"))).alias("shares"))
+    shares = affinity.groupBy("user_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("category", "affinity"))).alias("shares")
+    )
     interests = F.transform(categories, lambda category: F.zeroifnull(F.try_element_at("shares", category)))
     users = materialize(shares.select("user_id", array_to_vector(interests).alias("interests")))
 
     kmeans = KMeans(featuresCol="interests", predictionCol="segment", k=segments, maxIter=50, tol=1e-3, seed=0)
     members = fit_and_save([kmeans], users, folder).transform(users)
     mean = vector_to_array(Summarizer.mean(F.col("interests")))
-    summary = members.groupBy("segment").agg(F.count("*").alias("size"), mean.alias("mean"), categories.alias("categories"))
+    summary = members.groupBy("segment").agg(
+        F.count("*").alias("size"), mean.alias("mean"), categories.alias("categories")
+    )
     return members, summary
 
 
@@ -39,4 +43,6 @@ def with_distances(members: DataFrame, summary: DataFrame) -> DataFrame:
     """Each user's segment, and their Euclidean ``distance`` from its mean."""
     squares = F.zip_with(vector_to_array(F.col("interests")), "mean", lambda own, mean: (own - mean) * (own - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return lookup(members, summary.select("segment", "mean"), ["segment"]).select("user_id", "segment", distance.alias("distance"))
+    return lookup(members, summary.select("segment", "mean"), ["segment"]).select(
+        "user_id", "segment", distance.alias("distance")
+    )

@@ -79,7 +79,9 @@ class TasteModel:
     def recommend(self, k: int = LIST_LENGTH) -> DataFrame:
         """Each user's ``k`` likeliest listings among those they have not visited, with a ``score``."""
         places = _leading_places(self.tastes, F.col("visited") + k)
-        contenders = lookup(places, self.listings.select("category", "place", "listing_no", "share"), ["category", "place"])
+        contenders = lookup(
+            places, self.listings.select("category", "place", "listing_no", "share"), ["category", "place"]
+        )
         scored = contenders.select(*_PAIR, (F.col("taste") * F.col("share")).alias("score"))
         best = top_k(scored.join(self.visits, _PAIR, "left_anti"), ["user_no"], [F.desc("score"), "listing_no"], k)
         return self._named(best, "score")
@@ -107,7 +109,9 @@ class TasteModel:
         )
 
     def _named(self, lists: DataFrame, *columns: str) -> DataFrame:
-        named = lookup(lists.join(self.users, "user_no"), self.listings.select("listing_no", "product_url"), ["listing_no"])
+        named = lookup(
+            lists.join(self.users, "user_no"), self.listings.select("listing_no", "product_url"), ["listing_no"]
+        )
         return named.select("user_id", "rank_no", "product_url", *columns)
 
 

@@ -91,7 +91,12 @@ def discount_funnel(events: DataFrame, deals: DataFrame) -> DataFrame:
         F.count_if("bought").alias("purchased"),
     )
     pct = F.zeroifnull("pct")
-    band = F.when(pct == 0, "none").when(pct < FEED_THRESHOLD, "low").when(pct < DEEP_DISCOUNT, "feed").otherwise("deep")
+    band = (
+        F.when(pct == 0, "none")
+        .when(pct < FEED_THRESHOLD, "low")
+        .when(pct < DEEP_DISCOUNT, "feed")
+        .otherwise("deep")
+    )
     return (
         per_deal.join(deals.select(F.col("id").alias("deal_id"), "retailer", band.alias("band")), "deal_id")
         .groupBy("retailer", "band")

@@ -46,7 +46,9 @@ def current_deals(deals: DataFrame) -> DataFrame:
 
 def listing_categories(deals: DataFrame) -> DataFrame:
     """The last ``category`` that each listing was seen with, by ``url``. Messages carry none."""
-    return current_deals(deals.where(F.col("category").isNotNull())).select(F.col("product_url").alias("url"), "category")
+    return current_deals(deals.where(F.col("category").isNotNull())).select(
+        F.col("product_url").alias("url"), "category"
+    )
 
 
 def catalog_entries(deals: DataFrame) -> DataFrame:

@@ -95,7 +95,9 @@ def read_pages(pages: DataFrame, profiles: DataFrame) -> DataFrame:
     """:func:`find_cards`, with each page's ``card_count`` and its array of ``offers`` for the cards."""
     usable = F.filter(_card_readings(), lambda reading: _defect(reading).isNull())
     found = find_cards(pages, profiles)
-    return found.withColumns({"card_count": F.size("cards"), "offers": F.transform(usable, _with_discount)}).drop("cards")
+    return found.withColumns(
+        {"card_count": F.size("cards"), "offers": F.transform(usable, _with_discount)}
+    ).drop("cards")
 
 
 def faulty_cards(pages: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -236,14 +238,20 @@ def selector_usage(pages: DataFrame, profiles: DataFrame) -> DataFrame:
         cards.select("retailer", F.inline(F.array(*map(outcome, _QUALIFIES))))
         .withColumn("selector_no", F.explode("matched"))
         .groupBy("retailer", "field", "selector_no")
-        .agg(F.count("*").alias("matched_cards"), F.count_if(F.col("selector_no") == F.col("winner")).alias("won_cards"))
+        .agg(
+            F.count("*").alias("matched_cards"), F.count_if(F.col("selector_no") == F.col("winner")).alias("won_cards")
+        )
     )
     selectors = (
-        cascades.unpivot("retailer", [F.col(f"{field}_selectors").alias(field) for field in _QUALIFIES], "field", "list")
+        cascades.unpivot(
+            "retailer", [F.col(f"{field}_selectors").alias(field) for field in _QUALIFIES], "field", "list"
+        )
         .select("retailer", "field", F.posexplode("list").alias("index", "selector"))
         .select("retailer", "field", (F.col("index") + 1).alias("selector_no"), "selector")
     )
-    return selectors.join(counts, ["retailer", "field", "selector_no"], "left").fillna(0, ["matched_cards", "won_cards"])
+    return selectors.join(counts, ["retailer", "field", "selector_no"], "left").fillna(
+        0, ["matched_cards", "won_cards"]
+    )
 
 
 def daily_selector_health(pages: DataFrame, profiles: DataFrame, lookback_days: int = 7) -> DataFrame:

@@ -35,7 +35,9 @@ def reactions(shown: DataFrame, events: DataFrame, within: int) -> DataFrame:
     acts = lookup(acts, shown.select(*PAIR).distinct(), PAIR, "left_semi").distinct()
 
     # A mark has no event id, so it sorts before the events of its own instant.
-    timeline = in_order(marks.unionByName(acts, allowMissingColumns=True), PAIR, ["time", "event_id", "recommendation_id"])
+    timeline = in_order(
+        marks.unionByName(acts, allowMissingColumns=True), PAIR, ["time", "event_id", "recommendation_id"]
+    )
     scanned = timeline.scan(
         events_before=running_total(F.col("event_id").isNotNull().cast("int")),
         first_click=following(F.when(is_event(CLICK), time)),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerloom.functions.payloads import json_object
-from offerloom.functions.prices import price_value
+from offerloom.functions.prices import grouped_price_value, price_value
 from offerloom.functions.text import cut, has_digit, or_empty, strip
 from offerloom.functions.times import iso_text, utc_day
 from offerloom.operators.joins import lookup
@@ -43,43 +43,32 @@ def with_users(offers: DataFrame, runs: DataFrame) -> DataFrame:
     return lookup(offers, runs.select("run_id", "user_id"), ["run_id"], "left").fillna({"user_id": DEFAULT_USER})
 
 
-def _message_fields() -> dict[str, Column]:
-    return {
-        "deal_id": F.col("deal_id"),
-        "user_id": F.col("user_id"),
-        "item": cut(F.col("item"), TITLE_LIMIT),
-        "retailer": F.col("retailer"),
-        "price": price_value(F.col("price")),
-        "discount": F.coalesce("discount", F.lit(NOT_AVAILABLE)),
-        "timestamp": iso_text(F.col("scraped_at")),
-        "url": cut(or_empty(F.col("url")), URL_LIMIT),
-    }
+def with_amounts(offers: DataFrame, grouped: bool = False) -> DataFrame:
+    """Turn ``price`` and ``original_price`` into numbers, 0.0 if unreadable. The text stays as ``shown_price``.
 
+    ``grouped`` understands thousands separators. It is not the default because stored prices were read without.
+    """
+    read = grouped_price_value if grouped else price_value
+    amounts = {name: F.zeroifnull(read(F.col(name))) for name in ("price", "original_price")}
+    return offers.withColumns({**amounts, "shown_price": F.col("price")})
 
-def to_messages(offers: DataFrame) -> DataFrame:
-    """Offers with ``deal_id``, ``user_id`` and ``scraped_at`` as messages, with their JSON ``payload``.
 
-    Other columns stay, and the price as it was shown moves to ``shown_price``.
-    """
+def to_messages(offers: DataFrame) -> DataFrame:
+    """Offers with amounts, ``deal_id``, ``user_id`` and ``scraped_at`` as messages with their JSON ``payload``."""
     fields = _message_fields()
-    shaped = offers.withColumns({**fields, "shown_price": F.col("price"), "event_time": F.col("scraped_at")})
+    shaped = offers.withColumns({**fields, "event_time": F.col("scraped_at")})
     return shaped.withColumn("payload", json_object(*fields)).drop("timestamp")
 
 
-def as_shown(messages: DataFrame) -> DataFrame:
-    """The rows of :func:`to_messages` as offers again, with the price as the shop showed it."""
-    return messages.drop("price").withColumnRenamed("shown_price", "price")
-
-
 def to_snapshot(offers: DataFrame, currency: str = DEFAULT_CURRENCY, category: str = DEFAULT_CATEGORY) -> DataFrame:
-    """Offers with ``deal_id`` and ``scraped_at`` as the ten fields of a snapshot."""
+    """Offers with amounts, ``deal_id`` and ``scraped_at`` as the ten fields of a snapshot."""
     message = _message_fields()
     return offers.select(
-        message["deal_id"].alias("id"),
+        F.col("deal_id").alias("id"),
         F.coalesce("retailer", F.lit(UNKNOWN_RETAILER)).alias("retailer"),
         message["item"].alias("product_name"),
-        message["price"].alias("price"),
-        price_value(F.col("original_price")).alias("original_price"),
+        "price",
+        "original_price",
         message["discount"].alias("discount_percentage"),
         message["url"].alias("product_url"),
         F.concat(message["timestamp"], F.lit("+00:00")).alias("scraped_at"),
@@ -88,6 +77,19 @@ def to_snapshot(offers: DataFrame, currency: str = DEFAULT_CURRENCY, category: s
     )
 
 
+def _message_fields() -> dict[str, Column]:
+    return {
+        "deal_id": F.col("deal_id"),
+        "user_id": F.col("user_id"),
+        "item": cut(F.col("item"), TITLE_LIMIT),
+        "retailer": F.col("retailer"),
+        "price": F.col("price"),
+        "discount": F.coalesce("discount", F.lit(NOT_AVAILABLE)),
+        "timestamp": iso_text(F.col("scraped_at")),
+        "url": cut(or_empty(F.col("url")), URL_LIMIT),
+    }
+
+
 def guard_size(offers: DataFrame, fields: Sequence[str], limit: int = MESSAGE_LIMIT) -> DataFrame:
     """Shorten ``item`` and ``url`` where the JSON object of ``fields`` is over ``limit`` bytes.
 

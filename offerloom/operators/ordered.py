@@ -79,7 +79,9 @@ class OrderedGroups:
         }
         scanned = self.sliced.withColumns(within_slice)
         if self.slices > 1:
-            corrected = {name: measure.combine(F.col(name), F.col("_carry")[name]) for name, measure in measures.items()}
+            corrected = {
+                name: measure.combine(F.col(name), F.col("_carry")[name]) for name, measure in measures.items()
+            }
             scanned = (
                 scanned.join(F.broadcast(self._carries(measures)), F.col("_piece") == F.struct(*piece), "left")
                 .withColumns(corrected)

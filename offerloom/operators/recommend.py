@@ -29,7 +29,12 @@ _POOLED_WORDS = 4  # a query has one pool for every subset of this many of its w
 def current_candidates(deals: DataFrame) -> DataFrame:
     """The current deal of each listing that has a price, under ``deal_id``. No discount is ``pct`` 0."""
     return priced(current_deals(deals)).select(
-        F.col("id").alias("deal_id"), "product_url", "product_name", "category", "price", F.zeroifnull("pct").alias("pct")
+        F.col("id").alias("deal_id"),
+        "product_url",
+        "product_name",
+        "category",
+        "price",
+        F.zeroifnull("pct").alias("pct"),
     )
 
 
@@ -83,7 +88,9 @@ def by_interest(
     weight, total, pct = F.col("weight"), F.col("total"), F.col("pct")
     own_pools = F.collect_list(F.struct(category_pool(F.col("category")).alias("pool"), weight))
     open_pool = F.struct(F.lit(ANY_CATEGORY).alias("pool"), F.lit(0).cast("long").alias("weight"))
-    users = affinity.groupBy("user_id").agg(F.max(total).alias("total"), F.array_append(own_pools, open_pool).alias("pools"))
+    users = affinity.groupBy("user_id").agg(
+        F.max(total).alias("total"), F.array_append(own_pools, open_pool).alias("pools")
+    )
     contenders = (
         lookup(users.select("user_id", total, F.inline("pools")), pools, ["pool"])
         .select("user_id", total, weight, F.inline("shortlist"))
@@ -91,7 +98,9 @@ def by_interest(
         .agg(F.max(weight).alias("weight"))
     )
     best = top_k(contenders, ["user_id"], [score_points(weight, total, pct).desc(), *identity], k)
-    return best.select("user_id", "rank_no", *identity, recommendation_score(weight / total, pct).alias("recommendation_score"))
+    return best.select(
+        "user_id", "rank_no", *identity, recommendation_score(weight / total, pct).alias("recommendation_score")
+    )
 
 
 def by_preferences(

@@ -72,11 +72,15 @@ def replay_searches(requests: DataFrame, deals: DataFrame) -> DataFrame:
     texts = materialize(groups.select(F.explode(F.array("name_text", "description_text")).alias("text")).distinct())
     # A text cannot hold more keywords than it has substrings, which bounds these lists.
     keywords_in = materialize(
-        substring_matches(spread(texts), _keywords(requests)).groupBy("text").agg(F.collect_list("keyword").alias("found"))
+        substring_matches(spread(texts), _keywords(requests)).groupBy("text").agg(
+            F.collect_list("keyword").alias("found")
+        )
     )
 
     def hits(rows: DataFrame, text: str) -> DataFrame:
-        return lookup(rows, keywords_in.withColumnRenamed("text", text), [text]).withColumn("keyword", F.explode("found"))
+        return lookup(rows, keywords_in.withColumnRenamed("text", text), [text]).withColumn(
+            "keyword", F.explode("found")
+        )
 
     by_description = hits(groups.groupBy("description_text", *facets).agg(*totals), "description_text")
     by_name_only = hits(spread(groups), "name_text").where(~F.col("description_text").contains(F.col("keyword")))
@@ -85,7 +89,9 @@ def replay_searches(requests: DataFrame, deals: DataFrame) -> DataFrame:
         # Deals count under their own value and under "", which stands for no filter.
         answers = answers.withColumn(facet, F.explode(F.array_distinct(F.array(or_empty(F.col(facet)), F.lit("")))))
 
-    asked = requests.select("request_id", _keyword(), *(or_empty(F.col(name)).alias(name) for name in facets)).distinct()
+    asked = requests.select(
+        "request_id", _keyword(), *(or_empty(F.col(name)).alias(name) for name in facets)
+    ).distinct()
     answered = lookup(asked, answers.groupBy("keyword", *facets).agg(*totals), ["keyword", *facets], "left")
     return answered.select("request_id", F.zeroifnull("hit_count").alias("hit_count"), "lowest_price")
 

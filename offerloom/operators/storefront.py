@@ -88,7 +88,9 @@ def button_feeds(feed: DataFrame, profiles: DataFrame, match_profile_name: bool
         lambda accepted: F.array_contains(F.transform(accepted, F.lower), F.col("retailer_key")),
     )
     shown = with_cards(feed).withColumn("button", F.explode(buttons))
-    shown = shown.select(F.col("button")[0].alias("button_label"), *SCRAPE_ORDER, "name", "site", "price", "pct", "link")
+    shown = shown.select(
+        F.col("button")[0].alias("button_label"), *SCRAPE_ORDER, "name", "site", "price", "pct", "link"
+    )
     return number_rows(shown, ["button_label"], SCRAPE_ORDER, "feed_no")
 
 

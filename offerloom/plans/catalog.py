@@ -11,7 +11,9 @@ from offerloom.sources.catalog import Catalog
 from offerloom.sources.inputs import read_table
 
 
-def current_catalog(spark: SparkSession, tables: str, output: str | None = None, *, cut: str = DEFAULT_CUT) -> DataFrame:
+def current_catalog(
+    spark: SparkSession, tables: str, output: str | None = None, *, cut: str = DEFAULT_CUT
+) -> DataFrame:
     """Keep a ``catalog`` with one current row per listing: load the deals before ``cut``, then merge the rest."""
     deals, is_history = snapshot_of(spark, tables), F.col("scraped_at") < instant(cut)
     listings = Catalog(spark, output_folder(spark, output, "current_catalog"))

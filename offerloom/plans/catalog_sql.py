@@ -103,7 +103,8 @@ GROUP BY product_key HAVING retailer_count >= 2
 NAME_CLUSTERS = f"""
 WITH RECURSIVE
 names AS (SELECT DISTINCT product_url, {words("product_name")} AS words FROM snapshot_deals WHERE product_url <> ''),
-links AS (SELECT a.product_url AS one, b.product_url AS other FROM names a JOIN names b USING (words) WHERE len(words) > 0),
+links AS (SELECT a.product_url AS one, b.product_url AS other FROM names a JOIN names b USING (words)
+    WHERE len(words) > 0),
 reach(product_url, reached) AS (
     SELECT product_url, product_url FROM names UNION SELECT product_url, other FROM reach JOIN links ON one = reached)
 SELECT product_url, min(reached) AS cluster_url, count(*) AS cluster_size FROM reach GROUP BY ALL

@@ -56,7 +56,8 @@ def json_number(document: str, field: str) -> str:
 MESSAGES = f"""
 texts AS MATERIALIZED (SELECT *, try(decode(msg_value)) AS payload FROM deal_topic),
 records AS MATERIALIZED (
-    SELECT *, CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\\s*[{{]') THEN payload END AS doc FROM texts),
+    SELECT *, CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\\s*[{{]') THEN payload END AS doc
+    FROM texts),
 deliveries AS (
     SELECT msg_time, msg_partition, msg_offset, doc ->> '$.deal_id' AS deal_id, doc ->> '$.user_id' AS user_id,
         doc ->> '$.item' AS item, doc ->> '$.retailer' AS retailer, {json_number("doc", "price")} AS price,

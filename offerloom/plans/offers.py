@@ -68,8 +68,8 @@ def size_guard(spark: SparkSession, tables: str, output: str | None = None, *, l
     folder = output_folder(spark, output, "size_guard")
     guarded = offers.guard_size(read_table(spark, tables, "raw_offers"), OFFER_FIELDS, limit)
     dropped = F.col("outcome") == "dropped"
-    written = save(guarded.where(~dropped), folder, "passed").unionByName(save(guarded.where(dropped), folder, "rejected"))
-    return written.select("offer_id", "outcome", "bytes_before", "bytes_after", "item", "url")
+    passed, rejected = save(guarded.where(~dropped), folder, "passed"), save(guarded.where(dropped), folder, "rejected")
+    return passed.unionByName(rejected).select("offer_id", "outcome", "bytes_before", "bytes_after", "item", "url")
 
 
 def publish_offers(
@@ -80,14 +80,16 @@ def publish_offers(
     topic: str | None = None,
     message_limit: int = MESSAGE_LIMIT,
     strict: bool = False,
+    grouped_prices: bool = False,
 ) -> DataFrame:
     """Publish one JSON message per valid offer to ``topic``, by default a folder in the output.
 
-    The ``outbox`` remembers what was sent and how much, so a rerun publishes only new offers.
+    The ``outbox`` remembers what was sent and how much, so a rerun publishes only new offers. ``strict``
+    also rejects blank titles and prices without a digit; ``grouped_prices`` reads ``1,450`` as 1450.
     """
     folder = output_folder(spark, output, "publish_offers")
-    messages = offers.to_messages(offers.with_users(_valid(spark, tables, strict), read_table(spark, tables, "scrape_runs")))
-    messages = messages.select(
+    valid = offers.with_amounts(_valid(spark, tables, strict), grouped_prices)
+    messages = offers.to_messages(offers.with_users(valid, read_table(spark, tables, "scrape_runs"))).select(
         "offer_id", "deal_id", "user_id", "item", "retailer", "price", "discount", "event_time", "url", "payload"
     )
     outbox = Outbox(spark, f"{folder}/outbox").add(messages, message_limit)
@@ -104,9 +106,10 @@ def export_snapshots(
     currency: str = offers.DEFAULT_CURRENCY,
     category: str = offers.DEFAULT_CATEGORY,
     strict: bool = False,
+    grouped_prices: bool = False,
 ) -> DataFrame:
     """Save the valid offers as the JSON arrays that web pages load, and return what the files hold."""
-    deals = offers.to_snapshot(_valid(spark, tables, strict), currency, category)
+    deals = offers.to_snapshot(offers.with_amounts(_valid(spark, tables, strict), grouped_prices), currency, category)
     path = write_snapshot(deals, output_folder(spark, output, "export_snapshots"), name)
     if path is not None:
         deals = scan_snapshots(read_snapshot_files(spark, path)).select(*deals.columns)

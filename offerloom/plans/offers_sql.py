@@ -24,8 +24,8 @@ WITH marked AS (
     FROM raw_offers),
 numbers AS (SELECT *, regexp_extract(text, '\d+#([.,]\d+#|[{SPACE}]\d{{3}}#)*') AS number FROM marked),
 readings AS (
-    SELECT *, try_cast(replace(regexp_replace(regexp_replace(number, '[.,](\d\d?)#$', '!\1'), '[^\d!]', '', 'g'), '!', '.')
-        AS DOUBLE) AS grouped_value
+    SELECT *, regexp_replace(number, '[.,](\d\d?)#$', '!\1') AS pointed,
+        try_cast(replace(regexp_replace(pointed, '[^\d!]', '', 'g'), '!', '.') AS DOUBLE) AS grouped_value
     FROM numbers)
 SELECT offer_id, grouped_value, coalesce(abs(grouped_value - {plain_price("price")}) > 0.001, false) AS misread
 FROM readings

@@ -99,6 +99,7 @@ def scrape_run_ingest(
     card_cap: int | None = None,
     offer_cap: int | None = None,
     message_limit: int = MESSAGE_LIMIT,
+    grouped_prices: bool = False,
     currency: str = DEFAULT_CURRENCY,
     category: str = DEFAULT_CATEGORY,
 ) -> DataFrame:
@@ -111,15 +112,29 @@ def scrape_run_ingest(
     folder = output_folder(spark, output, "scrape_run_ingest")
     pages = extraction.read_pages(*_pages_and_profiles(spark, tables, profiles))
     leading = extraction.leading_offers(card_cap, offer_cap)
-    scrape = ScrapeOutput(spark, folder).add_pages(pages, read_table(spark, tables, "scrape_runs"), leading, message_limit)
+    runs = read_table(spark, tables, "scrape_runs")
+    scrape = ScrapeOutput(spark, folder)
+    scrape.add_pages(pages, runs, leading, message_limit=message_limit, grouped_prices=grouped_prices)
     scrape.save_and_summarize(currency, category)
     scrape.outbox.send(open_topic(spark, topic or f"{folder}/topic"))
     return scrape.outbox.read().select(
-        "page_id", "position", "run_id", "deal_id", "user_id", "retailer", "item", "price", "discount", "url", "event_time"
+        "page_id",
+        "position",
+        "run_id",
+        "deal_id",
+        "user_id",
+        "retailer",
+        "item",
+        "price",
+        "discount",
+        "url",
+        "event_time",
     )
 
 
-def pages_to_store(spark: SparkSession, tables: str, output: str | None = None, *, topic: str | None = None) -> DataFrame:
+def pages_to_store(
+    spark: SparkSession, tables: str, output: str | None = None, *, topic: str | None = None
+) -> DataFrame:
     """Run producer and consumer in turn: publish all offers of the pages, and stream them into ``store``."""
     folder = output_folder(spark, output, "pages_to_store")
     log = open_topic(spark, topic or f"{folder}/topic")

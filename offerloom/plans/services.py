@@ -40,7 +40,9 @@ def ingest(
     job.run(open_topic(spark, topic).read_stream(), trigger)
 
 
-def catch_up(spark: SparkSession, topic: str, store: str, checkpoint: str, *, rows_per_batch: int | None = None) -> None:
+def catch_up(
+    spark: SparkSession, topic: str, store: str, checkpoint: str, *, rows_per_batch: int | None = None
+) -> None:
     """Work a backlog into a store in bounded batches, by default of 150 rows per partition, and stop."""
     backlog = throttled(open_topic(spark, topic), rows_per_batch, f"{checkpoint}/segments")
     DealIngest(spark, DealStore(spark, store), checkpoint).run(backlog.read_stream())

@@ -11,18 +11,21 @@ lists AS (
             PARTITION BY t.user_id ORDER BY 100 * coalesce(weight, 0) + coalesce(pct, 0) * total DESC, id) AS INTEGER)
             AS rank_no,
         id AS deal_id, coalesce(weight, 0) / total / 2 + coalesce(pct, 0) / 200 AS recommendation_score
-    FROM totals t JOIN {current_deals} d ON price > 0 LEFT JOIN affinity a ON a.user_id = t.user_id AND a.category = d.category
+    FROM totals t JOIN {current_deals} d ON price > 0
+    LEFT JOIN affinity a ON a.user_id = t.user_id AND a.category = d.category
     QUALIFY rank_no <= 10)"""
 
 
 _COLD_LISTS = f"""
 overlaps_found AS (
-    SELECT user_id, id AS deal_id, coalesce(pct, 0) AS pct, CAST(len(list_intersect(wanted, words)) AS INTEGER) AS shared_words
+    SELECT user_id, id AS deal_id, coalesce(pct, 0) AS pct, CAST(len(list_intersect(wanted, words)) AS INTEGER)
+        AS shared_words
     FROM (SELECT user_id, {words("saved_query")} AS wanted FROM shoppers ANTI JOIN totals USING (user_id)),
         (SELECT *, {words("product_name")} AS words FROM current_deals WHERE price > 0)),
 cold_lists AS (
     SELECT user_id,
-        CAST(row_number() OVER (PARTITION BY user_id ORDER BY shared_words DESC, pct DESC, deal_id) AS INTEGER) AS rank_no,
+        CAST(row_number() OVER (PARTITION BY user_id ORDER BY shared_words DESC, pct DESC, deal_id) AS INTEGER)
+            AS rank_no,
         deal_id, shared_words, pct
     FROM overlaps_found QUALIFY rank_no <= 10)"""
 
@@ -110,16 +113,20 @@ clicks AS (
 purchases AS (
     SELECT user_id, deal_id, min(event_time) AS bought_at FROM clicks JOIN deal_events USING (user_id, deal_id)
     WHERE event_type = 'purchase' AND event_time >= clicked_at GROUP BY ALL)
-SELECT retailer, CASE WHEN pct >= 40 THEN 'deep' WHEN pct >= 20 THEN 'feed' WHEN pct > 0 THEN 'low' ELSE 'none' END AS band,
-    count(*) AS viewed, count(clicked_at) AS clicked, count(bought_at) AS purchased, count(bought_at) / count(*) AS conversion
-FROM views LEFT JOIN clicks USING (user_id, deal_id) LEFT JOIN purchases USING (user_id, deal_id) JOIN typed ON id = deal_id
+SELECT retailer, CASE WHEN pct >= 40 THEN 'deep' WHEN pct >= 20 THEN 'feed' WHEN pct > 0 THEN 'low' ELSE 'none' END
+    AS band,
+    count(*) AS viewed, count(clicked_at) AS clicked, count(bought_at) AS purchased, count(bought_at) / count(*)
+        AS conversion
+FROM views LEFT JOIN clicks USING (user_id, deal_id)
+LEFT JOIN purchases USING (user_id, deal_id) JOIN typed ON id = deal_id
 GROUP BY ALL
 """
 
 CREDITED_SEARCHES = """
 SELECT event_id, e.user_id, e.deal_id, request_id, query_text, price
 FROM deal_events e
-LEFT JOIN search_requests r ON r.user_id = e.user_id AND requested_at BETWEEN event_time - INTERVAL 60 MINUTE AND event_time
+LEFT JOIN search_requests r ON r.user_id = e.user_id AND requested_at BETWEEN event_time - INTERVAL 60 MINUTE
+    AND event_time
 LEFT JOIN deals d ON d.deal_id = e.deal_id
 WHERE event_type = 'purchase' AND e.user_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY requested_at DESC, request_id DESC) = 1
@@ -152,10 +159,12 @@ links AS MATERIALIZED (
     SELECT source, product_url AS target, count(*) / sum(count(*)) OVER (PARTITION BY source) AS share FROM views
     WHERE source <> product_url AND event_time <= left_at + INTERVAL 30 MINUTE GROUP BY source, product_url),
 ranks(step, product_url, is_dead_end, score) AS (
-    SELECT 0, product_url, product_url NOT IN (SELECT source FROM links), 1 / count(*) OVER () FROM views GROUP BY product_url
+    SELECT 0, product_url, product_url NOT IN (SELECT source FROM links), 1 / count(*) OVER () FROM views
+    GROUP BY product_url
     UNION ALL
     SELECT step + 1, product_url, is_dead_end,
-        (0.15 + 0.85 * sum(score * CAST(is_dead_end AS INTEGER)) OVER ()) / count(*) OVER () + 0.85 * coalesce(inflow, 0)
+        (0.15 + 0.85 * sum(score * CAST(is_dead_end AS INTEGER)) OVER ()) / count(*) OVER ()
+            + 0.85 * coalesce(inflow, 0)
     FROM ranks LEFT JOIN (
         SELECT target, sum(share * score) AS inflow FROM links JOIN ranks ON product_url = source GROUP BY target
     ) ON target = product_url
@@ -165,7 +174,8 @@ SELECT product_url, score FROM ranks WHERE step = 20
 
 EXACT_REACH = f"""
 WITH visits AS (
-    SELECT DISTINCT category, {utc_day("event_time")} AS seen_on, user_id FROM deal_events JOIN snapshot_deals ON id = deal_id
+    SELECT DISTINCT category, {utc_day("event_time")} AS seen_on, user_id
+    FROM deal_events JOIN snapshot_deals ON id = deal_id
     WHERE user_id IS NOT NULL AND category IS NOT NULL)
 SELECT category, event_day, count(DISTINCT user_id) FILTER (seen_on = event_day) AS daily_users,
     count(DISTINCT user_id) AS weekly_users

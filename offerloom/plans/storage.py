@@ -37,7 +37,9 @@ def topic_replay(spark: SparkSession, tables: str, *, topic: str | None = None)
     return messages.replay(topic_of(spark, tables, topic).read())
 
 
-def topic_rejects(spark: SparkSession, tables: str, output: str | None = None, *, topic: str | None = None) -> DataFrame:
+def topic_rejects(
+    spark: SparkSession, tables: str, output: str | None = None, *, topic: str | None = None
+) -> DataFrame:
     """List the records that ingest drops or stores without their price, and keep them in ``quarantine``."""
     faulty = messages.faulty_records(messages.parse_records(topic_of(spark, tables, topic).read()))
     kept = save(faulty, output_folder(spark, output, "topic_rejects"), "quarantine")
@@ -122,7 +124,9 @@ def snapshot_store_reconcile(spark: SparkSession, tables: str) -> DataFrame:
     return quality.reconcile(read_table(spark, tables, "snapshot_deals"), read_table(spark, tables, "deals"))
 
 
-def pseudonymize_users(spark: SparkSession, tables: str, output: str | None = None, *, salt: str = EXAMPLE_SALT) -> DataFrame:
+def pseudonymize_users(
+    spark: SparkSession, tables: str, output: str | None = None, *, salt: str = EXAMPLE_SALT
+) -> DataFrame:
     """Copy the five user tables without personal data and with tokens for ids; count each token's rows.
 
     Whoever knows the salt can test guessed ids against the tokens, so pass a secret one.

@@ -3,7 +3,8 @@
 from offerloom.plans.common_sql import MESSAGES, NEWEST_FIRST, iso_time, json_number, percent, stripped, utc_day
 
 REPLAYED_RECORDS = """
-SELECT msg_partition, msg_offset, row_number() OVER (PARTITION BY msg_partition ORDER BY msg_offset) AS read_no, msg_time,
+SELECT msg_partition, msg_offset, row_number() OVER (PARTITION BY msg_partition ORDER BY msg_offset) AS read_no,
+    msg_time,
     try(decode(msg_key)) AS key_text, try(decode(msg_value)) AS payload, octet_length(msg_value) AS payload_bytes
 FROM (SELECT DISTINCT * FROM deal_topic)
 """
@@ -77,7 +78,8 @@ FROM deals WHERE user_id = 'default_user'
 
 EVENT_TIMES = f"""
 SELECT deal_id, coalesce(parsed, processed_timestamp) AS event_time,
-    CASE WHEN parsed IS NOT NULL THEN 'ok' WHEN original_timestamp <> '' THEN 'malformed' ELSE 'missing' END AS time_status
+    CASE WHEN parsed IS NOT NULL THEN 'ok' WHEN original_timestamp <> '' THEN 'malformed' ELSE 'missing' END
+        AS time_status
 FROM (SELECT *, {iso_time("original_timestamp")} AS parsed FROM deals)
 """
 
@@ -88,7 +90,8 @@ WITH blanked AS (
     SELECT deal_id, price, {", ".join(f"CASE WHEN {stripped(name)} <> '' THEN {name} END AS {name}" for name in _TEXTS)}
     FROM deals WHERE price > 0)
 SELECT deal_id, coalesce(user_id, 'default_user') AS user_id, coalesce(item, 'Unknown Product') AS item,
-    coalesce(retailer, 'Unknown') AS retailer, price, coalesce(discount, 'N/A') AS discount, {percent("discount")} AS pct,
+    coalesce(retailer, 'Unknown') AS retailer, price, coalesce(discount, 'N/A') AS discount, {percent("discount")}
+        AS pct,
     coalesce(url, '') AS url, {" + ".join(f"CAST({name} IS NULL AS INTEGER)" for name in _TEXTS)} AS filled_fields
 FROM blanked
 """

@@ -125,7 +125,9 @@ def category_facet(spark: SparkSession, tables: str) -> DataFrame:
 
 def keyword_search(spark: SparkSession, tables: str, *, page_size: int = search.PAGE_SIZE) -> DataFrame:
     """Prepare the first result page of every keyword in the search log, so it can be served from a cache."""
-    return search.first_result_pages(read_table(spark, tables, "search_requests"), snapshot_of(spark, tables), page_size)
+    return search.first_result_pages(
+        read_table(spark, tables, "search_requests"), snapshot_of(spark, tables), page_size
+    )
 
 
 def faceted_search(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,14 +8,16 @@ _PRICE_LABEL = "printf('%.2f', CASE WHEN price % 0.125 = 0 THEN round(price, 2)
 
 _ELEMENTS = rf"""
 bodies AS MATERIALIZED (
-    SELECT file_path, CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\[') THEN body END AS body FROM snapshot_files),
+    SELECT file_path, CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\[') THEN body END AS body
+    FROM snapshot_files),
 files AS (
     SELECT file_path, json_extract(body, '$[*]') AS docs FROM bodies
     WHERE list_has_all(['OBJECT'], json_type(body, '$[*]'))),
 elements AS (
     SELECT file_path, CAST(place - 1 AS INTEGER) AS position, doc ->> '$.id' AS id, doc ->> '$.retailer' AS retailer,
         doc ->> '$.product_name' AS product_name, {json_number("doc", "price")} AS price,
-        {json_number("doc", "original_price")} AS original_price, doc ->> '$.discount_percentage' AS discount_percentage,
+        {json_number("doc", "original_price")} AS original_price, doc ->> '$.discount_percentage'
+            AS discount_percentage,
         {percent("discount_percentage")} AS pct, doc ->> '$.product_url' AS product_url,
         doc ->> '$.scraped_at' AS scraped_at, doc ->> '$.currency' AS currency, doc ->> '$.category' AS category
     FROM (SELECT file_path, unnest(docs) AS doc, generate_subscripts(docs, 1) AS place FROM files))"""
@@ -62,7 +64,8 @@ FROM typed d JOIN retailer_profiles ON lower(button_label) = lower(d.retailer) W
 
 SHOWCASE_RESULTS = f"""
 WITH {SNAPSHOT}, {_CARDS},
-searches(search_no, keyword, shop, kind) AS (VALUES (1, '', '', ''), (2, 'fryer', '', ''), (3, '0% off', 'Sahlora', 'air_fryer'))
+searches(search_no, keyword, shop, kind)
+    AS (VALUES (1, '', '', ''), (2, 'fryer', '', ''), (3, '0% off', 'Sahlora', 'air_fryer'))
 SELECT search_no, id, product_name AS name, description, {_PRICE_LABEL} AS price_label, retailer AS site, category,
     product_url AS link
 FROM cards JOIN searches ON {_HAS_KEYWORD} AND shop IN ('', retailer) AND kind IN ('', category)

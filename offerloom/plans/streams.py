@@ -25,7 +25,12 @@ from offerloom.streaming.job import AVAILABLE_NOW
 
 
 def stream_ingest_deals(
-    spark: SparkSession, tables: str, output: str | None = None, *, topic: str | None = None, trigger: str = AVAILABLE_NOW
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    topic: str | None = None,
+    trigger: str = AVAILABLE_NOW,
 ) -> DataFrame:
     """Stream the topic into the ``store``, which starts from the stored deals among the tables."""
     folder = output_folder(spark, output, "stream_ingest_deals")
@@ -55,7 +60,12 @@ def stream_rate_limit(
 
 
 def flatten_envelope(
-    spark: SparkSession, tables: str, output: str | None = None, *, topic: str | None = None, trigger: str = AVAILABLE_NOW
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    topic: str | None = None,
+    trigger: str = AVAILABLE_NOW,
 ) -> DataFrame:
     """Append every delivered message to ``messages`` as a flat row that keeps its place in the log."""
     folder = output_folder(spark, output, "flatten_envelope")
@@ -65,7 +75,12 @@ def flatten_envelope(
 
 
 def stream_batch_counts(
-    spark: SparkSession, tables: str, output: str | None = None, *, topic: str | None = None, trigger: str = AVAILABLE_NOW
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    topic: str | None = None,
+    trigger: str = AVAILABLE_NOW,
 ) -> DataFrame:
     """Watch the topic: keep ``counts`` of the records that arrive and parse every 30 seconds, with a sample."""
     job = ingest.ArrivalCounts(spark, output_folder(spark, output, "stream_batch_counts"))
@@ -73,7 +88,12 @@ def stream_batch_counts(
 
 
 def stream_retailer_windows(
-    spark: SparkSession, tables: str, output: str | None = None, *, topic: str | None = None, trigger: str = AVAILABLE_NOW
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    topic: str | None = None,
+    trigger: str = AVAILABLE_NOW,
 ) -> DataFrame:
     """Keep ``hours``: each retailer's messages and prices per hour of event time, corrected by late ones."""
     job = listings.RetailerHours(spark, output_folder(spark, output, "stream_retailer_windows"))
@@ -95,7 +115,12 @@ def stream_discount_feed(
 
 
 def stream_price_drop_alerts(
-    spark: SparkSession, tables: str, output: str | None = None, *, topic: str | None = None, trigger: str = AVAILABLE_NOW
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    topic: str | None = None,
+    trigger: str = AVAILABLE_NOW,
 ) -> DataFrame:
     """Append to ``alerts`` whenever a listing's price falls by a fifth or more."""
     job = listings.PriceDropAlerts(spark, output_folder(spark, output, "stream_price_drop_alerts"))
@@ -162,7 +187,9 @@ def stream_recommendation_feedback(
 ) -> DataFrame:
     """Keep ``feedback``: whether each recommendation was clicked or bought within a day."""
     job = shoppers.RecommendationFeedback(spark, output_folder(spark, output, "stream_recommendation_feedback"))
-    source = job.merge_sources(stream_table(spark, tables, "recommended_deals"), stream_table(spark, tables, "deal_events"))
+    source = job.merge_sources(
+        stream_table(spark, tables, "recommended_deals"), stream_table(spark, tables, "deal_events")
+    )
     return job.run(source, trigger).feedback.read()
 
 

@@ -20,7 +20,8 @@ QUALIFY row_number() OVER (PARTITION BY deal_id ORDER BY {NEWEST_FIRST}) = 1
 
 FLAT_MESSAGES = f"""
 WITH {MESSAGES}
-SELECT deal_id, user_id, item, retailer, price, discount, url, original_timestamp, key_text, topic, msg_partition, msg_offset
+SELECT deal_id, user_id, item, retailer, price, discount, url, original_timestamp, key_text, topic, msg_partition,
+    msg_offset
 FROM deliveries
 """
 
@@ -65,7 +66,8 @@ WHERE user_id IS NOT NULL AND 100 * coalesce(weight, 0) >= (50 - pct) * coalesce
 LIVE_LISTS = f"""
 WITH {MESSAGES}, {SNAPSHOT}, {affinity()}, {_CATEGORIZED}
 SELECT t.user_id,
-    CAST(row_number() OVER (PARTITION BY t.user_id ORDER BY 100 * coalesce(weight, 0) + pct * total DESC, url) AS INTEGER)
+    CAST(row_number() OVER (PARTITION BY t.user_id ORDER BY 100 * coalesce(weight, 0) + pct * total DESC, url)
+        AS INTEGER)
         AS rank_no,
     url, deal_id, coalesce(weight, 0) / total / 2 + pct / 200 AS recommendation_score
 FROM totals t JOIN (FROM categorized {_NEWEST_PER_URL}) d ON price > 0
@@ -76,7 +78,8 @@ QUALIFY rank_no <= 10
 USER_FEATURES = f"""
 WITH {SNAPSHOT}, {affinity()},
 activity AS (
-    SELECT user_id, count(*) FILTER (event_type = 'view') AS view_count, count(*) FILTER (event_type = 'click') AS click_count,
+    SELECT user_id, count(*) FILTER (event_type = 'view') AS view_count, count(*) FILTER (event_type = 'click')
+        AS click_count,
         count(*) FILTER (event_type = 'purchase') AS purchase_count, max(event_time) AS last_event_time
     FROM {_EVENTS} WHERE user_id IS NOT NULL AND {WEIGHT} IS NOT NULL GROUP BY ALL),
 favourites AS (
@@ -87,9 +90,11 @@ FROM activity LEFT JOIN favourites USING (user_id)
 
 BROWSE_SESSIONS = f"""
 WITH marked AS (
-    SELECT *, event_time > lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) + INTERVAL 30 MINUTE AS starts
+    SELECT *, event_time > lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) + INTERVAL 30 MINUTE
+        AS starts
     FROM {_EVENTS} WHERE user_id IS NOT NULL),
-numbered AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY user_id ORDER BY event_time) AS session_no FROM marked)
+numbered AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY user_id ORDER BY event_time) AS session_no
+    FROM marked)
 SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS event_count,
     count(*) FILTER (event_type = 'click') AS click_count, count(*) FILTER (event_type = 'purchase') AS purchase_count
 FROM numbered GROUP BY user_id, session_no
@@ -102,7 +107,8 @@ WITH weights AS (
     FROM {_EVENTS} JOIN snapshot_deals ON id = deal_id, range(4) AS windows(back)
     WHERE category IS NOT NULL AND product_url <> '' AND {WEIGHT} IS NOT NULL GROUP BY ALL)
 SELECT window_start, category,
-    CAST(row_number() OVER (PARTITION BY window_start, category ORDER BY weight DESC, product_url) AS INTEGER) AS rank_no,
+    CAST(row_number() OVER (PARTITION BY window_start, category ORDER BY weight DESC, product_url) AS INTEGER)
+        AS rank_no,
     product_url, weight
 FROM weights QUALIFY rank_no <= 5
 """

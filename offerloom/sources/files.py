@@ -16,7 +16,8 @@ class Files:
         return self._system.exists(self._path(path))
 
     def glob(self, pattern: str) -> list[str]:
-        return sorted(found.getPath().toString() for found in self._system.globStatus(self._path(pattern)) or [])
+        matches = self._system.globStatus(self._path(pattern)) or []
+        return sorted(match.getPath().toString() for match in matches)
 
     def rename(self, source: str, target: str) -> None:
         """Move a finished folder into place. An existing target is never replaced."""

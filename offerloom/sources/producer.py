@@ -15,6 +15,8 @@ from offerloom.sources.outbox import Outbox
 from offerloom.sources.snapshots import write_snapshot
 from offerloom.sources.tables import KeyedTable, Table
 
+_ARRIVAL = ("run_order", "page_id", "position")  # the order of offers within a run
+
 
 class ScrapeOutput:
     """The outputs in one folder. All derive from the ``outbox``, so they cover the same offers, each once."""
@@ -33,25 +35,35 @@ class ScrapeOutput:
         )
 
     def add_pages(
-        self, read: DataFrame, runs: DataFrame, chosen: Column | str = "offers", message_limit: int = MESSAGE_LIMIT
+        self,
+        read: DataFrame,
+        runs: DataFrame,
+        chosen: Column | str = "offers",
+        *,
+        message_limit: int = MESSAGE_LIMIT,
+        grouped_prices: bool = False,
     ) -> ScrapeOutput:
         """Record a message for each valid one of the ``chosen`` offers of pages that have been read."""
         with cached(read) as pages:
             self.failed_pages.append_new(extraction.barren_pages(pages), ["page_id"])
             valid = offers.only_valid(extraction.offer_rows(pages, chosen)).select(
-                *("page_id", "position", "run_id", "run_order", "original_price", *extraction.OFFER_FIELDS),
+                "run_id",
+                *_ARRIVAL,
+                *extraction.OFFER_FIELDS,
+                "original_price",
                 stable_id("card", "page_id", "position").alias("deal_id"),
                 F.col("fetched_at").alias("scraped_at"),
             )
-            self.outbox.add(offers.to_messages(offers.with_users(valid, runs)), message_limit)
+            messages = offers.to_messages(offers.with_users(offers.with_amounts(valid, grouped_prices), runs))
+            self.outbox.add(messages, message_limit)
         return self
 
-    def save_and_summarize(self, currency: str = offers.DEFAULT_CURRENCY, category: str = offers.DEFAULT_CATEGORY) -> None:
+    def save_and_summarize(self, currency: str, category: str) -> None:
         """Write a snapshot of each new load of offers, and bring the summaries of its runs up to date."""
         for label, load in self.outbox.loads_missing_from(self.summary.log):
             folder = f"{self.snapshots}/{label}"
             if not Files(self.spark, folder).glob(f"{folder}/all_deals_*"):
-                write_snapshot(offers.to_snapshot(offers.as_shown(load), currency, category), folder)
+                write_snapshot(offers.to_snapshot(load, currency, category), folder)
             whole_runs = lookup(self.outbox.read(), load.select("run_id").distinct(), ["run_id"], "left_semi")
-            lines = offers.summary_lines(offers.as_shown(whole_runs), ["run_order", "page_id", "position"])
-            self.summary.upsert(lines, label)
+            as_shown = whole_runs.withColumn("price", F.col("shown_price"))
+            self.summary.upsert(offers.summary_lines(as_shown, _ARRIVAL), label)

@@ -83,7 +83,7 @@ class Table:
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(version.label == label for version in self.versions())
+        return bool(self._files.glob(f"{self.path}/*.*.*.{label}.*/_SUCCESS"))
 
     def stored_schema(self) -> StructType:
         """The schema in the newest files, or the one this object was given if there are no files."""

@@ -86,7 +86,9 @@ class FolderTopic:
         if Files(self.spark, self.path).exists(self.path):
             ends = materialize(self.read().groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("end")))
             continued = lookup(records, ends, ["msg_partition"], "left")
-            records = continued.withColumn("msg_offset", F.col("msg_offset") + F.zeroifnull("end")).select(*records.columns)
+            records = continued.withColumn(
+                "msg_offset", F.col("msg_offset") + F.zeroifnull("end")
+            ).select(*records.columns)
         records.write.mode("append").parquet(self.path)
 
 
@@ -150,4 +152,6 @@ def _write_segments(records: DataFrame, rows_per_batch: int, files_per_batch: in
     queued = number_rows(waiting, [], [F.col("msg_offset") - F.col("start"), "msg_partition", "copy"], "turn")
     segment = F.call_function("div", (F.col("turn") - 1) * files_per_batch, F.lit(rows_per_batch))
     segments = queued.select(*records.columns, F.lpad(segment.cast("string"), 12, "0").alias("segment"))
-    segments.repartition(shuffle_partitions(records.sparkSession), "segment").write.parquet(folder, partitionBy="segment")
+    segments.repartition(shuffle_partitions(records.sparkSession), "segment").write.parquet(
+        folder, partitionBy="segment"
+    )

@@ -141,12 +141,16 @@ class ArrivalCounts(StreamJob):
 
         key = self.counts.key
         stored = self.counts.read(matching=batch.rows)
-        arrived = batch.rows.select(*key, F.lit(1).alias("received"), F.nvl2("deal_id", F.lit(1), F.lit(0)).alias("parsed"))
+        arrived = batch.rows.select(
+            *key, F.lit(1).alias("received"), F.nvl2("deal_id", F.lit(1), F.lit(0)).alias("parsed")
+        )
         totals = stored.drop("sample").unionByName(arrived).groupBy(*key)
         totals = totals.agg(F.sum("received").alias("received"), F.sum("parsed").alias("parsed"))
         ids = stored.select(*key, F.explode("sample").alias("deal_id")).unionByName(messages.select(*key, "deal_id"))
         samples = shortlists(ids, key, ["deal_id"], SAMPLE_SIZE, ["deal_id"])
-        self.counts.upsert(totals.join(samples, key, "left").withColumn("sample", F.col("shortlist.deal_id")), batch.label)
+        self.counts.upsert(
+            totals.join(samples, key, "left").withColumn("sample", F.col("shortlist.deal_id")), batch.label
+        )
 
     def read(self) -> DataFrame:
         return self.counts.read().withColumn("sample_ids", F.array_join("sample", ",")).drop("sample")

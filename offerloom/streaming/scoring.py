@@ -46,7 +46,9 @@ class MessageScoring(StreamJob):
 
     def prepare(self, source: DataFrame) -> DataFrame:
         pct = F.zeroifnull(stated_percent(F.col("discount"))).alias("pct")
-        return read_messages(source).select("topic", *LOG_POSITION, "user_id", "deal_id", "url", "retailer", "price", pct)
+        return read_messages(source).select(
+            "topic", *LOG_POSITION, "user_id", "deal_id", "url", "retailer", "price", pct
+        )
 
     def handle(self, batch: Batch) -> None:
         messages = lookup(batch.rows.distinct(), self.categories, ["url"], "left")
@@ -100,7 +102,12 @@ class TopRecommendations(StreamJob):
     _IDENTITY = ("url", "deal_id")
 
     def __init__(
-        self, spark: SparkSession, folder: str, categories: DataFrame, affinity: DataFrame, k: int = recommend.LIST_LENGTH
+        self,
+        spark: SparkSession,
+        folder: str,
+        categories: DataFrame,
+        affinity: DataFrame,
+        k: int = recommend.LIST_LENGTH,
     ):
         super().__init__(spark, f"{folder}/checkpoint")
         self.categories = categories

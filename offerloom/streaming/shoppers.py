@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offerloom.functions.times import HOUR, elapsed, interval_start
+from offerloom.functions.times import DAY, HOUR, elapsed, interval_start, shifted
 from offerloom.operators.browsing import CLICK, EVENT_WEIGHTS, PURCHASE, SESSION_GAP, event_weight, is_event, with_deal
 from offerloom.operators.catalog import listed
 from offerloom.operators.feedback import PAIR, reactions, shown_recommendations
@@ -151,7 +151,9 @@ class TrendingListings(StreamJob):
             "window_start", F.window("event_time", "24 hours", "6 hours")["start"]
         )
         gains = gains.select(*self.weights.columns)
-        totals = self.weights.read(matching=gains).unionByName(gains).groupBy(*listing).agg(F.sum("weight").alias("weight"))
+        earliest = shifted(batch.rows.agg(F.min("event_time")).scalar(), -DAY)
+        stored = self.weights.read(matching=gains).where(F.col("window_start") > earliest)
+        totals = stored.unionByName(gains).groupBy(*listing).agg(F.sum("weight").alias("weight"))
         with cached(totals) as risen:
             # Weights only rise, so the new leaders are among the old leaders and the risen listings.
             leaders = self.rankings.read(matching=risen).drop("rank_no")
@@ -174,7 +176,8 @@ class RecommendationFeedback(StreamJob):
         self.timeline = Table(
             spark,
             f"{folder}/timeline",
-            "user_id string, deal_id string, micros bigint, recommendation_id string, event_id bigint, event_type string",
+            """user_id string, deal_id string, micros bigint, recommendation_id string, event_id bigint,
+            event_type string""",
         )
         self.feedback = KeyedTable(
             spark,
@@ -202,4 +205,6 @@ class RecommendationFeedback(StreamJob):
         shown = nearby.where(F.col("recommendation_id").isNotNull() & (micros <= last))
         touched = lookup(shown, batch.rows.select(*PAIR).distinct(), PAIR, "left_semi")
         events = nearby.where(F.col("event_id").isNotNull()).withColumn("event_time", time)
-        self.feedback.upsert(reactions(touched.withColumn("recommendation_timestamp", time), events, self.within), batch.label)
+        self.feedback.upsert(
+            reactions(touched.withColumn("recommendation_timestamp", time), events, self.within), batch.label
+        )

@@ -21,7 +21,9 @@ CUT = datetime(2026, 4, 13, tzinfo=UTC)
 USERS = ["default_user", "ann", "bob", "Ann", "", " ", None, "cy", "di", "😀", "～"]
 RETAILERS = ["Sahlora", "sahlora", "Sahlora ", "Q.VOLT", "Qvolt", "Épicerie", "", None, "Qvolt via Sahlora"]
 CATEGORIES = ["air_fryer", "smart_TV", "deep fryer", "_écran__4k_", "", "*", None]
-DISCOUNTS = ["20%", "20", "19%", "40%", "39", "50%", "0%", "100%", "999", "1000%", "-30%", "20%\n", "٢٠%", "N/A", "", None]
+DISCOUNTS = [
+    "20%", "20", "19%", "40%", "39", "50%", "0%", "100%", "999", "1000%", "-30%", "20%\n", "٢٠%", "N/A", "", None
+]
 PRICES = [100.0, 100.0, 80.0, 90.0, 1000.0, 1000.01, 10.0, 9.99, 1.005, 0.125, 2.675, 0.0, -5.0, None]
 SHOWN_PRICES = [
     *("EGP 1,450.00", "1.450,50", "1,450", "2 450", "2 4500", "L.E. 700", "١٢٩٩", "۱,۲۹۹.۵", "१२३", "300 - 400"),
@@ -99,19 +101,48 @@ PROFILES = [
     ),
 ]
 
-_CARD_TAGS = ['<div class="card">', "<DIV Class='big\ncard'>", "<div data-kind=card>", '<div class="tile">', '<div class="Card">']
+_CARD_TAGS = [
+    '<div class="card">', "<DIV Class='big\ncard'>", "<div data-kind=card>", '<div class="tile">', '<div class="Card">'
+]
 _CARD_PARTS = [
-    *("<h3>Air Fryer&nbsp;5L</h3>", "<H3>New</H3>", "<h3> </h3>", "<h3><a href=/p/1>Fan</a></h3>", "<h3>1 < 2 &amp 3</h3>"),
-    *('<a class="name" href="/product/2?a=1&amp;b=2&c=3">Air <b>Fryer</b> <!-- x --> XL</a>', '<a class="name">TV</a>'),
-    *('<p class="name">Open paragraph', f'<span class="name">{"long 😀 " * 40}</span>', '<a href="">', "</p>", "<br/>"),
-    *('<a href="http://far.example/product"><img alt="1 > 0"></a>', f'<a href="{"x" * 600}"></a>', '<i class="price"/>'),
-    *('<span class="price">EGP 1,299.00</span>', '<span class="price">N/A</span>', '<span class="price">Sold out.</span>'),
-    *('<b data-kind="low-cost">٧١ <script>var p="<b>9</b>"</script>جنيه</b>', '<span class="price">71</span>', "<del>100</del>"),
-    '<s class="old"><span class="price">2 000</span></s>',
+    "<h3>Air Fryer&nbsp;5L</h3>",
+    "<H3>New</H3>",
+    "<h3> </h3>",
+    "<h3><a href=/p/1>Fan</a></h3>",
+    "<h3>1 < 2 &amp 3</h3>",
+    '<a class="name" href="/product/2?a=1&amp;b=2&c=3">Air <b>Fryer</b> <!-- x --> XL</a>',
+    '<a class="name">TV</a>',
+    '<p class="name">Open paragraph',
+    f'<span class="name">{"long 😀 " * 40}</span>',
+    '<a href="">',
+    "</p>",
+    "<br/>",
+    '<a href="http://far.example/product"><img alt="1 > 0"></a>',
+    f'<a href="{"x" * 600}"></a>',
+    '<i class="price"/>',
+    '<span class="price">EGP 1,299.00</span>',
+    '<span class="price">N/A</span>',
+    '<span class="price">Sold out.</span>',
+    '<b data-kind="low-cost">٧١ <script>var p="<b>9</b>"</script>جنيه</b>',
+    '<span class="price">71</span>',
+    "<del>100</del>",
+    '<s class="old"><span class="price">2 000</span></s>',
 ]
+# Corrupted on purpose for the tests.
 _BROKEN_PAYLOADS = [
-    *(None, b"", b" ", b"null", b"7", b"{}", b"\xff\xfe", b'{"deal_id": "\xff"}', b'{"deal_id": "d1", "price":'),
-    *(b'[{"deal_id": "d1"}]', b'{"deal_id": "d1"} {"deal_id": "d2"}', b"{'deal_id': 'd1'}", b'{"Deal_ID": "d1"}'),
+    None,
+    b"",
+    b" ",
+    b"null",
+    b"7",
+    b"{}",
+    b"\xff\xfe",
+    b'{"deal_id": "\xff"}',
+    b'{"deal_id": "d1", "price":',
+    b'[{"deal_id": "d1"}]',
+    b'{"deal_id": "d1"} {"deal_id": "d2"}',
+    b"{'deal_id': 'd1'}",
+    b'{"Deal_ID": "d1"}',
 ]
 
 
@@ -227,7 +258,9 @@ class _Dice(random.Random):
         changes = [{}, {}, {"price": "9"}, {"discount_percentage": 25}, {"id": 5, "stock": {"price": 1}}]
         elements = [self.thinned(self.snapshot_row("same") | self.choice(changes)) for _ in range(self.randint(0, 9))]
         body = json.dumps(elements, indent=self.choice([None, 2]))
-        broken = [None, "", body[:-1], body + "]", '{"id": "a"}', '[{"id": "a"}, null]', '[{"id": "a"}, 3]', "[[]]", "null"]
+        broken = [
+            None, "", body[:-1], body + "]", '{"id": "a"}', '[{"id": "a"}, null]', '[{"id": "a"}, 3]', "[[]]", "null"
+        ]
         return {"file_path": f"f{number}", "written_at": CUT, "body": broken[number] if number < len(broken) else body}
 
     def shopper(self, user_id: str) -> dict:
@@ -256,7 +289,9 @@ class _Dice(random.Random):
         return {
             "request_id": request_id,
             "user_id": self.skewed(USERS),
-            "query_text": self.choice([name, name[self.randint(0, 4) : self.randint(0, 12)], "0% OFF", "%", "_", "r", None]),
+            "query_text": self.choice(
+                [name, name[self.randint(0, 4) : self.randint(0, 12)], "0% OFF", "%", "_", "r", None]
+            ),
             "retailer": self.choice([None, "", self.choice(RETAILERS)]),
             "category": self.choice([None, "", self.choice(CATEGORIES)]),
             "requested_at": self.time(),

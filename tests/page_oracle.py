@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 _NO_CONTENT = {"br", "hr", "img", "input", "link", "meta"}
+_WILL_DO = {"title": ".{4}", "price": r"\d", "link": "."}
 
 
 @dataclass(eq=False)
@@ -40,7 +41,9 @@ class Element:
         if not test.startswith("["):
             return self.tag == test
         name, wanted = test.strip("[]").replace('"', "").split("=")
-        return wanted in self.attributes.get(name[:-1], "") if name.endswith("*") else self.attributes.get(name) == wanted
+        if name.endswith("*"):
+            return wanted in self.attributes.get(name[:-1], "")
+        return self.attributes.get(name) == wanted
 
     @property
     def texts(self) -> list[str]:
@@ -98,8 +101,9 @@ class Reading:
         found = []
         for number, selector in enumerate(self.profile[f"{name}_selectors"], 1):
             for element in card.select(selector)[:1]:
-                value = element.attributes.get("href", "") if name == "link" else " ".join("".join(element.texts).split())
-                found.append((number, value, bool(re.search({"title": ".{4}", "price": r"\d", "link": "."}[name], value))))
+                text = " ".join("".join(element.texts).split())
+                value = element.attributes.get("href", "") if name == "link" else text
+                found.append((number, value, bool(re.search(_WILL_DO[name], value))))
         return found
 
     def _by_cascade(self, card: Element) -> dict | None:

@@ -109,7 +109,9 @@ def test_substring_matches_are_those_of_a_brute_force_search(spark):
     dice = random.Random(0)
     texts = {"".join(dice.choices("ab 😀", k=dice.randint(0, 14))) for _ in range(150)} | {""}
     keywords = {"".join(dice.choices("ab 😀", k=dice.randint(0, 7))) for _ in range(300)} | {""}
-    found = substring_matches(frame(spark, list(zip(texts)), "text string"), frame(spark, list(zip(keywords)), "keyword string"))
+    found = substring_matches(
+        frame(spark, list(zip(texts)), "text string"), frame(spark, list(zip(keywords)), "keyword string")
+    )
     expected = [{"text": text, "keyword": keyword} for text in texts for keyword in keywords if keyword in text]
     assert_same_rows(found, expected)
 

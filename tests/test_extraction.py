@@ -105,7 +105,9 @@ def test_card_rejects(spark, data, readings):
         for position in range(len(r.cards)):
             row, offer = found.pop((r.page["page_id"], position), {}), offers.get(position)
             if offer is None:
-                assert row["dropped"] and (not row["price"] if row["reason"] == "no_price" else len(row["item"] or "") < 3)
+                assert row["dropped"] and (
+                    not row["price"] if row["reason"] == "no_price" else len(row["item"] or "") < 3
+                )
                 continue
             doubts = {
                 "short_title": r.profile["extract_mode"] == "cascade" and len(offer["item"]) <= 3,
@@ -118,10 +120,14 @@ def test_card_rejects(spark, data, readings):
 
 def test_retailer_coverage(spark, data, readings):
     offers = data.rows("raw_offers") + [offer | {"run_id": r.page["run_id"]} for r in readings for offer in r.offers]
-    counts = Counter((offer["run_id"], offer["retailer"]) for offer in offers if offer["item"] and offer["price"] != "N/A")
+    counts = Counter(
+        (offer["run_id"], offer["retailer"]) for offer in offers if offer["item"] and offer["price"] != "N/A"
+    )
     days = {}
     for run, shop in product(data.rows("scrape_runs"), data.rows("retailer_profiles")):
-        days.setdefault((shop["retailer"], run["started_at"].date()), []).append(counts[run["run_id"], shop["retailer"]])
+        days.setdefault((shop["retailer"], run["started_at"].date()), []).append(
+            counts[run["run_id"], shop["retailer"]]
+        )
     expected = [
         {"retailer": retailer, "run_day": day, "runs": len(runs), "offers": sum(runs)}
         | {"runs_with_offers": sum(map(bool, runs)), "coverage": sum(map(bool, runs)) / len(runs)}
@@ -169,7 +175,8 @@ def test_selector_drift(spark, data, readings):
 
 def test_cascade_takes_selectors_in_list_order_and_else_the_last_text(spark):
     html = cards(
-        '<p class="name">Second choice</p><h3> First\n choice </h3><b class="price">EGP 1,299.00</b><a href="/p/1">x</a>',
+        '<p class="name">Second choice</p><h3> First\n choice </h3>'
+        '<b class="price">EGP 1,299.00</b><a href="/p/1">x</a>',
         '<h3>New</h3><p class="name">TV</p><b class="price">Sold out</b>',
         "<h3>No price at all</h3>",
     )

@@ -87,7 +87,9 @@ def test_price_labels_round_the_exact_binary_value(spark, values):
 def test_card_texts(spark):
     descriptions = {("air_fryer", 20): "air fryer • 20% off", ("air_fryer", None): "air fryer", (None, 20): None}
     check(spark, labels.card_description, descriptions, "string", "int")
-    check(spark, labels.category_label, {"smart_TV": "Smart TV", "deep fryer": "Deep fryer", "_é__b": " É  B", None: None})
+    check(
+        spark, labels.category_label, {"smart_TV": "Smart TV", "deep fryer": "Deep fryer", "_é__b": " É  B", None: None}
+    )
     check(spark, labels.price_label, {(None, "EGP"): None, (1.0, None): None}, "double", "string")
 
 
@@ -122,7 +124,9 @@ def test_times_ignore_the_session_time_zone(spark):
 
 
 def test_a_document_is_complete_only_if_it_is_the_whole_text(spark):
-    cases = {' {"a": 1} ': True, '{"a": "x"}': True} | dict.fromkeys(['{"a": 1} x', '{"a": 1}}', '{"a":', "", "{'a': 1}"])
+    cases = {' {"a": 1} ': True, '{"a": "x"}': True} | dict.fromkeys(
+        ['{"a": 1} x', '{"a": 1}}', '{"a":', "", "{'a': 1}"]
+    )
     table = frame(spark, [(value,) for value in cases], "text string")
     parsed = table.select("text", payloads.parse_document(F.col("text"), "struct<a int>"))
     assert dict(parsed.select("text", "complete").collect()) == cases

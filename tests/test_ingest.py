@@ -31,7 +31,9 @@ def record(offset: int, payload: dict | bytes) -> dict:
 def topic(spark, tmp_path):
     """Four batches: deal a at three prices, deal b in the second, and a payload corrupted for the test."""
     write_rows(tmp_path, "deal_topic", [record(0, {"deal_id": "a", "price": 1})])
-    write_rows(tmp_path, "deal_topic", [record(1, {"deal_id": "a", "price": 2}), record(2, {"deal_id": "b", "price": 7})])
+    write_rows(
+        tmp_path, "deal_topic", [record(1, {"deal_id": "a", "price": 2}), record(2, {"deal_id": "b", "price": 7})]
+    )
     write_rows(tmp_path, "deal_topic", [record(3, b"\xff not JSON")])
     write_rows(tmp_path, "deal_topic", [record(4, {"deal_id": "a", "price": 3})])
     return FolderTopic(spark, f"{tmp_path}/deal_topic.parquet", files_per_batch=1)
@@ -64,7 +66,9 @@ def test_a_failed_write_stops_the_stream_and_a_restart_replays_it(spark, topic,
     DealIngest(spark, store, checkpoint).run(topic.read_stream())
     assert prices(store) == {"a": 3, "b": 7}
     assert store.deals.log.read().count() == 4
-    assert [(row["msg_value"], row["reason"]) for row in rows_of(store.rejects.read())] == [(b"\xff not JSON", "malformed")]
+    assert [(row["msg_value"], row["reason"]) for row in rows_of(store.rejects.read())] == [
+        (b"\xff not JSON", "malformed")
+    ]
 
     written = store.deals.log.versions()
     DealIngest(spark, store, checkpoint).run(topic.read_stream())
@@ -75,7 +79,9 @@ def test_a_quarantined_batch_is_retried_once_and_undoes_nothing_newer(spark, top
     checkpoint = f"{tmp_path}/checkpoint"
     job = DealIngest(spark, store, checkpoint, write=refusing_batch(1, store), on_failure=QUARANTINE)
     outcomes = job.run(topic.read_stream()).outcomes().select("msg_offset", "batch_no", "outcome")
-    assert sorted(outcomes.collect()) == [(0, 1, "stored"), (1, 2, "quarantined"), (2, 2, "quarantined"), (4, 3, "stored")]
+    assert sorted(outcomes.collect()) == [
+        (0, 1, "stored"), (1, 2, "quarantined"), (2, 2, "quarantined"), (4, 3, "stored")
+    ]
     assert prices(store) == {"a": 3}
     assert "the store is down" in caplog.text
 
@@ -145,7 +151,9 @@ def test_a_broker_is_read_from_its_start_within_the_limit(spark):
         "maxOffsetsPerTrigger": "450",
     }
     kafka_schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    assert_same_rows(records_from_kafka(frame(spark, [(None, b"x", "deals", 0, 0, CUT)], kafka_schema)), [record(0, b"x")])
+    assert_same_rows(
+        records_from_kafka(frame(spark, [(None, b"x", "deals", 0, 0, CUT)], kafka_schema)), [record(0, b"x")]
+    )
 
 
 def test_cassandra_gets_each_deals_newest_message_with_its_arrival_as_write_time(spark, monkeypatch):

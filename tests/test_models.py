@@ -100,7 +100,9 @@ def test_click_probabilities_rank_well_and_are_calibrated(spark, large_sample, t
 
     strangers = [{}, {"user_id": "new", "category": "new", "retailer": "new", "price": -1e300, "pct": 999}]
     strangers = frame(spark, strangers, "user_id string, category string, retailer string, price double, pct int")
-    assert all(0 < row.probability < 1 for row in ClickModel.load(spark, saved_model(tmp_path)).predict(strangers).collect())
+    assert all(
+        0 < row.probability < 1 for row in ClickModel.load(spark, saved_model(tmp_path)).predict(strangers).collect()
+    )
 
 
 @pytest.mark.parametrize("name", ["sample", "awkward"])
@@ -172,7 +174,8 @@ def test_categories_of_unseen_names(spark, large_sample, tmp_path):
 def test_fair_prices_beat_the_category_median(spark, large_sample, tmp_path):
     predictions = rows_of(models.fair_price_model(spark, large_sample.folder, tmp_path))
     held_out = large_sample.sql(f"""
-        WITH {SNAPSHOT}, usual AS (SELECT product_url, quantile_disc(price, 0.5) AS usual_price FROM sightings GROUP BY ALL)
+        WITH {SNAPSHOT}, usual AS (SELECT product_url, quantile_disc(price, 0.5) AS usual_price FROM sightings
+        GROUP BY ALL)
         SELECT product_url, usual_price,
             quantile_disc(usual_price, 0.5) FILTER (sha256(product_url) >= '4') OVER (PARTITION BY category) AS guess
         FROM usual JOIN current_deals USING (product_url) QUALIFY sha256(product_url) < '4'""")
@@ -181,20 +184,30 @@ def test_fair_prices_beat_the_category_median(spark, large_sample, tmp_path):
     error = np.median([abs(row["predicted_price"] / row["usual_price"] - 1) for row in predictions])
     assert error <= 0.5 * guess_error
     reported = report(spark, tmp_path)
-    assert (reported["model_error"], reported["category_median_error"]) == pytest.approx((error, guess_error), abs=0.005)
+    assert (reported["model_error"], reported["category_median_error"]) == pytest.approx(
+        (error, guess_error), abs=0.005
+    )
 
     nameless = frame(spark, [{}], "product_name string, category string, retailer string")
     assert PriceModel.load(spark, saved_model(tmp_path)).predict(nameless).first().predicted_price > 0
 
 
 def test_segments_are_compact_and_distances_are_to_their_true_means(spark, sample, tmp_path):
-    found = models.shopper_segments(spark, sample.folder, tmp_path).toArrow().to_pandas().set_index("user_id").sort_index()
+    found = (
+        models.shopper_segments(spark, sample.folder, tmp_path)
+        .toArrow()
+        .to_pandas()
+        .set_index("user_id")
+        .sort_index()
+    )
     affinity = table(sample.sql(shoppers_sql.CATEGORY_AFFINITY))
     vectors = affinity.pivot(index="user_id", columns="category", values="affinity").fillna(0)
     assert list(found.index) == list(vectors.index) and found.segment.between(0, 7).all()
 
     means = vectors.groupby(found.segment).mean()
-    np.testing.assert_allclose(found.distance, np.linalg.norm(vectors - means.loc[found.segment].values, axis=1), atol=1e-9)
+    np.testing.assert_allclose(
+        found.distance, np.linalg.norm(vectors - means.loc[found.segment].values, axis=1), atol=1e-9
+    )
     nearest = np.linalg.norm(vectors.values[:, None] - means.values, axis=2).min(axis=1)
     assert np.mean(found.distance <= nearest + 1e-9) >= 0.98
     assert (found.distance**2).sum() <= 0.6 * ((vectors - vectors.mean()) ** 2).values.sum()
@@ -218,7 +231,13 @@ def test_matched_listings_are_those_whose_addresses_name_one_product(spark, larg
 
 @pytest.mark.parametrize(
     "job",
-    [models.click_model, models.category_classifier, models.fair_price_model, models.shopper_segments, models.learned_product_matching],
+    [
+        models.click_model,
+        models.category_classifier,
+        models.fair_price_model,
+        models.shopper_segments,
+        models.learned_product_matching,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_models_cope_with_awkward_rows(spark, awkward, job):

@@ -50,7 +50,9 @@ def test_each_valid_offer_is_published_once(spark, request, tmp_path, name):
     payloads = [json.loads(message["payload"]) for message in messages]
     assert_same_rows(published(spark, tmp_path), payloads)
     for message, payload in zip(messages, payloads):
-        assert datetime.fromisoformat(payload.pop("timestamp")) == message["event_time"].astimezone(UTC).replace(tzinfo=None)
+        assert datetime.fromisoformat(
+            payload.pop("timestamp")
+        ) == message["event_time"].astimezone(UTC).replace(tzinfo=None)
         assert payload == {name: message[name] for name in message.keys() - {"offer_id", "event_time", "payload"}}
 
 
@@ -92,6 +94,13 @@ def test_a_snapshot_never_replaces_another(spark, awkward, tmp_path):
         offers.export_snapshots(spark, awkward.folder, tmp_path, name="today")
 
 
+@pytest.mark.parametrize(("grouped", "amounts"), [(False, (1.45, 0.0)), (True, (1450.0, 0.0))])
+def test_the_reading_of_prices_can_be_chosen(spark, tmp_path, grouped, amounts):
+    write_rows(tmp_path, "raw_offers", [{"offer_id": 1, "item": "Air Fryer", "price": "EGP 1,450"}])
+    exported = offers.export_snapshots(spark, str(tmp_path), grouped_prices=grouped)
+    assert exported.select("price", "original_price").collect() == [amounts]
+
+
 def test_nothing_is_written_without_a_valid_offer(spark, tmp_path):
     write_rows(tmp_path, "raw_offers", [{"offer_id": 1, "item": "Air Fryer", "price": "N/A"}])
     assert offers.export_snapshots(spark, str(tmp_path), tmp_path / "output").isEmpty()
