@@ -1,6 +1,6 @@
 """Identifiers that come out the same on every retry and rerun."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -9,6 +9,16 @@ def stable_id(kind: str, *parts: Column | str) -> Column:
     return F.substring(F.sha2(F.concat_ws(":", F.lit(kind), *parts), 256), 1, 32)
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash by which to spread rows over tasks.
+
+    It leaves out doubles and nested values. A sum or a collected list can come out differently
+    when a task is retried, and a row that then changes its task would be lost or doubled.
+    """
+    exact = [name for name, kind in rows.dtypes if kind in ("string", "int", "bigint", "date", "timestamp")]
+    return F.xxhash64(F.lit(0), *exact)
+
+
 def user_token(user_id: Column, salt: str) -> Column:
     """A pseudonym that joins like the id it replaces. Null stays null."""
     return F.sha2(F.concat(F.lit(f"{salt}:"), user_id), 256)

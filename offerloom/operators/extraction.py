@@ -52,27 +52,10 @@ def find_cards(pages: DataFrame, profiles: DataFrame, *, read_fields: bool = Tru
     scanned, with the cause in ``error``), ``no_cards`` or ``ok``. Without ``read_fields`` the
     cards are only counted, which is faster.
     """
-    finders = {
-        row.retailer: markup.CardFinder(
-            row.card_selectors, [row[f"{field}_selectors"] if read_fields else [] for field in _CARD_FIELDS]
-        )
+    selectors = {
+        row.retailer: (row.card_selectors, [row[f"{field}_selectors"] if read_fields else [] for field in _CARD_FIELDS])
         for row in checked_profiles(profiles)
     }
-    scan_type = _SCAN
-
-    def scan_page(retailer: str, html: bytes | None) -> tuple | None:
-        if html is None or retailer not in finders:
-            return None
-        try:
-            return (*finders[retailer].cards(html.decode(errors="replace")), None)
-        except Exception as error:
-            return (None, None, repr(error))
-
-    def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scans = [scan_page(shop.as_py(), html.as_py()) for shop, html in zip(batch["retailer"], batch["html"])]
-            yield batch.drop_columns("html").append_column("scan", pa.array(scans, scan_type))
-
     delivered = F.when(F.zeroifnull("http_status") < 400, F.col("html").cast("binary"))
     inputs = spread(pages.select(*PAGE_FIELDS, "http_status", delivered.alias("html")))
     output = StructType([*inputs.drop("html").schema, StructField("scan", from_arrow_type(_SCAN))])
@@ -84,20 +67,41 @@ def find_cards(pages: DataFrame, profiles: DataFrame, *, read_fields: bool = Tru
         .otherwise(OK)
     )
     return (
-        inputs.mapInArrow(scan_batches, output)
+        inputs.mapInArrow(_page_scanner(selectors), output)
         .select(*PAGE_FIELDS, "http_status", "scan.*")
         .join(F.broadcast(settings), "retailer", "left")
         .withColumns({"status": status, "cards": F.coalesce("cards", F.array())})
     )
 
 
+def _page_scanner(selectors: dict[str, tuple]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The task that replaces each page's ``html`` by its ``scan``. A bad selector fails here and now."""
+    for lists in selectors.values():
+        markup.CardFinder(*lists)
+
+    def scan_page(finder: markup.CardFinder | None, html: bytes | None) -> tuple | None:
+        if finder is None or html is None:
+            return None
+        try:
+            return (*finder.cards(html.decode(errors="replace")), None)
+        except Exception as error:
+            return (None, None, repr(error))
+
+    def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finders = {retailer: markup.CardFinder(*lists) for retailer, lists in selectors.items()}
+        for batch in batches:
+            pages = zip(batch["retailer"].to_pylist(), batch["html"])
+            scans = [scan_page(finders.get(retailer), html.as_py()) for retailer, html in pages]
+            yield batch.drop_columns("html").append_column("scan", pa.array(scans, _SCAN))
+
+    return scan_batches
+
+
 def read_pages(pages: DataFrame, profiles: DataFrame) -> DataFrame:
     """:func:`find_cards`, with each page's ``card_count`` and its array of ``offers`` for the cards."""
     usable = F.filter(_card_readings(), lambda reading: _defect(reading).isNull())
-    found = find_cards(pages, profiles)
-    return found.withColumns(
-        {"card_count": F.size("cards"), "offers": F.transform(usable, _with_discount)}
-    ).drop("cards")
+    outcome = {"card_count": F.size("cards"), "offers": F.transform(usable, _with_discount)}
+    return find_cards(pages, profiles).withColumns(outcome).drop("cards")
 
 
 def faulty_cards(pages: DataFrame, profiles: DataFrame) -> DataFrame:

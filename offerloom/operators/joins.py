@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerloom.functions.ids import row_hash
 from offerloom.session import materialize, shuffle_partitions
 
 HOT_KEY_ROWS = 20_000
@@ -24,9 +25,15 @@ TILE_ROWS = 512
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's estimate of the size is within the session's broadcast threshold."""
+    """Whether the planner's estimate of the size can be trusted and is within the broadcast threshold."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold() and not _is_exploded(rows)
+
+
+def _is_exploded(rows: DataFrame) -> bool:
+    """The planner takes an explode to keep the number of rows, so its estimate may be far too low."""
+    generators = rows.sparkSession._jvm.org.apache.spark.sql.catalyst.trees.TreePattern.GENERATE()
+    return rows._jdf.queryExecution().optimizedPlan().containsPattern(generators)
 
 
 @dataclass(frozen=True)
@@ -47,7 +54,7 @@ class Salting:
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Salt the large side. The salt ignores row order, so a retried task repeats it exactly."""
-        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self.parts))
+        salt = F.pmod(F.hash(F.spark_partition_id(), row_hash(rows)), F.lit(self.parts))
         return rows.withColumn("_salt", F.when(self.is_hot, salt).otherwise(0))
 
     def replicate(self, table: DataFrame) -> DataFrame:
@@ -59,16 +66,22 @@ class Salting:
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with one row per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. While a side is within the
-    broadcast threshold the join is left to the planner; beyond it the hot keys are salted.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The table is broadcast if its size
+    allows that. Otherwise, unless the rows are few, both sides are shuffled with the hot keys salted.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep the unmatched rows of its table: {how}")
-    if not (fits_broadcast(table) or fits_broadcast(rows)):
-        salting = Salting.measure(rows, on)
-        if salting.parts > 1:
-            return salting.scatter(rows).join(salting.replicate(table), [*on, "_salt"], how).drop("_salt")
-    return rows.join(table, list(on), how)
+    if _is_exploded(table):
+        table = materialize(table)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on), how)
+    if fits_broadcast(rows):
+        return rows.join(table, list(on), how)
+
+    keys, salting = list(on), Salting.measure(rows, on)
+    if salting.parts > 1:
+        keys, rows, table = [*on, "_salt"], salting.scatter(rows), salting.replicate(table)
+    return rows.join(table.hint("merge") if _is_exploded(rows) else table, keys, how).drop("_salt")
 
 
 def join_in_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -76,7 +89,7 @@ def join_in_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataF
 
     The matches of a key form a rectangle, which is cut into tiles of about ``TILE_ROWS`` rows a
     side, and the tiles are spread over all tasks. Keys found on one side only are dropped first.
-    Both inputs are read more than once, so they should be cheap to read.
+    Both inputs are read more than once, so they should come straight from written tables.
     """
     sides = left.select(*on, F.lit(True).alias("_left")).unionByName(right.select(*on, F.lit(False).alias("_left")))
     grids = materialize(

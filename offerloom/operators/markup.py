@@ -6,48 +6,63 @@ and cleaning them is column logic in :mod:`offerloom.operators.extraction`.
 
 import re
 from collections import defaultdict
+from functools import cache, lru_cache
 from html import unescape
 
-# Elements that never have content or an end tag.
+# The HTML elements that never have content or an end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
+_REST_OF_TAG = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+>"""
 _MARKUP = re.compile(
-    rf"""<(?:
-        !--(?:-?>|.*?(?:--!?>|\Z))
-      | (script|style)(?=[\s/>]){_INSIDE_TAG}>.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
-      | (/?[a-z][^\s/>]*+)({_INSIDE_TAG})>
-      | [!?/][^>]*+>
-      | [!?/a-z].*
-    )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    rf"""(<(?:
+        /[^>]*+>
+      | (?i: script(?=[\s/>]){_REST_OF_TAG}.*?(?:</script(?=[\s/>])[^>]*+>?|\Z)
+           | style(?=[\s/>]){_REST_OF_TAG}.*?(?:</style(?=[\s/>])[^>]*+>?|\Z) )
+      | [A-Za-z]{_REST_OF_TAG}
+      | !--(?:-?>|.*?(?:--!?>|\Z))
+      | [!?][^>]*+>
+      | [!?/A-Za-z].*   # the page ends inside this tag
+    ))""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
+_TAG = re.compile(r"<(/?)(?!(?i:script|style)[\s/>])([A-Za-z][^\s/>]*)(.*)>", re.ASCII | re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&#?\w+;")
-_SIMPLE_SELECTOR = re.compile(
+_SELECTOR_PART = re.compile(
     r"""(?P<tag>[\w-]+) | \.(?P<css_class>[\w-]+)
-      | \[\s*(?P<attribute>[\w:-]+)\s*(?P<test>\*?=)\s*(?P<value>"[^"]*"|'[^']*'|[\w-]+)\s*\]
+      | \[\s*(?P<attribute>[\w:-]+)\s*(?P<operator>\*?=)\s*(?P<value>"[^"]*"|'[^']*'|[\w-]+)\s*\]
       | \s*(?P<comma>,)\s* | (?P<descendant>\s+) | (?P<unsupported>.)""",
     re.VERBOSE,
 )
 
+_OPERATORS = {
+    "=": lambda found, wanted: found == wanted,
+    "~=": lambda found, wanted: wanted in found.split(),
+    "*=": lambda found, wanted: wanted != "" and wanted in found,
+}
+_OPENS, _CLOSES, _EMPTY = range(3)  # what a piece of markup does; comments and scripts count as empty
+_TAG_NAME = ""  # the tag's name is tested like an attribute, under this name
 
-def selector_chains(selector):
-    """Each alternative of a selector as a chain of steps, and each step as (test, name, value)s."""
+Test = tuple[str, str, str]  # attribute, CSS operator, value
+Selector = tuple[int | None, int]  # the index of a field, or None for cards; and the number in its list
+
+
+def selector_chains(selector: str) -> list[list[list[Test]]]:
+    """Each alternative of a selector as a chain of steps from ancestor to descendant."""
     chains = [[[]]]
-    for part in _SIMPLE_SELECTOR.finditer(selector.strip()):
+    for part in _SELECTOR_PART.finditer(selector.strip()):
         step = chains[-1][-1]
         if part["comma"]:
             chains.append([[]])
         elif part["descendant"]:
             chains[-1].append([])
         elif part["tag"]:
-            step.append(("=", "", part["tag"].lower()))
+            step.append((_TAG_NAME, "=", part["tag"].lower()))
         elif part["css_class"]:
-            step.append(("~=", "class", part["css_class"]))
+            step.append(("class", "~=", part["css_class"]))
         elif part["attribute"]:
             value = part["value"][1:-1] if part["value"][0] in "\"'" else part["value"]
-            step.append((part["test"], part["attribute"].lower(), value))
+            step.append((part["attribute"].lower(), part["operator"], value))
         else:
             raise ValueError(f"unsupported {part[0]!r} in the selector {selector!r}")
     if not all(step for chain in chains for step in chain):
@@ -55,10 +70,12 @@ def selector_chains(selector):
     return chains
 
 
-def _holds(test, wanted, found):
-    if test == "=":
-        return found == wanted
-    return wanted in found.split() if test == "~=" else wanted != "" and wanted in found
+def _passes(attributes: dict[str, str], step: list[Test]) -> bool:
+    for name, operator, wanted in step:
+        found = attributes.get(name)
+        if found is None or not _OPERATORS[operator](found, wanted):
+            return False
+    return True
 
 
 class CardFinder:
@@ -68,30 +85,23 @@ class CardFinder:
     tests and, unless the step starts a chain, an ancestor has reached the step before it.
     """
 
-    MEMO_SIZE = 50_000
-
-    def __init__(self, card_selectors, field_selectors):
+    def __init__(self, card_selectors: list[str], field_selectors: list[list[str]]):
         self._field_count = len(field_selectors)
-        self._tests = {}  # attribute name ("" for the tag) -> [(bit, test, value)]
-        self._needs = {}  # attribute name -> the bits that an element without it cannot have
+        self._steps: dict[int, list[Test]] = {}
         self._first_steps = 0
-        self._last_steps = {}  # bit -> (index of the field or None for cards, selector number)
-        self._memo = {}
-        bit = 1
+        self._last_steps: dict[int, Selector] = {}
         for field, selectors in [(None, card_selectors), *enumerate(field_selectors)]:
             for number, selector in enumerate(selectors, 1):
                 for chain in selector_chains(selector):
-                    self._first_steps |= bit
-                    for step in chain:
-                        for test, name, value in step:
-                            self._tests.setdefault(name, []).append((bit, test, value))
-                            self._needs[name] = self._needs.get(name, 0) | bit
-                        bit <<= 1
-                    self._last_steps[bit >> 1] = (field, number)
-        self._all_steps = bit - 1
-        self._any_last_step = sum(self._last_steps)
-
-    def cards(self, html):
+                    bits = [1 << len(self._steps) + index for index in range(len(chain))]
+                    self._steps.update(zip(bits, chain))
+                    self._first_steps |= bits[0]
+                    self._last_steps[bits[-1]] = (field, number)
+        # A shop's pages come from one template, so nearly every tag has been seen before.
+        self._read_tag = lru_cache(maxsize=10_000)(self._read_tag)
+        self._selectors_ending = cache(self._selectors_ending)
+
+    def cards(self, html: str) -> tuple[int | None, list[tuple[list, ...]]]:
         """The number of the first card selector with a match, and the cards that it matches.
 
         A card has one list per field. It holds, in document order, the first match of each of
@@ -100,69 +110,59 @@ class CardFinder:
         matches, texts = self._scan(html)
         group = min((number for (field, number), _ in matches if field is None), default=None)
         cards = []
-        for index, (selector, card) in enumerate(matches):
+        for index, (selector, (card_start, card_end, _)) in enumerate(matches):
             if selector != (None, group):
                 continue
-            fields, seen = tuple([] for _ in range(self._field_count)), set()
-            for inner in range(index + 1, len(matches)):
-                found, (start, end, href) = matches[inner]
-                if start >= card[1]:
+            fields = [{} for _ in range(self._field_count)]
+            for later in range(index + 1, len(matches)):
+                (field, number), (start, end, href) = matches[later]
+                if start >= card_end:
                     break
-                if start > card[0] and found[0] is not None and found not in seen:
-                    seen.add(found)
-                    fields[found[0]].append((found[1], [unescape(text) for text in texts[start:end] if text], href))
-            cards.append(fields)
+                if start > card_start and field is not None and number not in fields[field]:
+                    fields[field][number] = (number, [unescape(text) for text in texts[start:end] if text], href)
+            cards.append(tuple(list(found.values()) for found in fields))
         return group, cards
 
-    def _scan(self, html):
+    def _scan(self, html: str) -> tuple[list[tuple[Selector, list]], list[str]]:
         """Every match as (selector, [start, end, href]), where its content is ``texts[start:end]``."""
         pieces = _MARKUP.split(html)
-        texts, matches = pieces[::4], []
+        texts, matches = pieces[::2], []
         open_elements, open_counts, inherited = [], defaultdict(int), 0
-        for place, (tag, inside) in enumerate(zip(pieces[2::4], pieces[3::4]), 1):
-            if tag is None:
-                continue
-            if tag[0] == "/":
-                # An end tag closes whatever is still open inside its element; a stray one is ignored.
-                tag, closed = tag[1:].lower(), None
-                while open_counts[tag] and closed != tag:
+        for place, (kind, tag, passed, href) in enumerate(map(self._read_tag, pieces[1::2]), 1):
+            if kind == _CLOSES:
+                # An end tag also closes whatever is open inside its element. A stray one is ignored.
+                closed = None
+                while closed != tag and open_counts[tag]:
                     closed, inherited, element = open_elements.pop()
                     open_counts[closed] -= 1
                     element[1] = place
                 continue
-            tag, passed, href, is_empty = self._memo.get((tag, inside)) or self._read_tag(tag, inside)
-            reached = passed & (self._first_steps | inherited << 1)
-            element = [place, place if is_empty else len(texts), href]
-            if reached & self._any_last_step:
-                matches.extend((selector, element) for selector in self._selectors_ending(reached))
-            if not is_empty:
+            element = [place, place, href]
+            reached = passed and passed & (self._first_steps | inherited << 1)
+            if reached:
+                matches += [(selector, element) for selector in self._selectors_ending(reached)]
+            if kind == _OPENS:
+                element[1] = len(texts)
                 open_elements.append((tag, inherited, element))
                 open_counts[tag] += 1
                 inherited |= reached
         return matches, texts
 
-    def _selectors_ending(self, reached):
-        """The selectors with a chain that ends in one of these steps, each once."""
-        if reached not in self._memo:
-            self._memo[reached] = {selector for bit, selector in self._last_steps.items() if bit & reached}
-        return self._memo[reached]
-
-    def _read_tag(self, tag, inside):
-        """A start tag's name, the steps it passes, its href and whether it is empty. Most tags recur."""
-        attributes, unquoted = {"": tag.lower()}, ""
+    def _selectors_ending(self, reached: int) -> set[Selector]:
+        return {selector for bit, selector in self._last_steps.items() if bit & reached}
+
+    def _read_tag(self, markup: str) -> tuple[int, str, int, str | None]:
+        """What a piece of markup does, its tag name, the steps whose tests it passes, and its href."""
+        parts = _TAG.fullmatch(markup)
+        if parts is None:
+            return _EMPTY, "", 0, None
+        slash, tag, inside = parts[1], parts[2].lower(), parts[3]
+        if slash:
+            return _CLOSES, tag, 0, None
+        attributes, unquoted = {_TAG_NAME: tag}, ""
         for name, double_quoted, single_quoted, unquoted in _ATTRIBUTE.findall(inside):
             value = double_quoted or single_quoted or unquoted
             attributes.setdefault(name.lower(), _ENTITY.sub(lambda entity: unescape(entity[0]), value))
-        passed = self._all_steps
-        for name, tests in self._tests.items():
-            if name not in attributes:
-                passed &= ~self._needs[name]
-                continue
-            for bit, test, wanted in tests:
-                if not _holds(test, wanted, attributes[name]):
-                    passed &= ~bit
-        is_empty = attributes[""] in VOID_TAGS or (inside.endswith("/") and not unquoted.endswith("/"))
-        if len(self._memo) >= self.MEMO_SIZE:
-            self._memo.clear()
-        self._memo[tag, inside] = result = (attributes[""], passed, attributes.get("href"), is_empty)
-        return result
+        closes_itself = inside.endswith("/") and not unquoted.endswith("/")
+        passed = sum(bit for bit, step in self._steps.items() if _passes(attributes, step))
+        return _EMPTY if closes_itself or tag in VOID_TAGS else _OPENS, tag, passed, attributes.get("href")

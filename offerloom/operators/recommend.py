@@ -126,7 +126,7 @@ def by_preferences(
         "user_id", "max_price", F.explode_outer(F.array_distinct(F.array_compact("preferred_categories"))).alias("wish")
     ).select("user_id", "max_price", F.coalesce(category_pool(F.col("wish")), F.lit(ANY_CATEGORY)).alias("pool"))
     affordable = F.filter("deals", lambda deal: F.col("max_price").isNull() | (deal["price"] <= F.col("max_price")))
-    contenders = lookup(wishes, materialize(pools), ["pool"]).select("user_id", F.inline(F.slice(affordable, 1, k)))
+    contenders = lookup(wishes, pools, ["pool"]).select("user_id", F.inline(F.slice(affordable, 1, k)))
     return top_k(contenders, ["user_id"], ["depth", "price", "deal_id"], k).select(
         "user_id", "rank_no", "deal_id", "category", "price", (-F.col("depth")).alias("pct")
     )

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from offerloom.functions.ids import row_hash
 from offerloom.operators.joins import lookup
 from offerloom.operators.ranking import top_k
 from offerloom.sources.files import Files
@@ -88,8 +89,8 @@ class Table:
     def stored_schema(self) -> StructType:
         """The schema in the newest files, or the one this object was given if there are no files."""
         for version in reversed(self.versions()):
-            # An empty write in buckets leaves no file.
-            if not self._is_bucketed(version) or self._files.glob(f"{self._folder(version)}/{_BUCKET}=*"):
+            # An empty write in buckets leaves nothing but its marker.
+            if self._files.glob(f"{self._folder(version)}/[^_.]*"):
                 return self.spark.read.parquet(self._folder(version)).drop(_BUCKET).schema
         if self.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
@@ -155,8 +156,8 @@ class Table:
             self.schema = rows.schema.toNullable()
         rows = self._shaped(rows, F.col)
         if self._is_bucketed(version):
-            # The other columns come last, so that a frequent value is split over many files.
-            layout = [_BUCKET, self.lookup_by, F.xxhash64(*rows.columns)]
+            # The hash comes last, so that a frequent value is split over many files.
+            layout = [_BUCKET, self.lookup_by, row_hash(rows)]
             bucketed = rows.withColumn(_BUCKET, _bucket_of(F.col(self.lookup_by)))
             writer = bucketed.repartitionByRange(*layout).sortWithinPartitions(*layout[:2]).write.partitionBy(_BUCKET)
         else:

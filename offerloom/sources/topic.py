@@ -86,9 +86,8 @@ class FolderTopic:
         if Files(self.spark, self.path).exists(self.path):
             ends = materialize(self.read().groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("end")))
             continued = lookup(records, ends, ["msg_partition"], "left")
-            records = continued.withColumn(
-                "msg_offset", F.col("msg_offset") + F.zeroifnull("end")
-            ).select(*records.columns)
+            offset = (F.col("msg_offset") + F.zeroifnull("end")).alias("msg_offset")
+            records = continued.select(offset, *records.columns[1:])
         records.write.mode("append").parquet(self.path)
 
 
@@ -127,7 +126,9 @@ def throttled(topic: Topic, rows_per_batch: int | None, staging: str, segment_ro
 
     files_per_batch = _files_per_batch(rows_per_batch, segment_rows)
     segments = FolderTopic(topic.spark, f"{staging}/limit-{rows_per_batch}", files_per_batch)
-    files, backlog = Files(topic.spark, staging), topic.read()
+    files = Files(topic.spark, staging)
+    # Numbering the copies of a record lets a flood of them be cut like any other stretch of the log.
+    backlog = topic.read().withColumn("copy", F.monotonically_increasing_id())
     if files.exists(segments.path):
         backlog = lookup(backlog, segments.read().select(*RECORD_KEY).distinct(), RECORD_KEY, "left_anti")
 
@@ -148,10 +149,9 @@ def _files_per_batch(rows_per_batch: int, segment_rows: int) -> int:
 def _write_segments(records: DataFrame, rows_per_batch: int, files_per_batch: int, folder: str) -> None:
     """One file per segment, in folders that sort in reading order. Partitions advance side by side."""
     starts = records.groupBy("msg_partition").agg(F.min("msg_offset").alias("start"))
-    waiting = lookup(records.withColumn("copy", F.monotonically_increasing_id()), starts, ["msg_partition"])
+    waiting = lookup(records, starts, ["msg_partition"])
     queued = number_rows(waiting, [], [F.col("msg_offset") - F.col("start"), "msg_partition", "copy"], "turn")
     segment = F.call_function("div", (F.col("turn") - 1) * files_per_batch, F.lit(rows_per_batch))
-    segments = queued.select(*records.columns, F.lpad(segment.cast("string"), 12, "0").alias("segment"))
-    segments.repartition(shuffle_partitions(records.sparkSession), "segment").write.parquet(
-        folder, partitionBy="segment"
-    )
+    segments = queued.withColumn("segment", F.lpad(segment.cast("string"), 12, "0")).drop("copy", "start", "turn")
+    writer = segments.repartition(shuffle_partitions(records.sparkSession), "segment").write
+    writer.parquet(folder, partitionBy="segment")

@@ -19,7 +19,7 @@ from offerloom.plans import (
     storefront_sql,
 )
 from offerloom.sources.tables import Table
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, physical_plan, rows_of
 
 EXPECTED = {
     scraping.search_urls: scraping_sql.SEARCH_URLS,
@@ -89,7 +89,9 @@ def data(request):
 def test_job_gives_what_sql_gives(spark, data, job):
     expected = data.sql(EXPECTED[job])
     assert expected
-    assert_same_rows(job(spark, data.folder), expected)
+    result = job(spark, data.folder)
+    assert not any(join in physical_plan(result) for join in ("CartesianProduct", "BroadcastNestedLoopJoin"))
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize(

@@ -15,7 +15,7 @@ from offerloom.operators.search import substring_matches
 from offerloom.plans.common import snapshot_of
 from offerloom.plans.shoppers_sql import AUDIENCE_NEIGHBOURS
 from offerloom.sources.inputs import read_table
-from tests.helpers import assert_same_rows, frame, physical_plan, rows_of
+from tests.helpers import assert_same_rows, frame, physical_plan, rows_of, settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -85,6 +85,16 @@ def test_a_lookup_spreads_a_hot_key_over_the_tasks(spark, skewed):
     assert largest_share(lookup(skewed, table, ["key"], "left")) < 0.45
 
 
+def test_a_lookup_does_not_broadcast_what_only_looks_small(spark):
+    exploded = spark.range(1).select(F.explode(F.sequence(F.lit(1), F.lit(50_000))).alias("number"))
+    large = exploded.select(F.xxhash64("number").alias("id"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10000"}):
+        assert "Broadcast" in physical_plan(spark.range(10**6).join(large, "id"))
+        assert "Broadcast" not in physical_plan(lookup(spark.range(10**6), large, ["id"]))
+        assert "Broadcast" not in physical_plan(lookup(large, spark.range(10**6), ["id"]))
+        assert "BuildRight" in physical_plan(lookup(large, spark.range(100), ["id"]))
+
+
 def test_a_tiled_join_gives_each_match_once_and_spreads_them(skewed):
     other = skewed.limit(50).select("key", F.col("turn").alias("other_turn"))
     tiled = join_in_tiles(skewed, other, ["key"])

@@ -129,6 +129,17 @@ def test_the_limit_holds_when_one_record_has_more_copies_than_that(spark, awkwar
     assert max(row.input_rows for row in job.batch_sizes.read().collect()) <= 150
 
 
+def test_catching_up_again_takes_just_the_records_that_came_since(spark, topic, store, tmp_path):
+    def catch_up():
+        services.catch_up(spark, topic.path, f"{tmp_path}/store", f"{tmp_path}/checkpoint")
+
+    catch_up()
+    write_rows(tmp_path, "deal_topic", [record(5, {"deal_id": "c", "price": 9})])
+    catch_up()
+    assert prices(store) == {"a": 3, "b": 7, "c": 9}
+    assert store.deals.log.read().count() == 5
+
+
 def test_publishing_to_a_folder_continues_its_offsets(spark, tmp_path):
     folder = FolderTopic(spark, f"{tmp_path}/topic")
     for count in (10, 7):
