@@ -6,12 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.text import word_set
-from offerloom.learning.training import fit_and_save
+from offerloom.learning.training import fit_and_save, term_counter
 from offerloom.operators.ranking import top_k
 
 # Categories are named by common words, so the model's size need not grow with the catalogue.
@@ -35,15 +35,16 @@ class CategoryModel:
     def train(cls, names: DataFrame, folder: str) -> CategoryModel:
         """Learn from :func:`labelled_names`, and save to ``folder``."""
         labels = StringIndexer(inputCol="label", outputCol="label_no").fit(names)
+        examples = labels.transform(_with_words(names, "product_name"))
         stages = [
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY),
+            term_counter(examples, "words", VOCABULARY),
             # Unscaled features hold rare words back, so that wrongly filed names are not learnt by heart.
             LogisticRegression(
                 labelCol="label_no", family="multinomial", regParam=1e-4, standardization=False, maxIter=40
             ),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
         ]
-        return cls(fit_and_save(stages, labels.transform(_with_words(names, "product_name")), folder))
+        return cls(fit_and_save(stages, examples, folder))
 
     @classmethod
     def load(cls, folder: str) -> CategoryModel:

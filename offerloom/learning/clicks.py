@@ -15,7 +15,7 @@ from offerloom.learning.training import NothingToLearn, chance_of_yes, fit_and_s
 from offerloom.operators.browsing import CLICK, EVENT_WEIGHTS, PURCHASE, VIEW, is_event, with_deal
 from offerloom.operators.feedback import PAIR
 from offerloom.operators.joins import lookup
-from offerloom.session import cached, materialize
+from offerloom.session import cached, materialize, single_row
 from offerloom.sources.tables import Table
 
 DEAL_FEATURES = ("category", "retailer", "price", "pct")
@@ -121,7 +121,7 @@ class ModelRegistry:
 
     def promote(self, name: str) -> None:
         """Make a saved model the one that streams score with."""
-        entry = self.spark.range(1, numPartitions=1).withColumns({"model": F.lit(name), "promoted_at": F.now()})
+        entry = single_row(self.spark, model=name, promoted_at=F.now())
         self.promotions.append(entry, f"{self.promotions.next_number()}-{name}")
 
     def champion(self) -> str | None:

@@ -6,13 +6,12 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.functions.text import word_set
-from offerloom.learning.training import fit_and_save
+from offerloom.learning.training import fit_and_save, term_counter
 from offerloom.operators.catalog import current_deals, listed, priced
 from offerloom.operators.joins import lookup
 from offerloom.operators.ordered import lower_medians
@@ -47,7 +46,7 @@ class PriceModel:
         """Learn from :func:`usual_prices`, and save to ``folder``."""
         examples = materialize(_with_terms(_with_robust_label(listings)))
         stages = [
-            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=COMMON_TERMS),
+            term_counter(examples, "terms", COMMON_TERMS),
             LinearRegression(regParam=0.001, standardization=False, solver="normal"),
         ]
         regression = fit_and_save(stages, examples, f"{folder}/regression")
@@ -55,7 +54,7 @@ class PriceModel:
             F.explode("terms").alias("term"), (F.col("label") - F.col("prediction")).alias("residual")
         )
         corrections = residuals.groupBy("term").agg(
-            F.avg("residual").alias("correction"), F.pow(F.count("*"), -2).alias("say")
+            F.avg("residual").alias("correction"), F.pow(F.count("*"), -2).alias("weight")
         )
         return cls(regression, Table(listings.sparkSession, f"{folder}/corrections").replace(corrections).read())
 
@@ -66,7 +65,7 @@ class PriceModel:
     def predict(self, listings: DataFrame) -> DataFrame:
         """Add ``predicted_price`` to distinct rows with a ``product_name``, ``category`` and ``retailer``."""
         terms = self.regression.transform(_with_terms(listings)).withColumn("term", F.explode("terms"))
-        correction = F.zeroifnull(F.sum(F.col("correction") * F.col("say")) / F.sum("say"))
+        correction = F.zeroifnull(F.sum(F.col("correction") * F.col("weight")) / F.sum("weight"))
         log_price = F.greatest(
             F.least(F.col("prediction") + correction, F.lit(_LOG_PRICE_LIMIT)), F.lit(-_LOG_PRICE_LIMIT)
         )
@@ -82,13 +81,14 @@ def error_report(predicted: DataFrame, training: DataFrame) -> DataFrame:
     """The median relative error of the predictions, beside that of the median price of the category."""
     group = F.struct("category").alias("group")
     medians = lower_medians(training.select(group, "usual_price"), ["group"], "usual_price")
-    errors = {"model_error": "predicted_price", "category_median_error": "median"}
+
+    def median_error(guess: str) -> Column:
+        return F.percentile_approx(F.abs(F.col(guess) / F.col("usual_price") - 1), 0.5)
+
     return lookup(predicted.select("*", group), medians, ["group"], "left").agg(
         F.count("*").alias("listings"),
-        *(
-            F.percentile_approx(F.abs(F.col(guess) / F.col("usual_price") - 1), 0.5).alias(name)
-            for name, guess in errors.items()
-        ),
+        median_error("predicted_price").alias("model_error"),
+        median_error("median").alias("category_median_error"),
     )
 
 
@@ -97,9 +97,8 @@ def _with_robust_label(listings: DataFrame) -> DataFrame:
     grouped = listings.withColumns({"group": F.struct("category"), "label": F.log("usual_price")})
     typical = grouped.groupBy("group").agg(F.percentile_approx("label", 0.5).alias("typical"))
     is_misread = F.abs(F.col("label") - F.col("typical")) > math.log(MISREAD_FACTOR)
-    return lookup(grouped, typical, ["group"]).withColumn(
-        "label", F.when(is_misread, F.col("typical")).otherwise(F.col("label"))
-    )
+    label = F.when(is_misread, F.col("typical")).otherwise(F.col("label"))
+    return lookup(grouped, typical, ["group"]).withColumn("label", label)
 
 
 def _with_terms(listings: DataFrame) -> DataFrame:

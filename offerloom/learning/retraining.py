@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.times import DAY, shifted
+from offerloom.functions.times import DAY, shifted, utc_day
 from offerloom.learning.clicks import DEAL_FEATURES, ModelRegistry, view_examples
 from offerloom.learning.reports import measure_quality
 from offerloom.operators.browsing import with_deal
 from offerloom.operators.feedback import PAIR, reactions, shown_recommendations, was_taken_up
+from offerloom.session import single_row
 from offerloom.sources.tables import Table
 
 TRIALS = """
@@ -29,6 +30,14 @@ def feedback_examples(recommendations: DataFrame, events: DataFrame, deals: Data
     return with_deal(outcomes, deals, *DEAL_FEATURES)
 
 
+def weekly_clocks(feedback: DataFrame, weeks: int) -> list[datetime]:
+    """Midnights a week apart, up to the day on which the feedback ends. A stray date does not move that end."""
+    last_day = feedback.agg(F.percentile_approx(utc_day(F.col("known_at")), 0.999)).first()[0]
+    if last_day is None:
+        return []
+    return [datetime.combine(last_day, time(tzinfo=UTC)) - timedelta(weeks=ago) for ago in reversed(range(weeks))]
+
+
 class Retrainer:
     """Holds trials between the model in service and one trained on the feedback gathered since."""
 
@@ -53,18 +62,21 @@ class Retrainer:
         history = view_examples(events.where(F.col("event_time") < split), deals)
         if self.registry.champion() is None:
             self.registry.promote(self.registry.train("browsing", history))
-        models = {
-            "champion": self.registry.champion(), "challenger": self.registry.train("feedback", history, training)
-        }
-
-        record = {"clock": clock, **models}
-        for role, name in models.items():
-            quality = measure_quality(self.registry.load(name).predict(held_out))
-            record |= {
-                "held_out_rows": quality.examples, f"{role}_log_loss": quality.log_loss, f"{role}_auc": quality.auc
-            }
-        record["promoted"] = record["challenger_log_loss"] < record["champion_log_loss"]
-        if record["promoted"]:
-            self.registry.promote(models["challenger"])
-        row = self.registry.spark.range(1, numPartitions=1)
-        self.trials.append(row.withColumns({name: F.lit(value) for name, value in record.items()}), label)
+        champion, challenger = self.registry.champion(), self.registry.train("feedback", history, training)
+        old, new = (measure_quality(self.registry.load(name).predict(held_out)) for name in (champion, challenger))
+        promoted = new.log_loss < old.log_loss
+        if promoted:
+            self.registry.promote(challenger)
+        trial = single_row(
+            self.registry.spark,
+            clock=clock,
+            champion=champion,
+            challenger=challenger,
+            held_out_rows=new.examples,
+            champion_log_loss=old.log_loss,
+            challenger_log_loss=new.log_loss,
+            champion_auc=old.auc,
+            challenger_auc=new.auc,
+            promoted=promoted,
+        )
+        self.trials.append(trial, label)

@@ -87,31 +87,32 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 def join_in_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join of two sides that may both repeat a key many times.
 
-    The matches of a key form a rectangle, which is cut into tiles of about ``TILE_ROWS`` rows a
-    side, and the tiles are spread over all tasks. Keys found on one side only are dropped first.
-    Both inputs are read more than once, so they should come straight from written tables.
+    The matches of a key form a rectangle. A large one is cut into tiles of about ``TILE_ROWS``
+    rows a side, and the tiles are spread over all tasks. Both inputs are read more than once,
+    so they should come straight from written tables.
     """
     sides = left.select(*on, F.lit(True).alias("_left")).unionByName(right.select(*on, F.lit(False).alias("_left")))
-    grids = materialize(
+    large_grids = materialize(
         sides.groupBy(*on)
         .agg(
-            F.ceil(F.count_if(F.col("_left")) / TILE_ROWS).alias("_height"),
-            F.ceil(F.count_if(~F.col("_left")) / TILE_ROWS).alias("_width"),
+            F.ceil(F.count_if(F.col("_left")) / TILE_ROWS).alias("_rows"),
+            F.ceil(F.count_if(~F.col("_left")) / TILE_ROWS).alias("_columns"),
         )
-        .where((F.col("_height") > 0) & (F.col("_width") > 0))
+        .where(F.greatest("_rows", "_columns") > 1)
     )
     tile = [*on, "_row", "_column"]
+    row_count, column_count = (F.greatest(name, F.lit(1)) for name in ("_rows", "_columns"))
 
-    def tiled(side: DataFrame, own: str, own_count: str, other: str, other_count: str) -> DataFrame:
+    def tiled(side: DataFrame, own: str, own_count: Column, other: str, other_count: Column) -> DataFrame:
         return (
-            lookup(side, grids, on)
-            .withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(own_count)))
-            .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_count) - 1)))
-            .drop(own_count, other_count)
+            lookup(side, large_grids, on, "left")
+            .withColumn(own, F.pmod(F.xxhash64(*side.columns), own_count))
+            .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), other_count - 1)))
+            .drop("_rows", "_columns")
             # A fixed count, or small inputs would be merged into few tasks before they multiply.
             .repartition(shuffle_partitions(side.sparkSession), *tile)
         )
 
-    rows = tiled(left, "_row", "_height", "_column", "_width")
-    columns = tiled(right, "_column", "_width", "_row", "_height")
+    rows = tiled(left, "_row", row_count, "_column", column_count)
+    columns = tiled(right, "_column", column_count, "_row", row_count)
     return rows.join(columns.hint("merge"), tile).drop("_row", "_column")

@@ -41,10 +41,11 @@ def audience_neighbours(
     listings = with_node_ids(audiences.where(F.col("audience") >= min_shared), "product_url", "node")
 
     light = lookup(visits.where(~F.col("user_id").isin(heavy)), listings, ["product_url"]).select("user_id", *_LISTING)
-    best = _best(_covisited(light, min_shared), k)
+    best = _best(_covisited(materialize(light), min_shared), k)
     if len(heavy) >= min_shared:
+        floors = best.where(F.col("rank_no") == k).select("node", F.col("similarity").alias("floor"))
+        found = best.unionByName(_best(_sharing_heavy_users(listings, floors, k, min_shared), k))
         # A pair found both ways has its full count, the greater one, from the co-visits.
-        found = best.unionByName(_best(_sharing_heavy_users(listings, len(heavy), k, min_shared), k))
         merged = found.groupBy("node", "audience", "other_node", "other_audience")
         best = _best(merged.agg(F.max("shared_users").alias("shared_users")), k)
 
@@ -54,9 +55,13 @@ def audience_neighbours(
 
 
 def _best(pairs: DataFrame, k: int) -> DataFrame:
+    scored = pairs.withColumn("similarity", _similarity())
+    return materialize(top_k(scored, ["node"], [F.desc("similarity"), "other_node"], k))
+
+
+def _similarity() -> Column:
     shared = F.col("shared_users")
-    scored = pairs.withColumn("similarity", shared / (F.col("audience") + F.col("other_audience") - shared))
-    return top_k(scored, ["node"], [F.desc("similarity"), "other_node"], k)
+    return shared / (F.col("audience") + F.col("other_audience") - shared)
 
 
 def _common_bits() -> Column:
@@ -76,25 +81,30 @@ def _covisited(visits: DataFrame, min_shared: int) -> DataFrame:
     return pairs.select(F.stack(F.lit(2), *ends, *ends[2:], *ends[:2]).alias(*ends), "shared_users")
 
 
-def _sharing_heavy_users(listings: DataFrame, bits: int, k: int, min_shared: int) -> DataFrame:
-    """The pairs that could be among the best on the strength of heavy users alone.
+def _sharing_heavy_users(listings: DataFrame, floors: DataFrame, k: int, min_shared: int) -> DataFrame:
+    """The pairs that could reach a listing's ``floor``, its k-th similarity so far, on heavy users alone.
 
     Listings with equal masks then differ only in their audience, and the smaller one is the more
     similar. So the ``k`` smallest of each mask, and one spare, stand for all the others.
     """
     eligible = listings.where(F.bit_count("mask") >= min_shared).select(*_LISTING)
     smallest = top_k(eligible, ["mask"], ["audience", "node"], k + 1).select(*_LISTING)
+    hopeful = eligible.join(floors, "node", "left").fillna({"floor": 0.0})
+    hopeful = hopeful.where(F.bit_count("mask") / F.col("audience") >= F.col("floor"))
 
     def per_bit(rows: DataFrame) -> DataFrame:
-        exploded = rows.withColumn("bit", F.explode(F.lit([1 << i for i in range(bits)]).cast("array<bigint>")))
-        return exploded.where(F.col("mask").bitwiseAND(F.col("bit")) != 0)
+        """Each row under every bit that can be the lowest of ``min_shared`` shared ones."""
+        mask, bit = F.col("mask"), F.col("bit")
+        exploded = rows.withColumn("bit", F.explode(F.lit([1 << place for place in range(_MASK_BITS)])))
+        return materialize(
+            exploded.where((mask.bitwiseAND(bit) != 0) & (F.bit_count(mask.bitwiseAND(-bit)) >= min_shared))
+        )
 
     common = _common_bits()
     return (
-        join_in_tiles(per_bit(eligible), per_bit(smallest).toDF(*_OTHER, "bit"), ["bit"])
-        # A pair meets once for every shared bit, and is kept at the lowest.
+        join_in_tiles(per_bit(hopeful), per_bit(smallest).toDF(*_OTHER, "bit"), ["bit"])
         .where((common.bitwiseAND(-common) == F.col("bit")) & (F.col("node") != F.col("other_node")))
         .withColumn("shared_users", F.bit_count(common).cast("long"))
-        .where(F.col("shared_users") >= min_shared)
-        .drop("bit", "mask", "other_mask")
+        .where((F.col("shared_users") >= min_shared) & (_similarity() >= F.col("floor")))
+        .drop("bit", "floor", "mask", "other_mask")
     )

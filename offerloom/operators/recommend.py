@@ -154,7 +154,8 @@ def by_saved_query(shoppers: DataFrame, candidates: DataFrame, k: int = LIST_LEN
     rare_words = queries.select("query", F.explode("rare").alias("word"))
     shared = F.size(F.array_intersect("query", "words"))
     if not rare_words.isEmpty():
-        direct = top_k(join_in_tiles(rare_words, offer_words, ["word"]), ["query", "word"], [shared.desc(), *order], k)
+        holders = lookup(offer_words, rare_words.select("word").distinct(), ["word"], "left_semi")
+        direct = top_k(join_in_tiles(rare_words, holders, ["word"]), ["query", "word"], [shared.desc(), *order], k)
         contenders = contenders.unionByName(direct.select(*contenders.columns))
 
     scored = contenders.select("query", "deal_id", shared.alias("shared_words"), "pct").distinct()

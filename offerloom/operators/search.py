@@ -23,21 +23,23 @@ def substring_matches(texts: DataFrame, keywords: DataFrame) -> DataFrame:
     pieces of those lengths are then joined to the keywords. Both steps are equi-joins, so the
     work for a text depends on its length and not on how many keywords there are.
     """
-    text, start = F.col("text"), F.col("start")
+    text, start, room = F.col("text"), F.col("start"), F.col("room")
     heads = keywords.groupBy(cut(F.col("keyword"), _HEAD).alias("head")).agg(
         F.collect_set(F.length("keyword")).alias("lengths")
     )
     # A keyword shorter than a full head is its own head. The empty one is sought once per text.
-    head_lengths = F.sequence((start > 1).cast("int"), F.least(F.lit(_HEAD), F.length(text) - start + 1))
+    head_lengths = F.sequence((start > 1).cast("int"), F.least(F.lit(_HEAD), room))
+    countdown = F.sequence(F.length(text), F.least(F.length(text), F.lit(1)))
     probes = (
-        texts.withColumn("start", F.explode(F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))))
+        texts.select("*", F.posexplode(countdown).alias("skipped", "room"))
+        .withColumn("start", F.col("skipped") + 1)
         .withColumn("length", F.explode(head_lengths))
-        .select(*texts.columns, start, F.substr(text, start, F.col("length")).alias("head"))
+        .select(*texts.columns, start, room, F.substr(text, start, F.col("length")).alias("head"))
     )
     pieces = (
         lookup(probes, heads, ["head"])
         .withColumn("length", F.explode("lengths"))
-        .where(start + F.col("length") - 1 <= F.length(text))
+        .where(F.col("length") <= room)
         .withColumn("keyword", F.substr(text, start, F.col("length")))
         .where(F.position(F.col("keyword"), text) == start)
         .select(*texts.columns, "keyword")
@@ -55,8 +57,10 @@ def first_result_pages(requests: DataFrame, deals: DataFrame, page_size: int = P
     texts = spread(leaders.select("text", *(F.col("shortlist")[0][name].alias(name) for name in SCRAPE_ORDER)))
     # A deal has two texts, so twice a page of the earliest texts is sure to hold the whole page.
     earliest = top_k(substring_matches(texts, _keywords(requests)), ["keyword"], SCRAPE_ORDER, 2 * page_size)
-    results = lookup(earliest.select("keyword", "text"), leaders, ["text"]).select("keyword", F.inline("shortlist"))
-    page = top_k(results.distinct(), ["keyword"], SCRAPE_ORDER, page_size, "result_no")
+    results = lookup(materialize(earliest.select("keyword", "text")), leaders, ["text"])
+    page = top_k(
+        results.select("keyword", F.inline("shortlist")).distinct(), ["keyword"], SCRAPE_ORDER, page_size, "result_no"
+    )
     return page.select("keyword", "result_no", "id", "product_name")
 
 

@@ -1,4 +1,4 @@
-"""Running and looking after a deployment. These take their own locations, not a folder of input tables."""
+"""Running and looking after a deployment. These jobs take the location of everything they touch."""
 
 from __future__ import annotations
 
@@ -6,8 +6,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offerloom.learning.clicks import ModelRegistry
+from offerloom.learning.retraining import Retrainer, feedback_examples, weekly_clocks
+from offerloom.plans.common import snapshot_of
 from offerloom.schemas import TABLES
-from offerloom.sources.inputs import stream_parquet
+from offerloom.session import materialize
+from offerloom.sources.inputs import read_table, stream_parquet
 from offerloom.sources.pages import load_page_folder
 from offerloom.sources.store import DealStore, cassandra_writer
 from offerloom.sources.topic import open_topic, throttled
@@ -58,6 +62,20 @@ def compact_store(spark: SparkSession, store: str) -> DataFrame:
     return opened.describe()
 
 
+def retrain(spark: SparkSession, tables: str, models: str, *, weeks: int = 1) -> DataFrame:
+    """Let a click model trained on the latest feedback challenge the one in service, and list all trials.
+
+    ``models`` is the folder of that name in the output of ``stream_model_scoring``. That stream
+    may be running; it takes up a winner with its next batch.
+    """
+    events, deals = read_table(spark, tables, "deal_events"), snapshot_of(spark, tables)
+    feedback = materialize(feedback_examples(read_table(spark, tables, "recommended_deals"), events, deals))
+    retrainer = Retrainer(ModelRegistry(spark, models))
+    for clock in weekly_clocks(feedback, weeks):
+        retrainer.run_trial(feedback, events, deals, clock)
+    return retrainer.trials.read()
+
+
 def load_pages(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Load a folder of saved HTML files into a table with one whole page per row."""
     return load_page_folder(spark, folder, table)

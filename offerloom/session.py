@@ -8,6 +8,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -22,6 +23,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         SparkSession.builder.appName("offerloom")
         .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Recording the call site of every column operation would slow each micro-batch.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
@@ -112,6 +115,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def single_row(spark: SparkSession, **values: object) -> DataFrame:
+    """A table of one row, for a log entry or a report. It is made in the JVM, without a Python task."""
+    return spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
+
+
 def collect_at_most(rows: DataFrame, bound: int, what: str) -> list[Row]:
     """Fetch a table that must be small, and fail rather than truncate it if it is not."""
     fetched = rows.take(bound + 1)

@@ -24,7 +24,8 @@ def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files at or below ``path``, oldest first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default, a file dated a week before the newest one would be skipped without a word.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be an existing folder; a pattern may also match one file, or nothing yet.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from offerloom.functions.ids import row_hash
-from offerloom.operators.joins import lookup
+from offerloom.operators.joins import fits_broadcast, lookup
 from offerloom.operators.ranking import top_k
 from offerloom.sources.files import Files
 
@@ -110,6 +110,7 @@ class Table:
         return self._scan(self.live_versions()).where(in_bucket & (F.col(self.lookup_by) == value)).drop(_BUCKET)
 
     def read_last_write(self) -> DataFrame:
+        """The rows of the newest write."""
         return self.read_versions(self.versions()[-1:])
 
     def loads_missing_from(self, consumer: Table) -> Iterator[tuple[str, DataFrame]]:
@@ -141,6 +142,7 @@ class Table:
         self._write(rows, through._replace(revision=through.revision + 1, kind=_FULL, attempt=_random_name()))
 
     def next_number(self) -> int:
+        """The number that the next write will have."""
         return max((version.number for version in self.versions()), default=0) + 1
 
     def _commit(self, rows: DataFrame, kind: str, label: str | None) -> Table:
@@ -154,7 +156,7 @@ class Table:
     def _write(self, rows: DataFrame, version: Version) -> None:
         if self.schema is None:
             self.schema = rows.schema.toNullable()
-        rows = self._shaped(rows, F.col)
+        rows = rows.select(*self.schema.names).to(self.schema)
         if self._is_bucketed(version):
             # The hash comes last, so that a frequent value is split over many files.
             layout = [_BUCKET, self.lookup_by, row_hash(rows)]
@@ -178,12 +180,9 @@ class Table:
         if folders:
             rows = self.spark.read.schema(self.schema).parquet(*folders)
         else:
-            rows = self._shaped(self.spark.range(1).limit(0), lambda _: F.lit(None))
+            rows = self.spark.createDataFrame([], self.schema).limit(0)
         return rows if _BUCKET in rows.columns else rows.withColumn(_BUCKET, F.lit(None).cast("int"))
 
-    def _shaped(self, rows: DataFrame, column: Callable[[str], Column]) -> DataFrame:
-        return rows.select(*(column(f.name).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in self.schema))
-
     def _is_bucketed(self, version: Version) -> bool:
         return self.lookup_by is not None and version.kind == _FULL
 
@@ -231,10 +230,10 @@ class KeyedTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The present rows, or only those that agree with a row of ``matching`` in its key columns."""
         versions = self.log.live_versions()
-        rows = self.log.read_versions(versions)
-        if matching is not None and versions:
-            on = [name for name in self.key if name in matching.columns]
-            rows = lookup(rows, matching.select(*on).distinct(), on, "left_semi")
+        if matching is None or not versions:
+            return self._all_winners(versions).select(*self.columns)
+        on = [name for name in self.key if name in matching.columns]
+        rows = lookup(self.log.read_versions(versions), matching.select(*on).distinct(), on, "left_semi")
         return self._winners(rows, versions).select(*self.columns)
 
     def read_for(self, value: str) -> DataFrame:
@@ -271,7 +270,7 @@ class KeyedTable:
         """Rewrite the table with one row per key, unless it has that form already."""
         versions = self.log.live_versions()
         if versions and versions[-1].kind != _FULL:
-            self.log.rewrite(self._winners(self.log.read_versions(versions), versions), through=versions[-1])
+            self.log.rewrite(self._all_winners(versions), through=versions[-1])
 
     def _stamped(self, rows: DataFrame, remove: Column | None = None) -> DataFrame:
         removed = F.lit(False) if remove is None else remove.eqNullSafe(True)
@@ -286,6 +285,17 @@ class KeyedTable:
             rows = top_k(rows, self.key, order, 1, "_place").drop("_place")
         return rows.where(~F.col("_removed"))
 
+    def _all_winners(self, versions: Sequence[Version]) -> DataFrame:
+        """While few keys of a large table have been written since its compaction, the rest need no shuffle."""
+        rows = self.log.read_versions(versions)
+        if len(versions) > 1 and versions[0].kind == _FULL and not fits_broadcast(rows):
+            written = self.log.read_versions(versions[1:]).select(F.struct(*self.key).alias("_key"))
+            if fits_broadcast(written):
+                is_written = F.struct(*self.key) == F.col("_key")
+                merged = self._winners(rows.join(F.broadcast(written), is_written, "left_semi"), versions)
+                return rows.join(F.broadcast(written), is_written, "left_anti").unionByName(merged)
+        return self._winners(rows, versions)
+
     def _possible_successors(self, versions: Sequence[Version]) -> DataFrame:
         """The rows added since the last compaction, and the compacted ones that may outrank those."""
         added = self.log.read_versions([version for version in versions if version.kind == _ADDED])

@@ -134,10 +134,12 @@ def throttled(topic: Topic, rows_per_batch: int | None, staging: str, segment_ro
 
     unfinished = f"{staging}/{uuid.uuid4().hex}"
     _write_segments(backlog, rows_per_batch, files_per_batch, unfinished)
-    now = time.time_ns() // 1_000_000
-    for age, segment in enumerate(reversed(files.glob(f"{unfinished}/*/*.parquet"))):
-        files.set_modified(segment, now - age)
-    files.rename(unfinished, f"{segments.path}/{now}")
+    # Each call's folder is named for the second at which the dates of its files end.
+    second = max((int(path.rpartition("/")[2]) for path in files.glob(f"{segments.path}/*")), default=int(time.time()))
+    for segment in files.glob(f"{unfinished}/*/*.parquet"):
+        second += 1
+        files.set_modified(segment, second * 1000)
+    files.rename(unfinished, f"{segments.path}/{second + 1}")
     return segments
 
 

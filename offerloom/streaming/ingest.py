@@ -14,7 +14,7 @@ from offerloom.operators.messages import faulty_records, only_messages, parse_re
 from offerloom.operators.ordered import number_rows
 from offerloom.operators.ranking import shortlists
 from offerloom.schemas import RECORD_KEY
-from offerloom.session import materialize
+from offerloom.session import materialize, single_row
 from offerloom.sources.store import DEAL_COLUMNS, BatchWriter, DealStore
 from offerloom.sources.tables import KeyedTable, Table
 from offerloom.streaming.job import DEFAULT_TRIGGER, Batch, StreamJob, stream_writer
@@ -51,7 +51,7 @@ class DealIngest(StreamJob):
         self.on_failure = on_failure
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        # Only a faulty record's payload is needed again, which halves the cached batch.
+        # Only a faulty record's payload is needed again, so the others are kept out of the cached batch.
         return parse_records(source).withColumn("msg_value", F.when(F.col("reason").isNotNull(), F.col("msg_value")))
 
     def handle(self, batch: Batch) -> None:
@@ -81,14 +81,14 @@ class DealIngest(StreamJob):
 
         ``batch_no`` counts the batches that held messages.
         """
-        origin = [*RECORD_KEY, "deal_id", "batch_id"]
-        stored = self.store.deals.log.read().select(*origin, F.lit("stored").alias("outcome"))
-        set_aside = self.store.quarantine.read().select(*origin, F.lit("quarantined").alias("outcome"))
+        message = [*RECORD_KEY, "deal_id"]
+        stored = self.store.deals.log.read().select(*message, "batch_id", F.lit("stored").alias("outcome"))
+        set_aside = self.store.quarantine.read().select(*message, "batch_id", F.lit("quarantined").alias("outcome"))
         deliveries = stored.unionByName(set_aside).where(F.col("batch_id").isNotNull())
         batches = materialize(number_rows(deliveries.select("batch_id").distinct(), [], ["batch_id"], "batch_no"))
-        first = deliveries.groupBy(*origin[:-1]).agg(F.min(F.struct("batch_id", "outcome")).alias("first"))
-        numbered = lookup(first.select(*origin[:-1], "first.*"), batches, ["batch_id"])
-        return numbered.select(*origin[:-1], F.col("batch_no").cast("int"), "outcome")
+        first = deliveries.groupBy(*message).agg(F.min(F.struct("batch_id", "outcome")).alias("first"))
+        numbered = lookup(first.select(*message, "first.*"), batches, ["batch_id"])
+        return numbered.select(*message, F.col("batch_no").cast("int"), "outcome")
 
 
 class AuditedIngest(DealIngest):
@@ -105,10 +105,9 @@ class AuditedIngest(DealIngest):
 
     def handle(self, batch: Batch) -> None:
         super().handle(batch)
-        batch_no = F.lit(batch.number + 1).alias("batch_no")
-        self._deliveries.append(batch.rows.select("*", batch_no), batch.label)
-        size = self.spark.range(1, numPartitions=1).select(batch_no, F.lit(batch.size).alias("input_rows"))
-        self.batch_sizes.append(size, batch.label)
+        batch_no = batch.number + 1
+        self._deliveries.append(batch.rows.withColumn("batch_no", F.lit(batch_no)), batch.label)
+        self.batch_sizes.append(single_row(self.spark, batch_no=batch_no, input_rows=batch.size), batch.label)
 
     def deliveries(self) -> DataFrame:
         """Each record with the number of its ``deliveries`` and the batch of the first."""
@@ -141,16 +140,17 @@ class ArrivalCounts(StreamJob):
 
         key = self.counts.key
         stored = self.counts.read(matching=batch.rows)
-        arrived = batch.rows.select(
-            *key, F.lit(1).alias("received"), F.nvl2("deal_id", F.lit(1), F.lit(0)).alias("parsed")
+        arrived = batch.rows.groupBy(*key).agg(F.count("*").alias("received"), F.count("deal_id").alias("parsed"))
+        totals = (
+            stored.drop("sample")
+            .unionByName(arrived)
+            .groupBy(*key)
+            .agg(F.sum("received").alias("received"), F.sum("parsed").alias("parsed"))
         )
-        totals = stored.drop("sample").unionByName(arrived).groupBy(*key)
-        totals = totals.agg(F.sum("received").alias("received"), F.sum("parsed").alias("parsed"))
         ids = stored.select(*key, F.explode("sample").alias("deal_id")).unionByName(messages.select(*key, "deal_id"))
-        samples = shortlists(ids, key, ["deal_id"], SAMPLE_SIZE, ["deal_id"])
-        self.counts.upsert(
-            totals.join(samples, key, "left").withColumn("sample", F.col("shortlist.deal_id")), batch.label
-        )
+        smallest = shortlists(ids, key, ["deal_id"], SAMPLE_SIZE, ["deal_id"])
+        samples = smallest.select(*key, F.col("shortlist.deal_id").alias("sample"))
+        self.counts.upsert(totals.join(samples, key, "left"), batch.label)
 
     def read(self) -> DataFrame:
         return self.counts.read().withColumn("sample_ids", F.array_join("sample", ",")).drop("sample")

@@ -2,9 +2,11 @@
 
 import json
 import logging
+import os
 from collections import Counter
 from datetime import timedelta
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -99,6 +101,14 @@ def test_a_new_checkpoint_does_not_mistake_its_batches_for_old_ones(spark, topic
     assert prices(store) == {"a": 3, "b": 7, "c": 9}
 
 
+def test_a_file_with_an_old_date_is_not_skipped(spark, topic, store, tmp_path):
+    job = DealIngest(spark, store, f"{tmp_path}/checkpoint").run(FolderTopic(spark, topic.path).read_stream())
+    write_rows(tmp_path, "deal_topic", [record(5, {"deal_id": "c", "price": 9})])
+    os.utime(max(Path(topic.path).iterdir(), key=os.path.getmtime), (1e9, 1e9))
+    job.run(topic.read_stream())
+    assert prices(store)["c"] == 9
+
+
 def test_batches_are_logged_with_a_sample(spark, topic, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "offerloom"):
         ArrivalCounts(spark, str(tmp_path)).run(FolderTopic(spark, topic.path).read_stream())

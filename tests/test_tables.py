@@ -1,5 +1,6 @@
 """Output tables and the store: atomic writes, upserts, compaction and lookups."""
 
+import re
 import shutil
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from offerloom.sources.catalog import Catalog
 from offerloom.sources.inputs import read_table
 from offerloom.sources.store import DealStore, recommendation_table
 from offerloom.sources.tables import KeyedTable, Table
-from tests.helpers import assert_same_rows, frame, physical_plan, rows_of, run_through_crashes
+from tests.helpers import assert_same_rows, frame, physical_plan, rows_of, run_through_crashes, settings
 
 SCHEMA = "id int, owner string, turn int"
 
@@ -57,6 +58,16 @@ def test_the_last_write_wins_and_removals_outlast_compaction(spark, rows, tmp_pa
     assert content(table.read()) == [(1, None, None), (3, "a", 1), (4, "a", 1)]
 
 
+def test_a_small_upsert_does_not_make_readers_shuffle_a_large_table(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
+    table.seed(spark.range(100_000).selectExpr("int(nullif(id, 0)) AS id", "'old' AS owner", "0 AS turn"))
+    table.upsert(rows((None, "new", 1), (1, "new", 1), (2, "gone", 1)).coalesce(1), remove=F.col("owner") == "gone")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50000"}):
+        present = table.read()
+        assert re.search(r"BroadcastHashJoin .* LeftAnti", physical_plan(present).partition("Window")[0])
+        assert content(present.groupBy("owner").count()) == [("new", 2), ("old", 99_997)]
+
+
 def test_a_write_made_during_a_compaction_is_kept(spark, rows, tmp_path):
     table = Table(spark, str(tmp_path), SCHEMA).append(rows((1, "a", 1)))
     before, through = table.read(), table.versions()[-1]
