@@ -25,6 +25,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Recording the call site of every column operation would slow each micro-batch.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Streams and iterations repeat more plans than the default of 100 compiled classes can hold.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
