@@ -29,6 +29,7 @@ def jobs() -> dict[str, Job]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One command per job, described by its docstring."""
     parser = argparse.ArgumentParser(prog="offerloom", description="Run a job on retail offers.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
@@ -57,6 +58,7 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the chosen job, and show or write its result."""
     options = vars(build_parser().parse_args(arguments))
     job, master, destination = (options.pop(name) for name in ("job", "master", "result"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")

@@ -48,6 +48,7 @@ class CategoryModel:
 
     @classmethod
     def load(cls, folder: str) -> CategoryModel:
+        """The model that :meth:`train` saved to ``folder``."""
         return cls(PipelineModel.load(folder))
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:

@@ -92,6 +92,7 @@ class ClickModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ClickModel:
+        """The model that :meth:`train` saved to ``folder``."""
         return cls(
             PipelineModel.load(f"{folder}/regression"),
             Table(spark, f"{folder}/users", _USERS).read(),
@@ -130,6 +131,7 @@ class ModelRegistry:
         return promotions[-1].label.partition("-")[2] if promotions else None
 
     def load(self, name: str) -> ClickModel:
+        """A saved model, read from its files only the first time."""
         if name not in self._loaded:
             self._loaded[name] = ClickModel.load(self.spark, f"{self.folder}/{name}")
         return self._loaded[name]

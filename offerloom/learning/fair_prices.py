@@ -60,6 +60,7 @@ class PriceModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> PriceModel:
+        """The model that :meth:`train` saved to ``folder``."""
         return cls(PipelineModel.load(f"{folder}/regression"), Table(spark, f"{folder}/corrections").read())
 
     def predict(self, listings: DataFrame) -> DataFrame:

@@ -74,6 +74,7 @@ class TasteModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TasteModel:
+        """The model that :meth:`train` saved to ``folder``."""
         return cls(*(Table(spark, f"{folder}/{table.name}").read() for table in fields(cls)))
 
     def recommend(self, k: int = LIST_LENGTH) -> DataFrame:

@@ -15,6 +15,7 @@ from offerloom.operators.joins import lookup
 from offerloom.operators.ranking import top_k
 from offerloom.schemas import DEFAULT_USER, MESSAGE_LIMIT, NOT_AVAILABLE, TITLE_LIMIT, UNKNOWN_RETAILER, URL_LIMIT
 
+# What a snapshot says about offers, which carry neither, unless the caller knows better.
 DEFAULT_CURRENCY = "EGP"
 DEFAULT_CATEGORY = "air_fryer"
 

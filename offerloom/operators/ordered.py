@@ -28,6 +28,7 @@ class Measure:
     backwards: bool = False
 
     def window(self, partition: Sequence[str], position: str, includes_row: bool) -> WindowSpec:
+        """The rows, or slices, that come before each one in the direction of this measure."""
         order = F.desc(position) if self.backwards else F.asc(position)
         end = Window.currentRow if includes_row else -1
         return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, end)
@@ -60,6 +61,7 @@ class OrderedGroups:
     sliced: DataFrame
     keys: tuple[str, ...]
     slices: int
+    is_placed: bool = False  # whether the planner knows that each slice is one partition
 
     @property
     def rows(self) -> DataFrame:
@@ -77,17 +79,18 @@ class OrderedGroups:
             name: measure.accumulate(measure.value).over(measure.window(piece, "_seq", measure.includes_row))
             for name, measure in measures.items()
         }
-        scanned = self.sliced.withColumns(within_slice)
-        if self.slices > 1:
-            corrected = {
-                name: measure.combine(F.col(name), F.col("_carry")[name]) for name, measure in measures.items()
-            }
-            scanned = (
-                scanned.join(F.broadcast(self._carries(measures)), F.col("_piece") == F.struct(*piece), "left")
-                .withColumns(corrected)
-                .drop("_piece", "_carry")
-            )
-        return replace(self, sliced=scanned)
+        if self.slices <= 1:
+            return replace(self, sliced=self.sliced.withColumns(within_slice))
+
+        # Left to itself, the window would hash the slices, and several could end up in one task.
+        placed = self.sliced if self.is_placed else self.sliced.repartitionById(self.slices, "_slice")
+        corrected = {name: measure.combine(F.col(name), F.col("_carry")[name]) for name, measure in measures.items()}
+        scanned = (
+            placed.withColumns(within_slice)
+            .join(F.broadcast(self._carries(measures)), F.col("_piece") == F.struct(*piece), "left")
+            .withColumns(corrected)
+        )
+        return replace(self, sliced=scanned.drop("_piece", "_carry"), is_placed=True)
 
     def _carries(self, measures: dict[str, Measure]) -> DataFrame:
         """What groups bring into a slice from other slices.

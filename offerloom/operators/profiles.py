@@ -13,7 +13,7 @@ CASCADE = "cascade"  # selectors are tried in list order
 DOCUMENT_ORDER = "document_order"  # the first element that matches any selector wins
 
 MAX_PROFILES = 1_000
-DEFAULT_QUERY = "air fryer"
+DEFAULT_QUERY = "air fryer"  # searched for by a run that names no product
 
 
 def checked_profiles(profiles: DataFrame) -> list[Row]:

@@ -1,13 +1,17 @@
 """The shapes of the input tables and wire formats, and the values with a fixed meaning in them."""
 
 DEFAULT_USER = "default_user"  # shared by everyone who is not signed in
+
+# What messages, snapshots and cleaned deals hold in place of a missing value.
 NOT_AVAILABLE = "N/A"
 UNKNOWN_RETAILER = "Unknown"
 UNKNOWN_PRODUCT = "Unknown Product"
 
+# The greatest length of a published title and link in code points, and of a message in bytes.
 TITLE_LIMIT = 200
 URL_LIMIT = 500
-MESSAGE_LIMIT = 10 * 2**20  # bytes
+MESSAGE_LIMIT = 10 * 2**20
+
 FEED_THRESHOLD = 20  # percent off from which a deal is shown on the home page
 
 # The order in which records of the topic supersede each other.

@@ -23,4 +23,5 @@ class Catalog:
         return self
 
     def read(self) -> DataFrame:
+        """The current row of every listing."""
         return self.listings.read()

@@ -13,9 +13,11 @@ class Files:
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
     def glob(self, pattern: str) -> list[str]:
+        """The matching paths, sorted."""
         matches = self._system.globStatus(self._path(pattern)) or []
         return sorted(match.getPath().toString() for match in matches)
 
@@ -28,4 +30,5 @@ class Files:
             raise OSError(f"could not rename {source} to {target}")
 
     def set_modified(self, path: str, epoch_millis: int) -> None:
+        """Set the date by which a file stream orders this file."""
         self._system.setTimes(self._path(path), epoch_millis, -1)

@@ -39,11 +39,13 @@ class Version(NamedTuple):
 
     @classmethod
     def from_folder(cls, name: str) -> Version:
+        """The inverse of :attr:`folder`."""
         number, revision, *rest = name.split(".")
         return cls(int(number), int(revision), *rest)
 
     @property
     def folder(self) -> str:
+        """The name of the folder that holds this write."""
         return f"{self.number:010d}.{self.revision}.{self.kind}.{self.label}.{self.attempt}"
 
 
@@ -80,6 +82,7 @@ class Table:
         return [self._folder(version) for version in self.versions() if live and version < live[0]]
 
     def exists(self) -> bool:
+        """Whether any write has finished."""
         return bool(self.versions())
 
     def has(self, label: str) -> bool:

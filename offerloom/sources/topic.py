@@ -47,9 +47,11 @@ class KafkaTopic:
         return options | ({"maxOffsetsPerTrigger": str(self.rows_per_batch)} if self.rows_per_batch else {})
 
     def read(self) -> DataFrame:
+        """All records that the topic holds now."""
         return records_from_kafka(self.spark.read.load(format="kafka", **self.source_options()))
 
     def read_stream(self) -> DataFrame:
+        """The records as a stream, from the oldest on."""
         return records_from_kafka(self.spark.readStream.load(format="kafka", **self.source_options()))
 
     def publish(self, messages: DataFrame) -> None:
@@ -68,9 +70,11 @@ class FolderTopic:
     files_per_batch: int | None = None
 
     def read(self) -> DataFrame:
+        """All records that the topic holds now."""
         return self.spark.read.schema(TABLES["deal_topic"]).parquet(self.path, recursiveFileLookup=True)
 
     def read_stream(self) -> DataFrame:
+        """The records as a stream, from the oldest on."""
         return stream_parquet(self.spark, self.path, TABLES["deal_topic"], self.files_per_batch)
 
     def publish(self, messages: DataFrame) -> None:

@@ -153,6 +153,7 @@ class ArrivalCounts(StreamJob):
         self.counts.upsert(totals.join(samples, key, "left"), batch.label)
 
     def read(self) -> DataFrame:
+        """The counts, with each sample as one comma-separated text."""
         return self.counts.read().withColumn("sample_ids", F.array_join("sample", ",")).drop("sample")
 
 

@@ -112,6 +112,7 @@ class PriceDropAlerts(StreamJob):
             self.pending.replace(judged.where(~is_settled), batch.label)
 
     def read(self) -> DataFrame:
+        """All alerts so far, those of the newest instant included."""
         return self.alerts.read().unionByName(_drops(self.pending.read()))
 
 

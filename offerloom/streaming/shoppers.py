@@ -66,6 +66,7 @@ class UserFeatures(StreamJob):
         self.features.upsert(users, batch.label)
 
     def read(self) -> DataFrame:
+        """The features, without the tallies per category that they are kept up from."""
         return self.features.read().drop("by_category")
 
 

@@ -31,8 +31,8 @@ def skewed(spark):
     return frame(spark, rows, "key string, turn int, value int")
 
 
-def largest_share(rows, partition=None) -> float:
-    sizes = [row["count"] for row in rows.groupBy(partition or F.spark_partition_id()).count().collect()]
+def largest_share(rows) -> float:
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -48,7 +48,7 @@ def test_scans_agree_with_a_window_while_the_hot_group_is_split(skewed):
         }
     )
     assert_same_rows(scanned.rows, rows_of(expected))
-    assert largest_share(groups.sliced, "_slice") < 0.4
+    assert largest_share(scanned.rows.where("total >= 0")) < 0.3
 
 
 def test_all_rows_can_be_numbered_without_a_single_partition(skewed):

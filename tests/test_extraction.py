@@ -233,6 +233,7 @@ def test_an_unsupported_selector_is_refused_before_any_page_is_read(selector):
 
 @pytest.mark.parametrize("piece", ["<a ", "<a b='", "<!--", "<script>", "</", "<b>", "</b>", "<a b=", "<!", "<b></i>"])
 def test_hostile_markup_is_scanned_in_linear_time(piece):
+    # The broken pages are made up for the test.
     started = time.process_time()
     assert markup.CardFinder([".card"], [["h3"]]).cards(piece * 100_000) == (None, [])
     assert time.process_time() - started < 5

@@ -124,6 +124,7 @@ def test_times_ignore_the_session_time_zone(spark):
 
 
 def test_a_document_is_complete_only_if_it_is_the_whole_text(spark):
+    # The broken texts are made up for the test.
     cases = {' {"a": 1} ': True, '{"a": "x"}': True} | dict.fromkeys(
         ['{"a": 1} x', '{"a": 1}}', '{"a":', "", "{'a': 1}"]
     )

@@ -229,6 +229,13 @@ def test_matched_listings_are_those_whose_addresses_name_one_product(spark, larg
     assert report(spark, tmp_path)["auc"] >= 0.98
 
 
+def test_without_model_codes_only_equal_names_are_matched(spark, tmp_path):
+    names = {"a": "Air Fryer Gold", "b": "gold air-fryer", "c": "Air Fryer Red"}
+    write_rows(tmp_path, "snapshot_deals", [{"product_url": url, "product_name": name} for url, name in names.items()])
+    clusters = models.learned_product_matching(spark, str(tmp_path))
+    assert sorted(clusters.collect()) == [("a", "a", 2), ("b", "a", 2), ("c", "c", 1)]
+
+
 @pytest.mark.parametrize(
     "job",
     [

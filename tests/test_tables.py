@@ -154,3 +154,24 @@ def test_shared_copies_hold_no_ids_personal_data_or_salt(spark, awkward, tmp_pat
         copy = rows_of(Table(spark, f"{tmp_path}/{name}").read())
         assert len(copy) == len(awkward.rows(name))
         assert not any(secret in repr(copy) for secret in (salt, "default_user", "full_name", "email", "gender"))
+
+
+@pytest.mark.parametrize(
+    ("job", "name"), [(shoppers.user_affinity, "affinity"), (shoppers.user_recommendations_lookup, "serving")]
+)
+def test_features_and_served_lists_can_be_read_by_user(spark, awkward, tmp_path, job, name):
+    expected = [row for row in rows_of(job(spark, awkward.folder, tmp_path)) if row["user_id"] == "ann"]
+    assert expected
+    assert_same_rows(Table(spark, f"{tmp_path}/{name}", lookup_by="user_id").read_for("ann"), expected)
+
+
+def test_cleaned_and_rejected_deals_add_up_to_the_input(spark, awkward, tmp_path):
+    clean = storage.clean_nulls(spark, awkward.folder, tmp_path)
+    rejected = rows_of(Table(spark, f"{tmp_path}/rejected").read())
+    assert clean.count() + len(rejected) == len(awkward.rows("deals"))
+    assert {row["reason"] for row in rejected} == {"no_price", "zero_price", "negative_price"}
+
+
+def test_a_store_seeded_without_rows_can_be_set_up_and_read(spark, awkward, tmp_path):
+    DealStore(spark, str(tmp_path)).seed_deals(read_table(spark, awkward.folder, "deals").limit(0))
+    assert DealStore(spark, str(tmp_path)).create().read_deals().isEmpty()
