@@ -10,12 +10,23 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from offerloom.plans import catalog, models, offers, scraping, services, shoppers, storage, storefront, streams
+from offerloom.plans import (
+    catalog,
+    freshness,
+    models,
+    offers,
+    scraping,
+    services,
+    shoppers,
+    storage,
+    storefront,
+    streams,
+)
 from offerloom.session import build_session
 
 Job = Callable[..., DataFrame | None]
 
-_MODULES = (services, scraping, offers, storage, storefront, catalog, shoppers, streams, models)
+_MODULES = (services, scraping, offers, storage, storefront, catalog, shoppers, freshness, streams, models)
 
 
 def jobs() -> dict[str, Job]:

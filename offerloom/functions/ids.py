@@ -19,6 +19,11 @@ def row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(F.lit(0), *exact)
 
 
+def place_in_task(increasing_id: Column) -> Column:
+    """The number, from 0, that a row with this ``monotonically_increasing_id`` had within its task."""
+    return increasing_id % 2**33
+
+
 def user_token(user_id: Column, salt: str) -> Column:
     """A pseudonym that joins like the id it replaces. Null stays null."""
     return F.sha2(F.concat(F.lit(f"{salt}:"), user_id), 256)

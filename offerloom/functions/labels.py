@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Scaled by this, the fraction of any double of half a cent or more is a whole number.
-_FRACTION_SCALE = 2**60
+# The fraction of any double of half a cent or more fits into twice this many bits.
+_HALF_BITS = 30
 
 
 def card_description(category: Column, percent: Column) -> Column:
@@ -29,8 +29,17 @@ def price_label(price: Column, currency: Column) -> Column:
     from the shortest decimal form and gives ``1.01``; the cents are therefore found in integers.
     """
     size = F.abs(price)
-    fraction = (size % 1 * _FRACTION_SCALE).try_cast("long").cast("decimal(19, 0)")
-    cents = F.call_function("div", fraction * 100 + _FRACTION_SCALE // 2, F.lit(_FRACTION_SCALE))
-    exact = size.try_cast("long").cast("decimal(19, 0)") + (cents / 100).cast("decimal(3, 2)")
-    amount = F.coalesce(exact.cast("string"), F.when(size.isNotNull(), F.format_string("%.2f", size)))
+    whole = size.try_cast("long")
+    cents = _rounded_cents(size - whole)
+    exact = F.concat(
+        (whole + (cents == 100).cast("long")).cast("string"), F.lit("."), F.lpad((cents % 100).cast("string"), 2, "0")
+    )
+    amount = F.coalesce(exact, F.when(size.isNotNull(), F.format_string("%.2f", size)))
     return F.concat(F.when(price < 0, "-").otherwise(""), amount, F.lit(" "), currency)
+
+
+def _rounded_cents(fraction: Column) -> Column:
+    """From 0 to 100. The two halves of the bits are multiplied apart, because together they would overflow."""
+    bits = (fraction * 4**_HALF_BITS).cast("long")
+    high, low = F.shiftright(bits, _HALF_BITS), bits.bitwiseAND(2**_HALF_BITS - 1)
+    return F.shiftright(high * 100 + F.shiftright(low * 100, _HALF_BITS) + 2 ** (_HALF_BITS - 1), _HALF_BITS)

@@ -12,6 +12,8 @@ from offerloom.schemas import NOT_AVAILABLE
 _OTHER_DIGITS = "".join(filter(str.isdecimal, map(chr, range(0x80, 0x20000))))
 _THEIR_VALUES = "".join(str(unicodedata.decimal(digit)) for digit in _OTHER_DIGITS)
 
+MISREAD_RATIO = 10  # no real price of a listing is more than this many times another
+
 _NOISE_OR_EARLIER_SEPARATOR = rf"[^{DIGIT}.,]+|[.,](?=[^.,]*[.,])"
 _FIRST_NUMBER = rf"{DIGIT}++(?:(?:[.,]|{SPACE}(?={DIGIT}{{3}}(?!{DIGIT}))){DIGIT}++)*+"
 _GROUPING_SEPARATOR = rf"{SPACE}|[.,](?!{DIGIT}{{1,2}}\z)"
@@ -52,6 +54,11 @@ def percent_off(old_price: Column, price: Column) -> Column:
     return F.when(old_price > price, (F.try_divide(old_price - price, old_price) * 100).try_cast("int"))
 
 
+def is_misread(price: Column, other_price: Column) -> Column:
+    """Whether two prices of one listing are so far apart that one has lost a separator or is a glued range."""
+    return (price * MISREAD_RATIO < other_price) | (price > other_price * MISREAD_RATIO)
+
+
 def discount_text(percent: Column) -> Column:
     """A discount as offers state it: ``20%``, or ``N/A`` for none."""
     return F.coalesce(F.concat(percent.cast("string"), F.lit("%")), F.lit(NOT_AVAILABLE))

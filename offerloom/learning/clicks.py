@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ from offerloom.operators.joins import lookup
 from offerloom.session import cached, materialize, single_row
 from offerloom.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 DEAL_FEATURES = ("category", "retailer", "price", "pct")
 
 _USERS = "user_id string, views bigint, excess_clicks double"
@@ -31,6 +34,8 @@ _PREPARATION = """
         excess_clicks / (views + 20) AS eagerness,
         sqrt((category_views + 0.5) / (views + 2.0D)) AS interest
     FROM __THIS__"""
+# Stands in for the regression on a new site, until there are examples: a deeper discount draws more clicks.
+_RULE_OF_THUMB = "SELECT *, 0.1 + 0.6 * discount_depth AS probability FROM __THIS__"
 _FEATURES = ["discount_depth", "price_level", "eagerness", "interest", "category", "retailer"]
 
 
@@ -65,9 +70,7 @@ class ClickModel:
         """
         spark = history.sparkSession
         history = materialize(history)
-        base_rate = history.agg(F.avg("label")).first()[0]
-        if base_rate is None:
-            raise NothingToLearn("there are no views to learn from")
+        base_rate = history.agg(F.avg("label")).first()[0] or 0.0
         excess = F.col("label") - base_rate
         users = history.groupBy("user_id").agg(F.count("*").alias("views"), F.sum(excess).alias("excess_clicks"))
         interests = history.groupBy("user_id", "category").agg(F.count("*").alias("category_views"))
@@ -82,13 +85,8 @@ class ClickModel:
             "category_views": F.greatest(F.col("category_views") - own_view, F.lit(0)),
             "excess_clicks": F.col("excess_clicks") - F.zeroifnull("own_excess"),
         }
-        stages = [
-            SQLTransformer(statement=_PREPARATION),
-            FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=4096),
-            LogisticRegression(family="binomial", regParam=0.002, maxIter=30, tol=1e-4, probabilityCol="chances"),
-        ]
         with cached(_with_user_features(examples, users, interests).withColumns(without_own)) as training:
-            return cls(fit_and_save(stages, training, f"{folder}/regression"), users, interests)
+            return cls(_fit_regression(training, f"{folder}/regression"), users, interests)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ClickModel:
@@ -102,7 +100,8 @@ class ClickModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add a ``probability`` to rows with a ``user_id`` and ``DEAL_FEATURES``, any of which may be null."""
         scored = self.regression.transform(_with_user_features(rows, self.users, self.interests))
-        return scored.select(*rows.columns, chance_of_yes("chances").alias("probability"))
+        probability = chance_of_yes("chances") if "chances" in scored.columns else F.col("probability")
+        return scored.select(*rows.columns, probability.alias("probability"))
 
 
 class ModelRegistry:
@@ -127,8 +126,8 @@ class ModelRegistry:
 
     def champion(self) -> str | None:
         """The name of the model in service. It is read from a label, so asking costs no Spark job."""
-        promotions = self.promotions.versions()
-        return promotions[-1].label.partition("-")[2] if promotions else None
+        promotion = self.promotions.last_version()
+        return promotion.label.partition("-")[2] if promotion else None
 
     def load(self, name: str) -> ClickModel:
         """A saved model, read from its files only the first time."""
@@ -137,6 +136,19 @@ class ModelRegistry:
         return self._loaded[name]
 
 
+def _fit_regression(examples: DataFrame, folder: str) -> PipelineModel:
+    preparation = SQLTransformer(statement=_PREPARATION)
+    hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=4096)
+    regression = LogisticRegression(family="binomial", regParam=0.002, maxIter=30, tol=1e-4, probabilityCol="chances")
+    try:
+        return fit_and_save([preparation, hasher, regression], examples, folder)
+    except NothingToLearn:
+        logger.warning("there are no views to learn from, so the model at %s goes by the discount alone", folder)
+        fallback = PipelineModel([preparation, SQLTransformer(statement=_RULE_OF_THUMB)])
+        fallback.save(folder)
+        return fallback
+
+
 def _with_user_features(rows: DataFrame, users: DataFrame, interests: DataFrame) -> DataFrame:
     known = lookup(lookup(rows, users, ["user_id"], "left"), interests, ["user_id", "category"], "left")
     return known.fillna(0, ["views", "excess_clicks", "category_views"])

@@ -36,7 +36,7 @@ _PLACES_PER_TASK = 10_000
 
 def interactions(events: DataFrame, deals: DataFrame) -> DataFrame:
     """The weighted events of signed-in users on listings."""
-    return weighted_events(of_known_shoppers(events), listed(deals), "product_url", "category")
+    return weighted_events(of_known_shoppers(events), listed(deals), "product_url", "category", keep=["event_time"])
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,8 @@ event once, and merges a flood of copies before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,10 +46,13 @@ def with_deal(rows: DataFrame, deals: DataFrame, *fields: str, how: str = "inner
     return lookup(rows, deals.select(F.col("id").alias("deal_id"), *fields), ["deal_id"], how)
 
 
-def weighted_events(events: DataFrame, deals: DataFrame, *fields: str) -> DataFrame:
-    """Each view, click and purchase of a user on a known deal, once, with its ``weight`` and the deal's ``fields``."""
+def weighted_events(events: DataFrame, deals: DataFrame, *fields: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Each view, click and purchase of a user on a known deal, once, with its ``weight`` and the deal's ``fields``.
+
+    This shuffles the whole log, so further columns of the events come along only if named in ``keep``.
+    """
     relevant = events.where(is_event(*EVENT_WEIGHTS) & F.col("user_id").isNotNull())
-    weighted = relevant.select("event_id", "user_id", "deal_id", "event_time", event_weight().alias("weight"))
+    weighted = relevant.select("event_id", "user_id", "deal_id", *keep, event_weight().alias("weight"))
     return with_deal(weighted, deals, *fields).drop("deal_id").distinct()
 
 
@@ -65,31 +70,7 @@ def category_affinity(events: DataFrame, deals: DataFrame) -> DataFrame:
 
 def discount_funnel(events: DataFrame, deals: DataFrame) -> DataFrame:
     """Per retailer and discount band, the viewed deals that were then clicked, and then bought."""
-    pair, time = ["user_id", "deal_id"], F.col("event_time")
-    events = events.dropna(subset=pair)
-    viewed = (
-        events.where(is_event(VIEW, PURCHASE))
-        .groupBy(*pair)
-        .agg(
-            F.min(F.when(is_event(VIEW), time)).alias("first_view"),
-            F.max(F.when(is_event(PURCHASE), time)).alias("last_purchase"),
-        )
-        .where(F.col("first_view").isNotNull())
-    )
-    clicked = (
-        lookup(events.where(is_event(CLICK)).select(*pair, time), viewed, pair)
-        .where(time >= F.col("first_view"))
-        .groupBy(*pair)
-        .agg(F.bool_or(time <= F.col("last_purchase")).alias("bought"))
-    )
-    steps = viewed.select("deal_id", F.lit(False).alias("is_click")).unionByName(
-        clicked.select("deal_id", F.lit(True).alias("is_click"), "bought"), allowMissingColumns=True
-    )
-    per_deal = steps.groupBy("deal_id").agg(
-        F.count_if(~F.col("is_click")).alias("viewed"),
-        F.count_if("is_click").alias("clicked"),
-        F.count_if("bought").alias("purchased"),
-    )
+    per_deal = _funnel_steps(events)
     pct = F.zeroifnull("pct")
     band = (
         F.when(pct == 0, "none")
@@ -105,6 +86,37 @@ def discount_funnel(events: DataFrame, deals: DataFrame) -> DataFrame:
     )
 
 
+def _funnel_steps(events: DataFrame) -> DataFrame:
+    """Per deal, the number of users who ``viewed`` it, then ``clicked`` it, and then ``purchased`` it.
+
+    A user's first and last click nearly always tell whether one lies between their first view and
+    their last purchase. Only if those two enclose that span are the other clicks looked up.
+    """
+    pair, time = ["user_id", "deal_id"], F.col("event_time")
+    start, end, first_click, last_click = map(F.col, ("first_view", "last_purchase", "first_click", "last_click"))
+    events = events.dropna(subset=pair).where(is_event(*EVENT_WEIGHTS))
+    journeys = events.groupBy(*pair).agg(
+        F.min(F.when(is_event(VIEW), time)).alias("first_view"),
+        F.min(F.when(is_event(CLICK), time)).alias("first_click"),
+        F.max(F.when(is_event(CLICK), time)).alias("last_click"),
+        F.max(F.when(is_event(PURCHASE), time)).alias("last_purchase"),
+    )
+    undecided = F.when((first_click < start) & (start <= end) & (end < last_click), F.struct("user_id", start, end))
+    counts = materialize(
+        journeys.where(start.isNotNull())
+        .groupBy("deal_id", undecided.alias("undecided"))
+        .agg(
+            F.count("*").alias("viewed"),
+            F.count_if(last_click >= start).alias("clicked"),
+            F.count_if(first_click.between(start, end) | last_click.between(start, end)).alias("purchased"),
+        )
+    )
+    spans = materialize(counts.where(F.col("undecided").isNotNull()).select("deal_id", "undecided.*"))
+    buyers = lookup(events.where(is_event(CLICK)), spans, pair).where(time.between(start, end)).select(*pair).distinct()
+    both = counts.unionByName(buyers.select("deal_id", F.lit(1).alias("purchased")), allowMissingColumns=True)
+    return both.groupBy("deal_id").agg(*(F.sum(name).alias(name) for name in ("viewed", "clicked", "purchased")))
+
+
 def credit_searches(events: DataFrame, requests: DataFrame, within_minutes: int = 60) -> DataFrame:
     """Each purchase with the same user's latest search in the minutes before it, if there was one.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerloom.functions.prices import stated_percent
+from offerloom.functions.prices import is_misread, stated_percent
 from offerloom.functions.times import HOUR, day_number, elapsed, utc_week
 from offerloom.operators.joins import lookup
 from offerloom.operators.ordered import following, in_order, previous, running_total
@@ -115,23 +115,49 @@ def short_discount_spells(deals: DataFrame, min_pct: int = 40, max_hours: int =
     return spells.where(short).select("first_id", "product_url", *spells.columns[3:])
 
 
-def weekly_changes(deals: DataFrame) -> DataFrame:
-    """The listings that are new, gone, cheaper or dearer in a week than in the week before."""
-    week, old, new = F.col("week_start"), F.col("old_price"), F.col("new_price")
+def week_on_week(deals: DataFrame, *fields: str) -> DataFrame:
+    """Each listing's closing price of a week, ``new_price``, beside that of the week before, ``old_price``.
+
+    Either is null for a week without a sighting. ``fields`` come from the sighting with the new price.
+    """
     sightings = priced(listed(deals)).withColumn("week_start", utc_week(F.col("scraped_at")))
     is_own_week = F.col("days_later") == 0
-    compared = (
+    return (
         latest(sightings, ["product_url", "week_start"], SCRAPE_ORDER)
         .withColumn("days_later", F.explode(F.lit([0, 7])))
-        .groupBy(F.date_add(week, "days_later").alias("week_start"), "product_url")
+        .groupBy(F.date_add("week_start", "days_later").alias("week_start"), "product_url")
         .agg(
             F.max(F.when(~is_own_week, F.col("price"))).alias("old_price"),
             F.max(F.when(is_own_week, F.col("price"))).alias("new_price"),
+            *(F.max(F.when(is_own_week, F.col(name))).alias(name) for name in fields),
         )
     )
-    span = sightings.agg(F.struct(F.min(week).alias("first"), F.max(week).alias("last"))).scalar()
+
+
+def chained_price_index(deals: DataFrame) -> DataFrame:
+    """Each category's weekly price level at each retailer, where 100 is the level before its first row.
+
+    A week's change is the geometric mean over the listings seen in it and in the week before (a
+    chained Jevons index), so the index does not move when dear products merely come or go.
+    """
+    old, new, shelf = F.col("old_price"), F.col("new_price"), ["retailer", "category"]
+    weeks = (
+        week_on_week(deals, *shelf)
+        .where(~is_misread(new, old))
+        .groupBy(*shelf, "week_start")
+        .agg(F.count("*").alias("matched_listings"), F.avg(F.log(new / old)).alias("step"))
+    )
+    level = F.sum("step").over(Window.partitionBy(*shelf).orderBy("week_start"))
+    return weeks.withColumns({"weekly_factor": F.exp("step"), "price_index": 100 * F.exp(level)}).drop("step")
+
+
+def weekly_changes(deals: DataFrame) -> DataFrame:
+    """The listings that are new, gone, cheaper or dearer in a week than in the week before."""
+    week, old, new = F.col("week_start"), F.col("old_price"), F.col("new_price")
+    first, last = utc_week(F.min("scraped_at")), utc_week(F.max("scraped_at"))
+    span = priced(listed(deals)).agg(F.struct(first.alias("first"), last.alias("last"))).scalar()
     kind = F.when(old.isNull(), "new").when(new.isNull(), "gone").when(new < old, "cheaper").otherwise("dearer")
-    changed = compared.where((week > span["first"]) & (week <= span["last"]) & ~old.eqNullSafe(new))
+    changed = week_on_week(deals).where((week > span["first"]) & (week <= span["last"]) & ~old.eqNullSafe(new))
     return changed.select(week, "product_url", kind.alias("change_kind"), old, new)
 
 

@@ -32,8 +32,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def _is_exploded(rows: DataFrame) -> bool:
     """The planner takes an explode to keep the number of rows, so its estimate may be far too low."""
-    generators = rows.sparkSession._jvm.org.apache.spark.sql.catalyst.trees.TreePattern.GENERATE()
-    return rows._jdf.queryExecution().optimizedPlan().containsPattern(generators)
+    return _has_step(rows, "GENERATE")
+
+
+def _is_regrouped(rows: DataFrame) -> bool:
+    """Such rows take a shuffle each time they are read, and their estimate may be far too high."""
+    return _has_step(rows, "AGGREGATE") or _has_step(rows, "WINDOW")
+
+
+def _has_step(rows: DataFrame, step: str) -> bool:
+    steps = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    return rows._jdf.queryExecution().optimizedPlan().containsPattern(steps.withName(step))
 
 
 @dataclass(frozen=True)
@@ -67,17 +76,22 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     """Join ``rows``, whose keys may be hot, to a ``table`` with one row per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The table is broadcast if its size
-    allows that. Otherwise, unless the rows are few, both sides are shuffled with the hot keys salted.
+    allows that; where the planner cannot tell the size, the table is written out and measured.
+    Otherwise, unless the rows are few, both sides are shuffled with the hot keys salted.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep the unmatched rows of its table: {how}")
-    if _is_exploded(table):
-        table = materialize(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    if fits_broadcast(rows):
+    if fits_broadcast(rows) and not _is_exploded(table):
         return rows.join(table, list(on), how)
+    if _is_exploded(table) or _is_regrouped(table):
+        return lookup(rows, materialize(table), on, how)
+    # The rows are read twice, first for a sample of their keys.
+    return _salted_join(materialize(rows) if _is_regrouped(rows) else rows, table, on, how)
+
 
+def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     keys, salting = list(on), Salting.measure(rows, on)
     if salting.parts > 1:
         keys, rows, table = [*on, "_salt"], salting.scatter(rows), salting.replicate(table)

@@ -89,7 +89,7 @@ def offset_gaps(records: DataFrame) -> DataFrame:
 
 
 def merge_changes(messages: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each deal's winning message, with the ``action`` that storing it amounts to.
+    """Per deal, the ``action`` that storing its messages amounts to, with the price before and after.
 
     A message that a stored row already outranks leaves that row ``unchanged``.
     """
@@ -102,5 +102,5 @@ def merge_changes(messages: DataFrame, stored: DataFrame) -> DataFrame:
         .join(counts, "deal_id")
         .join(before, "deal_id", "left")
         .withColumns({"action": action, "old_price": F.col("old.price"), "new_price": F.col("price")})
-        .drop("old", "old_position")
+        .select("deal_id", "action", "old_price", "new_price", "message_count")
     )

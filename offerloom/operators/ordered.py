@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from offerloom.functions.ids import place_in_task
 from offerloom.session import pin
 
 
@@ -61,6 +62,7 @@ class OrderedGroups:
     sliced: DataFrame
     keys: tuple[str, ...]
     slices: int
+    may_span: Column  # true for the rows of every group that lies in more than one slice
     is_placed: bool = False  # whether the planner knows that each slice is one partition
 
     @property
@@ -99,7 +101,8 @@ class OrderedGroups:
         at two rows per shuffle partition whatever the data, which is why it may be broadcast.
         """
         piece = ["_slice", *self.keys]
-        summaries = self.sliced.groupBy(*piece).agg(*(m.summary.alias(name) for name, m in measures.items()))
+        pieces = self.sliced.where(self.may_span).groupBy(*piece)
+        summaries = pieces.agg(*(measure.summary.alias(name) for name, measure in measures.items()))
         carried = [
             measure.accumulate(F.col(name)).over(measure.window(self.keys, "_slice", False)).alias(name)
             for name, measure in measures.items()
@@ -123,7 +126,15 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
         .sortWithinPartitions(*keys, *order)
         .withColumns({"_whole": F.lit(True), "_slice": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()})
     )
-    return OrderedGroups(sliced, tuple(keys) or ("_whole",), sliced.rdd.getNumPartitions())
+    slices = sliced.rdd.getNumPartitions()
+    may_span = _opens_a_slice(sliced, keys) if keys and slices > 1 else F.lit(True)
+    return OrderedGroups(sliced, tuple(keys) or ("_whole",), slices, may_span)
+
+
+def _opens_a_slice(sliced: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's group is the first of some slice. This fetches one hash per slice."""
+    group = F.xxhash64(*keys)
+    return group.isin([row[0] for row in sliced.where(place_in_task(F.col("_seq")) == 0).select(group).collect()])
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.ids import user_token
-from offerloom.functions.prices import percent_off, stated_percent
+from offerloom.functions.prices import MISREAD_RATIO, percent_off, stated_percent
 from offerloom.functions.text import is_blank, or_empty
 from offerloom.functions.times import MINUTE, elapsed, interval_start, parse_iso_time, utc_day
 from offerloom.operators.joins import lookup
@@ -92,7 +92,7 @@ def false_discount_claims(snapshot: DataFrame, tolerance: int = 1) -> DataFrame:
     return checked.withColumn("excess", F.col("pct") - F.col("computed_pct")).where(F.abs("excess") > tolerance)
 
 
-def misread_prices(deals: DataFrame, factor: float = 10.0, min_deals: int = 3) -> DataFrame:
+def misread_prices(deals: DataFrame, factor: float = MISREAD_RATIO, min_deals: int = 3) -> DataFrame:
     """The deals whose price is off their listing's median by more than ``factor``."""
     price, median = F.col("price"), F.col("median")
     priced = deals.where((F.col("url") != "") & (price > 0)).select("deal_id", "url", "price")

@@ -83,7 +83,8 @@ def by_interest(
     """Each user's ``k`` best candidates by interest and discount, from :func:`deepest_discounts`.
 
     Within a category the score rises with the discount, and a deal outside the user's
-    categories can only win by being among the deepest of all.
+    categories can only win by being among the deepest of all. Any full pool sets a floor: a deal
+    that scores less than the pool's last one is dropped before the user's deals are ranked.
     """
     weight, total, pct = F.col("weight"), F.col("total"), F.col("pct")
     own_pools = F.collect_list(F.struct(category_pool(F.col("category")).alias("pool"), weight))
@@ -91,13 +92,16 @@ def by_interest(
     users = affinity.groupBy("user_id").agg(
         F.max(total).alias("total"), F.array_append(own_pools, open_pool).alias("pools")
     )
+    points, last_points = (score_points(weight, total, depth) for depth in (pct, F.get("shortlist", k - 1)["pct"]))
     contenders = (
         lookup(users.select("user_id", total, F.inline("pools")), pools, ["pool"])
-        .select("user_id", total, weight, F.inline("shortlist"))
+        .withColumn("floor", F.max(last_points).over(Window.partitionBy("user_id")))
+        .select("user_id", total, weight, "floor", F.inline("shortlist"))
+        .where(points >= F.zeroifnull("floor"))
         .groupBy("user_id", total, *identity, pct)
         .agg(F.max(weight).alias("weight"))
     )
-    best = top_k(contenders, ["user_id"], [score_points(weight, total, pct).desc(), *identity], k)
+    best = top_k(contenders, ["user_id"], [points.desc(), *identity], k)
     return best.select(
         "user_id", "rank_no", *identity, recommendation_score(weight / total, pct).alias("recommendation_score")
     )

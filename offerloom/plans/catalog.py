@@ -31,6 +31,11 @@ def catalog_weekly_changes(spark: SparkSession, tables: str) -> DataFrame:
     return catalog.weekly_changes(snapshot_of(spark, tables))
 
 
+def price_index(spark: SparkSession, tables: str) -> DataFrame:
+    """Follow each category's price level at each retailer from week to week, on like-for-like listings."""
+    return catalog.chained_price_index(snapshot_of(spark, tables))
+
+
 def flash_sales(spark: SparkSession, tables: str, *, min_pct: int = 40, max_hours: int = 24) -> DataFrame:
     """Find the short spells in which a listing was deeply discounted."""
     return catalog.short_discount_spells(snapshot_of(spark, tables), min_pct, max_hours)

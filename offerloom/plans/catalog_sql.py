@@ -26,17 +26,32 @@ SELECT product_url, CAST(row_number() OVER history AS INTEGER) AS period_no, pri
 FROM starts WINDOW {_HISTORY}
 """
 
-WEEKLY_CHANGES = f"""
-WITH {SNAPSHOT},
+_WEEKS = f"""
 weeks AS (
-    SELECT product_url, CAST(date_trunc('week', {utc_day("scraped_at")}) AS DATE) AS week_start, price FROM sightings
-    QUALIFY row_number() OVER (PARTITION BY product_url, week_start ORDER BY scraped_at DESC, id DESC) = 1)
+    SELECT product_url, CAST(date_trunc('week', {utc_day("scraped_at")}) AS DATE) AS week_start, price, retailer,
+        category
+    FROM sightings
+    QUALIFY row_number() OVER (PARTITION BY product_url, week_start ORDER BY scraped_at DESC, id DESC) = 1),
+weeks_before AS (SELECT product_url, week_start + 7 AS week_start, price AS old_price FROM weeks)"""
+
+PRICE_INDEX = f"""
+WITH {SNAPSHOT}, {_WEEKS},
+steps AS (
+    SELECT retailer, category, week_start, count(*) AS matched_listings, geomean(price / old_price) AS weekly_factor
+    FROM weeks JOIN weeks_before USING (product_url, week_start)
+    WHERE price * 10 >= old_price AND price <= old_price * 10
+    GROUP BY retailer, category, week_start)
+SELECT *, 100 * product(weekly_factor) OVER (PARTITION BY retailer, category ORDER BY week_start) AS price_index
+FROM steps
+"""
+
+WEEKLY_CHANGES = f"""
+WITH {SNAPSHOT}, {_WEEKS}
 SELECT week_start, product_url,
     CASE WHEN old_price IS NULL THEN 'new' WHEN price IS NULL THEN 'gone' WHEN price < old_price THEN 'cheaper'
         ELSE 'dearer' END AS change_kind,
     old_price, price AS new_price
-FROM weeks FULL JOIN (SELECT product_url, week_start + 7 AS week_start, price AS old_price FROM weeks)
-    USING (product_url, week_start)
+FROM weeks FULL JOIN weeks_before USING (product_url, week_start)
 WHERE price IS DISTINCT FROM old_price
     AND week_start > (SELECT min(week_start) FROM weeks) AND week_start <= (SELECT max(week_start) FROM weeks)
 """

@@ -16,6 +16,8 @@ from offerloom.sources.topic import Topic, open_topic
 
 # Jobs that test themselves on history learn from what lies before this instant, unless given another.
 DEFAULT_CUT = "2026-04-13"
+# Jobs that depend on the present take it as an argument, so that a rerun repeats their result.
+DEFAULT_CLOCK = "2026-04-27"
 
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:

@@ -9,13 +9,11 @@ from offerloom.operators import browsing, feedback, recommend
 from offerloom.operators.joins import lookup
 from offerloom.operators.neighbours import audience_neighbours
 from offerloom.operators.recommend import LIST_LENGTH
-from offerloom.plans.common import DEFAULT_CUT, affinity_of, instant, output_folder, save, snapshot_of
+from offerloom.plans.common import DEFAULT_CLOCK, DEFAULT_CUT, affinity_of, instant, output_folder, save, snapshot_of
 from offerloom.session import materialize
 from offerloom.sources.inputs import read_table
 from offerloom.sources.store import recommendation_table
 
-DEFAULT_CLOCK = "2026-04-27"
-
 
 def user_affinity(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Measure each user's interest in each category, and write it as ``affinity``, readable by user."""

@@ -13,7 +13,7 @@ from offerloom.operators import messages, quality
 from offerloom.operators.ordered import number_rows
 from offerloom.plans.common import output_folder, save, topic_of
 from offerloom.schemas import DEFAULT_USER, RECORD_KEY
-from offerloom.session import cached, collect_at_most
+from offerloom.session import cached, collect_at_most, materialize
 from offerloom.sources.inputs import read_table
 from offerloom.sources.store import DEAL_COLUMNS, DealStore
 from offerloom.sources.tables import Table
@@ -64,11 +64,9 @@ def keyed_upsert(spark: SparkSession, tables: str, output: str | None = None, *,
     """Backfill: merge the whole topic into the ``store`` at once, and add what changed to ``change_log``."""
     folder = output_folder(spark, output, "keyed_upsert")
     store = _seeded_store(spark, tables, folder)
-    arrived = messages.read_messages(topic_of(spark, tables, topic).read())
-    change_log = Table(spark, f"{folder}/change_log")
-    with cached(messages.merge_changes(arrived, store.deals.read())) as changes:
-        change_log.append(changes.select("deal_id", "action", "old_price", "new_price", "message_count"))
-        store.upsert_deals(changes)
+    arrived = materialize(messages.read_messages(topic_of(spark, tables, topic).read()))
+    change_log = Table(spark, f"{folder}/change_log").append(messages.merge_changes(arrived, store.deals.read()))
+    store.upsert_deals(arrived)
     store.deals.compact()
     return change_log.read_last_write()
 

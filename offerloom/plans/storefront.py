@@ -10,7 +10,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.operators import search, storefront
+from offerloom.operators import search, spelling, storefront
 from offerloom.operators.catalog import listing_categories
 from offerloom.operators.storefront import Search
 from offerloom.plans.common import output_folder, save, snapshot_of
@@ -140,6 +140,11 @@ def top_search_terms(spark: SparkSession, tables: str, *, min_share: float = 0.0
     return search.frequent_terms(read_table(spark, tables, "search_requests"), min_share)
 
 
+def search_corrections(spark: SparkSession, tables: str) -> DataFrame:
+    """Prepare a "did you mean" for each search word that finds nothing but is one slip from a catalogue word."""
+    return spelling.corrections(read_table(spark, tables, "search_requests"), snapshot_of(spark, tables))
+
+
 def _scanned(spark: SparkSession, tables: str, snapshots: str | None) -> DataFrame:
     files = read_snapshot_files(spark, snapshots) if snapshots else read_table(spark, tables, "snapshot_files")
     return scan_snapshots(files)

@@ -111,3 +111,21 @@ WITH requests AS (SELECT DISTINCT request_id, {words("query_text")} AS words FRO
 SELECT term, count(*) AS request_count FROM (SELECT unnest(words) AS term FROM requests)
 GROUP BY ALL HAVING count(*) * 200 >= (SELECT count(*) FROM requests)
 """
+
+TERM_CORRECTIONS = rf"""
+WITH {SNAPSHOT},
+vocabulary AS (
+    SELECT word, count(*) AS listing_count
+    FROM (SELECT unnest({words("concat_ws(' ', product_name, category)")}) AS word FROM current_deals) GROUP BY ALL),
+terms AS (
+    SELECT term, count(DISTINCT request_id) AS request_count
+    FROM (SELECT request_id, unnest({words("query_text")}) AS term FROM search_requests)
+    WHERE regexp_full_match(term, '\pL{{4,30}}') AND NOT EXISTS (FROM vocabulary WHERE contains(word, term))
+    GROUP BY ALL)
+SELECT term, request_count, word AS correction, listing_count
+FROM (SELECT *, unnest(range(length(term) + 1)) AS n FROM terms) JOIN vocabulary ON left(term, n) = left(word, n)
+WHERE substr(term, n + 2) IN (substr(word, n + 1), substr(word, n + 2))
+    OR substr(term, n + 1) IN (
+        substr(word, n + 2), substr(word, n + 2, 1) || substr(word, n + 1, 1) || substr(word, n + 3))
+QUALIFY row_number() OVER (PARTITION BY term ORDER BY listing_count DESC, word) = 1
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -18,8 +20,12 @@ class Files:
 
     def glob(self, pattern: str) -> list[str]:
         """The matching paths, sorted."""
+        return sorted(self.glob_backwards(pattern))
+
+    def glob_backwards(self, pattern: str) -> Iterator[str]:
+        """The matching paths from the last name to the first. Each is fetched only when it is asked for."""
         matches = self._system.globStatus(self._path(pattern)) or []
-        return sorted(match.getPath().toString() for match in matches)
+        return (match.getPath().toString() for match in reversed(matches))
 
     def rename(self, source: str, target: str) -> None:
         """Move a finished folder into place. An existing target is never replaced."""

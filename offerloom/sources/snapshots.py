@@ -36,10 +36,10 @@ def write_snapshot(
     if file_count == 0:
         return None
     elements = deals.select(
-        F.pmod(F.xxhash64("id"), F.lit(file_count)).alias("file_no"), json_object(*deals.columns).alias("element")
+        F.pmod(F.hash("id"), F.lit(file_count)).alias("file_no"), json_object(*deals.columns).alias("element")
     )
     body = F.concat(F.lit("["), F.array_join(F.sort_array(F.collect_list("element")), ","), F.lit("]"))
-    arrays = elements.repartition(file_count, "file_no").groupBy("file_no").agg(body.alias("body"))
+    arrays = elements.repartitionById(file_count, "file_no").groupBy("file_no").agg(body.alias("body"))
 
     unfinished, path = f"{folder}/_{uuid.uuid4().hex}", f"{folder}/{name or snapshot_name()}"
     arrays.select("body").write.option("maxRecordsPerFile", 1).text(unfinished, compression="none")

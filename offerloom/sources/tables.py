@@ -72,9 +72,16 @@ class Table:
 
     def live_versions(self) -> list[Version]:
         """The writes that make up the present content."""
-        versions = self.versions()
-        start = max((i for i, version in enumerate(versions) if version.kind == _FULL), default=0)
-        return versions[start:]
+        live = []
+        for version in self._newest_first():
+            live.append(version)
+            if version.kind == _FULL:
+                break
+        return live[::-1]
+
+    def last_version(self) -> Version | None:
+        """The newest finished write."""
+        return next(self._newest_first(), None)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that new readers no longer use, for a retention job to remove."""
@@ -83,7 +90,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.versions())
+        return self.last_version() is not None
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
@@ -91,7 +98,7 @@ class Table:
 
     def stored_schema(self) -> StructType:
         """The schema in the newest files, or the one this object was given if there are no files."""
-        for version in reversed(self.versions()):
+        for version in self._newest_first():
             # An empty write in buckets leaves nothing but its marker.
             if self._files.glob(f"{self._folder(version)}/[^_.]*"):
                 return self.spark.read.parquet(self._folder(version)).drop(_BUCKET).schema
@@ -114,7 +121,8 @@ class Table:
 
     def read_last_write(self) -> DataFrame:
         """The rows of the newest write."""
-        return self.read_versions(self.versions()[-1:])
+        last = self.last_version()
+        return self.read_versions([last] if last else [])
 
     def loads_missing_from(self, consumer: Table) -> Iterator[tuple[str, DataFrame]]:
         """The label and rows of each write after the last one that ``consumer`` has a label of."""
@@ -146,7 +154,14 @@ class Table:
 
     def next_number(self) -> int:
         """The number that the next write will have."""
-        return max((version.number for version in self.versions()), default=0) + 1
+        last = self.last_version()
+        return last.number + 1 if last else 1
+
+    def _newest_first(self) -> Iterator[Version]:
+        """The finished writes, checked only as far as they are asked for: a stream leaves thousands a day."""
+        for folder in self._files.glob_backwards(f"{self.path}/*.*.*.*.*"):
+            if self._files.exists(f"{folder}/_SUCCESS"):
+                yield Version.from_folder(folder.rpartition("/")[2])
 
     def _commit(self, rows: DataFrame, kind: str, label: str | None) -> Table:
         if label is not None and not re.fullmatch(r"[\w-]+", label):

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerloom.functions.ids import place_in_task
 from offerloom.operators.joins import lookup
 from offerloom.operators.ordered import number_rows
 from offerloom.schemas import MESSAGE_LIMIT, RECORD_KEY, TABLES
@@ -22,7 +23,6 @@ ROWS_PER_PARTITION = 150  # per batch: five records a second over a trigger of 3
 SEGMENT_ROWS = 250_000
 
 _KAFKA_SCHEME = "kafka://"
-_ROWS_PER_TASK_ID = 2**33  # ids from monotonically_increasing_id count rows below this bit
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,7 @@ class FolderTopic:
     def publish(self, messages: DataFrame) -> None:
         """Append each ``payload`` as one unkeyed record. Every task continues a partition of its own."""
         records = messages.select(
-            (F.monotonically_increasing_id() % _ROWS_PER_TASK_ID).alias("msg_offset"),
+            place_in_task(F.monotonically_increasing_id()).alias("msg_offset"),
             F.spark_partition_id().alias("msg_partition"),
             F.lit(TOPIC_NAME).alias("topic"),
             F.current_timestamp().alias("msg_time"),

@@ -7,6 +7,8 @@ import pytest
 from offerloom.plans import (
     catalog,
     catalog_sql,
+    freshness,
+    freshness_sql,
     offers,
     offers_sql,
     scraping,
@@ -56,6 +58,7 @@ EXPECTED = {
     catalog.current_catalog: catalog_sql.CURRENT_CATALOG,
     catalog.price_history: catalog_sql.PRICE_PERIODS,
     catalog.catalog_weekly_changes: catalog_sql.WEEKLY_CHANGES,
+    catalog.price_index: catalog_sql.PRICE_INDEX,
     catalog.flash_sales: catalog_sql.FLASH_SALES,
     catalog.genuine_bargains: catalog_sql.BARGAIN_VERDICTS,
     catalog.discount_claim_audit: catalog_sql.FALSE_DISCOUNT_CLAIMS,
@@ -75,6 +78,9 @@ EXPECTED = {
     shoppers.search_conversion: shoppers_sql.CREDITED_SEARCHES,
     shoppers.also_viewed: shoppers_sql.AUDIENCE_NEIGHBOURS,
     shoppers.listing_rank: shoppers_sql.LISTING_RANKS,
+    freshness.rescrape_queue: freshness_sql.RESCRAPE_QUEUE,
+    freshness.watched_price_drops: freshness_sql.WATCHED_PRICE_DROPS,
+    freshness.stale_recommendations: freshness_sql.STALE_RECOMMENDATIONS,
 }
 
 

@@ -95,6 +95,19 @@ def test_a_lookup_does_not_broadcast_what_only_looks_small(spark):
         assert "BuildRight" in physical_plan(lookup(large, spark.range(100), ["id"]))
 
 
+def test_a_lookup_measures_an_aggregate_that_only_looks_large(spark):
+    rows = spark.range(100_000, numPartitions=2).select((F.col("id") % 3).alias("key"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10000"}):
+        sizes = rows.groupBy("key").count()
+        assert "Broadcast" not in physical_plan(rows.join(sizes, "key"))
+        assert "hashpartitioning" not in physical_plan(lookup(rows, sizes, ["key"]))
+
+
+def test_sampling_for_hot_keys_does_not_repeat_an_aggregation(spark, skewed):
+    table = frame(spark, [("hot", 1)], "key string, detail int")
+    assert "Aggregate" not in physical_plan(lookup(skewed.distinct(), table, ["key"]))
+
+
 def test_a_tiled_join_gives_each_match_once_and_spreads_them(skewed):
     other = skewed.limit(50).select("key", F.col("turn").alias("other_turn"))
     tiled = join_in_tiles(skewed, other, ["key"])

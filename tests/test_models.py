@@ -23,7 +23,7 @@ from offerloom.sources.tables import Table
 from offerloom.sources.topic import FolderTopic
 from offerloom.streaming.scoring import ModelScoring
 from tests import awkward as awkward_tables
-from tests.helpers import assert_same_rows, frame, rows_of, write_rows
+from tests.helpers import assert_same_rows, copy_tables, frame, rows_of, write_rows
 
 
 def table(rows: list[dict]) -> pd.DataFrame:
@@ -250,3 +250,25 @@ def test_without_model_codes_only_equal_names_are_matched(spark, tmp_path):
 def test_models_cope_with_awkward_rows(spark, awkward, job):
     found = job(spark, awkward.folder).toArrow().to_pandas()
     assert len(found) and found.notna().all(axis=None)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [models.learned_recommend, models.category_classifier, models.fair_price_model, models.shopper_segments],
+    ids=lambda job: job.__name__,
+)
+def test_empty_tables_give_an_empty_result_and_a_warning(spark, tmp_path, caplog, job):
+    for name in ("deal_events", "snapshot_deals", "deals"):
+        write_rows(tmp_path, name, [])
+    assert job(spark, str(tmp_path)).isEmpty()
+    assert "no model was trained" in caplog.text
+
+
+def test_a_site_without_any_browsing_scores_by_the_discount(spark, awkward, tmp_path):
+    tables = copy_tables(awkward, tmp_path / "tables", without=("deal_events",))
+    write_rows(tmp_path / "tables", "deal_events", [])
+    expected = awkward.sql(f"""
+        WITH {MESSAGES}
+        SELECT msg_partition, msg_offset, deal_id, user_id, 0.1e0 + 0.006 * least(coalesce(pct, 0), 100) AS probability
+        FROM messages""")
+    assert_same_rows(models.stream_model_scoring(spark, tables), expected)

@@ -3,6 +3,7 @@
 import re
 import shutil
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from offerloom.operators.catalog import typed_deals
 from offerloom.plans import services, shoppers, storage, storefront
 from offerloom.plans.catalog_sql import CURRENT_CATALOG
 from offerloom.sources.catalog import Catalog
+from offerloom.sources.files import Files
 from offerloom.sources.inputs import read_table
 from offerloom.sources.store import DealStore, recommendation_table
 from offerloom.sources.tables import KeyedTable, Table
@@ -58,6 +60,16 @@ def test_the_last_write_wins_and_removals_outlast_compaction(spark, rows, tmp_pa
     assert content(table.read()) == [(1, None, None), (3, "a", 1), (4, "a", 1)]
 
 
+def test_an_upsert_does_not_look_into_the_folders_that_a_compaction_replaced(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
+    table.upsert(rows((1, "a", 1))).upsert(rows((2, "a", 1))).compact()
+    replaced = table.log.obsolete_folders()
+    with mock.patch.object(Files, "exists", autospec=True, side_effect=Files.exists) as exists:
+        assert table.upsert(rows((3, "a", 1)), "next").read().count() == 3
+    checked = [call.args[1] for call in exists.call_args_list]
+    assert replaced and checked and not any(folder in path for folder in replaced for path in checked)
+
+
 def test_a_small_upsert_does_not_make_readers_shuffle_a_large_table(spark, rows, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
     table.seed(spark.range(100_000).selectExpr("int(nullif(id, 0)) AS id", "'old' AS owner", "0 AS turn"))
