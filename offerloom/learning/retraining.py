@@ -12,7 +12,7 @@ from offerloom.learning.clicks import DEAL_FEATURES, ModelRegistry, view_example
 from offerloom.learning.reports import measure_quality
 from offerloom.operators.browsing import with_deal
 from offerloom.operators.feedback import PAIR, reactions, shown_recommendations, was_taken_up
-from offerloom.session import single_row
+from offerloom.session import cached, single_row
 from offerloom.sources.tables import Table
 
 TRIALS = """
@@ -59,10 +59,10 @@ class Retrainer:
         if self.trials.has(label) or training.isEmpty() or held_out.isEmpty():
             return
 
-        history = view_examples(events.where(F.col("event_time") < split), deals)
-        if self.registry.champion() is None:
-            self.registry.promote(self.registry.train("browsing", history))
-        champion, challenger = self.registry.champion(), self.registry.train("feedback", history, training)
+        with cached(view_examples(events.where(F.col("event_time") < split), deals)) as history:
+            if self.registry.champion() is None:
+                self.registry.promote(self.registry.train("browsing", history))
+            champion, challenger = self.registry.champion(), self.registry.train("feedback", history, training)
         old, new = (measure_quality(self.registry.load(name).predict(held_out)) for name in (champion, challenger))
         promoted = new.log_loss < old.log_loss
         if promoted:

@@ -19,7 +19,7 @@ from offerloom.learning.training import NothingToLearn
 from offerloom.operators.browsing import MAX_CATEGORIES, of_known_shoppers, weighted_events
 from offerloom.operators.catalog import listed
 from offerloom.operators.joins import lookup
-from offerloom.operators.ordered import number_rows
+from offerloom.operators.ordered import in_order, number_rows, running_total
 from offerloom.operators.ranking import top_k
 from offerloom.operators.recommend import LIST_LENGTH
 from offerloom.session import collect_at_most, materialize, shuffle_partitions, tasks_for
@@ -28,6 +28,8 @@ from offerloom.sources.tables import Table
 RANK = 8
 HALF_LIFE = 14 * DAY  # of a visit's part in a listing's popularity
 BORROWED_VISITS = 12  # the factorisation has as much say in a taste as this many visits of the user's own
+# ALS solves each factor within one task, so a user or listing with more visits is split over several factors.
+VISITS_PER_FACTOR = 10_000
 
 _PAIR = ["user_no", "listing_no"]
 _LEAST_PREFERENCE = 0.001
@@ -64,13 +66,14 @@ class TasteModel:
         )
         if pairs.isEmpty():
             raise NothingToLearn("no signed-in user has visited a listing")
-        users = saved("users", number_rows(pairs.select("user_id").distinct(), [], ["user_id"], "user_no"))
+        activity = pairs.groupBy("user_id").agg(F.count("*").alias("activity"))
+        users = saved("users", _numbered(activity, "user", ["user_id"], "activity"))
         listings = saved("listings", _ranked_listings(pairs))
         numbered = lookup(lookup(pairs.drop("category"), users, ["user_id"]), listings, ["product_url"])
-        visits = saved("visits", numbered.select(*_PAIR, "category", "strength"))
+        visits = saved("visits", numbered.select(*_PAIR, "category", "strength", *map(_factor_id, ("user", "listing"))))
         factors = _factorize(visits)
         factors.save(f"{folder}/factors")
-        return cls(users, listings, visits, saved("tastes", _tastes(factors, listings, visits)))
+        return cls(users, listings, visits, saved("tastes", _tastes(factors, users, listings, visits)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TasteModel:
@@ -122,23 +125,45 @@ def _ranked_listings(pairs: DataFrame) -> DataFrame:
         F.sum("freshness").alias("popularity"),
         F.coalesce(F.mode("category", deterministic=True), F.lit("")).alias("category"),
     )
-    numbered = number_rows(listings, [], [F.desc("audience"), "product_url"], "listing_no")
+    numbered = _numbered(listings, "listing", [F.desc("audience"), "product_url"], "audience")
     placed = number_rows(numbered, ["category"], [F.desc("popularity"), "listing_no"], "place")
     totals = materialize(numbered.groupBy("category").agg(F.sum("popularity").alias("total")))
     return lookup(placed, totals, ["category"]).withColumn("share", F.zeroifnull(F.try_divide("popularity", "total")))
 
 
+def _numbered(rows: DataFrame, side: str, order: list[Column | str], visits: str) -> DataFrame:
+    """Number the users or the listings from 1, and give each a range of factor ids that fits its ``visits``."""
+    needed, last = F.ceil(F.col(visits) / VISITS_PER_FACTOR), F.col("last")
+    counted = in_order(rows, [], order).scan(number=running_total(F.lit(1)), last=running_total(needed)).rows
+    factor_ids = F.struct((last - needed + 1).alias("first"), last)
+    return counted.select(*rows.columns, F.col("number").alias(f"{side}_no"), factor_ids.alias(f"{side}_factors"))
+
+
+def _factor_id(side: str) -> Column:
+    """Which of the factors of its user, or of its listing, a visit goes to."""
+    first, last = F.col(f"{side}_factors.first"), F.col(f"{side}_factors.last")
+    return (first + F.pmod(F.hash(*_PAIR), last - first + 1)).alias(f"{side}_factor")
+
+
+def _mean_factors(owners: DataFrame, side: str, factors: DataFrame) -> DataFrame:
+    """Add to each user or listing the mean of its factors as ``features``."""
+    ids = F.sequence(f"{side}_factors.first", f"{side}_factors.last")
+    mean = F.array(*(F.avg(F.col("features")[axis]) for axis in range(RANK)))
+    owned = owners.withColumn("id", F.explode(ids)).hint("merge").join(factors, "id")
+    return owned.groupBy(*owners.columns).agg(mean.alias("features"))
+
+
 def _factorize(visits: DataFrame) -> ALSModel:
     als = ALS(rank=RANK, maxIter=6, regParam=0.1, alpha=5.0, implicitPrefs=True, seed=0)
-    als.setParams(userCol="user_no", itemCol="listing_no", ratingCol="strength")
+    als.setParams(userCol="user_factor", itemCol="listing_factor", ratingCol="strength")
     return als.setNumBlocks(tasks_for(visits)).fit(visits)
 
 
-def _tastes(factors: ALSModel, listings: DataFrame, visits: DataFrame) -> DataFrame:
+def _tastes(factors: ALSModel, users: DataFrame, listings: DataFrame, visits: DataFrame) -> DataFrame:
     """Every user's ``taste`` for every category, and how many of its listings they have ``visited``."""
     centre = F.array(*(F.sum(F.col("share") * F.col("features")[axis]) for axis in range(RANK)))
     categories = materialize(
-        listings.join(factors.itemFactors, F.col("id") == F.col("listing_no"))
+        _mean_factors(listings, "listing", factors.itemFactors)
         .groupBy("category")
         .agg(F.sum("popularity").alias("popularity"), centre.alias("centre"))
     )
@@ -146,8 +171,9 @@ def _tastes(factors: ALSModel, listings: DataFrame, visits: DataFrame) -> DataFr
     all_categories = categories.agg(F.collect_list(F.struct(*categories.columns))).scalar()
 
     preference = sum(F.col("features")[axis] * F.col("centre")[axis] for axis in range(RANK))
-    expected = factors.userFactors.select("*", F.inline(all_categories)).select(
-        F.col("id").cast("long").alias("user_no"),
+    profiles = _mean_factors(users, "user", factors.userFactors)
+    expected = profiles.select("*", F.inline(all_categories)).select(
+        "user_no",
         "category",
         (F.col("popularity") * F.greatest(preference, F.lit(_LEAST_PREFERENCE))).alias("expected"),
     )

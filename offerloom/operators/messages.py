@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.payloads import parse_document
 from offerloom.functions.text import utf8_text
+from offerloom.operators.joins import lookup
 from offerloom.operators.ordered import in_order, number_rows, previous
 from offerloom.operators.ranking import latest
 from offerloom.schemas import LOG_POSITION, MESSAGE, RECORD_KEY
@@ -104,3 +105,16 @@ def merge_changes(messages: DataFrame, stored: DataFrame) -> DataFrame:
         .withColumns({"action": action, "old_price": F.col("old.price"), "new_price": F.col("price")})
         .select("deal_id", "action", "old_price", "new_price", "message_count")
     )
+
+
+def backlog_by_partition(messages: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each partition's messages, and those of them that are later in the log than their deal's stored row."""
+    position = F.struct(*LOG_POSITION)
+    arrived = messages.select("deal_id", *LOG_POSITION).distinct()
+    compared = lookup(arrived, stored.select("deal_id", position.alias("applied")), ["deal_id"], "left")
+    is_waiting = F.col("applied").isNull() | (position > F.col("applied"))
+    return compared.groupBy("msg_partition").agg(
+        F.count("*").alias("message_count"),
+        F.count_if(is_waiting).alias("waiting_count"),
+        F.min(F.when(is_waiting, F.col("msg_time"))).alias("waiting_since"),
+    )

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.learning.clicks import ModelRegistry
 from offerloom.learning.retraining import Retrainer, feedback_examples, weekly_clocks
+from offerloom.operators.messages import backlog_by_partition, read_messages
 from offerloom.plans.common import snapshot_of
 from offerloom.schemas import TABLES
 from offerloom.session import materialize
+from offerloom.sources.cassandra import cassandra_writer, create_keyspace
 from offerloom.sources.inputs import read_table, stream_parquet
 from offerloom.sources.pages import load_page_folder
-from offerloom.sources.store import DealStore, cassandra_writer
+from offerloom.sources.store import DealStore
 from offerloom.sources.topic import open_topic, throttled
 from offerloom.streaming.ingest import STOP, DealIngest
 from offerloom.streaming.job import DEFAULT_TRIGGER
@@ -36,9 +38,12 @@ def ingest(
 
     With ``on_failure`` set to ``quarantine``, a batch that cannot be written is set aside, and
     tried again at the next start. With ``cassandra_keyspace``, deals go to that keyspace's table
-    ``deals``, and the store keeps only the rejects and the quarantine.
+    ``deals``, also created if absent, and the store keeps only the rejects and the quarantine.
     """
-    write = cassandra_writer(cassandra_keyspace) if cassandra_keyspace else None
+    write = None
+    if cassandra_keyspace:
+        create_keyspace(spark, cassandra_keyspace)
+        write = cassandra_writer(cassandra_keyspace)
     job = DealIngest(spark, DealStore(spark, store), checkpoint, write=write, on_failure=on_failure)
     job.retry_quarantine()
     job.run(open_topic(spark, topic).read_stream(), trigger)
@@ -52,6 +57,11 @@ def catch_up(
     DealIngest(spark, DealStore(spark, store), checkpoint).run(backlog.read_stream())
 
 
+def ingest_backlog(spark: SparkSession, topic: str, store: str) -> DataFrame:
+    """Show per partition how many messages a store has yet to take in, and since when, to check on the ingest."""
+    return backlog_by_partition(read_messages(open_topic(spark, topic).read()), DealStore(spark, store).deals.read())
+
+
 def compact_store(spark: SparkSession, store: str) -> DataFrame:
     """Compact both tables of a store, log the folders that this leaves unused, and describe the store."""
     opened = DealStore(spark, store).create()

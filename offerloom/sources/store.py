@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.operators.ranking import latest
 from offerloom.schemas import LOG_POSITION, TABLES
 from offerloom.sources.tables import KeyedTable, Table
 
@@ -104,21 +103,6 @@ def recommendation_table(spark: SparkSession, location: str) -> KeyedTable:
     )
 
 
-def cassandra_writer(keyspace: str, table: str = "deals") -> BatchWriter:
-    """A batch writer for a Cassandra table. It needs the Spark Cassandra connector.
-
-    The arrival time is used as the write time, so a retried batch cannot undo a newer message.
-    """
-
-    def write(messages: DataFrame, label: str) -> None:
-        newest = latest(messages, ["deal_id"], LOG_POSITION)
-        rows = newest.select(*DEAL_COLUMNS, F.unix_micros("msg_time").alias("written_at"))
-        writer = rows.write.format("org.apache.spark.sql.cassandra").mode("append")
-        writer.save(keyspace=keyspace, table=table, writetime="written_at")
-
-    return write
-
-
 def _with_origin(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit(None) for name in _ORIGIN if name not in rows.columns})
 

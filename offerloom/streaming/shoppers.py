@@ -204,8 +204,7 @@ class RecommendationFeedback(StreamJob):
             micros.between(first - self.within, last + self.within)
         )
         shown = nearby.where(F.col("recommendation_id").isNotNull() & (micros <= last))
-        touched = lookup(shown, batch.rows.select(*PAIR).distinct(), PAIR, "left_semi")
+        shown = shown.select("recommendation_id", *PAIR, time.alias("recommendation_timestamp"))
         events = nearby.where(F.col("event_id").isNotNull()).withColumn("event_time", time)
-        self.feedback.upsert(
-            reactions(touched.withColumn("recommendation_timestamp", time), events, self.within), batch.label
-        )
+        with cached(lookup(shown, batch.rows.select(*PAIR).distinct(), PAIR, "left_semi")) as touched:
+            self.feedback.upsert(reactions(touched, events, self.within), batch.label)

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrameWriter
 from offerloom.operators.messages import offset_gaps, read_messages
 from offerloom.plans import services, streams, streams_sql
 from offerloom.schemas import TABLES
-from offerloom.sources.store import DealStore, cassandra_writer
+from offerloom.sources.cassandra import cassandra_writer, create_keyspace
+from offerloom.sources.store import DealStore
 from offerloom.sources.tables import Table
 from offerloom.sources.topic import FolderTopic, KafkaTopic, open_topic, records_from_kafka, throttled
 from offerloom.streaming.ingest import QUARANTINE, ArrivalCounts, AuditedIngest, DealIngest
@@ -150,6 +151,18 @@ def test_catching_up_again_takes_just_the_records_that_came_since(spark, topic,
     assert store.deals.log.read().count() == 5
 
 
+def test_the_backlog_is_what_came_after_the_last_ingest_even_once_compacted(spark, topic, store, tmp_path):
+    def backlog() -> list[tuple]:
+        return [tuple(row.values()) for row in rows_of(services.ingest_backlog(spark, topic.path, f"{tmp_path}/store"))]
+
+    assert backlog() == [(0, 4, 4, CUT)]
+    store.upsert_deals(read_messages(topic.read()))
+    store.deals.compact()
+    assert backlog() == [(0, 4, 0, None)]
+    write_rows(tmp_path, "deal_topic", [record(5, {"deal_id": "a", "price": 9})] * 2)
+    assert backlog() == [(0, 5, 1, CUT + timedelta(seconds=5))]
+
+
 def test_publishing_to_a_folder_continues_its_offsets(spark, tmp_path):
     folder = FolderTopic(spark, f"{tmp_path}/topic")
     for count in (10, 7):
@@ -185,3 +198,14 @@ def test_cassandra_gets_each_deals_newest_message_with_its_arrival_as_write_time
     [([row], options)] = saved
     assert (row["price"], row["written_at"]) == (2, (CUT.timestamp() + 1) * 1e6)
     assert options == {"keyspace": "shop", "table": "deals", "writetime": "written_at"}
+
+
+def test_cassandra_setup_creates_only_what_is_absent(spark, monkeypatch):
+    parser, plans = spark._jsparkSession.sessionState().sqlParser(), []
+    monkeypatch.setattr(spark, "sql", lambda statement: plans.append(parser.parsePlan(statement)))
+    create_keyspace(spark, "shop")
+    keyspace, *tables = plans
+    assert keyspace.ifNotExists() and all(table.ignoreIfExists() for table in tables)
+    assert [table.partitioning().head().describe() for table in tables] == ["deal_id", "recommendation_id"]
+    with pytest.raises(ValueError, match="keyspace"):
+        create_keyspace(spark, "two words")

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from offerloom.learning import tastes
 from offerloom.learning.categories import CategoryModel
 from offerloom.learning.clicks import ClickModel, ModelRegistry
 from offerloom.learning.fair_prices import PriceModel
@@ -83,6 +84,20 @@ def test_users_who_have_seen_nearly_everything_get_the_rest(spark, awkward, tmp_
     assert_same_rows(TasteModel.load(spark, saved_model(tmp_path)).recommend(), rows_of(lists))
 
 
+def test_busy_users_and_listings_are_split_over_factors_without_losing_a_visit(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(tastes, "VISITS_PER_FACTOR", 3)
+    lists = models.learned_recommend(spark, awkward.folder, tmp_path)
+    past = visits_of(awkward).query("is_past")
+    assert_full_lists_of_unseen_listings(lists.toArrow().to_pandas(), past)
+
+    visits = table(rows_of(TasteModel.load(spark, saved_model(tmp_path)).visits))
+    assert len(visits) == len(past)
+    for side in ("user", "listing"):
+        by_factor = visits.groupby(f"{side}_factor")[f"{side}_no"]
+        assert by_factor.nunique().max() == 1
+        assert by_factor.size().max() < visits[f"{side}_no"].value_counts().max()
+
+
 def test_click_probabilities_rank_well_and_are_calibrated(spark, large_sample, tmp_path):
     predictions = rows_of(models.click_model(spark, large_sample.folder, tmp_path))
     examples = large_sample.sql(f"""
