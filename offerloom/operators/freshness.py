@@ -94,9 +94,8 @@ def outdated_when_shown(recommendations: DataFrame, deals: DataFrame) -> DataFra
     Recommendations are set into their listing's timeline of sightings, so the two are never paired up.
     """
     sightings = priced(listed(deals))
-    shown = with_deal(shown_recommendations(recommendations), sightings, "product_url", "scraped_at", "price").select(
-        "product_url", F.col("recommendation_timestamp").alias("time"), "recommendation_id", *PAIR, "scraped_at", "price"
-    )
+    timed = shown_recommendations(recommendations).withColumnRenamed("recommendation_timestamp", "time")
+    shown = with_deal(timed.select("recommendation_id", *PAIR, "time"), sightings, "product_url", "scraped_at", "price")
     scrapes = sightings.select("product_url", F.col("scraped_at").alias("time"), "id", "price")
     # A sighting has no recommendation id, so it sorts before the recommendations of its own instant.
     timeline = in_order(

@@ -87,15 +87,15 @@ def by_interest(
     that scores less than the pool's last one is dropped before the user's deals are ranked.
     """
     weight, total, pct = F.col("weight"), F.col("total"), F.col("pct")
-    own_pools = F.collect_list(F.struct(category_pool(F.col("category")).alias("pool"), weight))
+    user = Window.partitionBy("user_id")
+    own_pool = F.struct(category_pool(F.col("category")).alias("pool"), weight)
     open_pool = F.struct(F.lit(ANY_CATEGORY).alias("pool"), F.lit(0).cast("long").alias("weight"))
-    users = affinity.groupBy("user_id").agg(
-        F.max(total).alias("total"), F.array_append(own_pools, open_pool).alias("pools")
-    )
+    is_first = F.row_number().over(user.orderBy("category")) == 1
+    users = affinity.withColumn("pools", F.when(is_first, F.array(own_pool, open_pool)).otherwise(F.array(own_pool)))
     points, last_points = (score_points(weight, total, depth) for depth in (pct, F.get("shortlist", k - 1)["pct"]))
     contenders = (
         lookup(users.select("user_id", total, F.inline("pools")), pools, ["pool"])
-        .withColumn("floor", F.max(last_points).over(Window.partitionBy("user_id")))
+        .withColumn("floor", F.max(last_points).over(user))
         .select("user_id", total, weight, "floor", F.inline("shortlist"))
         .where(points >= F.zeroifnull("floor"))
         .groupBy("user_id", total, *identity, pct)

@@ -22,7 +22,7 @@ from offerloom.operators.joins import fits_broadcast, lookup
 from offerloom.operators.ranking import top_k
 from offerloom.sources.files import Files
 
-LOOKUP_BUCKETS = 16
+MIN_LOOKUP_BUCKETS = 8
 _BUCKET = "lookup_bucket"
 _ADDED, _FULL = "added", "full"
 _CREATED = "created"
@@ -116,7 +116,8 @@ class Table:
 
     def read_for(self, value: str) -> DataFrame:
         """The rows with this value of ``lookup_by``: one bucket's folder, and few row groups in it."""
-        in_bucket = F.col(_BUCKET).isNull() | (F.col(_BUCKET) == _bucket_of(F.lit(value)))
+        count = F.substring_index(_BUCKET, "-", -1).cast("int")
+        in_bucket = F.col(_BUCKET).isNull() | (F.col(_BUCKET) == _bucket_of(F.lit(value), count))
         return self._scan(self.live_versions()).where(in_bucket & (F.col(self.lookup_by) == value)).drop(_BUCKET)
 
     def read_last_write(self) -> DataFrame:
@@ -175,15 +176,17 @@ class Table:
         if self.schema is None:
             self.schema = rows.schema.toNullable()
         rows = rows.select(*self.schema.names).to(self.schema)
-        if self._is_bucketed(version):
-            # The hash comes last, so that a frequent value is split over many files.
-            layout = [_BUCKET, self.lookup_by, row_hash(rows)]
-            bucketed = rows.withColumn(_BUCKET, _bucket_of(F.col(self.lookup_by)))
-            writer = bucketed.repartitionByRange(*layout).sortWithinPartitions(*layout[:2]).write.partitionBy(_BUCKET)
-        else:
-            writer = rows.write
+        writer = self._in_buckets(rows).write.partitionBy(_BUCKET) if self._is_bucketed(version) else rows.write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._folder(version))
 
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        """One bucket per core: a larger table is written by a larger cluster, and a lookup stays as small."""
+        count = max(MIN_LOOKUP_BUCKETS, self.spark.sparkContext.defaultParallelism)
+        bucketed = rows.withColumn(_BUCKET, _bucket_of(F.col(self.lookup_by), F.lit(count)))
+        # The hash comes last, so that a frequent value is split over many files.
+        placed = bucketed.repartitionByRange(_BUCKET, self.lookup_by, row_hash(rows))
+        return placed.sortWithinPartitions(_BUCKET, self.lookup_by)
+
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         """The rows with their bucket, which is null for those that were not written in buckets."""
         if self.schema is None:
@@ -199,7 +202,7 @@ class Table:
             rows = self.spark.read.schema(self.schema).parquet(*folders)
         else:
             rows = self.spark.createDataFrame([], self.schema).limit(0)
-        return rows if _BUCKET in rows.columns else rows.withColumn(_BUCKET, F.lit(None).cast("int"))
+        return rows if _BUCKET in rows.columns else rows.withColumn(_BUCKET, F.lit(None).cast("string"))
 
     def _is_bucketed(self, version: Version) -> bool:
         return self.lookup_by is not None and version.kind == _FULL
@@ -326,8 +329,9 @@ class KeyedTable:
         return added.unionByName(compacted)
 
 
-def _bucket_of(value: Column) -> Column:
-    return F.pmod(F.hash(value), F.lit(LOOKUP_BUCKETS))
+def _bucket_of(value: Column, count: Column) -> Column:
+    """A name like ``3-of-8``. It holds the count, so that every write may choose its own."""
+    return F.concat_ws("-of-", F.pmod(F.hash(value), count), count)
 
 
 def _random_name() -> str:

@@ -5,6 +5,7 @@ import shutil
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,6 +106,16 @@ def test_one_users_deals_are_read_from_one_bucket(spark, sample, tmp_path):
     assert "EqualTo(user_id,default_user)" in plan
 
 
+def test_buckets_are_sorted_and_found_whatever_their_number(spark, tmp_path):
+    owned = spark.range(2_000).selectExpr("id", "string(id % 97) AS owner")
+    with mock.patch("offerloom.sources.tables.MIN_LOOKUP_BUCKETS", spark.sparkContext.defaultParallelism + 9):
+        Table(spark, str(tmp_path), lookup_by="owner").replace(owned)
+    found = Table(spark, str(tmp_path), lookup_by="owner").read_for("5")
+    assert content(found) == content(owned.where("owner = '5'"))
+    files = [pq.ParquetFile(path).read()["owner"].to_pylist() for path in tmp_path.rglob("*.parquet")]
+    assert files and all(owners == sorted(owners) for owners in files)
+
+
 def test_setup_refuses_a_location_that_holds_another_table(spark, rows, tmp_path):
     Table(spark, f"{tmp_path}/deals").replace(rows((1, "a", 1)))
     with pytest.raises(ValueError, match="other columns"):
