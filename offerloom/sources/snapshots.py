@@ -13,6 +13,7 @@ from offerloom.functions.payloads import json_object, parse_document
 from offerloom.functions.prices import stated_percent
 from offerloom.functions.text import utf8_text
 from offerloom.schemas import TABLES
+from offerloom.session import shuffle_partitions
 from offerloom.sources.files import Files
 
 ROWS_PER_FILE = 5_000
@@ -39,7 +40,9 @@ def write_snapshot(
         F.pmod(F.hash("id"), F.lit(file_count)).alias("file_no"), json_object(*deals.columns).alias("element")
     )
     body = F.concat(F.lit("["), F.array_join(F.sort_array(F.collect_list("element")), ","), F.lit("]"))
-    arrays = elements.repartitionById(file_count, "file_no").groupBy("file_no").agg(body.alias("body"))
+    # A large snapshot has millions of files, so each task writes many.
+    tasks = min(file_count, shuffle_partitions(deals.sparkSession))
+    arrays = elements.repartitionById(tasks, "file_no").groupBy("file_no").agg(body.alias("body"))
 
     unfinished, path = f"{folder}/_{uuid.uuid4().hex}", f"{folder}/{name or snapshot_name()}"
     arrays.select("body").write.option("maxRecordsPerFile", 1).text(unfinished, compression="none")

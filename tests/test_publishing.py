@@ -79,6 +79,14 @@ def test_a_snapshot_is_split_into_whole_arrays_with_text_unescaped(spark, awkwar
     assert any("قلاية".encode() in file.read_bytes() for file in tmp_path.rglob("part-*"))
 
 
+def test_a_snapshot_may_have_more_files_than_there_are_tasks(spark, awkward, as_if_large, tmp_path):
+    write_snapshot(read_table(spark, awkward.folder, "snapshot_deals"), str(tmp_path), rows_per_file=20)
+    arrays = saved_arrays(tmp_path)
+    assert len(arrays) == 19
+    assert len({file.name.split("-")[1] for file in tmp_path.rglob("part-*")}) == 4
+    assert_same_rows([deal for array in arrays for deal in array], awkward.rows("snapshot_deals"))
+
+
 def test_the_home_feed_can_be_built_from_an_exported_snapshot(spark, awkward, tmp_path):
     offers.export_snapshots(spark, awkward.folder, tmp_path)
     feed = storefront.home_feed(spark, awkward.folder, snapshots=str(tmp_path))
