@@ -26,9 +26,11 @@ def parse_document(text: Column, data_type: str) -> Column:
         null if every field had its declared type.
 
     ``from_json`` ignores whatever follows the first value and takes a lone object for an array.
-    Wrapping the text in an object whose last field must be reached closes both gaps. The result
+    Wrapping the text in an object whose last field must be reached closes both gaps. The text
+    must also be a single array element, or it could add members to that object. The result
     is a generator, so that filters on it are not pushed below it, where they would parse again.
     """
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    wrapped = F.when(is_one_value, F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}')))
     parsed = F.from_json(wrapped, f"document {data_type}, complete boolean, flawed string", _STRICT)
     return F.inline_outer(F.array(parsed))
