@@ -5,6 +5,7 @@ and cleaning them is column logic in :mod:`offerloom.operators.extraction`.
 """
 
 import re
+from bisect import bisect_right
 from collections import defaultdict
 from functools import cache, lru_cache
 from html import unescape
@@ -28,6 +29,8 @@ _MARKUP = re.compile(
 _TAG = re.compile(r"<(/?)(?!(?i:script|style)[\s/>])([A-Za-z][^\s/>]*)(.*)>", re.ASCII | re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&#?\w+;")
+# Python refuses to read a number of thousands of digits, and eight are already beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _SELECTOR_PART = re.compile(
     r"""(?P<tag>[\w-]+) | \.(?P<css_class>[\w-]+)
       | \[\s*(?P<attribute>[\w:-]+)\s*(?P<operator>\*?=)\s*(?P<value>"[^"]*"|'[^']*'|[\w-]+)\s*\]
@@ -47,6 +50,11 @@ Test = tuple[str, str, str]  # attribute, CSS operator, value
 Selector = tuple[int | None, int]  # the index of a field, or None for cards; and the number in its list
 
 
+def decoded(text: str) -> str:
+    """The text with its character references replaced as a browser does."""
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def selector_chains(selector: str) -> list[list[list[Test]]]:
     """Each alternative of a selector as a chain of steps from ancestor to descendant."""
     chains = [[[]]]
@@ -105,28 +113,34 @@ class CardFinder:
         """The number of the first card selector with a match, and the cards that it matches.
 
         A card has one list per field. It holds, in document order, the first match of each of
-        the field's selectors inside the card, as (selector number, text nodes, href).
+        the field's selectors inside the card, as (selector number, text nodes, href). A card that
+        cannot be read has no matches, so it keeps its position and gives no offer.
         """
         matches, texts = self._scan(html)
-        group = min((number for (field, number), _ in matches if field is None), default=None)
+        group = min((number for field, number in matches if field is None), default=None)
         cards = []
-        for index, (selector, (card_start, card_end, _)) in enumerate(matches):
-            if selector != (None, group):
-                continue
-            fields = [{} for _ in range(self._field_count)]
-            for later in range(index + 1, len(matches)):
-                (field, number), (start, end, href) = matches[later]
-                if start >= card_end:
-                    break
-                if start > card_start and field is not None and number not in fields[field]:
-                    fields[field][number] = (number, [unescape(text) for text in texts[start:end] if text], href)
-            cards.append(tuple(list(found.values()) for found in fields))
+        for start, end, _ in matches.get((None, group), []):
+            try:
+                cards.append(self._fields_between(start, end, matches, texts))
+            except Exception:
+                cards.append(tuple([] for _ in range(self._field_count)))
         return group, cards
 
-    def _scan(self, html: str) -> tuple[list[tuple[Selector, list]], list[str]]:
-        """Every match as (selector, [start, end, href]), where its content is ``texts[start:end]``."""
+    def _fields_between(self, card_start: int, card_end: int, matches: dict, texts: list[str]) -> tuple[list, ...]:
+        firsts = []
+        for (field, number), elements in matches.items():
+            first = bisect_right(elements, card_start, key=lambda element: element[0])
+            if field is not None and first < len(elements) and elements[first][0] < card_end:
+                firsts.append((*elements[first], field, number))
+        fields = tuple([] for _ in range(self._field_count))
+        for start, end, href, field, number in sorted(firsts):
+            fields[field].append((number, [decoded(text) for text in texts[start:end] if text], href))
+        return fields
+
+    def _scan(self, html: str) -> tuple[dict[Selector, list[list]], list[str]]:
+        """Each selector's matches in order as [start, end, href], where the content is ``texts[start:end]``."""
         pieces = _MARKUP.split(html)
-        texts, matches = pieces[::2], []
+        texts, matches = pieces[::2], defaultdict(list)
         open_elements, open_counts, inherited = [], defaultdict(int), 0
         for place, (kind, tag, passed, href) in enumerate(map(self._read_tag, pieces[1::2]), 1):
             if kind == _CLOSES:
@@ -140,7 +154,8 @@ class CardFinder:
             element = [place, place, href]
             reached = passed and passed & (self._first_steps | inherited << 1)
             if reached:
-                matches += [(selector, element) for selector in self._selectors_ending(reached)]
+                for selector in self._selectors_ending(reached):
+                    matches[selector].append(element)
             if kind == _OPENS:
                 element[1] = len(texts)
                 open_elements.append((tag, inherited, element))
@@ -162,7 +177,7 @@ class CardFinder:
         attributes, unquoted = {_TAG_NAME: tag}, ""
         for name, double_quoted, single_quoted, unquoted in _ATTRIBUTE.findall(inside):
             value = double_quoted or single_quoted or unquoted
-            attributes.setdefault(name.lower(), _ENTITY.sub(lambda entity: unescape(entity[0]), value))
+            attributes.setdefault(name.lower(), _ENTITY.sub(lambda entity: decoded(entity[0]), value))
         closes_itself = inside.endswith("/") and not unquoted.endswith("/")
         passed = sum(bit for bit, step in self._steps.items() if _passes(attributes, step))
         return _EMPTY if closes_itself or tag in VOID_TAGS else _OPENS, tag, passed, attributes.get("href")

@@ -220,6 +220,21 @@ def test_a_page_that_breaks_the_scan_is_reported_and_spares_the_others(spark, mo
     }
 
 
+def test_a_card_that_cannot_be_read_spares_its_neighbours(monkeypatch):
+    # The broken cards are made up for the test.
+    page = "".join(f"<div class=card><h3>{title}</h3></div>" for title in (f"&#{'9' * 5_000};", "poison", "Fan"))
+    decoded = markup.decoded
+    monkeypatch.setattr(markup, "decoded", lambda text: 1 / 0 if text == "poison" else decoded(text))
+    found = markup.CardFinder([".card"], [["h3"]]).cards(page)
+    assert found == (1, [([(1, ["\ufffd"], None)],), ([],), ([(1, ["Fan"], None)],)])
+
+
+def test_unclosed_cards_are_scanned_in_near_linear_time():
+    started = time.process_time()
+    _, found = markup.CardFinder([".card"], [["h3"], [".price"]]).cards("<div class=card><h3>Fan</h3>" * 40_000)
+    assert len(found) == 40_000 and time.process_time() - started < 5
+
+
 def test_a_query_parameter_that_looks_like_an_entity_stays_as_it_does_in_a_browser():
     found = markup.CardFinder([".card"], [["a"]]).cards(cards('<a href="?a=1&amp;b=2&copy=3">&copy</a>'))
     assert found == (1, [([(1, ["©"], "?a=1&b=2&copy=3")],)])
