@@ -15,8 +15,6 @@ from offerloom.operators.joins import lookup
 from offerloom.operators.search import frequent_terms, substring_matches
 from offerloom.session import materialize
 
-# A shorter word is one slip away from too many others, and a longer one was not typed.
-SHORTEST_TERM, LONGEST_TERM = 4, 30
 _BLANK = "?"  # is never part of a word
 
 
@@ -36,9 +34,8 @@ def corrections(requests: DataFrame, deals: DataFrame) -> DataFrame:
     words = materialize(catalog_words(deals))
     choice = F.struct((-F.col("listing_count")).alias("rarity"), "word")
     index = (
-        words.where(F.length("word") <= LONGEST_TERM + 1)
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.length("word"))))
-        .groupBy(_filing_pattern(F.col("word"), F.col("place")).alias("pattern"))
+        words.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("word"))))
+        .groupBy(F.xxhash64(_filing_pattern(F.col("word"), F.col("place"))).alias("pattern"))
         .agg(F.min(choice).alias("choice"))
     )
     probes = (
@@ -53,7 +50,7 @@ def corrections(requests: DataFrame, deals: DataFrame) -> DataFrame:
 
 def _fruitless_terms(requests: DataFrame, words: DataFrame) -> DataFrame:
     """The search page matches parts of words, so a term that is only half typed needs no correction."""
-    is_typed_word = F.col("term").rlike(rf"\A\p{{L}}{{{SHORTEST_TERM},{LONGEST_TERM}}}\z")
+    is_typed_word = F.col("term").rlike(r"\A\p{L}+\z")
     terms = materialize(frequent_terms(requests, min_share=0).where(is_typed_word))
     found = substring_matches(words.select(F.col("word").alias("text")), terms.select(F.col("term").alias("keyword")))
     return terms.join(found.select(F.col("keyword").alias("term")).distinct(), "term", "left_anti")
@@ -65,9 +62,9 @@ def _filing_pattern(word: Column, place: Column) -> Column:
 
 
 def _repairs(term: Column, place: Column) -> Column:
-    """The patterns of the words from which a slip at ``place`` leads to ``term``."""
+    """The hashed patterns of the words from which a slip at ``place`` leads to ``term``."""
     added = F.overlay(term, F.lit(""), place, 1)
     left_out = F.overlay(term, F.lit(_BLANK), place, 0)
     mistyped = F.overlay(term, F.lit(_BLANK), place, 1)
     swapped = F.overlay(term, F.reverse(F.substr(term, place, F.lit(2))), place)
-    return F.array(added, left_out, mistyped, swapped)
+    return F.array(*map(F.xxhash64, (added, left_out, mistyped, swapped)))

@@ -6,7 +6,7 @@ _DESCRIPTION = "replace(category, '_', ' ') || coalesce(' • ' || pct || '% off
 # printf rounds an exact half to even, and only multiples of an eighth can be exact halves of a cent.
 _PRICE_LABEL = "printf('%.2f', CASE WHEN price % 0.125 = 0 THEN round(price, 2) ELSE price END) || ' ' || currency"
 
-_ELEMENTS = rf"""
+ELEMENTS = rf"""
 bodies AS MATERIALIZED (
     SELECT file_path, CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\[') THEN body END AS body
     FROM snapshot_files),
@@ -30,12 +30,12 @@ cards AS (
 _HAS_KEYWORD = "(contains(name_text, keyword) OR contains(description_text, keyword))"
 
 SCANNED_SNAPSHOTS = f"""
-WITH {_ELEMENTS}
+WITH {ELEMENTS}
 FROM elements UNION ALL BY NAME SELECT file_path, -1 AS position FROM snapshot_files ANTI JOIN files USING (file_path)
 """
 
 FEED_CARDS = f"""
-WITH {_ELEMENTS}
+WITH {ELEMENTS}
 SELECT file_path, position, product_name AS name, {_DESCRIPTION} AS description, {_PRICE_LABEL} AS price_label,
     retailer AS site, product_url AS link, lower(retailer) AS retailer_key
 FROM elements WHERE pct >= 20
@@ -120,7 +120,7 @@ vocabulary AS (
 terms AS (
     SELECT term, count(DISTINCT request_id) AS request_count
     FROM (SELECT request_id, unnest({words("query_text")}) AS term FROM search_requests)
-    WHERE regexp_full_match(term, '\pL{{4,30}}') AND NOT EXISTS (FROM vocabulary WHERE contains(word, term))
+    WHERE regexp_full_match(term, '\pL+') AND NOT EXISTS (FROM vocabulary WHERE contains(word, term))
     GROUP BY ALL)
 SELECT term, request_count, word AS correction, listing_count
 FROM (SELECT *, unnest(range(length(term) + 1)) AS n FROM terms) JOIN vocabulary ON left(term, n) = left(word, n)

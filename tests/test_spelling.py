@@ -12,11 +12,12 @@ def test_corrections_are_those_of_comparing_all_words(spark, sample):
 
 
 def test_one_slip_is_corrected_and_nothing_else(spark, as_if_large, tmp_path):
-    names = ["Kettle AB1234", "Crème Maker", "Baker", "Baker", "Mixer", "Fixer", "قلاية", "x" * 5_000, "", None]
+    names = ["Kettle AB1234", "Crème Maker", "Baker", "Baker", "Air Mixer", "Fixer", "قلاية", "x" * 5_000, "", None]
     write_rows(tmp_path, "snapshot_deals", [{"product_url": str(n), "product_name": v} for n, v in enumerate(names)])
     # The misspellings are made up for the test.
     slips = dict.fromkeys(["ketle", "kettles", "skettle", "kattle", "ekttle", "kettel"], "kettle")
     slips |= {"creme": "crème", "قلايه": "قلاية", "waker": "baker", "sixer": "fixer"}
+    slips |= {"ari": "air", "ar": "air", "x" * 4_999 + "y": "x" * 5_000}
     left_alone = ["kettle", "kettl", "katle", "ab1235", "mxr", "🔥", "", None]
     requests = [{"request_id": n, "query_text": text} for n, text in enumerate([*slips, *left_alone, "KETLE, ketle"])]
     write_rows(tmp_path, "search_requests", requests * 2)
