@@ -21,18 +21,22 @@ from offerloom.operators.browsing import (
 from offerloom.operators.catalog import SCRAPE_ORDER, current_deals, listed, priced
 from offerloom.operators.feedback import PAIR, shown_recommendations
 from offerloom.operators.joins import lookup
-from offerloom.operators.ordered import in_order, number_rows, previous
+from offerloom.operators.ordered import in_order, lower_medians, number_rows, previous
+from offerloom.operators.profiles import profile_name
 
 # Every listing is credited with one price change in this many days, so one seen only once is not thought constant.
 ASSUMED_DAYS_PER_CHANGE = 14
 
 
-def rescrape_queue(deals: DataFrame, events: DataFrame, now: Column, demand_days: int = 14) -> DataFrame:
+def rescrape_queue(
+    deals: DataFrame, events: DataFrame, profiles: DataFrame, now: Column, demand_days: int = 14
+) -> DataFrame:
     """Each retailer's listings, numbered in ``queue_no`` by how much an outdated price would hurt.
 
     Price changes are taken for a Poisson process at the listing's own rate, which gives the
     ``change_chance`` since it was last seen. The ``priority`` is that chance times the listing's
     ``demand``, the event weight of the last ``demand_days``, plus one so that none is left out for ever.
+    There is one queue per profile, however its name was spelled. Listings of no profile queue under null.
     """
     recent = events.where((F.col("event_time") >= shifted(now, -demand_days * DAY)) & (F.col("event_time") < now))
     visits = weighted_events(recent, listed(deals), "product_url")
@@ -43,6 +47,7 @@ def rescrape_queue(deals: DataFrame, events: DataFrame, now: Column, demand_days
     chance = 1 - F.exp(-changes_per_day * (elapsed(F.col("last_seen"), now) / DAY))
     listings = (
         _price_changes(deals.where(F.col("scraped_at") < now))
+        .withColumn("retailer", profile_name(F.col("product_url"), F.col("retailer"), profiles))
         .join(demand, "product_url", "left")
         .withColumns({"demand": F.zeroifnull("demand"), "change_chance": chance})
         .withColumn("priority", F.col("change_chance") * (F.col("demand") + 1))
@@ -52,8 +57,15 @@ def rescrape_queue(deals: DataFrame, events: DataFrame, now: Column, demand_days
     )
 
 
-def _price_changes(deals: DataFrame) -> DataFrame:
+def _well_read(deals: DataFrame) -> DataFrame:
+    """The sightings of listings, less those whose price is so far from the listing's median that it was misread."""
     sightings = priced(listed(deals)).select("product_url", *SCRAPE_ORDER, "retailer", "price")
+    compared = lookup(sightings, lower_medians(sightings, ["product_url"], "price"), ["product_url"])
+    return compared.where(~is_misread(F.col("price"), F.col("median"))).select(*sightings.columns)
+
+
+def _price_changes(deals: DataFrame) -> DataFrame:
+    sightings = _well_read(deals)
     compared = in_order(sightings, ["product_url"], SCRAPE_ORDER).scan(price_before=previous(F.col("price"))).rows
     return compared.groupBy("product_url").agg(
         F.max_by("retailer", F.struct(*SCRAPE_ORDER)).alias("retailer"),
@@ -92,8 +104,9 @@ def outdated_when_shown(recommendations: DataFrame, deals: DataFrame) -> DataFra
     """The recommendations of a deal whose listing had since been seen at a higher price.
 
     Recommendations are set into their listing's timeline of sightings, so the two are never paired up.
+    Misread prices are passed over.
     """
-    sightings = priced(listed(deals))
+    sightings = _well_read(deals)
     timed = shown_recommendations(recommendations).withColumnRenamed("recommendation_timestamp", "time")
     shown = with_deal(timed.select("recommendation_id", *PAIR, "time"), sightings, "product_url", "scraped_at", "price")
     scrapes = sightings.select("product_url", F.col("scraped_at").alias("time"), "id", "price")
@@ -102,7 +115,8 @@ def outdated_when_shown(recommendations: DataFrame, deals: DataFrame) -> DataFra
         shown.unionByName(scrapes, allowMissingColumns=True), ["product_url"], ["time", "recommendation_id", "id"]
     )
     scanned = timeline.scan(known=previous(F.when(F.col("id").isNotNull(), F.struct("time", "id", "price")))).rows
-    outdated = scanned.where((F.col("known.time") > F.col("scraped_at")) & (F.col("known.price") > F.col("price")))
+    has_risen = (F.col("known.price") > F.col("price")) & ~is_misread(F.col("known.price"), F.col("price"))
+    outdated = scanned.where((F.col("known.time") > F.col("scraped_at")) & has_risen)
     return outdated.select(
         "recommendation_id",
         *PAIR,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from offerloom.functions.links import absolute_link, search_link
@@ -50,3 +50,12 @@ def with_full_urls(offers: DataFrame, profiles: DataFrame) -> DataFrame:
     matched = offers.withColumn("base", F.coalesce(*candidates, F.lit(None).cast("array<string>")))
     base_key, base_url = F.col("base")[0], F.col("base")[1]
     return matched.withColumns({"base_key": base_key, "full_url": absolute_link(F.col("url"), base_url)}).drop("base")
+
+
+def profile_name(url: Column, retailer: Column, profiles: DataFrame) -> Column:
+    """The ``retailer`` of the profile whose site has this address, else whose key is in the name as it was spelled."""
+    rows = sorted(checked_profiles(profiles), key=lambda row: row.key_rank)
+    by_address = (F.when(url.startswith(f"{row.base_url.rstrip('/')}/"), row.retailer) for row in rows)
+    by_name = (F.when(retailer == row.retailer, row.retailer) for row in rows)
+    by_key = (F.when(F.lower(retailer).contains(row.base_key), row.retailer) for row in rows)
+    return F.coalesce(*by_address, *by_name, *by_key, F.lit(None).cast("string"))

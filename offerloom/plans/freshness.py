@@ -14,8 +14,8 @@ def rescrape_queue(
     spark: SparkSession, tables: str, output: str | None = None, *, clock: str = DEFAULT_CLOCK
 ) -> DataFrame:
     """Write each retailer's ``queue`` for the crawler: browsed listings whose price has likely changed come first."""
-    events = read_table(spark, tables, "deal_events")
-    queue = freshness.rescrape_queue(snapshot_of(spark, tables), events, instant(clock))
+    events, profiles = (read_table(spark, tables, name) for name in ("deal_events", "retailer_profiles"))
+    queue = freshness.rescrape_queue(snapshot_of(spark, tables), events, profiles, instant(clock))
     return save(queue, output_folder(spark, output, "rescrape_queue"), "queue")
 
 

@@ -5,8 +5,8 @@ from datetime import timedelta
 import pytest
 
 from offerloom.plans.catalog import price_index
-from offerloom.plans.freshness import rescrape_queue, watched_price_drops
-from tests.awkward import CUT
+from offerloom.plans.freshness import rescrape_queue, stale_recommendations, watched_price_drops
+from tests.awkward import CUT, PROFILES
 from tests.helpers import write_rows
 
 
@@ -29,10 +29,36 @@ def test_browsed_and_restless_listings_are_scraped_first(spark, tmp_path):
     histories = {"steady": steady, "browsed": steady, "restless": restless, "just seen": just_seen}
     write_rows(tmp_path, "snapshot_deals", [row for history in histories.items() for row in sightings(*history)])
     write_rows(tmp_path, "deal_events", events(("ann", "browsed0", "click")))
+    write_rows(tmp_path, "retailer_profiles", PROFILES)
     queue = rescrape_queue(spark, str(tmp_path)).orderBy("queue_no")
     assert [row.product_url for row in queue.collect()] == ["browsed", "restless", "steady", "just seen"]
 
 
+def test_odd_spellings_share_their_retailers_queue_and_a_misread_is_no_change(spark, tmp_path):
+    spellings = {
+        "https://2.example/a": None, "https://2.example/b": "Qvolt", "/c": "SAHLORA ", "/d": "Q.VOLT", "/e": "?"
+    }
+    prices = {0: 1_450.0, 1: 1.45, 2: 1_450.0}
+    deals = [deal | {"retailer": name} for url, name in spellings.items() for deal in sightings(url, prices)]
+    for name, rows in {"snapshot_deals": deals, "deal_events": [], "retailer_profiles": PROFILES}.items():
+        write_rows(tmp_path, name, rows)
+    queue = rescrape_queue(spark, str(tmp_path)).collect()
+    assert {row.product_url: row.retailer for row in queue} == dict(zip(spellings, [*["Sahlora"] * 3, "Q.VOLT", None]))
+    assert {row.price_changes for row in queue} == {0}
+
+
+def test_a_misread_price_neither_makes_nor_hides_a_stale_recommendation(spark, tmp_path):
+    histories = {"glued": {0: 90.0, 1: 90_120.0}, "cut": {0: 1.45, 1: 1_450.0}, "risen": {0: 90.0, 1: 99.0, 2: 0.09}}
+    write_rows(tmp_path, "snapshot_deals", [row for history in histories.items() for row in sightings(*history)])
+    shown = {"user_id": "ann", "recommendation_timestamp": CUT + timedelta(3)}
+    write_rows(
+        tmp_path, "recommended_deals", [shown | {"recommendation_id": url, "deal_id": f"{url}0"} for url in histories]
+    )
+    assert stale_recommendations(spark, str(tmp_path)).select("recommendation_id", "latest_price").collect() == [
+        ("risen", 99.0)
+    ]
+
+
 def test_a_shopper_is_told_of_each_lower_price_once(spark, tmp_path):
     budgets = {"ann": None, "buyer": None, "thrifty": 75.0}
     write_rows(tmp_path, "shoppers", [{"user_id": user, "max_price": budget} for user, budget in budgets.items()])
