@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from offerloom.learning.training import NothingToLearn, chance_of_yes, fit_and_save
 from offerloom.operators.browsing import CLICK, EVENT_WEIGHTS, PURCHASE, VIEW, is_event, with_deal
 from offerloom.operators.feedback import PAIR
-from offerloom.operators.joins import lookup
+from offerloom.operators.joins import lookup, narrowed
 from offerloom.session import cached, materialize, single_row
 from offerloom.sources.tables import Table
 
@@ -150,5 +150,6 @@ def _fit_regression(examples: DataFrame, folder: str) -> PipelineModel:
 
 
 def _with_user_features(rows: DataFrame, users: DataFrame, interests: DataFrame) -> DataFrame:
+    users, interests = (narrowed(table, rows, ["user_id"]) for table in (users, interests))
     known = lookup(lookup(rows, users, ["user_id"], "left"), interests, ["user_id", "category"], "left")
     return known.fillna(0, ["views", "excess_clicks", "category_views"])

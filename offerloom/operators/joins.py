@@ -77,20 +77,33 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The table is broadcast if its size
     allows that; where the planner cannot tell the size, the table is written out and measured.
-    Otherwise, unless the rows are few, both sides are shuffled with the hot keys salted.
+    If only the rows are few, their keys are broadcast and pick from the table where it lies.
+    Otherwise both sides are shuffled, with the hot keys salted.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep the unmatched rows of its table: {how}")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     if fits_broadcast(rows) and not _is_exploded(table):
-        return rows.join(table, list(on), how)
+        return rows.join(table if how == "inner" else _with_keys_of(rows, table, on), list(on), how)
     if _is_exploded(table) or _is_regrouped(table):
         return lookup(rows, materialize(table), on, how)
     # The rows are read twice, first for a sample of their keys.
     return _salted_join(materialize(rows) if _is_regrouped(rows) else rows, table, on, how)
 
 
+def narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A large table cut down to the keys of a few ``rows``, and any other table as it is.
+
+    The planner cannot tell that rows stay few through a join, so call this before a chain of lookups.
+    """
+    return table if fits_broadcast(table) or not fits_broadcast(rows) else materialize(_with_keys_of(rows, table, on))
+
+
+def _with_keys_of(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    return table.join(F.broadcast(rows.select(*on)), list(on), "left_semi")
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     keys, salting = list(on), Salting.measure(rows, on)
     if salting.parts > 1:

@@ -1,9 +1,9 @@
 """Listings that the same shoppers look at, by the exact Jaccard similarity of their audiences.
 
 Counting co-visits costs the square of a user's number of listings, which for a crawler or a
-shared account is the square of the catalogue. The most active users are therefore never paired
-up. Each gets one bit in a mask that every listing carries, and their part in an overlap is the
-number of bits that two masks share.
+shared account is the square of the catalogue. Only ordinary users are therefore paired up. What they
+show sets a *floor* under each listing's k-th similarity. Heavy users are kept as a set per listing,
+and the sets are compared only for the pairs that could still reach the floor.
 """
 
 from __future__ import annotations
@@ -15,12 +15,12 @@ from offerloom.operators.browsing import EVENT_WEIGHTS, is_event, of_known_shopp
 from offerloom.operators.catalog import listed
 from offerloom.operators.graphs import with_node_ids
 from offerloom.operators.joins import TILE_ROWS, join_in_tiles, lookup
+from offerloom.operators.ordered import number_rows
 from offerloom.operators.ranking import top_k
 from offerloom.session import materialize
 
-_MASK_BITS = 63
-_LISTING = ("node", "audience", "mask")
-_OTHER = tuple(f"other_{name}" for name in _LISTING)
+_ENDS = ("node", "audience", "other_node", "other_audience")
+_BITMAP_WORDS = 4
 
 
 def audience_neighbours(
@@ -28,83 +28,101 @@ def audience_neighbours(
 ) -> DataFrame:
     """Each listing's ``k`` most similar listings among those with ``min_shared`` users in common.
 
-    ``heavy_above`` is the number of listings from which a user may get a bit. It only moves
+    ``heavy_above`` is the number of listings beyond which a user is heavy. It only moves
     work between the two ways of counting; the result is exact for any value.
     """
     touches = of_known_shoppers(events).where(is_event(*EVENT_WEIGHTS)).select("user_id", "deal_id")
     visits = materialize(with_deal(touches, listed(deals), "product_url").select("user_id", "product_url").distinct())
-    activity = visits.groupBy("user_id").count().where(F.col("count") > heavy_above)
-    heavy = [row.user_id for row in activity.orderBy(F.desc("count"), "user_id").take(_MASK_BITS)]
-
-    bit = F.coalesce(*(F.when(F.col("user_id") == user, 1 << i) for i, user in enumerate(heavy)), F.lit(0).cast("long"))
-    audiences = visits.groupBy("product_url").agg(F.count("*").alias("audience"), F.bit_or(bit).alias("mask"))
+    heavy = materialize(visits.groupBy("user_id").count().where(F.col("count") > heavy_above))
+    audiences = visits.groupBy("product_url").agg(F.count("*").alias("audience"))
     listings = with_node_ids(audiences.where(F.col("audience") >= min_shared), "product_url", "node")
 
-    light = lookup(visits.where(~F.col("user_id").isin(heavy)), listings, ["product_url"]).select("user_id", *_LISTING)
-    best = _best(_covisited(materialize(light), min_shared), k)
-    if len(heavy) >= min_shared:
-        floors = best.where(F.col("rank_no") == k).select("node", F.col("similarity").alias("floor"))
-        found = best.unionByName(_best(_sharing_heavy_users(listings, floors, k, min_shared), k))
+    visits = lookup(visits, listings, ["product_url"]).select("user_id", "node", "audience")
+    covisited = _covisited(materialize(lookup(visits, heavy, ["user_id"], "left_anti")))
+    if heavy.isEmpty():
+        best = _best(covisited, k, min_shared)
+    else:
+        heavy_sets = _heavy_sets(visits, heavy)
+        best = _best(_with_heavy_users(materialize(covisited), heavy_sets, k, min_shared), k, min_shared)
+        further = _sharing_heavy_users(heavy_sets, _floors(best, k), k, min_shared)
+        found = best.unionByName(_best(further, k, min_shared))
         # A pair found both ways has its full count, the greater one, from the co-visits.
-        merged = found.groupBy("node", "audience", "other_node", "other_audience")
-        best = _best(merged.agg(F.max("shared_users").alias("shared_users")), k)
+        best = _best(found.groupBy(*_ENDS).agg(F.max("shared_users").alias("shared_users")), k, min_shared)
 
     urls = listings.select("node", "product_url")
     named = lookup(best.join(urls, "node"), urls.toDF("other_node", "other_url"), ["other_node"])
     return named.select("product_url", "rank_no", "other_url", "shared_users", "similarity")
 
 
-def _best(pairs: DataFrame, k: int) -> DataFrame:
-    scored = pairs.withColumn("similarity", _similarity())
+def _best(pairs: DataFrame, k: int, min_shared: int) -> DataFrame:
+    shared = F.col("shared_users").cast("long")
+    scored = pairs.where(shared >= min_shared).select(*_ENDS, shared, _similarity(shared).alias("similarity"))
     return materialize(top_k(scored, ["node"], [F.desc("similarity"), "other_node"], k))
 
 
-def _similarity() -> Column:
-    shared = F.col("shared_users")
+def _floors(best: DataFrame, k: int) -> DataFrame:
+    return best.where(F.col("rank_no") == k).select("node", F.col("similarity").alias("floor"))
+
+
+def _similarity(shared: Column) -> Column:
     return shared / (F.col("audience") + F.col("other_audience") - shared)
 
 
-def _common_bits() -> Column:
-    return F.col("mask").bitwiseAND(F.col("other_mask"))
+def _covisited(visits: DataFrame) -> DataFrame:
+    """Pairs with their ordinary ``shared_users``. Each is counted once and then given both directions."""
+    pairs = join_in_tiles(visits, visits.toDF("user_id", *_ENDS[2:]), ["user_id"])
+    counted = pairs.where(F.col("node") < F.col("other_node")).groupBy(*_ENDS).agg(F.count("*").alias("shared_users"))
+    return counted.select(F.stack(F.lit(2), *_ENDS, *_ENDS[2:], *_ENDS[:2]).alias(*_ENDS), "shared_users")
 
 
-def _covisited(visits: DataFrame, min_shared: int) -> DataFrame:
-    """Pairs with an ordinary user in common. Each is counted once and then given both directions."""
-    pairs = (
-        join_in_tiles(visits, visits.toDF("user_id", *_OTHER), ["user_id"])
-        .where(F.col("node") < F.col("other_node"))
-        .groupBy(*_LISTING, *_OTHER)
-        .agg((F.count("*") + F.bit_count(_common_bits())).alias("shared_users"))
-        .where(F.col("shared_users") >= min_shared)
-    )
-    ends = ["node", "audience", "other_node", "other_audience"]
-    return pairs.select(F.stack(F.lit(2), *ends, *ends[2:], *ends[:2]).alias(*ends), "shared_users")
+def _heavy_sets(visits: DataFrame, heavy: DataFrame) -> DataFrame:
+    """Each listing's heavy ``users``, numbered and sorted from the least active, and a small ``bitmap`` of them."""
+    numbers = materialize(number_rows(heavy, [], ["count", "user_id"], "user_no").drop("count"))
+    number = F.col("user_no").cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (number / _BITMAP_WORDS).cast("int"))
+    words = (F.when(number % _BITMAP_WORDS == word, bit).otherwise(0) for word in range(_BITMAP_WORDS))
+    bitmap = F.array(*map(F.bit_or, words))
+    listings = lookup(visits, numbers, ["user_id"]).groupBy("node", "audience")
+    return materialize(listings.agg(F.sort_array(F.collect_list(number)).alias("users"), bitmap.alias("bitmap")))
 
 
-def _sharing_heavy_users(listings: DataFrame, floors: DataFrame, k: int, min_shared: int) -> DataFrame:
-    """The pairs that could reach a listing's ``floor``, its k-th similarity so far, on heavy users alone.
+def _with_heavy_users(covisited: DataFrame, heavy_sets: DataFrame, k: int, min_shared: int) -> DataFrame:
+    """The co-visited pairs whose audiences are alike enough in size to reach the floor, with all ``shared_users``."""
+    hopeful = lookup(covisited, _floors(_best(covisited, k, min_shared), k), ["node"], "left")
+    hopeful = hopeful.where(_similarity(F.least("audience", "other_audience")) >= F.zeroifnull("floor"))
+    sets = heavy_sets.select("node", "users")
+    other_sets = sets.toDF("other_node", "other_users")
+    both = lookup(lookup(hopeful, sets, ["node"], "left"), other_sets, ["other_node"], "left")
+    heavy_shared = F.zeroifnull(F.array_size(F.array_intersect("users", "other_users")))
+    return both.withColumn("shared_users", F.col("shared_users") + heavy_shared)
 
-    Listings with equal masks then differ only in their audience, and the smaller one is the more
-    similar. So the ``k`` smallest of each mask, and one spare, stand for all the others.
+
+def _sharing_heavy_users(heavy_sets: DataFrame, floors: DataFrame, k: int, min_shared: int) -> DataFrame:
+    """The pairs that reach a listing's floor on heavy users alone, by prefix filtering.
+
+    If that takes n users, one of them is among all but the listing's n - 1 most active, so those are
+    not probed. Listings with equal sets differ only in their audience, and the smaller one is the more
+    similar, so the ``k`` smallest of each set, and one spare, stand for all. Pairs are judged inside
+    the join, most of them by their bitmaps alone, and only each task's best are shuffled.
     """
-    eligible = listings.where(F.bit_count("mask") >= min_shared).select(*_LISTING)
-    smallest = top_k(eligible, ["mask"], ["audience", "node"], k + 1).select(*_LISTING)
-    hopeful = eligible.join(floors, "node", "left").fillna({"floor": 0.0})
-    hopeful = hopeful.where(F.bit_count("mask") / F.col("audience") >= F.col("floor"))
-
-    def per_bit(rows: DataFrame) -> DataFrame:
-        """Each row under every bit that can be the lowest of ``min_shared`` shared ones."""
-        mask, bit = F.col("mask"), F.col("bit")
-        exploded = rows.withColumn("bit", F.explode(F.lit([1 << place for place in range(_MASK_BITS)])))
-        return materialize(
-            exploded.where((mask.bitwiseAND(bit) != 0) & (F.bit_count(mask.bitwiseAND(-bit)) >= min_shared))
-        )
-
-    common = _common_bits()
+    size, other_size = F.size("users"), F.size("other_users")
+    needed = F.greatest(F.ceil(F.col("floor") * F.col("audience") - 1e-6).cast("int"), F.lit(min_shared))
+    probes = heavy_sets.join(floors, "node", "left").fillna({"floor": 0.0}).where(size >= needed)
+    smallest = top_k(heavy_sets.where(size >= min_shared), ["users"], ["audience", "node"], k + 1).drop("rank_no")
+    index = materialize(smallest).toDF(*(f"other_{name}" for name in smallest.columns))
+    candidates = join_in_tiles(
+        materialize(probes).withColumn("user_no", F.explode(F.slice("users", 1, size - needed + 1))),
+        index.withColumn("user_no", F.explode(F.slice("other_users", 1, other_size - min_shared + 1))),
+        ["user_no"],
+    )
+    # Every bit in which the bitmaps differ stands for a user that only one of the listings has.
+    differing = sum(
+        F.bit_count(F.col("bitmap")[word].bitwiseXOR(F.col("other_bitmap")[word])) for word in range(_BITMAP_WORDS)
+    )
+    at_most = F.least(F.floor((size + other_size - differing) / 2), size, other_size)
+    common = F.array_intersect("users", "other_users")
     return (
-        join_in_tiles(per_bit(hopeful), per_bit(smallest).toDF(*_OTHER, "bit"), ["bit"])
-        .where((common.bitwiseAND(-common) == F.col("bit")) & (F.col("node") != F.col("other_node")))
-        .withColumn("shared_users", F.bit_count(common).cast("long"))
-        .where((F.col("shared_users") >= min_shared) & (_similarity() >= F.col("floor")))
-        .drop("bit", "floor", "mask", "other_mask")
+        candidates.where((at_most >= min_shared) & (_similarity(at_most) >= F.col("floor")))
+        .where((F.col("node") != F.col("other_node")) & (F.array_min(common) == F.col("user_no")))
+        .withColumn("shared_users", F.size(common))
     )

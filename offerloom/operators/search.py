@@ -7,44 +7,62 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.text import cut, or_empty, word_set
 from offerloom.operators.catalog import SCRAPE_ORDER
-from offerloom.operators.joins import lookup
+from offerloom.operators.joins import fits_broadcast, lookup
 from offerloom.operators.ranking import shortlists, top_k
 from offerloom.operators.storefront import with_search_texts
 from offerloom.session import materialize, spread
 
 PAGE_SIZE = 20
 _HEAD = 3  # keywords are indexed by this many leading characters
+# Their product bounds the size of that index, however many keywords there are.
+_HEAD_BUCKETS, _LENGTH_CLASSES = 16_384, 64
 
 
 def substring_matches(texts: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Repeat each row of ``texts`` for every distinct ``keyword`` that occurs in its ``text``.
+    """Repeat each row of ``texts`` for every ``keyword`` that occurs in its ``text``. Both must be distinct.
 
     Each position of a text looks up the lengths of the keywords that begin as it does, and the
     pieces of those lengths are then joined to the keywords. Both steps are equi-joins, so the
-    work for a text depends on its length and not on how many keywords there are.
+    work for a text depends on its length and not on how many keywords there are. If the keywords
+    are too many to broadcast, pieces are shuffled as two hashes, and only the matches meet their text.
     """
-    text, start, room = F.col("text"), F.col("start"), F.col("room")
-    heads = keywords.groupBy(cut(F.col("keyword"), _HEAD).alias("head")).agg(
-        F.collect_set(F.length("keyword")).alias("lengths")
+    pieces = _possible_keywords(texts, keywords)
+    if fits_broadcast(keywords):
+        return pieces.join(F.broadcast(keywords), "keyword", "left_semi")
+    text_hash, piece_hash = F.xxhash64("text").alias("text_hash"), F.xxhash64("keyword").alias("piece_hash")
+    # Both sides come straight from a shuffle, so adaptive execution splits a piece that most texts have.
+    hashed_keywords = keywords.select("keyword", piece_hash).hint("merge")
+    matches = pieces.select(text_hash, piece_hash).join(hashed_keywords, "piece_hash")
+    found = matches.join(texts.select("*", text_hash).hint("merge"), "text_hash")
+    return found.where(F.col("text").contains(F.col("keyword"))).select("keyword", *texts.columns)
+
+
+def _possible_keywords(texts: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Each text with its distinct pieces, as ``keyword``, that have the head and the length of some keyword."""
+
+    def bucket(head: Column) -> Column:
+        return F.pmod(F.hash(head), F.lit(_HEAD_BUCKETS)).alias("bucket")
+
+    size = F.length("keyword")
+    index = keywords.groupBy(bucket(cut(F.col("keyword"), _HEAD)), size % _LENGTH_CLASSES).agg(
+        F.min(size).alias("shortest"), F.max(size).alias("longest")
     )
+    text, start, room, length = F.col("text"), F.col("start"), F.col("room"), F.col("length")
     # A keyword shorter than a full head is its own head. The empty one is sought once per text.
     head_lengths = F.sequence((start > 1).cast("int"), F.least(F.lit(_HEAD), room))
     countdown = F.sequence(F.length(text), F.least(F.length(text), F.lit(1)))
-    probes = (
+    return (
         texts.select("*", F.posexplode(countdown).alias("skipped", "room"))
         .withColumn("start", F.col("skipped") + 1)
-        .withColumn("length", F.explode(head_lengths))
-        .select(*texts.columns, start, room, F.substr(text, start, F.col("length")).alias("head"))
-    )
-    pieces = (
-        lookup(probes, heads, ["head"])
-        .withColumn("length", F.explode("lengths"))
-        .where(F.col("length") <= room)
-        .withColumn("keyword", F.substr(text, start, F.col("length")))
-        .where(F.position(F.col("keyword"), text) == start)
+        .withColumn("head_length", F.explode(head_lengths))
+        .withColumn("bucket", bucket(F.substr(text, start, F.col("head_length"))))
+        .join(F.broadcast(index), "bucket")
+        .where(F.col("shortest") <= room)
+        .withColumn("length", F.explode(F.sequence("shortest", F.least("longest", room), F.lit(_LENGTH_CLASSES))))
+        .withColumn("keyword", F.substr(text, start, length))
+        .where((F.least(length, F.lit(_HEAD)) == F.col("head_length")) & (F.position(F.col("keyword"), text) == start))
         .select(*texts.columns, "keyword")
     )
-    return lookup(pieces, keywords, ["keyword"], "left_semi")
 
 
 def first_result_pages(requests: DataFrame, deals: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:

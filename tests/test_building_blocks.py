@@ -1,6 +1,7 @@
 """The skew-safe operators against plain windows, plain joins and brute force."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 
 from offerloom.operators import neighbours
 from offerloom.operators.graphs import connected_components, page_rank
-from offerloom.operators.joins import join_in_tiles, lookup
+from offerloom.operators.joins import join_in_tiles, lookup, narrowed
 from offerloom.operators.ordered import following, in_order, lower_medians, number_rows, previous, running_total
 from offerloom.operators.ranking import top_k
 from offerloom.operators.search import substring_matches
 from offerloom.plans.common import snapshot_of
 from offerloom.plans.shoppers_sql import AUDIENCE_NEIGHBOURS
+from offerloom.session import materialize
 from offerloom.sources.inputs import read_table
 from tests.helpers import assert_same_rows, frame, physical_plan, rows_of, settings
 
@@ -144,3 +146,14 @@ def test_neighbours_are_exact_however_many_users_count_as_heavy(spark, sample, h
     events, deals = read_table(spark, sample.folder, "deal_events"), snapshot_of(spark, sample.folder)
     found = neighbours.audience_neighbours(events, deals, heavy_above=heavy_above)
     assert_same_rows(found, sample.sql(AUDIENCE_NEIGHBOURS))
+
+
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_a_few_rows_do_not_make_a_large_table_shuffle(spark, how):
+    table = materialize(spark.range(100_000).selectExpr("id", "string(id) AS name"))
+    rows = materialize(spark.range(99_999, 100_001, numPartitions=1))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20000"}):
+        found = lookup(rows, table, ["id"], how)
+        assert re.search(r"BroadcastHashJoin .* LeftSemi.*\n(.*Filter.*\n)?.*FileScan", physical_plan(found))
+        assert_same_rows(found, rows_of(rows.join(table, "id", how)))
+        assert narrowed(table, rows, ["id"]).collect() == [(99_999, "99999")]
