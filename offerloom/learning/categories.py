@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offerloom.functions.text import word_set
-from offerloom.learning.training import fit_and_save, term_counter
+from offerloom.functions.text import or_empty, word_set
+from offerloom.learning.training import NothingToLearn
+from offerloom.operators.joins import lookup
 from offerloom.operators.ranking import top_k
+from offerloom.session import materialize
+from offerloom.sources.tables import Table
 
-# Categories are named by common words, so the model's size need not grow with the catalogue.
-VOCABULARY = 8_192
+# Every word is credited with this many names of no category, so that one wrongly filed name convinces little.
+DOUBT = 1
 
 
 def labelled_names(deals: DataFrame) -> DataFrame:
@@ -27,34 +27,41 @@ def labelled_names(deals: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """A multinomial logistic regression over the words of a name."""
+    """A noisy-OR classifier: each word of a name gives away a category as often as it has been seen with it.
 
-    classifier: PipelineModel
+    The ``votes`` of the words are a table and are joined, so the vocabulary may be as large as the catalogue.
+    """
+
+    votes: DataFrame
 
     @classmethod
     def train(cls, names: DataFrame, folder: str) -> CategoryModel:
         """Learn from :func:`labelled_names`, and save to ``folder``."""
-        labels = StringIndexer(inputCol="label", outputCol="label_no").fit(names)
-        examples = labels.transform(_with_words(names, "product_name"))
-        stages = [
-            term_counter(examples, "words", VOCABULARY),
-            # Unscaled features hold rare words back, so that wrongly filed names are not learnt by heart.
-            LogisticRegression(
-                labelCol="label_no", family="multinomial", regParam=1e-4, standardization=False, maxIter=40
-            ),
-            IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
-        ]
-        return cls(fit_and_save(stages, examples, folder))
+        if names.isEmpty():
+            raise NothingToLearn(f"there are no examples for the model at {folder}")
+        counts = names.select("label", _each_word("product_name")).groupBy("word", "label").count()
+        # By now even the commonest word has only one row per category.
+        chance = F.col("count") / (F.sum("count").over(Window.partitionBy("word")) + DOUBT)
+        # Whole numbers add up to the same in any order.
+        weighted = counts.withColumn("weight", (-1e9 * F.log1p(-chance)).cast("long"))
+        votes = weighted.groupBy("word").agg(F.collect_list(F.struct("label", "weight")).alias("votes"))
+        return cls(Table(names.sparkSession, f"{folder}/votes").replace(votes).read())
 
     @classmethod
-    def load(cls, folder: str) -> CategoryModel:
+    def load(cls, spark: SparkSession, folder: str) -> CategoryModel:
         """The model that :meth:`train` saved to ``folder``."""
-        return cls(PipelineModel.load(folder))
+        return cls(Table(spark, f"{folder}/votes").read())
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the category ``predicted`` from the text in the column ``name``."""
-        return self.classifier.transform(_with_words(rows, name)).select(*rows.columns, "predicted")
+        """Add the category ``predicted`` from the text in the column ``name``. Equal texts are judged once."""
+        keyed = rows.withColumn("_text", or_empty(F.col(name)))
+        words = materialize(keyed.select("_text").distinct()).select("_text", _each_word("_text"))
+        tallies = lookup(words, self.votes, ["word"]).select("_text", F.inline("votes")).groupBy("_text", "label")
+        winners = top_k(tallies.agg(F.sum("weight").alias("weight")), ["_text"], [F.desc("weight"), "label"], 1)
+        predictions = winners.select("_text", F.col("label").alias("predicted"))
+        return lookup(keyed, predictions, ["_text"]).select(*rows.columns, "predicted")
 
 
-def _with_words(rows: DataFrame, name: str) -> DataFrame:
-    return rows.withColumn("words", word_set(F.col(name)))
+def _each_word(name: str) -> Column:
+    """Every name also has the empty word, which votes for the commonest category where no other is known."""
+    return F.explode(F.array_append(word_set(F.col(name)), "")).alias("word")

@@ -7,18 +7,17 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.text import word_set
-from offerloom.learning.training import fit_and_save, term_counter
+from offerloom.learning.training import fit_and_save, term_hasher
 from offerloom.operators.catalog import current_deals, listed, priced
 from offerloom.operators.joins import lookup
 from offerloom.operators.ordered import lower_medians
 from offerloom.session import materialize
-from offerloom.sources.tables import Table
 
-COMMON_TERMS = 512
+RIDGE = 1.0  # a term is held back as if so many listings had shown that it makes no difference
 MISREAD_FACTOR = 100.0  # a price this far off its category has lost a separator or is a glued range
 _LOG_PRICE_LIMIT = 700.0  # beyond this, the price would not be a finite number above zero
 
@@ -32,50 +31,27 @@ def usual_prices(deals: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class PriceModel:
-    """A ridge regression of the log price on common terms, corrected by what rarer words have shown.
-
-    Kind, size and brand are common terms. The words that identify one product are as many as the
-    products, so their corrections are a table. The fewer listings have a word, the more it counts.
-    """
+    """One sparse ridge regression of the log price on all words of the name, the category and the retailer."""
 
     regression: PipelineModel
-    corrections: DataFrame
 
     @classmethod
     def train(cls, listings: DataFrame, folder: str) -> PriceModel:
         """Learn from :func:`usual_prices`, and save to ``folder``."""
         examples = materialize(_with_terms(_with_robust_label(listings)))
-        stages = [
-            term_counter(examples, "terms", COMMON_TERMS),
-            LinearRegression(regParam=0.001, standardization=False, solver="normal"),
-        ]
-        regression = fit_and_save(stages, examples, f"{folder}/regression")
-        residuals = regression.transform(examples).select(
-            F.explode("terms").alias("term"), (F.col("label") - F.col("prediction")).alias("residual")
-        )
-        corrections = residuals.groupBy("term").agg(
-            F.avg("residual").alias("correction"), F.pow(F.count("*"), -2).alias("weight")
-        )
-        return cls(regression, Table(listings.sparkSession, f"{folder}/corrections").replace(corrections).read())
+        regression = LinearRegression(regParam=RIDGE / max(examples.count(), 1), standardization=False, solver="l-bfgs")
+        return cls(fit_and_save([term_hasher(examples, "terms"), regression], examples, folder))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> PriceModel:
+    def load(cls, folder: str) -> PriceModel:
         """The model that :meth:`train` saved to ``folder``."""
-        return cls(PipelineModel.load(f"{folder}/regression"), Table(spark, f"{folder}/corrections").read())
+        return cls(PipelineModel.load(folder))
 
     def predict(self, listings: DataFrame) -> DataFrame:
-        """Add ``predicted_price`` to distinct rows with a ``product_name``, ``category`` and ``retailer``."""
-        terms = self.regression.transform(_with_terms(listings)).withColumn("term", F.explode("terms"))
-        correction = F.zeroifnull(F.sum(F.col("correction") * F.col("weight")) / F.sum("weight"))
-        log_price = F.greatest(
-            F.least(F.col("prediction") + correction, F.lit(_LOG_PRICE_LIMIT)), F.lit(-_LOG_PRICE_LIMIT)
-        )
-        corrected = lookup(terms.select(*listings.columns, "prediction", "term"), self.corrections, ["term"], "left")
-        return (
-            corrected.groupBy(*listings.columns, "prediction")
-            .agg(F.exp(log_price).alias("predicted_price"))
-            .drop("prediction")
-        )
+        """Add ``predicted_price`` to rows with a ``product_name``, ``category`` and ``retailer``."""
+        log_price = F.greatest(F.least("prediction", F.lit(_LOG_PRICE_LIMIT)), F.lit(-_LOG_PRICE_LIMIT))
+        predicted = self.regression.transform(_with_terms(listings))
+        return predicted.select(*listings.columns, F.exp(log_price).alias("predicted_price"))
 
 
 def error_report(predicted: DataFrame, training: DataFrame) -> DataFrame:

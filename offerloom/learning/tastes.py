@@ -10,26 +10,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
-from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.functions.times import DAY, elapsed
+from offerloom.learning.factors import RANK, factorize
 from offerloom.learning.training import NothingToLearn
 from offerloom.operators.browsing import MAX_CATEGORIES, of_known_shoppers, weighted_events
 from offerloom.operators.catalog import listed
 from offerloom.operators.joins import lookup
-from offerloom.operators.ordered import in_order, number_rows, running_total
+from offerloom.operators.ordered import number_rows
 from offerloom.operators.ranking import top_k
 from offerloom.operators.recommend import LIST_LENGTH
-from offerloom.session import collect_at_most, materialize, shuffle_partitions, tasks_for
+from offerloom.session import collect_at_most, materialize, shuffle_partitions
 from offerloom.sources.tables import Table
 
-RANK = 8
 HALF_LIFE = 14 * DAY  # of a visit's part in a listing's popularity
 BORROWED_VISITS = 12  # the factorisation has as much say in a taste as this many visits of the user's own
-# ALS solves each factor within one task, so a user or listing with more visits is split over several factors.
-VISITS_PER_FACTOR = 10_000
 
 _PAIR = ["user_no", "listing_no"]
 _LEAST_PREFERENCE = 0.001
@@ -48,7 +45,8 @@ class TasteModel:
     users: DataFrame
     listings: DataFrame  # numbered from the largest audience down, and placed by share within their category
     visits: DataFrame
-    tastes: DataFrame
+    user_factors: DataFrame
+    categories: DataFrame
 
     @classmethod
     def train(cls, history: DataFrame, now: Column, folder: str) -> TasteModel:
@@ -66,14 +64,14 @@ class TasteModel:
         )
         if pairs.isEmpty():
             raise NothingToLearn("no signed-in user has visited a listing")
-        activity = pairs.groupBy("user_id").agg(F.count("*").alias("activity"))
-        users = saved("users", _numbered(activity, "user", ["user_id"], "activity"))
+        users = saved("users", number_rows(pairs.select("user_id").distinct(), [], ["user_id"], "user_no"))
         listings = saved("listings", _ranked_listings(pairs))
         numbered = lookup(lookup(pairs.drop("category"), users, ["user_id"]), listings, ["product_url"])
-        visits = saved("visits", numbered.select(*_PAIR, "category", "strength", *map(_factor_id, ("user", "listing"))))
-        factors = _factorize(visits)
-        factors.save(f"{folder}/factors")
-        return cls(users, listings, visits, saved("tastes", _tastes(factors, users, listings, visits)))
+        visits = saved("visits", numbered.select(*_PAIR, "category", "strength"))
+        user_factors, listing_factors = factorize(visits, *_PAIR)
+        categories = saved("categories", _category_factors(listings.join(listing_factors, "listing_no")))
+        collect_at_most(categories.select("category"), MAX_CATEGORIES, "categories")
+        return cls(users, listings, visits, saved("user_factors", user_factors), categories)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TasteModel:
@@ -82,7 +80,7 @@ class TasteModel:
 
     def recommend(self, k: int = LIST_LENGTH) -> DataFrame:
         """Each user's ``k`` likeliest listings among those they have not visited, with a ``score``."""
-        places = _leading_places(self.tastes, F.col("visited") + k)
+        places = _leading_places(self._promising_tastes(k), F.col("visited") + k)
         contenders = lookup(
             places, self.listings.select("category", "place", "listing_no", "share"), ["category", "place"]
         )
@@ -112,6 +110,52 @@ class TasteModel:
             .withColumns({f"{name}_hit_rate": F.try_divide(f"{name}_hits", "test_users") for name in rivals})
         )
 
+    def _promising_tastes(self, k: int) -> DataFrame:
+        """Each user's ``taste`` for the categories that can reach their list, and how much of each they ``visited``.
+
+        No listing scores more than the taste times its category's best share, and in a category
+        that the user never visited, one scores just that. The k-th best of these sets a floor.
+        """
+
+        def expected(category: Column) -> Column:
+            preference = sum(F.col("features")[axis] * category["centre"][axis] for axis in range(RANK))
+            return category["popularity"] * F.greatest(preference, F.lit(_LEAST_PREFERENCE))
+
+        def judged(category: Column) -> Column:
+            visited = F.zeroifnull(F.col("own")[category["category"]])
+            borrowed = BORROWED_VISITS * F.zeroifnull(F.try_divide(expected(category), "all_expected"))
+            taste = (visited + borrowed) / (F.col("all_visited") + BORROWED_VISITS)
+            bound = (taste * category["best_share"]).alias("bound")
+            name = category["category"].alias("category")
+            return F.struct(bound, name, taste.alias("taste"), visited.alias("visited"))
+
+        own = (
+            self.visits.groupBy("user_no", "category")
+            .count()
+            .groupBy("user_no")
+            .agg(
+                F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("own"),
+                F.sum("count").alias("all_visited"),
+            )
+        )
+        all_expected = F.aggregate("categories", F.lit(0.0), lambda total, category: total + expected(category))
+        unvisited = F.slice(F.sort_array(F.filter("tastes", lambda each: each["visited"] == 0), asc=False), 1, k)
+        return (
+            self.user_factors.join(own, "user_no")
+            .withColumn("categories", self.categories.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar())
+            # The explode keeps the planner from copying this sum into the loop over the categories.
+            .withColumn("all_expected", F.explode(F.array(all_expected)))
+            .withColumn("tastes", F.transform("categories", judged))
+            .withColumn("unvisited", unvisited)
+            .select(
+                "user_no",
+                F.zeroifnull(F.get("unvisited", k - 1)["bound"]).alias("floor"),
+                F.inline(F.concat(F.filter("tastes", lambda each: each["visited"] > 0), "unvisited")),
+            )
+            .where(F.col("bound") >= F.col("floor"))
+            .drop("bound", "floor")
+        )
+
     def _named(self, lists: DataFrame, *columns: str) -> DataFrame:
         named = lookup(
             lists.join(self.users, "user_no"), self.listings.select("listing_no", "product_url"), ["listing_no"]
@@ -125,64 +169,18 @@ def _ranked_listings(pairs: DataFrame) -> DataFrame:
         F.sum("freshness").alias("popularity"),
         F.coalesce(F.mode("category", deterministic=True), F.lit("")).alias("category"),
     )
-    numbered = _numbered(listings, "listing", [F.desc("audience"), "product_url"], "audience")
+    numbered = number_rows(listings, [], [F.desc("audience"), "product_url"], "listing_no")
     placed = number_rows(numbered, ["category"], [F.desc("popularity"), "listing_no"], "place")
     totals = materialize(numbered.groupBy("category").agg(F.sum("popularity").alias("total")))
     return lookup(placed, totals, ["category"]).withColumn("share", F.zeroifnull(F.try_divide("popularity", "total")))
 
 
-def _numbered(rows: DataFrame, side: str, order: list[Column | str], visits: str) -> DataFrame:
-    """Number the users or the listings from 1, and give each a range of factor ids that fits its ``visits``."""
-    needed, last = F.ceil(F.col(visits) / VISITS_PER_FACTOR), F.col("last")
-    counted = in_order(rows, [], order).scan(number=running_total(F.lit(1)), last=running_total(needed)).rows
-    factor_ids = F.struct((last - needed + 1).alias("first"), last)
-    return counted.select(*rows.columns, F.col("number").alias(f"{side}_no"), factor_ids.alias(f"{side}_factors"))
-
-
-def _factor_id(side: str) -> Column:
-    """Which of the factors of its user, or of its listing, a visit goes to."""
-    first, last = F.col(f"{side}_factors.first"), F.col(f"{side}_factors.last")
-    return (first + F.pmod(F.hash(*_PAIR), last - first + 1)).alias(f"{side}_factor")
-
-
-def _mean_factors(owners: DataFrame, side: str, factors: DataFrame) -> DataFrame:
-    """Add to each user or listing the mean of its factors as ``features``."""
-    ids = F.sequence(f"{side}_factors.first", f"{side}_factors.last")
-    mean = F.array(*(F.avg(F.col("features")[axis]) for axis in range(RANK)))
-    owned = owners.withColumn("id", F.explode(ids)).hint("merge").join(factors, "id")
-    return owned.groupBy(*owners.columns).agg(mean.alias("features"))
-
-
-def _factorize(visits: DataFrame) -> ALSModel:
-    als = ALS(rank=RANK, maxIter=6, regParam=0.1, alpha=5.0, implicitPrefs=True, seed=0)
-    als.setParams(userCol="user_factor", itemCol="listing_factor", ratingCol="strength")
-    return als.setNumBlocks(tasks_for(visits)).fit(visits)
-
-
-def _tastes(factors: ALSModel, users: DataFrame, listings: DataFrame, visits: DataFrame) -> DataFrame:
-    """Every user's ``taste`` for every category, and how many of its listings they have ``visited``."""
+def _category_factors(listings: DataFrame) -> DataFrame:
+    """Each category's ``popularity``, the ``best_share`` in it, and the ``centre`` of its listings' features."""
     centre = F.array(*(F.sum(F.col("share") * F.col("features")[axis]) for axis in range(RANK)))
-    categories = materialize(
-        _mean_factors(listings, "listing", factors.itemFactors)
-        .groupBy("category")
-        .agg(F.sum("popularity").alias("popularity"), centre.alias("centre"))
-    )
-    collect_at_most(categories.select("category"), MAX_CATEGORIES, "categories")
-    all_categories = categories.agg(F.collect_list(F.struct(*categories.columns))).scalar()
-
-    preference = sum(F.col("features")[axis] * F.col("centre")[axis] for axis in range(RANK))
-    profiles = _mean_factors(users, "user", factors.userFactors)
-    expected = profiles.select("*", F.inline(all_categories)).select(
-        "user_no",
-        "category",
-        (F.col("popularity") * F.greatest(preference, F.lit(_LEAST_PREFERENCE))).alias("expected"),
+    return listings.groupBy("category").agg(
+        F.sum("popularity").alias("popularity"), F.max("share").alias("best_share"), centre.alias("centre")
     )
-    own = visits.groupBy("user_no", "category").agg(F.count("*").alias("visited"))
-    user = Window.partitionBy("user_no")
-    borrowed = BORROWED_VISITS * F.col("expected") / F.sum("expected").over(user)
-    taste = (F.col("visited") + borrowed) / (F.sum("visited").over(user) + BORROWED_VISITS)
-    both = expected.join(own, ["user_no", "category"], "left").fillna({"visited": 0})
-    return both.select("user_no", "category", "visited", taste.alias("taste"))
 
 
 def _leading_places(rows: DataFrame, depth: Column) -> DataFrame:

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from offerloom.learning import tastes
+from offerloom.learning import factors, matching
 from offerloom.learning.categories import CategoryModel
 from offerloom.learning.clicks import ClickModel, ModelRegistry
 from offerloom.learning.fair_prices import PriceModel
@@ -84,18 +84,16 @@ def test_users_who_have_seen_nearly_everything_get_the_rest(spark, awkward, tmp_
     assert_same_rows(TasteModel.load(spark, saved_model(tmp_path)).recommend(), rows_of(lists))
 
 
-def test_busy_users_and_listings_are_split_over_factors_without_losing_a_visit(spark, awkward, tmp_path, monkeypatch):
-    monkeypatch.setattr(tastes, "VISITS_PER_FACTOR", 3)
-    lists = models.learned_recommend(spark, awkward.folder, tmp_path)
-    past = visits_of(awkward).query("is_past")
-    assert_full_lists_of_unseen_listings(lists.toArrow().to_pandas(), past)
-
-    visits = table(rows_of(TasteModel.load(spark, saved_model(tmp_path)).visits))
-    assert len(visits) == len(past)
-    for side in ("user", "listing"):
-        by_factor = visits.groupby(f"{side}_factor")[f"{side}_no"]
-        assert by_factor.nunique().max() == 1
-        assert by_factor.size().max() < visits[f"{side}_no"].value_counts().max()
+def test_factors_solve_the_least_squares_problem_of_even_the_busiest_listing(spark, as_if_large):
+    strengths = np.random.default_rng(0).random((60, 12)) * (np.random.default_rng(1).random((60, 12)) < 0.3)
+    strengths[:, 0] = 1.0
+    visits = [(int(user), int(listing), strengths[user, listing]) for user, listing in np.argwhere(strengths)]
+    solved = factors.factorize(frame(spark, visits, "user int, listing int, strength double"), "user", "listing", 1)
+    users, listings = (np.array([row.features for row in sorted(side.collect())]) for side in solved)
+    for found, strength in zip(listings, strengths.T):
+        weighted = users.T * (1 + factors.CONFIDENCE * strength)
+        ridge = factors.RIDGE * np.count_nonzero(strength) * np.eye(factors.RANK)
+        np.testing.assert_allclose(found, np.linalg.solve(weighted @ users + ridge, weighted @ (strength > 0)))
 
 
 def test_click_probabilities_rank_well_and_are_calibrated(spark, large_sample, tmp_path):
@@ -183,7 +181,28 @@ def test_categories_of_unseen_names(spark, large_sample, tmp_path):
     assert len(deals) == len(large_sample.rows("deals"))
     assert all((deal["category"] is None) == (deal["item"] is None) for deal in deals)
     odd_names = frame(spark, [("",), ("🔥",), ("unheard of",)], "name string")
-    assert all(row.predicted for row in CategoryModel.load(saved_model(tmp_path)).predict(odd_names, "name").collect())
+    assert all(
+        row.predicted for row in CategoryModel.load(spark, saved_model(tmp_path)).predict(odd_names, "name").collect()
+    )
+
+
+def test_every_telling_word_counts_however_large_the_vocabulary(spark, tmp_path):
+    # The names are made up for the test: one of 25,000 words tells the category, and the rest is noise.
+    names = spark.range(100_000).selectExpr(
+        "id",
+        "concat('w', id % 25000, ' brand', pmod(hash(id), 50), ' new') AS product_name",
+        "string(id % 25000 % 7) AS label",
+    )
+    predicted = CategoryModel.train(names.where("id < 75000"), str(tmp_path)).predict(
+        names.where("id >= 75000"), "product_name"
+    )
+    assert predicted.where("predicted = label").count() >= 0.99 * 25_000
+
+
+def test_names_without_codes_are_compared_although_a_stranger_sorts_between_them(spark):
+    keys = ["a fryer zumbo", "b fryer toy zumbo", "c fryer zumbo", "fryer other"]
+    pairs = matching.candidate_pairs(frame(spark, list(zip(keys)), "key string")).select("key", "other_key").collect()
+    assert (keys[2], keys[0]) in pairs
 
 
 def test_fair_prices_beat_the_category_median(spark, large_sample, tmp_path):
@@ -204,7 +223,7 @@ def test_fair_prices_beat_the_category_median(spark, large_sample, tmp_path):
     )
 
     nameless = frame(spark, [{}], "product_name string, category string, retailer string")
-    assert PriceModel.load(spark, saved_model(tmp_path)).predict(nameless).first().predicted_price > 0
+    assert PriceModel.load(saved_model(tmp_path)).predict(nameless).first().predicted_price > 0
 
 
 def test_segments_are_compact_and_distances_are_to_their_true_means(spark, sample, tmp_path):
