@@ -19,6 +19,12 @@ def row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(F.lit(0), *exact)
 
 
+def rows_digest(*columns: Column | str) -> Column:
+    """An aggregate that names a set of rows by these columns, in whatever order the rows come."""
+    total = F.sum(F.xxhash64(*columns).cast("decimal(28, 0)"))
+    return stable_id("rows", F.count("*"), total)
+
+
 def place_in_task(increasing_id: Column) -> Column:
     """The number, from 0, that a row with this ``monotonically_increasing_id`` had within its task."""
     return increasing_id % 2**33

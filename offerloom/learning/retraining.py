@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, time, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.times import DAY, shifted, utc_day
+from offerloom.functions.times import DAY, shifted
 from offerloom.learning.clicks import DEAL_FEATURES, ModelRegistry, view_examples
 from offerloom.learning.reports import measure_quality
 from offerloom.operators.browsing import with_deal
@@ -30,12 +30,14 @@ def feedback_examples(recommendations: DataFrame, events: DataFrame, deals: Data
     return with_deal(outcomes, deals, *DEAL_FEATURES)
 
 
-def weekly_clocks(feedback: DataFrame, weeks: int) -> list[datetime]:
-    """Midnights a week apart, up to the day on which the feedback ends. A stray date does not move that end."""
-    last_day = feedback.agg(F.percentile_approx(utc_day(F.col("known_at")), 0.999)).first()[0]
-    if last_day is None:
-        return []
-    return [datetime.combine(last_day, time(tzinfo=UTC)) - timedelta(weeks=ago) for ago in reversed(range(weeks))]
+def weekly_clocks(feedback: DataFrame, weeks: int, last: datetime | None = None) -> list[datetime]:
+    """Instants a week apart that end at ``last``, by default when the newest feedback became known."""
+    if last is None:
+        micros = feedback.agg(F.max(F.unix_micros("known_at"))).first()[0]
+        if micros is None:
+            return []
+        last = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)
+    return [last - timedelta(weeks=ago) for ago in reversed(range(weeks))]
 
 
 class Retrainer:

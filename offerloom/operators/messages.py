@@ -12,7 +12,6 @@ from offerloom.functions.payloads import parse_document
 from offerloom.functions.text import utf8_text
 from offerloom.operators.joins import lookup
 from offerloom.operators.ordered import in_order, number_rows, previous
-from offerloom.operators.ranking import latest
 from offerloom.schemas import LOG_POSITION, MESSAGE, RECORD_KEY
 
 CONTENT = ("user_id", "item", "retailer", "price", "discount", "url", "original_timestamp")
@@ -89,19 +88,23 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     )
 
 
-def merge_changes(messages: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per deal, the ``action`` that storing its messages amounts to, with the price before and after.
+def winning_messages(messages: DataFrame) -> DataFrame:
+    """Each deal's message that is latest in the log, with the deal's ``message_count``."""
+    newest = F.max(F.struct(*LOG_POSITION, *CONTENT, "processed_timestamp")).alias("newest")
+    deals = messages.groupBy("deal_id").agg(newest, F.count_distinct(*RECORD_KEY).alias("message_count"))
+    return deals.select("deal_id", "newest.*", "message_count")
+
+
+def merge_changes(winners: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per deal, the ``action`` that storing its :func:`winning_messages` amounts to, with the price before and after.
 
     A message that a stored row already outranks leaves that row ``unchanged``.
     """
-    counts = messages.groupBy("deal_id").agg(F.count_distinct(*RECORD_KEY).alias("message_count"))
     before = stored.select("deal_id", F.struct(*CONTENT).alias("old"), F.struct(*LOG_POSITION).alias("old_position"))
     has_effect = (F.struct(*CONTENT) != F.col("old")) & (F.struct(*LOG_POSITION) > F.col("old_position"))
     action = F.when(F.col("old").isNull(), "inserted").when(has_effect, "updated").otherwise("unchanged")
     return (
-        latest(messages, ["deal_id"], LOG_POSITION)
-        .join(counts, "deal_id")
-        .join(before, "deal_id", "left")
+        winners.join(before, "deal_id", "left")
         .withColumns({"action": action, "old_price": F.col("old.price"), "new_price": F.col("price")})
         .select("deal_id", "action", "old_price", "new_price", "message_count")
     )

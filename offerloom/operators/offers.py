@@ -63,8 +63,13 @@ def to_messages(offers: DataFrame) -> DataFrame:
 
 def to_snapshot(offers: DataFrame, currency: str = DEFAULT_CURRENCY, category: str = DEFAULT_CATEGORY) -> DataFrame:
     """Offers with amounts, ``deal_id`` and ``scraped_at`` as the ten fields of a snapshot."""
+    return offers.select(snapshot_deal(currency, category).alias("deal")).select("deal.*")
+
+
+def snapshot_deal(currency: str = DEFAULT_CURRENCY, category: str = DEFAULT_CATEGORY) -> Column:
+    """The fields of :func:`to_snapshot` as one struct."""
     message = _message_fields()
-    return offers.select(
+    return F.struct(
         F.col("deal_id").alias("id"),
         F.coalesce("retailer", F.lit(UNKNOWN_RETAILER)).alias("retailer"),
         message["item"].alias("product_name"),

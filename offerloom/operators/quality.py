@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.ids import user_token
@@ -11,6 +11,7 @@ from offerloom.functions.text import is_blank, or_empty
 from offerloom.functions.times import MINUTE, elapsed, interval_start, parse_iso_time, utc_day
 from offerloom.operators.joins import lookup
 from offerloom.operators.ordered import lower_medians
+from offerloom.operators.ranking import latest
 from offerloom.schemas import DEFAULT_USER, NOT_AVAILABLE, UNKNOWN_PRODUCT, UNKNOWN_RETAILER
 
 FILL_VALUES = {
@@ -35,21 +36,40 @@ def with_event_time(deals: DataFrame) -> DataFrame:
     )
 
 
-def split_clean(deals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The deals with a usable price, their missing texts filled; and the others with a ``reason``."""
+def with_gaps_filled(deals: DataFrame) -> DataFrame:
+    """Fill the missing texts and count them in ``filled_fields``. ``reason`` is set if the price is unusable."""
     price = F.col("price")
     filled = {name: F.when(is_blank(F.col(name)), value).otherwise(F.col(name)) for name, value in FILL_VALUES.items()}
-    filled_fields = sum(is_blank(F.col(name)).cast("int") for name in FILL_VALUES)
-    clean = deals.where(price > 0).withColumns(
-        {**filled, "filled_fields": filled_fields, "pct": stated_percent(F.col("discount"))}
+    return deals.withColumns(
+        {
+            **filled,
+            "filled_fields": sum(is_blank(F.col(name)).cast("int") for name in FILL_VALUES),
+            "pct": stated_percent(F.col("discount")),
+            "reason": _price_fault(price),
+        }
     )
-    reason = F.when(price == 0, "zero_price").when(price < 0, "negative_price").otherwise("no_price")
-    return clean, deals.where(price.isNull() | (price <= 0)).withColumn("reason", reason)
+
+
+def split_clean(deals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The deals with a usable price, their missing texts filled; and the others with a ``reason``."""
+    price = F.col("price")
+    rejected = deals.where(price.isNull() | (price <= 0)).withColumn("reason", _price_fault(price))
+    return with_gaps_filled(deals.where(price > 0)).drop("reason"), rejected
+
+
+def _price_fault(price: Column) -> Column:
+    return F.when(price == 0, "zero_price").when(price < 0, "negative_price").when(price.isNull(), "no_price")
 
 
 def pseudonymized(rows: DataFrame, salt: str) -> DataFrame:
-    """The rows without personal data, and with a token in place of ``user_id``."""
-    return rows.drop(*PERSONAL_COLUMNS).withColumn("user_id", user_token(F.col("user_id"), salt))
+    """The rows without personal data, and with a token for ``user_id``, also in ids of the form ``user:deal``."""
+    user, token = F.col("user_id"), user_token(F.col("user_id"), salt)
+    replaced = {"user_id": token}
+    if "recommendation_id" in rows.columns:
+        old_id = F.col("recommendation_id")
+        new_id = F.when(old_id.startswith(F.concat(user, F.lit(":"))), F.overlay(old_id, token, 1, F.length(user)))
+        replaced["recommendation_id"] = new_id.otherwise(old_id)
+    return rows.drop(*PERSONAL_COLUMNS).withColumns(replaced)
 
 
 def reconcile(snapshot: DataFrame, deals: DataFrame) -> DataFrame:
@@ -78,6 +98,23 @@ def reconcile(snapshot: DataFrame, deals: DataFrame) -> DataFrame:
     )
 
 
+def recovered_deals(loaded: DataFrame, elements: DataFrame, clock: Column) -> DataFrame:
+    """One row in the store's form per id among ``loaded`` snapshot rows and the ``elements`` of snapshot files.
+
+    A loaded row wins, and otherwise the element that was written last. Snapshots name no user.
+    """
+    candidates = loaded.withColumn("is_loaded", F.lit(True)).unionByName(elements, allowMissingColumns=True)
+    winners = latest(candidates.dropna(subset="id"), ["id"], ["is_loaded", "written_at", "file_path", "position"])
+    return winners.select(
+        F.col("id").alias("deal_id"),
+        F.lit(DEFAULT_USER).alias("user_id"),
+        *(F.col(theirs).alias(name) for name, theirs in _SHARED_FIELDS.items()),
+        F.regexp_replace("discount_percentage", r"\A[0-9]{1,3}\z", "$0%").alias("discount"),
+        F.col("scraped_at").alias("original_timestamp"),
+        clock.alias("processed_timestamp"),
+    )
+
+
 def false_discount_claims(snapshot: DataFrame, tolerance: int = 1) -> DataFrame:
     """The deals whose stated discount is more than ``tolerance`` points off what their prices give."""
     price, old_price = F.col("price"), F.col("original_price")

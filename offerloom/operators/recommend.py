@@ -226,13 +226,24 @@ def refreshed_rows(stored: DataFrame, fresh: DataFrame, time: Column) -> DataFra
     return known.where(state != F.col("old")).drop("old").unionByName(added)
 
 
+def newest_per_pair(recommendations: DataFrame) -> DataFrame:
+    """The newest recommendation of each deal to each user."""
+    pair = ["user_id", "deal_id"]
+    return latest(recommendations.dropna(subset=pair), pair, ["recommendation_timestamp", "recommendation_id"])
+
+
+def with_deal_details(recommendations: DataFrame, deals: DataFrame) -> DataFrame:
+    """Add what the stored ``deals`` say now about each recommended one, and whether it was found there."""
+    details = ["item", "retailer", "price", "discount", "url"]
+    stored = deals.select("deal_id", F.lit(True).alias("deal_found"), *details)
+    found = lookup(recommendations, stored, ["deal_id"], "left")
+    others = recommendations.drop("user_id", "deal_id").columns
+    return found.fillna({"deal_found": False}).select("user_id", "deal_id", *others, "deal_found", *details)
+
+
 def serving_lists(recommendations: DataFrame, deals: DataFrame) -> DataFrame:
     """Each user's stored recommendations, the newest per deal, best first and with the deal's details."""
-    details = ["item", "retailer", "price", "discount", "url"]
-    pair = ["user_id", "deal_id"]
-    newest = latest(recommendations.dropna(subset=pair), pair, ["recommendation_timestamp", "recommendation_id"])
-    ranked = number_rows(newest, ["user_id"], [F.desc("recommendation_score"), "deal_id"], "rank_no")
-    found = lookup(ranked, deals.select("deal_id", F.lit(True).alias("deal_found"), *details), ["deal_id"], "left")
-    return found.fillna({"deal_found": False}).select(
-        *pair, "rank_no", "recommendation_id", "recommendation_score", "deal_found", *details
-    )
+    best_first = [F.desc("recommendation_score"), "deal_id"]
+    ranked = number_rows(newest_per_pair(recommendations), ["user_id"], best_first, "rank_no")
+    listed = ranked.select("user_id", "deal_id", "rank_no", "recommendation_id", "recommendation_score")
+    return with_deal_details(listed, deals)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -94,17 +97,30 @@ def button_feeds(feed: DataFrame, profiles: DataFrame, match_profile_name: bool
     return number_rows(shown, ["button_label"], SCRAPE_ORDER, "feed_no")
 
 
-def retailer_options(deals: DataFrame) -> DataFrame:
-    """The retailer filter's entries in the order first seen, with their numbers of deals."""
-    return _options(deals, "retailer")
+def search_results(deals: DataFrame, searches: Sequence[Search]) -> DataFrame:
+    """The cards of each search, under its ``search_no`` from 1. What no search wants is left out at the scan."""
+    cards = with_cards(deals).where(reduce(or_, (search.matches() for search in searches)))
+    numbers = F.array(*(F.when(search.matches(), number) for number, search in enumerate(searches, 1)))
+    return cards.withColumn("search_no", F.explode(F.array_compact(numbers)))
 
 
-def category_options(deals: DataFrame) -> DataFrame:
-    """The category filter's entries in the order first seen, with labels and numbers of deals."""
+def facet_counts(deals: DataFrame, *fields: str) -> DataFrame:
+    """In one pass, each ``value`` of each ``field`` with its ``deal_count`` and where it is ``first`` seen."""
+    values = deals.unpivot(list(SCRAPE_ORDER), list(fields), "field", "value").groupBy("field", "value")
+    return values.agg(F.count("*").alias("deal_count"), F.min(F.struct(*SCRAPE_ORDER)).alias("first"))
+
+
+def retailer_options(counts: DataFrame) -> DataFrame:
+    """From :func:`facet_counts`, the retailer filter's entries in the order first seen."""
+    return _options(counts, "retailer")
+
+
+def category_options(counts: DataFrame) -> DataFrame:
+    """From :func:`facet_counts`, the category filter's entries in the order first seen, with labels."""
     label = category_label(F.col("category")).alias("label")
-    return _options(deals, "category").select("option_no", "category", label, "deal_count")
+    return _options(counts, "category").select("option_no", "category", label, "deal_count")
 
 
-def _options(deals: DataFrame, field: str) -> DataFrame:
-    values = deals.groupBy(field).agg(F.count("*").alias("deal_count"), F.min(F.struct(*SCRAPE_ORDER)).alias("first"))
-    return number_rows(values, [], ["first"], "option_no").select(F.col("option_no").cast("int"), field, "deal_count")
+def _options(counts: DataFrame, field: str) -> DataFrame:
+    numbered = number_rows(counts.where(F.col("field") == field), [], ["first"], "option_no")
+    return numbered.select(F.col("option_no").cast("int"), F.col("value").alias(field), "deal_count")

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.operators.browsing import category_affinity
-from offerloom.operators.catalog import typed_deals
-from offerloom.session import new_folder
+from offerloom.operators.catalog import listing_categories, typed_deals
+from offerloom.session import materialize, new_folder
 from offerloom.sources.inputs import read_table, table_path
+from offerloom.sources.store import DealStore
 from offerloom.sources.tables import Table
 from offerloom.sources.topic import Topic, open_topic
 
@@ -30,10 +31,15 @@ def save(rows: DataFrame, folder: str, name: str, lookup_by: str | None = None)
     return Table(rows.sparkSession, f"{folder}/{name}", lookup_by=lookup_by).replace(rows).read()
 
 
-def instant(iso_time: str) -> Column:
-    """A date or time in ISO 8601 as a literal; UTC unless it names a zone."""
+def parse_instant(iso_time: str) -> datetime:
+    """A date or time in ISO 8601; UTC unless it names a zone."""
     time = datetime.fromisoformat(iso_time)
-    return F.lit(time if time.tzinfo else time.replace(tzinfo=UTC))
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
+def instant(iso_time: str) -> Column:
+    """:func:`parse_instant` as a literal."""
+    return F.lit(parse_instant(iso_time))
 
 
 def snapshot_of(spark: SparkSession, tables: str) -> DataFrame:
@@ -46,6 +52,24 @@ def affinity_of(spark: SparkSession, tables: str) -> DataFrame:
     return category_affinity(read_table(spark, tables, "deal_events"), snapshot_of(spark, tables))
 
 
+def scoring_inputs(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    """The listings' categories and the users' interests, computed once and not again for every batch."""
+    return materialize(listing_categories(snapshot_of(spark, tables))), materialize(affinity_of(spark, tables))
+
+
+def deals_of(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+    """The present deals of the live ``store``, or else the saved ones among the input tables."""
+    return live_store(spark, store).read_deals() if store else read_table(spark, tables, "deals")
+
+
+def live_store(spark: SparkSession, location: str) -> DealStore:
+    """A store that must exist, so that a mistyped location is not taken for an empty store."""
+    store = DealStore(spark, location)
+    if not store.deals.log.exists():
+        raise FileNotFoundError(f"no store at {location}")
+    return store
+
+
 def topic_of(spark: SparkSession, tables: str, location: str | None = None) -> Topic:
     """The broker or folder at ``location``, or else the saved log among the input tables."""
     return open_topic(spark, location or table_path(tables, "deal_topic"))

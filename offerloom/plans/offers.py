@@ -14,6 +14,7 @@ from offerloom.plans.common import output_folder, save
 from offerloom.schemas import MESSAGE_LIMIT
 from offerloom.sources.inputs import read_table
 from offerloom.sources.outbox import Outbox
+from offerloom.sources.run_snapshots import RunSnapshots
 from offerloom.sources.snapshots import read_snapshot_files, scan_snapshots, write_snapshot
 from offerloom.sources.topic import open_topic
 
@@ -60,10 +61,10 @@ def absolute_url(spark: SparkSession, tables: str) -> DataFrame:
     return linked.select("offer_id", "base_key", "full_url")
 
 
-def size_guard(spark: SparkSession, tables: str, output: str | None = None, *, limit: int = 1_000) -> DataFrame:
+def size_guard(spark: SparkSession, tables: str, output: str | None = None, *, limit: int = MESSAGE_LIMIT) -> DataFrame:
     """Fit offers to a channel that takes ``limit`` bytes: shorten long ones, and drop what is still too big.
 
-    Writes ``passed`` and ``rejected``. The operator's own default is the 10 MiB of the topic.
+    Writes ``passed`` and ``rejected``. The default limit is the 10 MiB of the topic.
     """
     folder = output_folder(spark, output, "size_guard")
     guarded = offers.guard_size(read_table(spark, tables, "raw_offers"), OFFER_FIELDS, limit)
@@ -116,6 +117,20 @@ def export_snapshots(
     return deals.withColumn("scraped_at", F.col("scraped_at").cast("timestamp"))
 
 
+def publish_run_snapshots(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    currency: str = offers.DEFAULT_CURRENCY,
+    category: str = offers.DEFAULT_CATEGORY,
+) -> DataFrame:
+    """Publish each run's valid offers as a JSON file of its own, and return the list by which pages find them."""
+    valid = offers.with_amounts(_valid(spark, tables)).withColumn("deal", offers.snapshot_deal(currency, category))
+    snapshots = RunSnapshots(spark, output_folder(spark, output, "publish_run_snapshots"))
+    return snapshots.publish(valid, read_table(spark, tables, "scrape_runs")).read_list()
+
+
 def run_summary_report(spark: SparkSession, tables: str) -> DataFrame:
     """Report each run's retailers in order of arrival, with their offer counts and first five offers."""
     return offers.summary_lines(_valid(spark, tables), ["offer_id"])

@@ -49,6 +49,7 @@ QUALIFY row_number() OVER (PARTITION BY offer_id ORDER BY key_rank) = 1
 
 _SIZE = "strlen(json_object('retailer', retailer, 'item', item, 'price', price, 'url', url, 'discount', discount))"
 
+# For a limit of 1,000 bytes.
 GUARDED_SIZES = f"""
 WITH measured AS (SELECT *, {_SIZE} AS bytes_before FROM raw_offers),
 shortened AS (
@@ -78,6 +79,19 @@ SELECT {_DEAL_ID} AS id, coalesce(retailer, 'Unknown') AS retailer, left(item, 2
 FROM raw_offers WHERE {_VALID}
 """
 
+RUN_SNAPSHOT_LIST = f"""
+WITH files AS (
+    SELECT run_id, max(scraped_at) AS saved_at, count(*) AS deal_count,
+        arg_min(left(item, 200), offer_id) AS first_product, arg_max(left(item, 200), offer_id) AS last_product
+    FROM raw_offers WHERE {_VALID} GROUP BY run_id),
+searched AS (
+    SELECT files.*, coalesce(user_id, 'default_user') AS user_id, coalesce(product_query, 'air fryer') AS product_query
+    FROM files LEFT JOIN scrape_runs USING (run_id))
+SELECT *, run_id || strftime(timezone('UTC', saved_at), '/all_deals_%Y%m%d_%H%M%S.json') AS file_path,
+    row_number() OVER (PARTITION BY user_id, product_query ORDER BY saved_at DESC, run_id DESC) = 1 AS is_latest
+FROM searched
+"""
+
 SUMMARY_LINES = f"""
 WITH grouped AS (
     SELECT *, CAST(row_number() OVER (shop ORDER BY offer_id) AS INTEGER) AS line_no, count(*) OVER shop AS deal_count,

@@ -9,17 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from offerloom.learning.clicks import ModelRegistry
 from offerloom.learning.retraining import Retrainer, feedback_examples, weekly_clocks
 from offerloom.operators.messages import backlog_by_partition, read_messages
-from offerloom.plans.common import snapshot_of
+from offerloom.plans.common import parse_instant, scoring_inputs, snapshot_of
 from offerloom.schemas import TABLES
 from offerloom.session import materialize
-from offerloom.sources.cassandra import cassandra_writer, create_keyspace
+from offerloom.sources.cassandra import CassandraWriter
 from offerloom.sources.inputs import read_table, stream_parquet
 from offerloom.sources.pages import load_page_folder
 from offerloom.sources.store import DealStore
-from offerloom.sources.topic import open_topic, throttled
+from offerloom.sources.topic import open_topic
+from offerloom.streaming.backlog import drain
 from offerloom.streaming.ingest import STOP, DealIngest
 from offerloom.streaming.job import DEFAULT_TRIGGER
 from offerloom.streaming.pages import PageExtraction
+from offerloom.streaming.scoring import DealConsumer
 
 logger = logging.getLogger(__name__)
 
@@ -40,21 +42,36 @@ def ingest(
     tried again at the next start. With ``cassandra_keyspace``, deals go to that keyspace's table
     ``deals``, also created if absent, and the store keeps only the rejects and the quarantine.
     """
-    write = None
-    if cassandra_keyspace:
-        create_keyspace(spark, cassandra_keyspace)
-        write = cassandra_writer(cassandra_keyspace)
+    write = CassandraWriter(spark, cassandra_keyspace).create().upsert_deals if cassandra_keyspace else None
     job = DealIngest(spark, DealStore(spark, store), checkpoint, write=write, on_failure=on_failure)
     job.retry_quarantine()
     job.run(open_topic(spark, topic).read_stream(), trigger)
 
 
+def consume(
+    spark: SparkSession,
+    tables: str,
+    topic: str,
+    store: str,
+    checkpoint: str,
+    *,
+    trigger: str = DEFAULT_TRIGGER,
+    cassandra_keyspace: str | None = None,
+) -> None:
+    """Ingest messages and recommend the good ones to their users, filling both tables of a store in one stream.
+
+    Interests are learnt from the browsing in ``tables``. With ``cassandra_keyspace``, both tables are kept there.
+    """
+    writer = CassandraWriter(spark, cassandra_keyspace) if cassandra_keyspace else None
+    job = DealConsumer(spark, DealStore(spark, store), checkpoint, *scoring_inputs(spark, tables), writer=writer)
+    job.run(open_topic(spark, topic).read_stream(), trigger)
+
+
 def catch_up(
     spark: SparkSession, topic: str, store: str, checkpoint: str, *, rows_per_batch: int | None = None
 ) -> None:
     """Work a backlog into a store in bounded batches, by default of 150 rows per partition, and stop."""
-    backlog = throttled(open_topic(spark, topic), rows_per_batch, f"{checkpoint}/segments")
-    DealIngest(spark, DealStore(spark, store), checkpoint).run(backlog.read_stream())
+    drain(DealIngest(spark, DealStore(spark, store), checkpoint), open_topic(spark, topic), rows_per_batch)
 
 
 def ingest_backlog(spark: SparkSession, topic: str, store: str) -> DataFrame:
@@ -72,17 +89,18 @@ def compact_store(spark: SparkSession, store: str) -> DataFrame:
     return opened.describe()
 
 
-def retrain(spark: SparkSession, tables: str, models: str, *, weeks: int = 1) -> DataFrame:
+def retrain(spark: SparkSession, tables: str, models: str, *, weeks: int = 1, clock: str | None = None) -> DataFrame:
     """Let a click model trained on the latest feedback challenge the one in service, and list all trials.
 
     ``models`` is the folder of that name in the output of ``stream_model_scoring``. That stream
-    may be running; it takes up a winner with its next batch.
+    may be running; it takes up a winner with its next batch. The last trial uses all feedback that
+    is known at ``clock``, by default all there is.
     """
     events, deals = read_table(spark, tables, "deal_events"), snapshot_of(spark, tables)
     feedback = materialize(feedback_examples(read_table(spark, tables, "recommended_deals"), events, deals))
     retrainer = Retrainer(ModelRegistry(spark, models))
-    for clock in weekly_clocks(feedback, weeks):
-        retrainer.run_trial(feedback, events, deals, clock)
+    for moment in weekly_clocks(feedback, weeks, parse_instant(clock) if clock else None):
+        retrainer.run_trial(feedback, events, deals, moment)
     return retrainer.trials.read()
 
 

@@ -9,7 +9,17 @@ from offerloom.operators import browsing, feedback, recommend
 from offerloom.operators.joins import lookup
 from offerloom.operators.neighbours import audience_neighbours
 from offerloom.operators.recommend import LIST_LENGTH
-from offerloom.plans.common import DEFAULT_CLOCK, DEFAULT_CUT, affinity_of, instant, output_folder, save, snapshot_of
+from offerloom.plans.common import (
+    DEFAULT_CLOCK,
+    DEFAULT_CUT,
+    affinity_of,
+    deals_of,
+    instant,
+    live_store,
+    output_folder,
+    save,
+    snapshot_of,
+)
 from offerloom.session import materialize
 from offerloom.sources.inputs import read_table
 from offerloom.sources.store import recommendation_table
@@ -56,9 +66,15 @@ def recommendation_refresh(
     return table.upsert(recommend.refreshed_rows(table.read(), fresh, instant(clock))).read()
 
 
-def user_recommendations_lookup(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Build ``serving``, readable by user: everyone's stored recommendations, best first, with their deals."""
-    lists = recommend.serving_lists(read_table(spark, tables, "recommended_deals"), read_table(spark, tables, "deals"))
+def user_recommendations_lookup(
+    spark: SparkSession, tables: str, output: str | None = None, *, store: str | None = None
+) -> DataFrame:
+    """Build ``serving``, readable by user: everyone's stored recommendations, best first, with their deals.
+
+    ``store`` is the location of a live store to read instead of the two saved tables.
+    """
+    shown = live_store(spark, store).recommendations.read() if store else read_table(spark, tables, "recommended_deals")
+    lists = recommend.serving_lists(shown, deals_of(spark, tables, store))
     return save(lists, output_folder(spark, output, "user_recommendations_lookup"), "serving", lookup_by="user_id")
 
 

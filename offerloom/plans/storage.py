@@ -1,20 +1,25 @@
-"""Batch jobs over the topic and the deal store."""
+"""Batch jobs over the topic and the deal store.
+
+``store`` is the location of a live store to read instead of the saved deals among the input tables.
+"""
 
 from __future__ import annotations
 
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerloom.functions.ids import rows_digest
 from offerloom.functions.times import utc_day
 from offerloom.operators import messages, quality
 from offerloom.operators.ordered import number_rows
-from offerloom.plans.common import output_folder, save, topic_of
-from offerloom.schemas import DEFAULT_USER, RECORD_KEY
+from offerloom.plans.common import DEFAULT_CLOCK, deals_of, instant, output_folder, save, topic_of
+from offerloom.schemas import DEFAULT_USER, LOG_POSITION, RECORD_KEY
 from offerloom.session import cached, collect_at_most, materialize
 from offerloom.sources.inputs import read_table
+from offerloom.sources.snapshots import scan_snapshots
 from offerloom.sources.store import DEAL_COLUMNS, DealStore
 from offerloom.sources.tables import Table
 
@@ -61,14 +66,35 @@ def store_bootstrap(spark: SparkSession, tables: str, output: str | None = None)
 
 
 def keyed_upsert(spark: SparkSession, tables: str, output: str | None = None, *, topic: str | None = None) -> DataFrame:
-    """Backfill: merge the whole topic into the ``store`` at once, and add what changed to ``change_log``."""
+    """Backfill: merge the whole topic into the ``store`` at once, and add what changed to ``change_log``.
+
+    Only each deal's latest message is written. Both writes are named after that input and the log
+    comes second, so a retry logs each change once, and a repeat of a finished merge writes nothing.
+    """
     folder = output_folder(spark, output, "keyed_upsert")
-    store = _seeded_store(spark, tables, folder)
-    arrived = materialize(messages.read_messages(topic_of(spark, tables, topic).read()))
-    change_log = Table(spark, f"{folder}/change_log").append(messages.merge_changes(arrived, store.deals.read()))
-    store.upsert_deals(arrived)
-    store.deals.compact()
-    return change_log.read_last_write()
+    store, change_log = _seeded_store(spark, tables, folder), Table(spark, f"{folder}/change_log")
+    winners = materialize(messages.winning_messages(messages.read_messages(topic_of(spark, tables, topic).read())))
+    label = f"merge-{winners.agg(_messages_digest()).first()[0]}"
+    if change_log.has(label):
+        return messages.merge_changes(winners, store.deals.read())
+    store.upsert_deals(winners, label)
+    return change_log.append(messages.merge_changes(winners, store.deals.read_before(label)), label).read_last_write()
+
+
+def store_restore(
+    spark: SparkSession, tables: str, output: str | None = None, *, store: str | None = None, clock: str = DEFAULT_CLOCK
+) -> DataFrame:
+    """Recover lost deals: add those in the saved snapshots that the ``store`` lacks, and return the whole store.
+
+    Without ``store``, one in the output starts from the stored deals among the tables. Added rows are
+    stamped with ``clock``. Unreadable files and elements without an id are listed in ``set_aside``.
+    """
+    folder = output_folder(spark, output, "store_restore")
+    target = DealStore(spark, store).create() if store else _seeded_store(spark, tables, folder)
+    elements = materialize(scan_snapshots(read_table(spark, tables, "snapshot_files"), keep=["written_at"]))
+    save(elements.where(F.col("id").isNull()), folder, "set_aside")
+    recovered = quality.recovered_deals(read_table(spark, tables, "snapshot_deals"), elements, instant(clock))
+    return target.restore_deals(recovered)
 
 
 def store_compaction(
@@ -78,8 +104,9 @@ def store_compaction(
     store = _seeded_store(spark, tables, output_folder(spark, output, "store_compaction"))
     arrived = messages.read_messages(topic_of(spark, tables, topic).read())
     with cached(arrived.withColumn("day", utc_day(F.col("msg_time")))) as dated:
-        for day, size in sorted(collect_at_most(dated.groupBy("day").count(), MAX_LOG_DAYS, "days in the topic")):
-            store.upsert_deals(dated.where(F.col("day") == day), f"day-{day}-{size}")
+        days = collect_at_most(dated.groupBy("day").agg(_messages_digest()), MAX_LOG_DAYS, "days in the topic")
+        for day, digest in sorted(days):
+            store.upsert_deals(dated.where(F.col("day") == day), f"day-{day}-{digest}")
     return store.compact_deals()
 
 
@@ -92,34 +119,34 @@ def user_deals_lookup(
     return numbered.select("deal_id", "recency_no", *DEAL_COLUMNS[2:])
 
 
-def normalize_time(spark: SparkSession, tables: str) -> DataFrame:
+def normalize_time(spark: SparkSession, tables: str, *, store: str | None = None) -> DataFrame:
     """Turn each deal's event time text into a timestamp, falling back on the time it was stored."""
-    return quality.with_event_time(read_table(spark, tables, "deals")).select("deal_id", "event_time", "time_status")
+    return quality.with_event_time(deals_of(spark, tables, store)).select("deal_id", "event_time", "time_status")
 
 
-def clean_nulls(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def clean_nulls(spark: SparkSession, tables: str, output: str | None = None, *, store: str | None = None) -> DataFrame:
     """Ready the deals for analysis: ``clean`` has their gaps filled, ``rejected`` those without a price."""
     folder = output_folder(spark, output, "clean_nulls")
-    clean, rejected = quality.split_clean(read_table(spark, tables, "deals"))
+    clean, rejected = quality.split_clean(deals_of(spark, tables, store))
     save(rejected, folder, "rejected")
     return save(clean, folder, "clean").select(
         "deal_id", "user_id", "item", "retailer", "price", "discount", "pct", "url", "filled_fields"
     )
 
 
-def price_outliers(spark: SparkSession, tables: str) -> DataFrame:
+def price_outliers(spark: SparkSession, tables: str, *, store: str | None = None) -> DataFrame:
     """Catch misread prices: those over ten times above or below the median of their listing."""
-    return quality.misread_prices(read_table(spark, tables, "deals"))
+    return quality.misread_prices(deals_of(spark, tables, store))
 
 
-def ingest_latency(spark: SparkSession, tables: str) -> DataFrame:
+def ingest_latency(spark: SparkSession, tables: str, *, store: str | None = None) -> DataFrame:
     """Report for each day how many deals were stored, and how long after they were scraped."""
-    return quality.daily_latency(read_table(spark, tables, "deals"))
+    return quality.daily_latency(deals_of(spark, tables, store))
 
 
-def snapshot_store_reconcile(spark: SparkSession, tables: str) -> DataFrame:
+def snapshot_store_reconcile(spark: SparkSession, tables: str, *, store: str | None = None) -> DataFrame:
     """Find the deals that the store or the snapshot has lost, and those on which the two disagree."""
-    return quality.reconcile(read_table(spark, tables, "snapshot_deals"), read_table(spark, tables, "deals"))
+    return quality.reconcile(read_table(spark, tables, "snapshot_deals"), deals_of(spark, tables, store))
 
 
 def pseudonymize_users(
@@ -146,5 +173,9 @@ def pseudonymize_users(
     )
 
 
+def _messages_digest() -> Column:
+    return rows_digest("deal_id", *LOG_POSITION, *messages.CONTENT)
+
+
 def _seeded_store(spark: SparkSession, tables: str, folder: str) -> DealStore:
     return DealStore(spark, f"{folder}/store").seed_deals(read_table(spark, tables, "deals"))

@@ -1,6 +1,7 @@
 """Expected results of the jobs over the topic and the store."""
 
 from offerloom.plans.common_sql import MESSAGES, NEWEST_FIRST, iso_time, json_number, percent, stripped, utc_day
+from offerloom.plans.storefront_sql import ELEMENTS
 
 REPLAYED_RECORDS = """
 SELECT msg_partition, msg_offset, row_number() OVER (PARTITION BY msg_partition ORDER BY msg_offset) AS read_no,
@@ -61,6 +62,22 @@ SELECT m.deal_id,
 FROM winners m LEFT JOIN deals d ON d.deal_id = m.deal_id
 """
 
+RESTORED_STORE = f"""
+WITH {ELEMENTS},
+winners AS (
+    FROM (SELECT *, 1 AS origin FROM snapshot_deals
+        UNION ALL BY NAME SELECT *, 2 AS origin FROM elements JOIN snapshot_files USING (file_path))
+    WHERE id NOT IN (SELECT deal_id FROM deals) AND id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY origin, written_at DESC, file_path DESC, position DESC) = 1)
+SELECT *, false AS restored FROM deals
+UNION ALL BY NAME
+SELECT id AS deal_id, 'default_user' AS user_id, product_name AS item, retailer, price,
+    discount_percentage || if(regexp_full_match(discount_percentage, '[0-9]{{1,3}}'), '%', '') AS discount,
+    product_url AS url, scraped_at AS original_timestamp,
+    TIMESTAMPTZ '2026-04-27 00:00:00+00' AS processed_timestamp, true AS restored
+FROM winners
+"""
+
 COMPACTION_BY_USER = f"""
 WITH {MESSAGES},
 kept AS (

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from offerloom.operators import search, spelling, storefront
 from offerloom.operators.catalog import listing_categories
 from offerloom.operators.storefront import Search
-from offerloom.plans.common import output_folder, save, snapshot_of
+from offerloom.plans.common import deals_of, output_folder, save, snapshot_of
 from offerloom.schemas import FEED_THRESHOLD
-from offerloom.session import cached
+from offerloom.session import cached, materialize
 from offerloom.sources.inputs import read_table
 from offerloom.sources.snapshots import UNREADABLE, read_snapshot_files, scan_snapshots, split_unreadable
 from offerloom.sources.tables import Table
@@ -68,9 +68,14 @@ def home_feed(
         return save(cards, folder, "feed")
 
 
-def stored_deal_feed(spark: SparkSession, tables: str, *, threshold: int = FEED_THRESHOLD) -> DataFrame:
-    """Serve the home feed from the store instead of a snapshot: one card per listing that is discounted now."""
-    deals = storefront.latest_stored(read_table(spark, tables, "deals"), listing_categories(snapshot_of(spark, tables)))
+def stored_deal_feed(
+    spark: SparkSession, tables: str, *, store: str | None = None, threshold: int = FEED_THRESHOLD
+) -> DataFrame:
+    """Serve the home feed from the store instead of a snapshot: one card per listing that is discounted now.
+
+    ``store`` is the location of a live store to read instead of the saved deals.
+    """
+    deals = storefront.latest_stored(deals_of(spark, tables, store), listing_categories(snapshot_of(spark, tables)))
     cards = storefront.with_cards(storefront.in_feed(deals, threshold))
     return cards.select("deal_id", "name", "description", "price_label", "site", "link", "retailer_key")
 
@@ -102,25 +107,24 @@ def search_page(
     """
     folder = output_folder(spark, output, "search_page")
     deals = snapshot_of(spark, tables)
-    save(storefront.retailer_options(deals), folder, "retailers")
-    save(storefront.category_options(deals), folder, "categories")
+    counts = materialize(storefront.facet_counts(deals, "retailer", "category"))
+    save(storefront.retailer_options(counts), folder, "retailers")
+    save(storefront.category_options(counts), folder, "categories")
 
     entered = (query, retailer, category)
     searches = SHOWCASE_SEARCHES if entered == (None, None, None) else [Search(*(field or "" for field in entered))]
-    numbers = F.array_compact(F.array(*(F.when(each.matches(), number) for number, each in enumerate(searches, 1))))
-    return storefront.with_cards(deals).select(
-        F.explode(numbers).alias("search_no"), "id", "name", "description", "price_label", "site", "category", "link"
-    )
+    cards = storefront.search_results(deals, searches)
+    return cards.select("search_no", "id", "name", "description", "price_label", "site", "category", "link")
 
 
 def retailer_facet(spark: SparkSession, tables: str) -> DataFrame:
     """List the retailers that the search page offers as a filter, in the order first seen."""
-    return storefront.retailer_options(snapshot_of(spark, tables))
+    return storefront.retailer_options(storefront.facet_counts(snapshot_of(spark, tables), "retailer"))
 
 
 def category_facet(spark: SparkSession, tables: str) -> DataFrame:
     """List the categories that the search page offers as a filter, with their labels."""
-    return storefront.category_options(snapshot_of(spark, tables))
+    return storefront.category_options(storefront.facet_counts(snapshot_of(spark, tables), "category"))
 
 
 def keyword_search(spark: SparkSession, tables: str, *, page_size: int = search.PAGE_SIZE) -> DataFrame:

@@ -11,16 +11,14 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerloom.operators.catalog import listing_categories
 from offerloom.operators.recommend import LIST_LENGTH
 from offerloom.plans import services
-from offerloom.plans.common import affinity_of, output_folder, snapshot_of, topic_of
+from offerloom.plans.common import output_folder, scoring_inputs, snapshot_of, topic_of
 from offerloom.schemas import FEED_THRESHOLD
-from offerloom.session import materialize
 from offerloom.sources.inputs import read_table, stream_table, table_path
 from offerloom.sources.store import DealStore
-from offerloom.sources.topic import throttled
 from offerloom.streaming import ingest, listings, scoring, shoppers
+from offerloom.streaming.backlog import drain
 from offerloom.streaming.job import AVAILABLE_NOW
 
 
@@ -40,6 +38,40 @@ def stream_ingest_deals(
     return store.read_deals()
 
 
+def topic_to_recommendations(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    topic: str | None = None,
+    trigger: str = AVAILABLE_NOW,
+) -> DataFrame:
+    """Stream the topic into both tables of the ``store``, and serve everyone's recommendations from it."""
+    folder = output_folder(spark, output, "topic_to_recommendations")
+    store = DealStore(spark, f"{folder}/store").seed_deals(read_table(spark, tables, "deals"))
+    store.recommendations.seed(read_table(spark, tables, "recommended_deals"))
+    job = scoring.DealConsumer(spark, store, f"{folder}/checkpoint", *scoring_inputs(spark, tables))
+    return job.run(topic_of(spark, tables, topic).read_stream(), trigger).served()
+
+
+def stream_clean_deals(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    topic: str | None = None,
+    trigger: str = AVAILABLE_NOW,
+    arrival_as_clock: bool = False,
+) -> DataFrame:
+    """Keep ``clean``: each deal's latest usable message, with its time read and its gaps filled.
+
+    An unreadable time becomes the time of processing, or with ``arrival_as_clock`` that of the
+    record's arrival, which a replay repeats. Records that cannot be used go to ``rejects``.
+    """
+    job = ingest.DealCleaning(spark, output_folder(spark, output, "stream_clean_deals"), arrival_as_clock)
+    return job.run(topic_of(spark, tables, topic).read_stream(), trigger).read()
+
+
 def stream_rate_limit(
     spark: SparkSession,
     tables: str,
@@ -56,7 +88,8 @@ def stream_rate_limit(
     backlog = topic_of(spark, tables, topic)
     limit = rows_per_batch or max(math.ceil(backlog.read().count() / 4), 1)
     job = ingest.AuditedIngest(spark, DealStore(spark, f"{folder}/store"), folder)
-    return job.run(throttled(backlog, limit, f"{folder}/segments").read_stream()).deliveries()
+    drain(job, backlog, limit)
+    return job.deliveries()
 
 
 def flatten_envelope(
@@ -122,9 +155,9 @@ def stream_price_drop_alerts(
     topic: str | None = None,
     trigger: str = AVAILABLE_NOW,
 ) -> DataFrame:
-    """Append to ``alerts`` whenever a listing's price falls by a fifth or more."""
+    """Add to ``alerts`` as soon as a listing's price falls by a fifth or more."""
     job = listings.PriceDropAlerts(spark, output_folder(spark, output, "stream_price_drop_alerts"))
-    return job.run(topic_of(spark, tables, topic).read_stream(), trigger).read()
+    return job.run(topic_of(spark, tables, topic).read_stream(), trigger).alerts.read()
 
 
 def stream_scoring(
@@ -134,11 +167,11 @@ def stream_scoring(
     *,
     topic: str | None = None,
     trigger: str = AVAILABLE_NOW,
-    min_score: float = 0.25,
+    min_score: float = scoring.MIN_SCORE,
 ) -> DataFrame:
     """Score each arriving deal for the user it was scraped for, and upsert good ones to ``recommended_deals``."""
     folder = output_folder(spark, output, "stream_scoring")
-    job = scoring.InterestScoring(spark, folder, *_categories_and_affinity(spark, tables), min_score)
+    job = scoring.InterestScoring(spark, folder, *scoring_inputs(spark, tables), min_score)
     return job.run(topic_of(spark, tables, topic).read_stream(), trigger).scores.read().drop("scorer")
 
 
@@ -153,7 +186,7 @@ def stream_top_recommendations(
 ) -> DataFrame:
     """Keep ``lists`` of every user's best deals current as new deals arrive and old discounts end."""
     folder = output_folder(spark, output, "stream_top_recommendations")
-    job = scoring.TopRecommendations(spark, folder, *_categories_and_affinity(spark, tables), k)
+    job = scoring.TopRecommendations(spark, folder, *scoring_inputs(spark, tables), k)
     return job.run(topic_of(spark, tables, topic).read_stream(), trigger).lists.read()
 
 
@@ -191,8 +224,3 @@ def stream_recommendation_feedback(
         stream_table(spark, tables, "recommended_deals"), stream_table(spark, tables, "deal_events")
     )
     return job.run(source, trigger).feedback.read()
-
-
-def _categories_and_affinity(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    """The static side of scoring, computed once and not again for every batch."""
-    return materialize(listing_categories(snapshot_of(spark, tables))), materialize(affinity_of(spark, tables))

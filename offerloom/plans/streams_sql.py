@@ -1,6 +1,7 @@
 """Expected tables of the stream jobs once they have read everything."""
 
 from offerloom.plans.common_sql import MESSAGES, NEWEST_FIRST, SNAPSHOT, WEIGHT, affinity, floored, iso_time
+from offerloom.plans.storage_sql import CLEAN_DEALS, EVENT_TIMES
 
 _EVENTS = "(SELECT DISTINCT * FROM deal_events)"
 _NEWEST_PER_URL = f"WHERE url <> '' QUALIFY row_number() OVER (PARTITION BY url ORDER BY {NEWEST_FIRST}) = 1"
@@ -25,6 +26,15 @@ SELECT deal_id, user_id, item, retailer, price, discount, url, original_timestam
 FROM deliveries
 """
 
+# With the time of arrival as the clock.
+CLEANED_MESSAGES = f"""
+WITH {MESSAGES},
+deals AS (
+    SELECT *, msg_time AS processed_timestamp FROM messages WHERE price > 0
+    QUALIFY row_number() OVER (PARTITION BY deal_id ORDER BY {NEWEST_FIRST}) = 1)
+FROM ({CLEAN_DEALS}) cleaned JOIN ({EVENT_TIMES}) timed USING (deal_id)
+"""
+
 ARRIVAL_COUNTS = f"""
 WITH {MESSAGES}
 SELECT {floored("msg_time", 30)} AS interval_start, count(*) AS received, count(deal_id) AS parsed,
@@ -63,6 +73,20 @@ FROM categorized LEFT JOIN affinity USING (user_id, category) LEFT JOIN totals U
 WHERE user_id IS NOT NULL AND 100 * coalesce(weight, 0) >= (50 - pct) * coalesce(total, 1)
 """
 
+SERVED_RECOMMENDATIONS = f"""
+WITH fresh AS (
+    SELECT 'msg:' || msg_partition || ':' || msg_offset AS recommendation_id, user_id, deal_id, recommendation_score,
+        msg_time AS recommendation_timestamp
+    FROM ({INTEREST_SCORES}) scores JOIN deal_topic USING (msg_partition, msg_offset)),
+newest AS (
+    FROM (FROM fresh UNION ALL BY NAME FROM recommended_deals ANTI JOIN fresh USING (recommendation_id))
+    WHERE user_id IS NOT NULL AND deal_id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, deal_id ORDER BY recommendation_timestamp DESC NULLS LAST, recommendation_id DESC) = 1)
+SELECT newest.*, d.deal_id IS NOT NULL AS deal_found, item, retailer, price, discount, url
+FROM newest LEFT JOIN ({INGESTED_DEALS}) d ON d.deal_id = newest.deal_id
+"""
+
 LIVE_LISTS = f"""
 WITH {MESSAGES}, {SNAPSHOT}, {affinity()}, {_CATEGORIZED}
 SELECT t.user_id,

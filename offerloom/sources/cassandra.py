@@ -1,4 +1,4 @@
-"""Keeping deals in Cassandra instead of Parquet. This needs the Spark Cassandra connector on the class path."""
+"""Keeping the two tables in Cassandra instead of Parquet. This needs the Spark Cassandra connector."""
 
 from __future__ import annotations
 
@@ -10,35 +10,45 @@ from pyspark.sql import functions as F
 from offerloom.operators.ranking import latest
 from offerloom.schemas import LOG_POSITION, TABLES
 from offerloom.session import default_settings
-from offerloom.sources.store import DEAL_COLUMNS, BatchWriter
+from offerloom.sources.store import DEAL_COLUMNS
 
 _CATALOG = {"spark.sql.catalog.cassandra": "com.datastax.spark.connector.datasource.CassandraCatalog"}
 _PRIMARY_KEYS = {"deals": "deal_id", "recommended_deals": "recommendation_id"}
 
 
-def create_keyspace(spark: SparkSession, keyspace: str, replicas: int = 1) -> None:
-    """Create the keyspace and its two tables where absent. To replicate it in another way, create it beforehand."""
-    if not re.fullmatch(r"\w+", keyspace, re.ASCII):
-        raise ValueError(f"a keyspace may be named only with letters, digits and '_': {keyspace!r}")
-    with default_settings(spark, _CATALOG):
-        spark.sql(
-            f"CREATE NAMESPACE IF NOT EXISTS cassandra.{keyspace} "
-            f"WITH DBPROPERTIES (class = 'SimpleStrategy', replication_factor = '{replicas:d}')"
-        )
-        for table, key in _PRIMARY_KEYS.items():
-            spark.sql(
-                f"CREATE TABLE IF NOT EXISTS cassandra.{keyspace}.{table} ({TABLES[table]}) "
-                f"USING cassandra PARTITIONED BY ({key})"
-            )
-
+class CassandraWriter:
+    """A :class:`offerloom.sources.store.StoreWriter` for a keyspace."""
 
-def cassandra_writer(keyspace: str, table: str = "deals") -> BatchWriter:
-    """A batch writer that uses the arrival time as write time, so a retried batch cannot undo a newer message."""
+    def __init__(self, spark: SparkSession, keyspace: str, replicas: int = 1):
+        if not re.fullmatch(r"\w+", keyspace, re.ASCII):
+            raise ValueError(f"a keyspace may be named only with letters, digits and '_': {keyspace!r}")
+        self.spark = spark
+        self.keyspace = keyspace
+        self.replicas = replicas
 
-    def write(messages: DataFrame, label: str) -> None:
+    def create(self) -> CassandraWriter:
+        """Create the keyspace and its tables where absent. To replicate it in another way, create it beforehand."""
+        with default_settings(self.spark, _CATALOG):
+            self.spark.sql(
+                f"CREATE NAMESPACE IF NOT EXISTS cassandra.{self.keyspace} "
+                f"WITH DBPROPERTIES (class = 'SimpleStrategy', replication_factor = '{self.replicas:d}')"
+            )
+            for table, key in _PRIMARY_KEYS.items():
+                self.spark.sql(
+                    f"CREATE TABLE IF NOT EXISTS cassandra.{self.keyspace}.{table} ({TABLES[table]}) "
+                    f"USING cassandra PARTITIONED BY ({key})"
+                )
+        return self
+
+    def upsert_deals(self, messages: DataFrame, label: str) -> None:
+        """The arrival time is the write time, so a retried batch cannot undo a newer message."""
         newest = latest(messages, ["deal_id"], LOG_POSITION)
         rows = newest.select(*DEAL_COLUMNS, F.unix_micros("msg_time").alias("written_at"))
-        writer = rows.write.format("org.apache.spark.sql.cassandra").mode("append")
-        writer.save(keyspace=keyspace, table=table, writetime="written_at")
+        self._save(rows, table="deals", writetime="written_at")
+
+    def upsert_recommendations(self, recommendations: DataFrame, label: str) -> None:
+        """A row replaces the one with its id."""
+        self._save(recommendations, table="recommended_deals")
 
-    return write
+    def _save(self, rows: DataFrame, **options: str) -> None:
+        rows.write.format("org.apache.spark.sql.cassandra").mode("append").save(keyspace=self.keyspace, **options)

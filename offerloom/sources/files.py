@@ -14,6 +14,10 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self, path: str) -> str:
+        """The path in full, with its scheme."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
@@ -34,7 +38,3 @@ class Files:
         self._system.mkdirs(self._path(target).getParent())
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
-
-    def set_modified(self, path: str, epoch_millis: int) -> None:
-        """Set the date by which a file stream orders this file."""
-        self._system.setTimes(self._path(path), epoch_millis, -1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,15 @@ from offerloom.functions.payloads import json_object, parse_document
 from offerloom.functions.prices import stated_percent
 from offerloom.functions.text import utf8_text
 from offerloom.schemas import TABLES
-from offerloom.session import shuffle_partitions
 from offerloom.sources.files import Files
+from offerloom.sources.json_files import write_json_arrays
 
 ROWS_PER_FILE = 5_000
+INDEX = "index.json"
 UNREADABLE = -1  # the position of the one row that stands for a file that cannot be read
 
+_FILE_NAME = "part-%05d.json"
+
 
 def snapshot_name(time: datetime | None = None) -> str:
     """The usual name of a snapshot taken at ``time``, by default now."""
@@ -32,45 +36,53 @@ def write_snapshot(
 
     Each file is one UTF-8 JSON array of about ``rows_per_file`` deals, dealt out by their unique
     ``id``. The snapshot appears whole or not at all, and never replaces one of the same name.
+    After it, ``INDEX`` in the folder lists its files, so that a page finds the newest snapshot.
     """
-    file_count = math.ceil(deals.count() / rows_per_file)
+    spark, file_count = deals.sparkSession, math.ceil(deals.count() / rows_per_file)
     if file_count == 0:
         return None
+    name, unfinished = name or snapshot_name(), f"{folder}/_{uuid.uuid4().hex}"
     elements = deals.select(
-        F.pmod(F.hash("id"), F.lit(file_count)).alias("file_no"), json_object(*deals.columns).alias("element")
+        F.format_string(_FILE_NAME, F.pmod(F.hash("id"), F.lit(file_count))).alias("file_path"),
+        F.col("id").alias("place"),
+        json_object(*deals.columns).alias("element"),
     )
-    body = F.concat(F.lit("["), F.array_join(F.sort_array(F.collect_list("element")), ","), F.lit("]"))
-    # A large snapshot has millions of files, so each task writes many.
-    tasks = min(file_count, shuffle_partitions(deals.sparkSession))
-    arrays = elements.repartitionById(tasks, "file_no").groupBy("file_no").agg(body.alias("body"))
+    write_json_arrays(elements, unfinished)
+    Files(spark, folder).rename(unfinished, f"{folder}/{name}")
+
+    entry = json_object(F.concat(F.lit(f"{name}/"), F.format_string(_FILE_NAME, "id")).alias("file_path"))
+    write_index(spark.range(file_count).select(F.col("id").alias("place"), entry.alias("element")), folder)
+    return f"{folder}/{name}"
+
 
-    unfinished, path = f"{folder}/_{uuid.uuid4().hex}", f"{folder}/{name or snapshot_name()}"
-    arrays.select("body").write.option("maxRecordsPerFile", 1).text(unfinished, compression="none")
-    Files(deals.sparkSession, folder).rename(unfinished, path)
-    return path
+def write_index(entries: DataFrame, folder: str) -> None:
+    """Replace the folder's ``INDEX`` by the ``element``s in order of ``place``. Each stands for thousands of rows."""
+    write_json_arrays(entries.withColumn("file_path", F.lit(INDEX)), folder, tasks=1)
 
 
 def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file at or below ``path``: ``file_path``, ``written_at`` and its whole ``body``."""
-    return spark.read.load(path, format="binaryFile", recursiveFileLookup=True).select(
+    """One row per file at or below ``path``, indexes aside: ``file_path``, ``written_at`` and its whole ``body``."""
+    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    return files.where(~F.col("path").rlike(r"/index(-\d+)?\.json$")).select(
         F.col("path").alias("file_path"),
         F.col("modificationTime").alias("written_at"),
         utf8_text(F.col("content")).alias("body"),
     )
 
 
-def scan_snapshots(files: DataFrame) -> DataFrame:
+def scan_snapshots(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One typed row per deal in each ``body``, with its ``position`` and its discount as ``pct``.
 
     A body that is not one complete array of objects gives a single row at the position
-    ``UNREADABLE``. Only that row keeps the ``body``.
+    ``UNREADABLE``. Only that row keeps the ``body``. The columns in ``keep`` are repeated in every row.
     """
     parsed = files.select("*", parse_document(F.col("body"), f"array<struct<{TABLES['snapshot_deals']}>>"))
     readable = F.col("complete") & F.forall("document", lambda element: element.isNotNull())
     elements = F.when(readable, F.col("document")).otherwise(F.array(F.lit(None)))
-    deals = parsed.select("file_path", "body", F.posexplode(elements).alias("index", "deal"))
+    deals = parsed.select("file_path", *keep, "body", F.posexplode(elements).alias("index", "deal"))
     return deals.select(
         "file_path",
+        *keep,
         F.when(F.col("deal").isNull(), UNREADABLE).otherwise(F.col("index")).alias("position"),
         "deal.*",
         stated_percent(F.col("deal.discount_percentage")).alias("pct"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,20 @@ DEAL_COLUMNS = [field.split()[0] for field in TABLES["deals"].split(",")]
 
 # Where a version of a deal came from. Loaded rows have nulls here, so any message outranks them.
 _ORIGIN = {"msg_time": "timestamp", "msg_partition": "int", "msg_offset": "bigint", "batch_id": "bigint"}
+_RESTORE_BATCH = -1
+
+
+class StoreWriter(Protocol):
+    """Where a stream puts deals and recommendations. Writing a label again must change nothing."""
+
+    def create(self) -> object:
+        """Create whichever of the two tables is absent."""
+
+    def upsert_deals(self, messages: DataFrame, label: str) -> None:
+        """Store the nine columns of deals. Their place in the log comes along, and the latest must win."""
+
+    def upsert_recommendations(self, recommendations: DataFrame, label: str) -> None:
+        """Store the five columns of recommendations, whose ids are distinct."""
 
 
 class DealStore:
@@ -58,6 +73,19 @@ class DealStore:
         """Add messages as versions of their deals. The one latest in the log is the one readers see."""
         self.deals.upsert(_with_origin(messages), label)
 
+    def upsert_recommendations(self, recommendations: DataFrame, label: str | None = None) -> None:
+        """Insert or replace recommendations by their distinct ids."""
+        self.recommendations.upsert(recommendations, label)
+
+    def restore_deals(self, deals: DataFrame) -> DataFrame:
+        """Add those of the distinct ``deals`` that the store lacks. Returns all deals, the added ones as ``restored``.
+
+        Such a row has no place in the log, so a message for the same deal outranks it whenever that comes.
+        """
+        missing = deals.join(self.deals.log.read().select("deal_id"), "deal_id", "left_anti")
+        self.upsert_deals(missing.withColumn("batch_id", F.lit(_RESTORE_BATCH)))
+        return self.deals.read().select(*DEAL_COLUMNS, F.col("batch_id").eqNullSafe(_RESTORE_BATCH).alias("restored"))
+
     def read_deals(self) -> DataFrame:
         """The present row of every deal."""
         return self.deals.read().select(*DEAL_COLUMNS)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -20,9 +20,13 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from offerloom.functions.ids import row_hash
 from offerloom.operators.joins import fits_broadcast, lookup
 from offerloom.operators.ranking import top_k
+from offerloom.session import materialize
 from offerloom.sources.files import Files
 
 MIN_LOOKUP_BUCKETS = 8
+# A batch with more keys than this touches nearly every file, and reads the table without listing them.
+MAX_LISTED_KEYS = 200
+PAGE_ROWS = 1_000  # the least that Parquet reads from a sorted file to find one key
 _BUCKET = "lookup_bucket"
 _ADDED, _FULL = "added", "full"
 _CREATED = "created"
@@ -53,7 +57,7 @@ class Table:
     """A table that can be appended to or replaced, each atomically.
 
     A write that carries a ``label`` happens once, however often it is repeated. With
-    ``lookup_by``, the full content is laid out so that :meth:`read_for` reads little of it.
+    ``lookup_by``, files are sorted and the full content is put in buckets, so that :meth:`read_for` reads little.
     """
 
     def __init__(
@@ -70,10 +74,13 @@ class Table:
         markers = self._files.glob(f"{self.path}/*/_SUCCESS")
         return sorted(Version.from_folder(marker.split("/")[-2]) for marker in markers)
 
-    def live_versions(self) -> list[Version]:
-        """The writes that make up the present content."""
-        live = []
-        for version in self._newest_first():
+    def live_versions(self, before: str | None = None) -> list[Version]:
+        """The writes that make up the present content, or that did ``before`` the write with this label."""
+        live, versions = [], self._newest_first()
+        if before:
+            number = next(version.number for version in self._newest_first() if version.label == before)
+            versions = (version for version in versions if version.number < number)
+        for version in versions:
             live.append(version)
             if version.kind == _FULL:
                 break
@@ -116,9 +123,18 @@ class Table:
 
     def read_for(self, value: str) -> DataFrame:
         """The rows with this value of ``lookup_by``: one bucket's folder, and few row groups in it."""
-        count = F.substring_index(_BUCKET, "-", -1).cast("int")
-        in_bucket = F.col(_BUCKET).isNull() | (F.col(_BUCKET) == _bucket_of(F.lit(value), count))
-        return self._scan(self.live_versions()).where(in_bucket & (F.col(self.lookup_by) == value)).drop(_BUCKET)
+        return self.read_where(self.live_versions(), {self.lookup_by: [value]})
+
+    def read_where(self, versions: Sequence[Version], allowed: Mapping[str, Collection[str]]) -> DataFrame:
+        """The rows of these writes that have ``allowed`` values. Buckets and pages without any are skipped."""
+        rows = self._scan(versions)
+        for name, values in allowed.items():
+            rows = rows.where(F.col(name).isin(list(values)))
+        if allowed.get(self.lookup_by):
+            count = F.substring_index(_BUCKET, "-", -1).cast("int")
+            buckets = F.transform(F.lit(list(allowed[self.lookup_by])), lambda value: _bucket_of(value, count))
+            rows = rows.where(F.col(_BUCKET).isNull() | F.array_contains(buckets, F.col(_BUCKET)))
+        return rows.drop(_BUCKET)
 
     def read_last_write(self) -> DataFrame:
         """The rows of the newest write."""
@@ -140,7 +156,7 @@ class Table:
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> Table:
         """Add those rows whose ``key`` the table does not hold yet, and write nothing if there are none."""
         if self.exists():
-            rows = rows.join(self.read().select(*key), list(key), "left_anti").select(*rows.columns)
+            rows = materialize(rows.join(self.read().select(*key), list(key), "left_anti").select(*rows.columns))
             if rows.isEmpty():
                 return self
         return self.append(rows)
@@ -176,7 +192,12 @@ class Table:
         if self.schema is None:
             self.schema = rows.schema.toNullable()
         rows = rows.select(*self.schema.names).to(self.schema)
-        writer = self._in_buckets(rows).write.partitionBy(_BUCKET) if self._is_bucketed(version) else rows.write
+        if self._is_bucketed(version):
+            writer = self._in_buckets(rows).write.partitionBy(_BUCKET)
+        else:
+            writer = (rows.sortWithinPartitions(self.lookup_by) if self.lookup_by else rows).write
+        if self.lookup_by:
+            writer = writer.option("parquet.page.row.count.limit", PAGE_ROWS)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._folder(version))
 
     def _in_buckets(self, rows: DataFrame) -> DataFrame:
@@ -254,9 +275,17 @@ class KeyedTable:
         if matching is None or not versions:
             return self._all_winners(versions).select(*self.columns)
         on = [name for name in self.key if name in matching.columns]
-        rows = lookup(self.log.read_versions(versions), matching.select(*on).distinct(), on, "left_semi")
+        keys = materialize(matching.select(*on).distinct())
+        texts = [name for name, kind in keys.dtypes if kind == "string"]
+        listed = keys.select(*texts).take(MAX_LISTED_KEYS + 1)
+        allowed = {name: {row[name] for row in listed} - {None} for name in texts if len(listed) <= MAX_LISTED_KEYS}
+        rows = lookup(self.log.read_where(versions, allowed), keys, on, "left_semi")
         return self._winners(rows, versions).select(*self.columns)
 
+    def read_before(self, label: str) -> DataFrame:
+        """The rows as they were before the finished write with this label."""
+        return self._all_winners(self.log.live_versions(before=label)).select(*self.columns)
+
     def read_for(self, value: str) -> DataFrame:
         """The present rows with this value of ``lookup_by``."""
         versions = self.log.live_versions()

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import math
-import time
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +9,12 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.ids import place_in_task
 from offerloom.operators.joins import lookup
-from offerloom.operators.ordered import number_rows
-from offerloom.schemas import MESSAGE_LIMIT, RECORD_KEY, TABLES
-from offerloom.session import materialize, shuffle_partitions
+from offerloom.schemas import MESSAGE_LIMIT, TABLES
+from offerloom.session import materialize
 from offerloom.sources.files import Files
 from offerloom.sources.inputs import stream_parquet
 
 TOPIC_NAME = "deals"
-ROWS_PER_PARTITION = 150  # per batch: five records a second over a trigger of 30 seconds
-SEGMENT_ROWS = 250_000
 
 _KAFKA_SCHEME = "kafka://"
 
@@ -111,53 +105,3 @@ def records_from_kafka(rows: DataFrame) -> DataFrame:
     return rows.select("offset", "partition", "topic", "timestamp", "key", "value").toDF(
         "msg_offset", "msg_partition", "topic", "msg_time", "msg_key", "msg_value"
     )
-
-
-def throttled(topic: Topic, rows_per_batch: int | None, staging: str, segment_rows: int = SEGMENT_ROWS) -> Topic:
-    """The same records, delivered in offset order in batches of at most ``rows_per_batch`` rows.
-
-    The default limit is ``ROWS_PER_PARTITION`` for each partition. A broker applies the limit
-    itself. A file source can only count files, and takes them by age, so a folder's backlog is
-    first cut into even segments under ``staging``, dated in order. A later call adds the records
-    that have arrived since.
-    """
-    if rows_per_batch is None:
-        rows_per_batch = ROWS_PER_PARTITION * max(topic.read().select("msg_partition").distinct().count(), 1)
-    if rows_per_batch < 1:
-        raise ValueError("a batch must be allowed at least one row")
-    if isinstance(topic, KafkaTopic):
-        return KafkaTopic(topic.spark, topic.servers, topic.name, rows_per_batch)
-
-    files_per_batch = _files_per_batch(rows_per_batch, segment_rows)
-    segments = FolderTopic(topic.spark, f"{staging}/limit-{rows_per_batch}", files_per_batch)
-    files = Files(topic.spark, staging)
-    # Numbering the copies of a record lets a flood of them be cut like any other stretch of the log.
-    backlog = topic.read().withColumn("copy", F.monotonically_increasing_id())
-    if files.exists(segments.path):
-        backlog = lookup(backlog, segments.read().select(*RECORD_KEY).distinct(), RECORD_KEY, "left_anti")
-
-    unfinished = f"{staging}/{uuid.uuid4().hex}"
-    _write_segments(backlog, rows_per_batch, files_per_batch, unfinished)
-    # Each call's folder is named for the second at which the dates of its files end.
-    second = max((int(path.rpartition("/")[2]) for path in files.glob(f"{segments.path}/*")), default=int(time.time()))
-    for segment in files.glob(f"{unfinished}/*/*.parquet"):
-        second += 1
-        files.set_modified(segment, second * 1000)
-    files.rename(unfinished, f"{segments.path}/{second + 1}")
-    return segments
-
-
-def _files_per_batch(rows_per_batch: int, segment_rows: int) -> int:
-    """Each file is one task: take eight where the batch is worth it, and more to stay within ``segment_rows``."""
-    return max(math.ceil(rows_per_batch / segment_rows), min(8, rows_per_batch // 2_000))
-
-
-def _write_segments(records: DataFrame, rows_per_batch: int, files_per_batch: int, folder: str) -> None:
-    """One file per segment, in folders that sort in reading order. Partitions advance side by side."""
-    starts = records.groupBy("msg_partition").agg(F.min("msg_offset").alias("start"))
-    waiting = lookup(records, starts, ["msg_partition"])
-    queued = number_rows(waiting, [], [F.col("msg_offset") - F.col("start"), "msg_partition", "copy"], "turn")
-    segment = F.call_function("div", (F.col("turn") - 1) * files_per_batch, F.lit(rows_per_batch))
-    segments = queued.withColumn("segment", F.lpad(segment.cast("string"), 12, "0")).drop("copy", "start", "turn")
-    writer = segments.repartition(shuffle_partitions(records.sparkSession), "segment").write
-    writer.parquet(folder, partitionBy="segment")

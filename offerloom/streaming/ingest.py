@@ -12,8 +12,9 @@ from offerloom.functions.times import SECOND, interval_start
 from offerloom.operators.joins import lookup
 from offerloom.operators.messages import faulty_records, only_messages, parse_records, read_messages
 from offerloom.operators.ordered import number_rows
+from offerloom.operators.quality import with_event_time, with_gaps_filled
 from offerloom.operators.ranking import shortlists
-from offerloom.schemas import RECORD_KEY
+from offerloom.schemas import LOG_POSITION, RECORD_KEY, TABLES
 from offerloom.session import materialize, single_row
 from offerloom.sources.store import DEAL_COLUMNS, BatchWriter, DealStore
 from offerloom.sources.tables import KeyedTable, Table
@@ -84,7 +85,7 @@ class DealIngest(StreamJob):
         message = [*RECORD_KEY, "deal_id"]
         stored = self.store.deals.log.read().select(*message, "batch_id", F.lit("stored").alias("outcome"))
         set_aside = self.store.quarantine.read().select(*message, "batch_id", F.lit("quarantined").alias("outcome"))
-        deliveries = stored.unionByName(set_aside).where(F.col("batch_id").isNotNull())
+        deliveries = stored.unionByName(set_aside).where(F.col("batch_id") >= 0)
         batches = materialize(number_rows(deliveries.select("batch_id").distinct(), [], ["batch_id"], "batch_no"))
         first = deliveries.groupBy(*message).agg(F.min(F.struct("batch_id", "outcome")).alias("first"))
         numbered = lookup(first.select(*message, "first.*"), batches, ["batch_id"])
@@ -115,6 +116,42 @@ class AuditedIngest(DealIngest):
         return records.agg(F.count("*").alias("deliveries"), F.min("batch_no").alias("batch_no"))
 
 
+class DealCleaning(StreamJob):
+    """Normalises times and fills gaps inside the stream, and keeps each deal's latest message that has a price.
+
+    Other records replace nothing, and are kept once each in ``rejects`` with their reason.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, arrival_as_clock: bool = False):
+        super().__init__(spark, f"{folder}/checkpoint")
+        self.arrival_as_clock = arrival_as_clock
+        self.clean = KeyedTable(
+            spark,
+            f"{folder}/clean",
+            """deal_id string, user_id string, item string, retailer string, price double, discount string, pct int,
+            url string, filled_fields int, event_time timestamp, time_status string,
+            msg_time timestamp, msg_partition int, msg_offset bigint""",
+            ["deal_id"],
+            precedence=LOG_POSITION,
+        )
+        self.rejects = KeyedTable(spark, f"{folder}/rejects", f"{TABLES['deal_topic']}, reason string", RECORD_KEY)
+
+    def prepare(self, source: DataFrame) -> DataFrame:
+        parsed = parse_records(source).withColumnRenamed("reason", "fault")
+        if self.arrival_as_clock:
+            parsed = parsed.withColumn("processed_timestamp", F.col("msg_time"))
+        judged = with_gaps_filled(with_event_time(parsed)).withColumn("reason", F.coalesce("fault", "reason"))
+        return judged.withColumn("msg_value", F.when(F.col("reason").isNotNull(), F.col("msg_value")))
+
+    def handle(self, batch: Batch) -> None:
+        self.rejects.upsert(faulty_records(batch.rows), batch.label)
+        self.clean.upsert(batch.rows.where(F.col("reason").isNull()), batch.label)
+
+    def read(self) -> DataFrame:
+        """The clean deals, without their place in the log."""
+        return self.clean.read().drop(*LOG_POSITION)
+
+
 class ArrivalCounts(StreamJob):
     """Counts the records that arrive and parse per interval, with the smallest ids as a sample."""
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.functions.prices import stated_percent
@@ -83,17 +83,19 @@ class LiveFeed(StreamJob):
 class PriceDropAlerts(StreamJob):
     """An alert for each message that prices a listing at least a fifth below the message before it.
 
-    Records must arrive in ``msg_time`` order, but a batch may end in the middle of an instant.
-    The messages of the newest instant are therefore kept ``pending`` and judged again with the
-    next batch. Their alerts can be read at once and are appended when they can no longer change.
+    An alert is written by the batch that gives rise to it. Records must arrive in ``msg_time`` order,
+    but a batch may end in the middle of an instant. The messages of the newest instant are therefore
+    kept ``pending`` and judged again with the next batch, which corrects or withdraws the alerts that
+    it overturns. A message that comes, or comes again, after a later one goes to ``out_of_order``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, f"{folder}/checkpoint")
         judged = """msg_partition int, msg_offset bigint, deal_id string, url string, previous_price double,
             price double, msg_time timestamp"""
-        self.alerts = Table(spark, f"{folder}/alerts", judged)
-        self.last_prices = KeyedTable(spark, f"{folder}/last_prices", judged, ["url"])
+        self.alerts = KeyedTable(spark, f"{folder}/alerts", judged, RECORD_KEY)
+        self.out_of_order = KeyedTable(spark, f"{folder}/out_of_order", judged, RECORD_KEY)
+        self.last_prices = KeyedTable(spark, f"{folder}/last_prices", judged, ["url"], lookup_by="url")
         self.pending = Table(spark, f"{folder}/pending", judged)
 
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -101,20 +103,27 @@ class PriceDropAlerts(StreamJob):
         return priced.select(*LOG_POSITION, "deal_id", "url", "price")
 
     def handle(self, batch: Batch) -> None:
-        arrived = batch.rows.unionByName(self.pending.read().drop("previous_price")).distinct()
+        arrived = (
+            batch.rows.unionByName(self.pending.read(), allowMissingColumns=True)
+            .groupBy(*batch.rows.columns)
+            .agg(F.max("previous_price").alias("judged_against"))
+        )
         known = self.last_prices.read(matching=arrived).drop("previous_price").withColumn("is_known", F.lit(True))
         timeline = in_order(arrived.unionByName(known, allowMissingColumns=True), ["url"], [*LOG_POSITION, "is_known"])
-        scanned = timeline.scan(previous_price=previous(F.col("price")), is_redelivered=following(F.col("is_known")))
-        with cached(scanned.rows.where(F.coalesce("is_known", "is_redelivered").isNull())) as judged:
+        scanned = timeline.scan(previous_price=previous(F.col("price")), is_overtaken=following(F.col("is_known")))
+        with cached(scanned.rows.where(F.col("is_known").isNull())) as messages:
+            overtaken, judged = messages.where("is_overtaken"), messages.where(F.col("is_overtaken").isNull())
+            # A replay that finds its own last prices would take the whole batch for overtaken.
+            if not self.last_prices.log.has(batch.label) and not overtaken.isEmpty():
+                self.out_of_order.upsert(overtaken.withColumn("previous_price", F.lit(None)), batch.label)
+            is_drop, was_drop = _is_drop_from("previous_price"), _is_drop_from("judged_against")
+            is_news = (is_drop | was_drop) & ~F.col("previous_price").eqNullSafe(F.col("judged_against"))
+            self.alerts.upsert(judged.where(is_news), batch.label, remove=~is_drop)
+
             is_settled = F.col("msg_time") < judged.agg(F.max("msg_time")).scalar()
-            self.alerts.append(_drops(judged.where(is_settled)), batch.label)
             self.last_prices.upsert(latest(judged.where(is_settled), ["url"], LOG_POSITION), batch.label)
             self.pending.replace(judged.where(~is_settled), batch.label)
 
-    def read(self) -> DataFrame:
-        """All alerts so far, those of the newest instant included."""
-        return self.alerts.read().unionByName(_drops(self.pending.read()))
-
 
-def _drops(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("price") * 5 <= F.col("previous_price") * 4)
+def _is_drop_from(earlier_price: str) -> Column:
+    return (F.col("price") * 5 <= F.col(earlier_price) * 4).eqNullSafe(True)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from abc import abstractmethod
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +16,90 @@ from offerloom.learning.clicks import ModelRegistry
 from offerloom.operators import recommend
 from offerloom.operators.joins import lookup
 from offerloom.operators.messages import read_messages
+from offerloom.operators.ranking import top_k
 from offerloom.schemas import LOG_POSITION, RECORD_KEY
-from offerloom.session import cached
-from offerloom.sources.store import recommendation_table
-from offerloom.sources.tables import KeyedTable
+from offerloom.session import cached, materialize
+from offerloom.sources.store import DealStore, StoreWriter, recommendation_table
+from offerloom.sources.tables import KeyedTable, Table
+from offerloom.streaming.ingest import DealIngest
 from offerloom.streaming.job import Batch, StreamJob
 from offerloom.streaming.listings import newest_per_listing
 
+logger = logging.getLogger(__name__)
+
+MIN_SCORE = 0.25
+_SCORED_FIELDS = ("topic", *LOG_POSITION, "user_id", "deal_id", "url", "retailer", "price", "discount")
+
+
+def categorized(messages: DataFrame, categories: DataFrame) -> DataFrame:
+    """Each message once, with its ``pct`` and its listing's ``category``.
+
+    The rows are written out, so that the joins that follow can tell how few they are.
+    """
+    distinct = messages.select(*_SCORED_FIELDS, F.zeroifnull(stated_percent(F.col("discount"))).alias("pct")).distinct()
+    return materialize(lookup(distinct, categories, ["url"], "left"))
+
+
+def interest_scores(messages: DataFrame, affinity: DataFrame, min_score: float) -> DataFrame:
+    """The :func:`categorized` messages whose ``recommendation_score`` for their user reaches ``min_score``."""
+    weight, total, pct = F.col("weight"), F.col("total"), F.col("pct")
+    needed = 200 * Fraction(str(min_score))
+    interests = affinity.select("user_id", "category", "weight", "total")
+    return (
+        lookup(messages.dropna(subset=["user_id"]), interests, ["user_id", "category"], "left")
+        .fillna({"weight": 0, "total": 1})
+        .where(recommend.score_points(weight, total, pct) * needed.denominator >= total * needed.numerator)
+        .withColumn("recommendation_score", recommend.recommendation_score(weight / total, pct))
+    )
+
+
+class DealConsumer(DealIngest):
+    """An ingest that also recommends each good deal to the user it was scraped for.
+
+    Both tables are filled through ``writer``, by default the store itself. A batch's deals are stored
+    before its recommendations. A write that fails is logged and tried up to ``attempts`` times.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        store: DealStore,
+        checkpoint: str,
+        categories: DataFrame,
+        affinity: DataFrame,
+        *,
+        writer: StoreWriter | None = None,
+        min_score: float = MIN_SCORE,
+        attempts: int = 4,
+    ):
+        super().__init__(spark, store, checkpoint, write=self._write_both)
+        self.categories = categories
+        self.affinity = affinity
+        self.min_score = min_score
+        self.attempts = attempts
+        self.writer = writer or store
+        self.writer.create()
+
+    def served(self) -> DataFrame:
+        """From the store, each user's newest recommendation of each deal, with what the deal is now."""
+        newest = recommend.newest_per_pair(self.store.recommendations.read())
+        return recommend.with_deal_details(newest, self.store.read_deals())
+
+    def _write_both(self, messages: DataFrame, label: str) -> None:
+        self._persevere(self.writer.upsert_deals, messages, label)
+        scored = interest_scores(categorized(messages, self.categories), self.affinity, self.min_score)
+        rows = recommend.as_recommendations(scored, F.col("msg_time"), F.concat_ws(":", F.lit("msg"), *RECORD_KEY))
+        self._persevere(self.writer.upsert_recommendations, rows, label)
+
+    def _persevere(self, write: Callable[[DataFrame, str], None], rows: DataFrame, label: str) -> None:
+        for attempt in range(1, self.attempts):
+            try:
+                return write(rows, label)
+            except Exception as error:
+                logger.warning("attempt %d to write %s failed: %r", attempt, label, error)
+                time.sleep(0.1 * 4 ** (attempt - 1))
+        return write(rows, label)
+
 
 class MessageScoring(StreamJob):
     """Scores each message for the user it was scraped for.
@@ -45,14 +125,10 @@ class MessageScoring(StreamJob):
         """The messages worth storing, with a ``recommendation_score`` and the name of its ``scorer``."""
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        pct = F.zeroifnull(stated_percent(F.col("discount"))).alias("pct")
-        return read_messages(source).select(
-            "topic", *LOG_POSITION, "user_id", "deal_id", "url", "retailer", "price", pct
-        )
+        return read_messages(source).select(*_SCORED_FIELDS)
 
     def handle(self, batch: Batch) -> None:
-        messages = lookup(batch.rows.distinct(), self.categories, ["url"], "left")
-        with cached(self.score(messages)) as scored:
+        with cached(self.score(categorized(batch.rows, self.categories))) as scored:
             record_id = F.concat_ws(":", "topic", *RECORD_KEY)
             self.recommendations.upsert(recommend.as_recommendations(scored, F.col("msg_time"), record_id), batch.label)
             self.scores.upsert(scored, batch.label)
@@ -62,22 +138,14 @@ class InterestScoring(MessageScoring):
     """Scores by category ``affinity`` and discount, and keeps the messages that reach ``min_score``."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, categories: DataFrame, affinity: DataFrame, min_score: float = 0.25
+        self, spark: SparkSession, folder: str, categories: DataFrame, affinity: DataFrame, min_score: float = MIN_SCORE
     ):
         super().__init__(spark, folder, categories)
-        self.affinity = affinity.select("user_id", "category", "weight", "total")
-        self.min_score = Fraction(str(min_score))
+        self.affinity = affinity
+        self.min_score = min_score
 
     def score(self, messages: DataFrame) -> DataFrame:
-        weight, total, pct = F.col("weight"), F.col("total"), F.col("pct")
-        needed = 200 * self.min_score
-        return (
-            lookup(messages.dropna(subset=["user_id"]), self.affinity, ["user_id", "category"], "left")
-            .fillna({"weight": 0, "total": 1})
-            .where(recommend.score_points(weight, total, pct) * needed.denominator >= total * needed.numerator)
-            .withColumn("recommendation_score", recommend.recommendation_score(weight / total, pct))
-            .withColumn("scorer", F.lit("interest"))
-        )
+        return interest_scores(messages, self.affinity, self.min_score).withColumn("scorer", F.lit("interest"))
 
 
 class ModelScoring(MessageScoring):
@@ -96,10 +164,15 @@ class ModelScoring(MessageScoring):
 
 
 class TopRecommendations(StreamJob):
-    """Every user's ``k`` best listings among those whose latest message has a price."""
+    """Every user's ``k`` best listings among those whose latest message has a price.
+
+    The ``k`` best of each category are saved as ``leaders``, and a batch competes with these alone.
+    A category's other ``candidates`` are read only when one of its leaders has become worse.
+    """
 
     output_mode = "update"
     _IDENTITY = ("url", "deal_id")
+    _CANDIDATE = "url string, deal_id string, category string, pct int"
 
     def __init__(
         self,
@@ -113,38 +186,50 @@ class TopRecommendations(StreamJob):
         self.categories = categories
         self.affinity = affinity
         self.k = k
-        self.candidates = KeyedTable(
-            spark, f"{folder}/candidates", "url string, deal_id string, category string, pct int", ["url"]
-        )
+        self.candidates = KeyedTable(spark, f"{folder}/candidates", self._CANDIDATE, ["url"], lookup_by="url")
+        self.leaders = Table(spark, f"{folder}/leaders", self._CANDIDATE)
         self.lists = KeyedTable(
             spark,
             f"{folder}/lists",
             "user_id string, rank_no int, url string, deal_id string, recommendation_score double",
             ["user_id", "rank_no"],
         )
-        self._pools: DataFrame | None = None
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return newest_per_listing(source).select(*self._IDENTITY, "price", F.zeroifnull("pct").alias("pct"))
 
     def handle(self, batch: Batch) -> None:
-        changed = lookup(batch.rows, self.categories, ["url"], "left")
+        changed = materialize(lookup(batch.rows, self.categories, ["url"], "left"))
         self.candidates.upsert(changed, batch.label, remove=F.zeroifnull("price") <= 0)
-        pools = recommend.deepest_discounts(self.candidates.read(), self.k, self._IDENTITY)
-        affected = self._affected_users(pools)
+        before = self.leaders.read()
+        leaders = materialize(top_k(self._contenders(before, changed), ["category"], [F.desc("pct"), "url"], self.k))
+        pools, old_pools = (recommend.deepest_discounts(rows, self.k, self._IDENTITY) for rows in (leaders, before))
+        affected = self._affected_users(pools, old_pools)
         if affected is None:
             self.lists.replace(recommend.by_interest(self.affinity, pools, self.k, self._IDENTITY), batch.label)
-        else:
-            affinity = self.affinity.join(affected, "user_id", "left_semi")
+        elif not affected.isEmpty():
+            affinity = lookup(self.affinity, affected.distinct(), ["user_id"], "left_semi")
             self.lists.upsert(recommend.by_interest(affinity, pools, self.k, self._IDENTITY), batch.label)
-        self._pools = pools
-
-    def _affected_users(self, pools: DataFrame) -> DataFrame | None:
-        """The users of the pools that differ from the last batch's, or None if that is everyone."""
-        if self._pools is None:
-            return None
-        moved = pools.unionByName(self._pools).groupBy(*pools.columns).count().where(F.col("count") == 1)
+        self.leaders.replace(leaders, batch.label)
+
+    def _contenders(self, leaders: DataFrame, changed: DataFrame) -> DataFrame:
+        """The listings that may lead their category after this batch."""
+        offered = changed.where(F.col("price") > 0).select(*leaders.columns)
+        contenders = leaders.join(changed, "url", "left_anti").unionByName(offered)
+        old, new = leaders.join(changed, "url", "left_semi").alias("old"), offered.alias("new")
+        is_no_worse = F.expr("old.url = new.url AND old.category <=> new.category AND old.pct <= new.pct")
+        group = F.struct("category").alias("group")
+        weakened = materialize(old.join(new, is_no_worse, "left_anti").select(group).distinct())
+        if weakened.isEmpty():
+            return contenders
+        members = lookup(self.candidates.log.read().select("url", group), weakened, ["group"], "left_semi")
+        return contenders.unionByName(self.candidates.read(matching=members)).distinct()
+
+    def _affected_users(self, pools: DataFrame, old_pools: DataFrame) -> DataFrame | None:
+        """The users of the pools that have changed, or None if that is everyone."""
+        differing = pools.unionByName(old_pools).groupBy(*pools.columns).count().where(F.col("count") == 1)
+        moved = materialize(differing.select("pool").distinct())
         if not moved.where(F.col("pool") == recommend.ANY_CATEGORY).isEmpty():
             return None
         interests = self.affinity.select("user_id", recommend.category_pool(F.col("category")).alias("pool"))
-        return lookup(interests, moved.select("pool").distinct(), ["pool"], "left_semi").select("user_id")
+        return lookup(interests, moved, ["pool"], "left_semi").select("user_id")

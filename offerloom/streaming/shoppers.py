@@ -9,14 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offerloom.functions.times import DAY, HOUR, elapsed, interval_start, shifted
+from offerloom.functions.times import HOUR, elapsed, interval_start
 from offerloom.operators.browsing import CLICK, EVENT_WEIGHTS, PURCHASE, SESSION_GAP, event_weight, is_event, with_deal
 from offerloom.operators.catalog import listed
 from offerloom.operators.feedback import PAIR, reactions, shown_recommendations
-from offerloom.operators.joins import lookup
 from offerloom.operators.ranking import top_k
-from offerloom.session import cached
-from offerloom.sources.tables import KeyedTable, Table
+from offerloom.session import cached, materialize
+from offerloom.sources.tables import KeyedTable
 from offerloom.streaming.job import Batch, StreamJob, first_deliveries
 
 
@@ -82,6 +81,7 @@ class BrowseSessions(StreamJob):
             """user_id string, session_start timestamp, session_end timestamp, event_count bigint,
             click_count bigint, purchase_count bigint""",
             ["user_id", "session_start"],
+            lookup_by="user_id",
         )
 
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -99,8 +99,8 @@ class BrowseSessions(StreamJob):
             F.count_if(is_event(CLICK)).alias("click_count"),
             F.count_if(is_event(PURCHASE)).alias("purchase_count"),
         )
-        pieces = pieces.select(*self.sessions.columns, F.lit(True).alias("is_new"))
-        stored = self.sessions.read(matching=batch.rows).withColumn("is_new", F.lit(False))
+        pieces = materialize(pieces.select(*self.sessions.columns, F.lit(True).alias("is_new")))
+        stored = self._sessions_near(pieces).withColumn("is_new", F.lit(False))
 
         in_time = Window.partitionBy("user_id").orderBy(start, "is_new")
         pause = elapsed(F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1)), start)
@@ -121,6 +121,13 @@ class BrowseSessions(StreamJob):
         )
         self.sessions.upsert(changed, batch.label, remove=start != F.col("new_start"))
 
+    def _sessions_near(self, pieces: DataFrame) -> DataFrame:
+        """The stored sessions within a gap of the stretch of time that their user's new pieces cover."""
+        spans = pieces.groupBy("user_id").agg(F.min("session_start").alias("first"), F.max("session_end").alias("last"))
+        before, after = elapsed(F.col("session_end"), F.col("first")), elapsed(F.col("last"), F.col("session_start"))
+        sessions = self.sessions.read(matching=spans).join(spans, "user_id")
+        return sessions.where(F.greatest(before, after) <= self.gap).drop("first", "last")
+
 
 class TrendingListings(StreamJob):
     """The ``k`` most browsed listings of each category, over a day that slides by six hours."""
@@ -134,12 +141,14 @@ class TrendingListings(StreamJob):
             f"{folder}/weights",
             "window_start timestamp, category string, product_url string, weight bigint",
             ["window_start", "category", "product_url"],
+            lookup_by="product_url",
         )
         self.rankings = KeyedTable(
             spark,
             f"{folder}/rankings",
             "window_start timestamp, category string, rank_no int, product_url string, weight bigint",
             ["window_start", "category", "rank_no"],
+            lookup_by="category",
         )
 
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -151,9 +160,8 @@ class TrendingListings(StreamJob):
         gains = with_deal(batch.rows, self.deals, "category", "product_url").withColumn(
             "window_start", F.window("event_time", "24 hours", "6 hours")["start"]
         )
-        gains = gains.select(*self.weights.columns)
-        earliest = shifted(batch.rows.agg(F.min("event_time")).scalar(), -DAY)
-        stored = self.weights.read(matching=gains).where(F.col("window_start") > earliest)
+        gains = materialize(gains.groupBy(*listing).agg(F.sum("weight").alias("weight")))
+        stored = self.weights.read(matching=gains)
         totals = stored.unionByName(gains).groupBy(*listing).agg(F.sum("weight").alias("weight"))
         with cached(totals) as risen:
             # Weights only rise, so the new leaders are among the old leaders and the risen listings.
@@ -174,11 +182,13 @@ class RecommendationFeedback(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, hours: int = 24):
         super().__init__(spark, f"{folder}/checkpoint")
         self.within = hours * HOUR
-        self.timeline = Table(
+        self.timeline = KeyedTable(
             spark,
             f"{folder}/timeline",
             """user_id string, deal_id string, micros bigint, recommendation_id string, event_id bigint,
             event_type string""",
+            [*PAIR, "micros", "recommendation_id", "event_id"],
+            lookup_by="deal_id",
         )
         self.feedback = KeyedTable(
             spark,
@@ -195,16 +205,14 @@ class RecommendationFeedback(StreamJob):
         return shown.unionByName(events.dropna(subset=PAIR), allowMissingColumns=True)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return source.withColumn("micros", F.unix_micros("event_time")).select(*self.timeline.schema.names)
+        return source.withColumn("micros", F.unix_micros("event_time")).select(*self.timeline.columns)
 
     def handle(self, batch: Batch) -> None:
         micros, time = F.col("micros"), F.timestamp_micros("micros")
         first, last = batch.rows.agg(F.min(micros), F.max(micros)).first()
-        nearby = self.timeline.append(batch.rows, batch.label).read().where(
-            micros.between(first - self.within, last + self.within)
-        )
+        touched = self.timeline.upsert(batch.rows.distinct(), batch.label).read(matching=batch.rows.select(*PAIR))
+        nearby = materialize(touched.where(micros.between(first - self.within, last + self.within)))
         shown = nearby.where(F.col("recommendation_id").isNotNull() & (micros <= last))
         shown = shown.select("recommendation_id", *PAIR, time.alias("recommendation_timestamp"))
         events = nearby.where(F.col("event_id").isNotNull()).withColumn("event_time", time)
-        with cached(lookup(shown, batch.rows.select(*PAIR).distinct(), PAIR, "left_semi")) as touched:
-            self.feedback.upsert(reactions(touched, events, self.within), batch.label)
+        self.feedback.upsert(reactions(shown, events, self.within), batch.label)

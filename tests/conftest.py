@@ -18,15 +18,21 @@ def spark():
     return session
 
 
+def sample_tables(name: str) -> Dataset:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables in {name}", pytrace=False)
+    return Dataset(os.path.join(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample():
-    return Dataset(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample():
     """Enough rows for the quality of a model to be measured."""
-    return Dataset(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -21,7 +21,7 @@ from offerloom.plans import (
     storefront_sql,
 )
 from offerloom.sources.tables import Table
-from tests.helpers import assert_same_rows, physical_plan, rows_of
+from tests.helpers import assert_same_rows, physical_plan, rows_of, settings
 
 EXPECTED = {
     scraping.search_urls: scraping_sql.SEARCH_URLS,
@@ -32,12 +32,14 @@ EXPECTED = {
     offers.absolute_url: offers_sql.ABSOLUTE_URLS,
     offers.size_guard: offers_sql.GUARDED_SIZES,
     offers.export_snapshots: offers_sql.EXPORTED_DEALS,
+    offers.publish_run_snapshots: offers_sql.RUN_SNAPSHOT_LIST,
     offers.run_summary_report: offers_sql.SUMMARY_LINES,
     storage.topic_replay: storage_sql.REPLAYED_RECORDS,
     storage.topic_rejects: storage_sql.FAULTY_RECORDS,
     storage.topic_offset_gaps: storage_sql.OFFSET_GAPS,
     storage.store_bootstrap: storage_sql.STORE_DESCRIPTION,
     storage.keyed_upsert: storage_sql.MERGE_CHANGES,
+    storage.store_restore: storage_sql.RESTORED_STORE,
     storage.store_compaction: storage_sql.COMPACTION_BY_USER,
     storage.user_deals_lookup: storage_sql.DEALS_OF_DEFAULT_USER,
     storage.normalize_time: storage_sql.EVENT_TIMES,
@@ -82,6 +84,7 @@ EXPECTED = {
     freshness.watched_price_drops: freshness_sql.WATCHED_PRICE_DROPS,
     freshness.stale_recommendations: freshness_sql.STALE_RECOMMENDATIONS,
 }
+OPTIONS = {offers.size_guard: {"limit": 1_000}}
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -95,7 +98,7 @@ def data(request):
 def test_job_gives_what_sql_gives(spark, data, job):
     expected = data.sql(EXPECTED[job])
     assert expected
-    result = job(spark, data.folder)
+    result = job(spark, data.folder, **OPTIONS.get(job, {}))
     assert not any(join in physical_plan(result) for join in ("CartesianProduct", "BroadcastNestedLoopJoin"))
     assert_same_rows(result, expected)
 
@@ -156,3 +159,30 @@ def test_a_search_does_not_narrow_the_filter_lists(spark, awkward, tmp_path):
     assert_same_rows(found.select("id"), expected)
     assert_same_rows(Table(spark, f"{tmp_path}/retailers").read(), awkward.sql(storefront_sql.RETAILER_OPTIONS))
     assert_same_rows(Table(spark, f"{tmp_path}/categories").read(), awkward.sql(storefront_sql.CATEGORY_OPTIONS))
+
+
+def test_the_filters_of_a_search_reach_the_scan(spark, sample):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(
+            storefront.search_page(spark, sample.folder, query="a", retailer="Sahlora", category="fan")
+        )
+    assert "EqualTo(retailer,Sahlora)" in plan and "EqualTo(category,fan)" in plan
+
+
+def test_the_size_guard_leaves_offers_alone_by_default(spark, awkward):
+    assert {row["outcome"] for row in rows_of(offers.size_guard(spark, awkward.folder))} == {"kept"}
+
+
+def test_the_quarantine_keeps_the_bytes_of_each_faulty_record(spark, awkward, tmp_path):
+    storage.topic_rejects(spark, awkward.folder, tmp_path)
+    expected = awkward.sql(f"""
+        SELECT DISTINCT msg_partition, msg_offset, msg_key, msg_value, reason
+        FROM deal_topic JOIN ({storage_sql.FAULTY_RECORDS}) USING (msg_partition, msg_offset)""")
+    assert_same_rows(Table(spark, f"{tmp_path}/quarantine").read().select(*expected[0]), expected)
+
+
+def test_the_home_feed_lists_the_files_that_it_could_not_read(spark, awkward, tmp_path):
+    storefront.home_feed(spark, awkward.folder, tmp_path)
+    expected = awkward.sql(f"SELECT file_path FROM ({storefront_sql.SCANNED_SNAPSHOTS}) WHERE position = -1")
+    assert expected
+    assert_same_rows(Table(spark, f"{tmp_path}/unreadable_files").read(), expected)

@@ -7,21 +7,26 @@ from collections import Counter
 from datetime import timedelta
 from operator import itemgetter
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
-from offerloom.operators.messages import offset_gaps, read_messages
-from offerloom.plans import services, streams, streams_sql
+from offerloom.operators.messages import offset_gaps, parse_records, read_messages
+from offerloom.plans import services, storage, storefront, streams, streams_sql
 from offerloom.schemas import TABLES
-from offerloom.sources.cassandra import cassandra_writer, create_keyspace
+from offerloom.sources.cassandra import CassandraWriter
+from offerloom.sources.snapshots import scan_snapshots
 from offerloom.sources.store import DealStore
 from offerloom.sources.tables import Table
-from offerloom.sources.topic import FolderTopic, KafkaTopic, open_topic, records_from_kafka, throttled
-from offerloom.streaming.ingest import QUARANTINE, ArrivalCounts, AuditedIngest, DealIngest
+from offerloom.sources.topic import FolderTopic, KafkaTopic, open_topic, records_from_kafka
+from offerloom.streaming.backlog import drain
+from offerloom.streaming.ingest import QUARANTINE, ArrivalCounts, AuditedIngest, DealCleaning, DealIngest
+from offerloom.streaming.listings import PriceDropAlerts
+from offerloom.streaming.scoring import DealConsumer
 from tests.awkward import CUT
-from tests.helpers import Crash, assert_same_rows, frame, rows_of, write_rows
+from tests.helpers import Crash, assert_same_rows, frame, rows_of, run_through_crashes, write_rows
 
 
 def record(offset: int, payload: dict | bytes) -> dict:
@@ -135,11 +140,110 @@ def test_the_limit_holds_when_one_record_has_more_copies_than_that(spark, awkwar
     assert max(Counter(row["msg_offset"] for row in awkward.rows("deal_topic")).values()) > 150
     backlog = FolderTopic(spark, f"{awkward.folder}/deal_topic.parquet")
     job = AuditedIngest(spark, store, str(tmp_path))
-    job.run(throttled(backlog, 150, f"{tmp_path}/segments", segment_rows=40).read_stream())
+    drain(job, backlog, 150)
     assert_drained_in_order(rows_of(job.deliveries()), awkward.sql(streams_sql.RECORD_DELIVERIES))
     assert max(row.input_rows for row in job.batch_sizes.read().collect()) <= 150
 
 
+def test_a_grown_topic_delivers_nothing_twice_under_its_new_limit(spark, tmp_path):
+    for offsets, limit in ((range(4), 2), (range(4, 6), 3)):
+        write_rows(tmp_path, "deal_topic", [record(offset, {"deal_id": "a"}) for offset in offsets])
+        deliveries = streams.stream_rate_limit(spark, str(tmp_path), tmp_path / "output", rows_per_batch=limit)
+    found = sorted(deliveries.select("msg_offset", "deliveries", "batch_no").collect())
+    assert found == [(offset, 1, offset // 2 + 1) for offset in range(6)]
+
+
+def test_a_payload_cannot_add_members_to_what_surrounds_it(spark):
+    # The hostile payloads are made up for the test.
+    payloads = [b'{"deal_id":"a"},"x":1', b'{"deal_id":"c"},"document":{"deal_id":"evil"}', b'{"deal_id":"d"}]']
+    payloads += [b'{"deal_id":"e"},"complete":true}', b' {"deal_id": "sound", "price": 99.99} ']
+    parsed = parse_records(frame(spark, [record(*each) for each in enumerate(payloads)], TABLES["deal_topic"]))
+    assert parsed.orderBy("msg_offset").select("deal_id", "reason").collect() == [(None, "malformed")] * 4 + [
+        ("sound", None)
+    ]
+    files = frame(spark, [("f", '[{"id":"a"}],"x":1')], "file_path string, body string")
+    assert [row.position for row in scan_snapshots(files).collect()] == [-1]
+
+
+def test_an_ingested_deal_shows_to_the_readers_of_the_store(spark, tmp_path):
+    write_rows(tmp_path, "snapshot_deals", [])
+    write_rows(
+        tmp_path, "deal_topic", [record(0, {"deal_id": "a", "item": "Fan", "price": 7, "discount": "30%", "url": "/a"})]
+    )
+    location = f"{tmp_path}/store"
+    with pytest.raises(FileNotFoundError):
+        storefront.stored_deal_feed(spark, str(tmp_path), store=location)
+    services.ingest(
+        spark, f"{tmp_path}/deal_topic.parquet", location, f"{tmp_path}/checkpoint", trigger="available-now"
+    )
+    for job in (
+        storefront.stored_deal_feed, storage.normalize_time, storage.clean_nulls, storage.snapshot_store_reconcile
+    ):
+        assert [row.deal_id for row in job(spark, str(tmp_path), store=location).collect()] == ["a"]
+
+
+def test_a_consumer_writes_deals_first_and_retries_through_its_writer(spark, store, tmp_path, caplog):
+    write_rows(tmp_path, "deal_topic", [record(7, {"deal_id": "a", "user_id": "ann", "discount": "60%"})] * 2)
+    written, outages = [], [OSError("the store is down")]
+
+    def take_recommendations(rows, label):
+        if outages:
+            raise outages.pop()
+        written.extend(rows.drop("recommendation_timestamp").collect())
+
+    writer = mock.Mock(**{"upsert_recommendations.side_effect": take_recommendations})
+    categories = frame(spark, [], "url string, category string")
+    affinity = frame(spark, [], "user_id string, category string, weight bigint, total bigint")
+    job = DealConsumer(spark, store, f"{tmp_path}/checkpoint", categories, affinity, writer=writer)
+    job.run(FolderTopic(spark, f"{tmp_path}/deal_topic.parquet").read_stream())
+    assert [call[0] for call in writer.method_calls] == ["create", "upsert_deals", *["upsert_recommendations"] * 2]
+    assert written == [("msg:0:7", "ann", "a", 0.3)] and "the store is down" in caplog.text
+
+
+def test_a_rejected_message_is_kept_once_and_replaces_no_clean_deal(spark, topic, tmp_path):
+    for _ in range(2):
+        write_rows(tmp_path, "deal_topic", [record(5, {"deal_id": "b", "price": 0})])
+        job = DealCleaning(spark, f"{tmp_path}/output").run(FolderTopic(spark, topic.path).read_stream())
+    assert dict(job.read().select("deal_id", "price").collect()) == {"a": 3, "b": 7}
+    assert sorted(job.rejects.read().select("msg_offset", "reason").collect()) == [(3, "malformed"), (5, "zero_price")]
+
+
+def test_an_alert_is_in_its_table_at_once_and_goes_only_if_its_instant_overturns_it(spark, tmp_path):
+    job = PriceDropAlerts(spark, f"{tmp_path}/output")
+
+    def alerts_after(*offers: tuple[int, int, float]) -> list[tuple]:
+        records = [record(offset, {"deal_id": "a", "url": "/a", "price": price}) for _, offset, price in offers]
+        timed = [each | {"msg_time": CUT + timedelta(offer[0])} for each, offer in zip(records, offers)]
+        write_rows(tmp_path, "deal_topic", timed)
+        job.run(FolderTopic(spark, f"{tmp_path}/deal_topic.parquet").read_stream())
+        return job.alerts.read().select("msg_offset", "previous_price").collect()
+
+    assert alerts_after((1, 1, 100), (2, 5, 50)) == [(5, 100)]
+    assert alerts_after((2, 5, 50), (0, 0, 500)) == [(5, 100)] and job.alerts.log.read().count() == 1
+    assert [row.price for row in job.out_of_order.read().collect()] == [500]
+    assert alerts_after((2, 3, 90)) == [(5, 90)]
+    assert alerts_after((2, 4, 55)) == [(4, 90)]
+
+
+def test_two_topics_with_equally_many_messages_a_day_both_reach_the_store(spark, store, tmp_path):
+    write_rows(tmp_path, "deals", [])
+    for name in "ab":
+        write_rows(tmp_path / name, "deal_topic", [record(0, {"deal_id": name, "price": 1})])
+        storage.store_compaction(spark, str(tmp_path), tmp_path, topic=f"{tmp_path}/{name}")
+    assert prices(store) == {"a": 1, "b": 1}
+
+
+def test_a_merge_that_fails_and_is_retried_logs_each_change_once(spark, topic, store, tmp_path):
+    write_rows(tmp_path, "deals", [{"deal_id": "b", "price": 1.0}])
+    change_log = Table(spark, f"{tmp_path}/change_log")
+    with mock.patch.object(DealStore, "upsert_deals", side_effect=Crash), pytest.raises(Crash):
+        storage.keyed_upsert(spark, str(tmp_path), tmp_path)
+    assert not change_log.exists()
+    run_through_crashes(lambda: storage.keyed_upsert(spark, str(tmp_path), tmp_path))
+    assert sorted(change_log.read().select("deal_id", "action").collect()) == [("a", "inserted"), ("b", "updated")]
+    assert store.deals.log.read_last_write().count() == 2 and store.deals.log.last_version().kind == "added"
+
+
 def test_catching_up_again_takes_just_the_records_that_came_since(spark, topic, store, tmp_path):
     def catch_up():
         services.catch_up(spark, topic.path, f"{tmp_path}/store", f"{tmp_path}/checkpoint")
@@ -176,7 +280,10 @@ def test_publishing_to_a_folder_continues_its_offsets(spark, tmp_path):
 def test_a_broker_is_read_from_its_start_within_the_limit(spark):
     broker = open_topic(spark, "kafka://one.example:9092,two.example:9092")
     assert broker == KafkaTopic(spark, "one.example:9092,two.example:9092", "deals")
-    assert throttled(broker, 450, "unused").source_options() == {
+    job = mock.Mock()
+    with mock.patch.object(KafkaTopic, "read_stream", KafkaTopic.source_options):
+        drain(job, broker, 450)
+    assert job.run.call_args.args[0] == {
         "kafka.bootstrap.servers": "one.example:9092,two.example:9092",
         "subscribe": "deals",
         "startingOffsets": "earliest",
@@ -194,7 +301,7 @@ def test_cassandra_gets_each_deals_newest_message_with_its_arrival_as_write_time
     saved = []
     monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: saved.append((rows_of(writer._df), options)))
     records = [record(1, {"deal_id": "a", "price": 2}), record(0, {"deal_id": "a", "price": 1})]
-    cassandra_writer("shop")(read_messages(frame(spark, records, TABLES["deal_topic"])), "batch-0")
+    CassandraWriter(spark, "shop").upsert_deals(read_messages(frame(spark, records, TABLES["deal_topic"])), "batch-0")
     [([row], options)] = saved
     assert (row["price"], row["written_at"]) == (2, (CUT.timestamp() + 1) * 1e6)
     assert options == {"keyspace": "shop", "table": "deals", "writetime": "written_at"}
@@ -203,9 +310,9 @@ def test_cassandra_gets_each_deals_newest_message_with_its_arrival_as_write_time
 def test_cassandra_setup_creates_only_what_is_absent(spark, monkeypatch):
     parser, plans = spark._jsparkSession.sessionState().sqlParser(), []
     monkeypatch.setattr(spark, "sql", lambda statement: plans.append(parser.parsePlan(statement)))
-    create_keyspace(spark, "shop")
+    CassandraWriter(spark, "shop").create()
     keyspace, *tables = plans
     assert keyspace.ifNotExists() and all(table.ignoreIfExists() for table in tables)
     assert [table.partitioning().head().describe() for table in tables] == ["deal_id", "recommendation_id"]
     with pytest.raises(ValueError, match="keyspace"):
-        create_keyspace(spark, "two words")
+        CassandraWriter(spark, "two words")

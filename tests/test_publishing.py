@@ -13,7 +13,7 @@ from offerloom.plans import offers, offers_sql, scraping, services, storefront
 from offerloom.plans.common_sql import percent
 from offerloom.sources.inputs import read_table
 from offerloom.sources.producer import ScrapeOutput
-from offerloom.sources.snapshots import write_snapshot
+from offerloom.sources.snapshots import read_snapshot_files, scan_snapshots, write_snapshot
 from offerloom.sources.tables import Table
 from offerloom.sources.topic import FolderTopic
 from tests.helpers import assert_same_rows, copy_tables, rows_of, run_through_crashes, write_rows
@@ -83,10 +83,41 @@ def test_a_snapshot_may_have_more_files_than_there_are_tasks(spark, awkward, as_
     write_snapshot(read_table(spark, awkward.folder, "snapshot_deals"), str(tmp_path), rows_per_file=20)
     arrays = saved_arrays(tmp_path)
     assert len(arrays) == 19
-    assert len({file.name.split("-")[1] for file in tmp_path.rglob("part-*")}) == 4
+    listed = [tmp_path / entry["file_path"] for entry in json.loads((tmp_path / "index.json").read_bytes())]
+    assert listed == sorted(tmp_path.glob("all_deals_*/*.json"))
     assert_same_rows([deal for array in arrays for deal in array], awkward.rows("snapshot_deals"))
 
 
+def test_a_page_finds_the_file_of_every_run_and_a_rerun_adds_nothing(spark, awkward, tmp_path):
+    def fetch(path: str) -> list[dict]:
+        return json.loads((tmp_path / path).read_bytes())
+
+    published_list = rows_of(offers.publish_run_snapshots(spark, awkward.folder, tmp_path))
+    entries = [entry for page in fetch("index.json") for entry in fetch(page["page"])]
+    assert len(entries) == len(published_list)
+    for entry in entries:
+        names = [deal["product_name"] for deal in fetch(entry["file_path"])]
+        assert (len(names), names[0], names[-1]) == (entry["deal_count"], entry["first_product"], entry["last_product"])
+    saved = scan_snapshots(read_snapshot_files(spark, str(tmp_path))).drop("file_path", "position", "pct", "body")
+    assert_same_rows(
+        saved.withColumn("scraped_at", saved.scraped_at.cast("timestamp")), awkward.sql(offers_sql.EXPORTED_DEALS)
+    )
+
+    written = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
+    assert_same_rows(offers.publish_run_snapshots(spark, awkward.folder, tmp_path), published_list)
+    assert {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")} == written
+
+
+def test_a_later_run_of_the_same_search_becomes_the_latest(spark, tmp_path):
+    write_rows(tmp_path, "scrape_runs", [])
+    for run in (1, 2):
+        offer = {"offer_id": run, "run_id": run, "item": "Fan", "scraped_at": datetime(2026, 4, run, tzinfo=UTC)}
+        write_rows(tmp_path, "raw_offers", [offer])
+        listed = offers.publish_run_snapshots(spark, str(tmp_path), tmp_path / "site")
+    expected = {"1/all_deals_20260401_000000.json": False, "2/all_deals_20260402_000000.json": True}
+    assert dict(listed.select("file_path", "is_latest").collect()) == expected
+
+
 def test_the_home_feed_can_be_built_from_an_exported_snapshot(spark, awkward, tmp_path):
     offers.export_snapshots(spark, awkward.folder, tmp_path)
     feed = storefront.home_feed(spark, awkward.folder, snapshots=str(tmp_path))

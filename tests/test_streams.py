@@ -15,6 +15,8 @@ from tests.helpers import assert_same_rows, copy_tables, rows_of, run_through_cr
 TOPIC, EVENTS = ("deal_topic",), ("deal_events",)
 STREAMS = {
     streams.stream_ingest_deals: (streams_sql.INGESTED_DEALS, TOPIC),
+    streams.topic_to_recommendations: (streams_sql.SERVED_RECOMMENDATIONS, TOPIC),
+    streams.stream_clean_deals: (streams_sql.CLEANED_MESSAGES, TOPIC),
     streams.flatten_envelope: (streams_sql.FLAT_MESSAGES, TOPIC),
     streams.stream_batch_counts: (streams_sql.ARRIVAL_COUNTS, TOPIC),
     streams.stream_retailer_windows: (streams_sql.RETAILER_HOURS, TOPIC),
@@ -27,12 +29,13 @@ STREAMS = {
     streams.stream_trending_listings: (streams_sql.TRENDING_LISTINGS, EVENTS),
     streams.stream_recommendation_feedback: (streams_sql.RECOMMENDATION_FEEDBACK, (*EVENTS, "recommended_deals")),
 }
+OPTIONS = {streams.stream_clean_deals: {"arrival_as_clock": True}}
 each_stream = pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 
 
 @each_stream
 def test_stream_gives_what_sql_gives(spark, sample, job):
-    found = rows_of(job(spark, sample.folder))
+    found = rows_of(job(spark, sample.folder, **OPTIONS.get(job, {})))
     assert all(row.get("processed_timestamp", True) for row in found)
     assert_same_rows(found, sample.sql(STREAMS[job][0]), ignoring=("processed_timestamp",))
 
@@ -50,7 +53,7 @@ def test_batches_restarts_and_crashes_change_nothing(spark, awkward, as_if_large
             write_rows(tmp_path / "tables", name, rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3])
 
     def run():
-        return job(spark, tables, tmp_path / "output")
+        return job(spark, tables, tmp_path / "output", **OPTIONS.get(job, {}))
 
     deliver(0)
     run()

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerloom.operators.catalog import typed_deals
+from offerloom.operators.quality import pseudonymized
 from offerloom.plans import services, shoppers, storage, storefront
 from offerloom.plans.catalog_sql import CURRENT_CATALOG
 from offerloom.sources.catalog import Catalog
@@ -179,6 +180,36 @@ def test_shared_copies_hold_no_ids_personal_data_or_salt(spark, awkward, tmp_pat
         assert not any(secret in repr(copy) for secret in (salt, "default_user", "full_name", "email", "gender"))
 
 
+def test_ids_made_by_the_recommender_give_no_user_away(spark, sample):
+    refreshed = shoppers.recommendation_refresh(spark, sample.folder)
+    users = {row["user_id"] for row in rows_of(refreshed)} - {None, ""}
+    copy = rows_of(pseudonymized(refreshed, "salt"))
+    assert len({row["recommendation_id"] for row in copy}) == len(copy)
+    assert not any(user in repr(copy) for user in users)
+
+
+def test_a_second_restore_changes_nothing_and_a_message_outranks_a_restored_deal(spark, awkward, tmp_path):
+    first = rows_of(storage.store_restore(spark, awkward.folder, tmp_path))
+    assert_same_rows(storage.store_restore(spark, awkward.folder, store=f"{tmp_path}/store", clock="2030-01-01"), first)
+    assert -1 in {row.position for row in Table(spark, f"{tmp_path}/set_aside").read().collect()}
+
+    store, deal_id = DealStore(spark, f"{tmp_path}/store"), next(row["deal_id"] for row in first if row["restored"])
+    store.upsert_deals(
+        store.read_deals().where(F.col("deal_id") == deal_id).withColumns({"item": F.lit("new"), "msg_time": F.now()})
+    )
+    assert store.read_deals().where(F.col("deal_id") == deal_id).first().item == "new"
+
+
+def test_reading_a_few_keys_skips_the_other_buckets_and_pages(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["owner"], lookup_by="owner")
+    table.seed(spark.range(50_000).selectExpr("int(id)", "string(id) AS owner", "0 AS turn")).upsert(rows((7, "7", 1)))
+    found = table.read(matching=rows((0, "7", 0), (0, "8", 0), (0, None, 0)))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        scans = [line for line in physical_plan(found).splitlines() if "FileScan" in line and "turn" in line]
+    assert all("In(owner" in scan for scan in scans) and re.search(r"PartitionFilters: \[[^]]*lookup_bucket", scans[0])
+    assert content(found) == [(7, "7", 1), (8, "8", 0)]
+
+
 @pytest.mark.parametrize(
     ("job", "name"), [(shoppers.user_affinity, "affinity"), (shoppers.user_recommendations_lookup, "serving")]
 )
