@@ -54,7 +54,7 @@ class ChatTemplate:
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), loss_role: str = "assistant", segment_turns: int = 256
 ) -> DataFrame:
-    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``conv_id``, ``segment``, ``text``, ``loss_spans``.
+    """Format ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) as ``text`` and ``loss_spans`` per ``segment``.
 
     The spans (``start``, excluded ``end``, in code points) cover each text of ``loss_role`` and nothing else.
     Each stretch of ``segment_turns`` turn numbers is formatted by itself, so that a huge conversation
@@ -79,7 +79,10 @@ def format_conversations(
         return F.concat(F.array(piece(opening)), F.flatten(texts), F.array(piece(ending)))
 
     return segments.withColumn("pieces", F.flatten(F.transform("blocks", pieces))).select(
-        "conv_id", "segment", F.array_join("pieces.text", "").alias("text"), _loss_spans(F.col("pieces")).alias("loss_spans")
+        "conv_id",
+        "segment",
+        F.array_join("pieces.text", "").alias("text"),
+        _loss_spans(F.col("pieces")).alias("loss_spans"),
     )
 
 
@@ -118,7 +121,11 @@ def conversation_digests(segments: DataFrame, template: ChatTemplate = ChatTempl
         segments.withColumn("turns", turns)
         .select("conv_id", F.size("turns").alias("n_turns"), F.length("text").alias("chars"), read.alias("read"))
         .groupBy("conv_id")
-        .agg(F.sum("n_turns").alias("n_turns"), F.sum("chars").alias("chars"), F.sort_array(F.collect_list("read")).alias("read"))
+        .agg(
+            F.sum("n_turns").alias("n_turns"),
+            F.sum("chars").alias("chars"),
+            F.sort_array(F.collect_list("read")).alias("read"),
+        )
     )
     learned = F.array_join("read.learned", "")
     return conversations.select(

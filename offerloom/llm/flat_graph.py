@@ -50,7 +50,9 @@ def build_graph(vectors: np.ndarray, degree: int, beam: int, threshold: float) -
     return edges
 
 
-def robust_prune(padded: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, threshold: float) -> np.ndarray:
+def robust_prune(
+    padded: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, threshold: float
+) -> np.ndarray:
     """Choose each node's edges: the nearest candidate, then the nearest that no chosen one leads to, and so on.
 
     Near copies may take only half of the edges, or a search that entered a large group could not leave it.
@@ -66,11 +68,14 @@ def robust_prune(padded: np.ndarray, nodes: np.ndarray, candidates: np.ndarray,
             open_distances[distances <= 1 - threshold] = np.inf
         nearest = open_distances.argmin(axis=1)
         chosen[:, slot] = np.where(open_distances[rows, nearest] < np.inf, candidates[rows, nearest], nothing)
-        open_distances[(SLACK**2 * between[rows, nearest] <= distances) | (candidates == chosen[:, slot, None])] = np.inf
+        is_led_to = SLACK**2 * between[rows, nearest] <= distances
+        open_distances[is_led_to | (candidates == chosen[:, slot, None])] = np.inf
     return chosen
 
 
-def greedy_search(padded: np.ndarray, edges: np.ndarray, queries: np.ndarray, starts: np.ndarray, beam: int) -> np.ndarray:
+def greedy_search(
+    padded: np.ndarray, edges: np.ndarray, queries: np.ndarray, starts: np.ndarray, beam: int
+) -> np.ndarray:
     """The vectors that each query expands, always the best one not yet expanded among the ``beam`` best seen."""
     nothing, active = len(edges), np.arange(len(queries))
     is_seen = np.zeros((len(queries), nothing + 1), bool)
@@ -95,7 +100,9 @@ def greedy_search(padded: np.ndarray, edges: np.ndarray, queries: np.ndarray, st
     return np.column_stack(expanded)
 
 
-def range_search(vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray | None, beam: int, threshold: float) -> np.ndarray:
+def range_search(
+    vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray | None, beam: int, threshold: float
+) -> np.ndarray:
     """Which vectors, by column, each query finds with a cosine of at least ``threshold`` in double precision.
 
     A greedy search from the medoids comes near the query. The search then spreads along edges, in

@@ -36,7 +36,7 @@ def training_labels(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
-    """Tell how many words of each document go into a mix as large as the corpus, with sources weighing 1, 2, 3 in turn."""
+    """Tell how much of each document goes into a mix as large as the corpus, whose sources weigh 1, 2, 3 in turn."""
     docs = corpus_table(spark, tables, "documents")
     sized = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     mix = plan_mix(sized, cycling_weights(sized), size=F.col("size")).weigh()
@@ -52,7 +52,8 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
     """List each document's personal data as ``kind:start:end``, with counts and a digest of what the rules found."""
 
     def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     def count(spans: Column, kind: str) -> Column:
         return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")

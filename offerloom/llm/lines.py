@@ -43,7 +43,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     if max_edits:
         near_copies = _near_copies(_suspects(docs, firsts, max_edits), max_edits)
         verdicts = verdicts.unionByName(near_copies.select("place.*", F.lit(True).alias("is_near_copy")))
-    survivors = F.array_except(F.collect_list("line_no"), F.collect_list(F.when(F.col("is_near_copy"), F.col("line_no"))))
+    copied = F.collect_list(F.when(F.col("is_near_copy"), F.col("line_no")))
+    survivors = F.array_except(F.collect_list("line_no"), copied)
 
     kept, lines, blank = spare_names(docs, "kept", "lines", "blank")
     blank_numbers = F.array_compact(F.transform(lines, lambda line, number: F.when(_trimmed(line) == "", number)))
@@ -70,7 +71,8 @@ def _trimmed(line: Column) -> Column:
 
 def _document() -> list[Column]:
     """What tells documents apart and orders them."""
-    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("id"), F.xxhash64("text").alias("text_hash")]
+    nulls_last = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
+    return [nulls_last.alias("id"), F.xxhash64("text").alias("text_hash")]
 
 
 def _bring_to_documents(docs: DataFrame, lines: DataFrame, summary: Column, how: str) -> DataFrame:
@@ -100,7 +102,7 @@ def _first_occurrences(docs: DataFrame, max_edits: int) -> DataFrame:
 
     def segment_hash(shorter: int, segment: int, shift: int) -> Column:
         length = F.col("length") - shorter
-        start, end = ((length / (max_edits + 1) * bound + 1e-6).cast("int") for bound in (segment, segment + 1))
+        start, end = ((length * float(bound) / (max_edits + 1)).cast("int") for bound in (segment, segment + 1))
         return F.xxhash64(length, F.lit(segment), F.substring("line", start + shift + 1, end - start))
 
     hashes = {f"segment_{number}": segment_hash(*spot) for number, spot in enumerate(_segment_layout(max_edits))}
@@ -202,12 +204,13 @@ def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
     )
     earliest = shared.groupBy("key", F.col("gap").alias("its_gap"), "earlier_gaps").agg(F.min("place").alias("partner"))
     gaps_agree = (F.col("gap") == F.col("its_gap")) | (F.least("gap", "its_gap") == _NO_GAP)
-    pairs = shared.join(earliest.hint("merge"), "key").where(gaps_agree & (F.col("partner") < F.col("place")))
+    meetings = shared.join(earliest.hint("merge"), "key").where(gaps_agree & (F.col("partner") < F.col("place")))
+    pairs = meetings.select("place", "partner").distinct()
 
     texts = suspects.select("place", "line").hint("merge")
-    pairs = pairs.select("place", "partner").distinct().join(texts, "place").join(texts.toDF("partner", "other"), "partner")
-    pairs = _without_common_start(_without_common_start(pairs))
-    return pairs.where(F.levenshtein("line", "other", max_edits) >= 0).select("place")
+    spelled = pairs.join(texts, "place").join(texts.toDF("partner", "other"), "partner")
+    middles = _without_common_start(_without_common_start(spelled))
+    return middles.where(F.levenshtein("line", "other", max_edits) >= 0).select("place")
 
 
 def _without_common_start(pairs: DataFrame, step: int = 256) -> DataFrame:

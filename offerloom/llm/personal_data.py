@@ -26,7 +26,13 @@ from offerloom.session import materialize, spread
 
 FILTER_BITS = 24
 _MENTION = pa.struct(
-    {"start": pa.int32(), "end": pa.int32(), "kind": pa.string(), "value": pa.string(), "patterns": pa.list_(pa.string())}
+    {
+        "start": pa.int32(),
+        "end": pa.int32(),
+        "kind": pa.string(),
+        "value": pa.string(),
+        "patterns": pa.list_(pa.string()),
+    }
 )
 
 
@@ -74,7 +80,8 @@ def redact(text: Column, spans: Column) -> Column:
     def replace(done: Column, span: Column) -> Column:
         between = F.substring(text, done["end"] + 1, span["start"] - done["end"])
         tag = F.when(span["start"] >= done["end"], F.concat(between, F.lit("<"), span["kind"], F.lit(">")))
-        return F.struct(F.concat_ws("", done["text"], tag).alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
+        end = F.greatest(done["end"], span["end"])
+        return F.struct(F.concat_ws("", done["text"], tag).alias("text"), end.alias("end"))
 
     nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
     return F.aggregate(spans, nothing, replace, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))

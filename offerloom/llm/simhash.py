@@ -65,7 +65,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     linked = roots.unionByName(roots.select(F.col("root").alias("fingerprint"), "root").distinct())
     members = materialize(linked.join(distinct, "fingerprint"))
     leaders = lookup(members.drop("first"), members.groupBy("root").agg(F.min("first").alias("leader")), ["root"])
-    classes = distinct.join(leaders, "fingerprint", "left").select("fingerprint", F.coalesce("leader", "first").alias("leader"))
+    leader = F.coalesce("leader", "first").alias("leader")
+    classes = distinct.join(leaders, "fingerprint", "left").select("fingerprint", leader)
     return lookup(prints, materialize(classes), ["fingerprint"]).select(
         "doc_id",
         "fingerprint",
