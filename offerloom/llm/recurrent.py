@@ -28,10 +28,11 @@ class _Step(NamedTuple):
     state: np.ndarray
 
 
-def initial_weights(input_size: int, state_size: int, random: np.random.Generator) -> Weights:
+def initial_weights(input_size: int, state_size: int, random: np.random.Generator, telling: list[int]) -> Weights:
     """Random weights, by direction and then by gate: reset, update and candidate.
 
-    ``heads`` turns a state into two numbers, its claim to attention and its vote for the label.
+    ``heads`` turns a state into two numbers, its claim to attention and its vote for the label. The first
+    unit starts out attending to, and voting for, the tokens whose ``telling`` inputs are high.
     """
     weights = {
         "input": random.normal(0, input_size**-0.5, (2, 3, input_size, state_size)),
@@ -40,6 +41,9 @@ def initial_weights(input_size: int, state_size: int, random: np.random.Generato
         "heads": random.normal(0, 0.5 * state_size**-0.5, (2, state_size, 2)),
         "bias": np.zeros(1),
     }
+    weights["input"][:, 2, telling, 0] = 0.4
+    weights["gate_bias"][:, 1:, 0, 0] = -2.0, -1.0
+    weights["heads"][:, 0] = 3.0
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
@@ -56,7 +60,9 @@ def window_logits(weights: Weights, inputs: np.ndarray, windows: np.ndarray) ->
     return np.concatenate(logits) + weights["bias"]
 
 
-def gradients(weights: Weights, inputs: np.ndarray, windows: np.ndarray, labels: np.ndarray) -> tuple[Weights, np.ndarray]:
+def gradients(
+    weights: Weights, inputs: np.ndarray, windows: np.ndarray, labels: np.ndarray
+) -> tuple[Weights, np.ndarray]:
     """The gradient of the windows' mean log loss by the weights and by the inputs."""
     projected = inputs @ weights["input"] + weights["gate_bias"]
     steps = [list(_read(weights, projected, windows, way)) for way in range(2)]

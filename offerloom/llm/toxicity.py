@@ -14,16 +14,20 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from offerloom.llm import recurrent
-from offerloom.llm.arrays import count_off, distinct, places_in, scramble, sigmoid
+from offerloom.llm.arrays import count_off, places_in, scramble, sigmoid
 from offerloom.llm.examples import labelled_sample, with_scores
-from offerloom.llm.words import Words, in_chunks
+from offerloom.llm.words import Words
 
 WINDOW_WORDS = 32
 WINDOW_STRIDE = 24
 GRAM_BITS = 18
 EMBEDDING_SIZE = 7
 STATE_SIZE = 12
+
 TEXTS_PER_STEP = 12  # of each class
+NETWORK_RATE, EMBEDDING_RATE = 0.01, 0.1
+# These keep the network from learning a small sample, and its wrong labels, by heart.
+INPUT_NOISE, WEIGHT_DECAY, LABEL_DOUBT = 0.1, 0.005, 0.02
 
 _SMOOTHING = 10
 _UNLABELLED = 2
@@ -75,7 +79,7 @@ def train_toxicity_model(
     label: str = "toxic",
     rows_per_class: int = 3_000,
     bytes_per_class: int = 12 * 2**20,
-    steps: int = 250,
+    steps: int = 200,
 ) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, and 1 in ``label`` for toxic).
 
@@ -110,10 +114,15 @@ def fit_network(texts: list[bytes], marks: np.ndarray, steps: int) -> ToxicityMo
         worst = reading.first_windows + [each.argmax() for each in np.split(reading.logits, reading.first_windows[1:])]
         tokens, windows = np.unique(reading.windows[:, worst], return_inverse=True)
         tokens = np.union1d(tokens, len(reading.inputs) - 1)
-        by_weights, by_inputs = recurrent.gradients(model.network, reading.inputs[tokens], windows, marks[batch])
+        inputs = random.normal(reading.inputs[tokens], INPUT_NOISE).astype(np.float32)
+        targets = np.clip(marks[batch], LABEL_DOUBT, 1 - LABEL_DOUBT)
+        by_weights, by_inputs = recurrent.gradients(model.network, inputs, windows, targets)
+
         pace = 1 - step / steps
-        optimiser.step(by_weights, 0.02 * pace)
-        reading.move_embeddings(tokens[:-1], -0.3 * pace * by_inputs[:-1])
+        optimiser.step(by_weights, pace * NETWORK_RATE)
+        for name in ("input", "state"):
+            model.network[name] *= 1 - pace * WEIGHT_DECAY
+        reading.move_embeddings(tokens[:-1], -pace * EMBEDDING_RATE * by_inputs[:-1])
     return model
 
 
@@ -134,7 +143,8 @@ class _Reading:
         self._gram_counts = np.bincount(self._spellers, minlength=len(keys))
         spelled = model.grams.look_up(self._grams, word_marks[examples][self._spellers])
         sums = np.column_stack([np.bincount(self._spellers, column, len(keys)) for column in spelled.T])
-        inputs = np.hstack([model.words.look_up(self._entries, word_marks[examples]), sums / self._gram_counts[:, None]])
+        whole = model.words.look_up(self._entries, word_marks[examples])
+        inputs = np.hstack([whole, sums / self._gram_counts[:, None]])
         self.inputs = np.pad(inputs.astype(np.float32), ((0, 1), (0, 0)))
 
         window_counts = -(-(words.counts - WINDOW_WORDS).clip(0) // WINDOW_STRIDE) + 1
@@ -185,11 +195,15 @@ def _untrained_model(texts: list[bytes], marks: np.ndarray, random: np.random.Ge
         held[mark].append(hashes)
         gram_counts[mark, _character_grams(words, examples)[1]] += 1
 
-    clean, toxic = (np.sort(np.concatenate(hashes)) for hashes in held)
-    seen, counts = np.unique(np.concatenate([clean, toxic]), return_counts=True)
+    by_class = [np.sort(np.concatenate(hashes)) for hashes in held]
+    seen, counts = np.unique(np.concatenate(by_class), return_counts=True)
     vocabulary = seen[counts > 1]
-    word_counts = np.array([np.bincount(places_in(vocabulary, each), minlength=len(vocabulary) + 1) for each in (clean, toxic)])
+    entries = (places_in(vocabulary, hashes) for hashes in by_class)
+    word_counts = np.array([np.bincount(each, minlength=len(vocabulary) + 1) for each in entries])
     word_counts[:, -1] = 0
     toxic_share = (marks.sum() + 1) / (len(marks) + 2)
-    network = recurrent.initial_weights(2 * (EMBEDDING_SIZE + 1), STATE_SIZE, random)
-    return ToxicityModel(vocabulary, *(Embedding.counted(each, toxic_share) for each in (word_counts, gram_counts)), network)
+    words, grams = (Embedding.counted(each, toxic_share) for each in (word_counts, gram_counts))
+
+    input_size = 2 * (EMBEDDING_SIZE + 1)
+    network = recurrent.initial_weights(input_size, STATE_SIZE, random, telling=[EMBEDDING_SIZE, input_size - 1])
+    return ToxicityModel(vocabulary, words, grams, network)
