@@ -8,6 +8,7 @@ them differently. Pages are independent, so the job is one pass without a shuffl
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections.abc import Iterator
 
@@ -23,19 +24,23 @@ from offerloom.llm.page_blocks import ARTICLE, FURNITURE, HEADER, HEADINGS, MAIN
 from offerloom.session import spread
 
 # What is assumed of each feature of a block before any page has been seen.
-PRIOR_WEIGHTS = {"bias": -2.0, "log_words": 0.7, "link_share": -3.0, "ends_sentence": 0.8, "is_heading": 1.0, "is_p": 1.0}
+PRIOR_WEIGHTS = {
+    "bias": -2.0, "log_words": 0.7, "link_share": -3.0, "ends_sentence": 0.8, "is_heading": 1.0, "is_p": 1.0
+}
 
 # Log-odds: the most that a block's text can say, and what its place says.
 TEXT_LIMIT = 3.0
 IN_MARKED_ARTICLE = 4.0
 IN_DENSEST_CONTAINER = 3.25
+IN_UNDIVIDED_PAGE = 0.5
 IN_FURNITURE = -12.0
 
-# Log-odds that it costs to separate blocks that follow each other, and siblings with the same tag.
-ADJACENCY = 1.0
-SIBLINGS = 0.5
+# Log-odds that it costs to separate blocks that follow each other, and siblings of the same tag and class.
+ADJACENCY = 0.75
+SIBLINGS = 2.0
 
 _UNITS = 100  # capacities are whole numbers, in hundredths of log-odds
+_WHOLE_PAGE = ("", "html", "body")
 
 
 def train_block_classifier(pages: DataFrame, max_pages: int = 1_000, max_blocks: int = 50_000) -> np.ndarray:
@@ -93,15 +98,14 @@ class _Layout:
         self._is_furniture = self._find_furniture()
         body = [block for block in self.blocks if not self._is_furniture[block.element]]
         self._core, self._is_marked = self._find_article(body)
-        headlines = [block for block in body if self._elements[block.element].tag == "h1"]
-        above = [block for block in headlines if block.element < self._core]
-        self._outer_headline = above[-1] if above and not any(map(self._is_in_core, headlines)) else None
+        self._anchors = self._find_anchors(body)
 
     def features(self, block: Block) -> list[float]:
         """The values that go with :data:`PRIOR_WEIGHTS`. Words are estimated, as not all scripts use spaces."""
         tag = self._elements[block.element].tag
         ends_sentence = block.text[-1] in '.!?…。؟"”'
-        return [1.0, math.log1p(len(block.text) / 6), block.link_share, 1.0 * ends_sentence, 1.0 * (tag in HEADINGS), 1.0 * (tag == "p")]
+        flags = map(float, (ends_sentence, tag in HEADINGS, tag == "p"))
+        return [1.0, math.log1p(len(block.text) / 6), block.link_share, *flags]
 
     def labelled_features(self) -> list[list[float]]:
         """Each block's features and whether it is in the article, if the page marks one."""
@@ -112,25 +116,43 @@ class _Layout:
         if self._is_furniture[block.element]:
             return IN_FURNITURE
         strength = IN_MARKED_ARTICLE if self._is_marked else IN_DENSEST_CONTAINER
-        if not self._is_in_core(block) and block is not self._outer_headline:
-            return -strength
-        return strength if self._elements[block.element].tag == "h1" else strength * (1 - 2 * block.link_share**2)
+        if block in self._anchors:
+            return strength
+        if self._elements[self._core].tag in _WHOLE_PAGE:
+            strength = IN_UNDIVIDED_PAGE
+        return strength * (1 - 1.5 * block.link_share**2) if self._is_in_core(block) else -strength
 
     def smoothness_edges(self) -> Iterator[tuple[int, int, int]]:
-        """Edges to the block before, by their distance in the tree, and to the last sibling with the same tag."""
+        """Edges to the block before, by their distance in the tree, and to the last sibling of the same kind.
+
+        A bare ``div`` or cell is of no kind, because whole pages are laid out with them.
+        """
         last_sibling = {}
         for number, block in enumerate(self.blocks):
             if number:
                 steps = self._steps_between(self.blocks[number - 1].element, block.element)
                 yield number - 1, number, round(_UNITS * ADJACENCY / max(steps - 1, 1) ** 2)
-            family = (self._elements[block.element].parent, self._elements[block.element].tag)
-            if family in last_sibling:
+            family = self._family(block.element)
+            if family and family in last_sibling:
                 yield last_sibling[family], number, round(_UNITS * SIBLINGS)
             last_sibling[family] = number
 
+    def _find_anchors(self, blocks: list[Block]) -> set[Block]:
+        """The article's headlines, or else the last one above it, and its longest block that is no link."""
+        headlines = [block for block in blocks if self._elements[block.element].tag == "h1"]
+        above = [block for block in headlines if block.element < self._core]
+        prose = (block for block in blocks if self._is_in_core(block) and block.link_share < 0.5)
+        longest = heapq.nlargest(1, prose, key=lambda block: len(block.text))
+        return {*(list(filter(self._is_in_core, headlines)) or above[-1:]), *longest}
+
     def _is_in_core(self, block: Block) -> bool:
         return self._core <= block.element < self._elements[self._core].end
 
+    def _family(self, number: int) -> tuple | None:
+        element = self._elements[number]
+        is_bare = element.tag in ("div", "td", "tr", *_WHOLE_PAGE) and not element.css_class
+        return None if is_bare else (element.parent, element.tag, element.css_class)
+
     def _steps_between(self, one: int, other: int) -> int:
         steps = 0
         while one != other:
@@ -140,9 +162,10 @@ class _Layout:
 
     def _within_each(self, own: list[float]) -> list[float]:
         """Add up an amount per element over each element's descendants."""
-        for number in range(len(own) - 1, 0, -1):
-            own[self._elements[number].parent] += own[number]
-        return own
+        totals = list(own)
+        for number in range(len(totals) - 1, 0, -1):
+            totals[self._elements[number].parent] += totals[number]
+        return totals
 
     def _prose(self, blocks: list[Block]) -> list[float]:
         """The unlinked characters that each element holds directly."""
@@ -173,22 +196,36 @@ class _Layout:
     def _find_article(self, blocks: list[Block]) -> tuple[int, bool]:
         """The element that holds the article, and whether the page marks it as such.
 
-        That is the marked element with the most prose, or else the one whose children have the most.
-        Holding a headline counts threefold.
+        That is the marked element with the most prose, where holding a headline counts threefold.
+        A main area that has the headline and the paragraphs in a container of their own yields to it.
         """
         elements, own = self._elements, self._prose(blocks)
-        prose = self._within_each(own.copy())
-        headlines = self._within_each([element.tag == "h1" and amount > 0 for element, amount in zip(elements, own)])
+        is_headline = [False] * len(elements)
+        for block in blocks:
+            is_headline[block.element] = elements[block.element].tag == "h1"
+        densest = self._densest_container(own, is_headline)
+        prose, headlines = self._within_each(own), self._within_each(is_headline)
         for role in (ARTICLE, MAIN):
             marked = [number for number, element in enumerate(elements) if element.role == role and prose[number]]
             best = max(marked, key=lambda number: prose[number] * (3 if headlines[number] else 1), default=None)
             if best is not None and (role == ARTICLE and headlines[best] or 4 * prose[best] >= prose[0]):
-                return best, True
+                yields = role == MAIN and best < densest < elements[best].end and headlines[densest]
+                return densest if yields else best, True
+        return densest, False
+
+    def _densest_container(self, own: list[float], is_headline: list[bool]) -> int:
+        """The element whose children have the most prose, or its parent if it is one of several like sections.
 
+        Prose beside a headline counts threefold, and that of grandchildren half.
+        """
+        elements = self._elements
+        titled = {element.parent for element, flag in zip(elements, is_headline) if flag}
         density = [0.0] * len(elements)
         for number, element in enumerate(elements):
-            holds_blocks = element.end > number + 1
-            container = number if holds_blocks else element.parent
-            density[container] += own[number]
+            container = number if min(element.end, len(elements)) > number + 1 else element.parent
+            density[container] += own[number] * (3 if container in titled else 1)
             density[elements[container].parent] += own[number] / 2 if container else 0
-        return max(range(len(elements)), key=lambda number: (density[number], number)), False
+        best = max(range(len(elements)), key=lambda number: (density[number], number))
+        family, parent = self._family(best), elements[best].parent
+        sections = sum(amount > 0 and self._family(number) == family for number, amount in enumerate(density))
+        return parent if family and sections > 1 and best not in titled else best

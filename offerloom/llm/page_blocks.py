@@ -5,15 +5,15 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from html import unescape
 
-# Elements that start a new block, that have no end tag, and whose content is never shown as text.
+from offerloom.operators.markup import VOID_TAGS, decoded
+
+# Elements that start a new block, and those whose content is never shown as text.
 BLOCK_TAGS = frozenset(
     """address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption
     figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section
     summary table tbody td tfoot th thead tr ul""".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSHOWN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -45,11 +45,15 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Class names that tell what an element has or is about, not what it is.
 _DESCRIPTIVE = re.compile(r"(?:has|with|no|tag|category)[-_]")
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Python refuses to read a number of thousands of digits, and eight are already beyond Unicode.
-_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # The open elements that a start tag ends, besides a paragraph.
-_ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
-_ENDED_BY["tr"] = ("td", "th", "tr")
+_ENDED_BY = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 
 @dataclass(slots=True)
@@ -57,13 +61,13 @@ class Element:
     """A block-level element. It and its descendants are those numbered from its own number up to ``end``."""
 
     tag: str
+    css_class: str
     role: int
     parent: int
-    depth: int
     end: int = 2**62
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Block:
     """A run of text between block-level tags, the number of its element, and the share of it that is linked."""
 
@@ -86,7 +90,7 @@ class Page:
         self._element, self._is_muted = 0, False
         self._pieces, self._linked = [], 0
 
-        parts = _MARKUP.split(html.removeprefix("﻿"))
+        parts = _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
         self._add_text(parts[0])
         for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if slash:
@@ -99,7 +103,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if not self._is_muted:
-            text = unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+            text = decoded(text)
             self._pieces.append(text)
             if self._open_counts["a"]:
                 self._linked += len(text.strip())
@@ -131,7 +135,7 @@ class Page:
         if is_hidden or tag in UNSHOWN_TAGS or role == FURNITURE and not is_block and not self._is_in_code():
             self._is_muted = True
         if is_block:
-            self.elements.append(Element(tag, role, self._element, self.elements[self._element].depth + 1))
+            self.elements.append(Element(tag, attributes.get("class", ""), role, self._element))
             self._element = len(self.elements) - 1
 
     def _end(self, tag: str) -> None:
@@ -153,7 +157,7 @@ class Page:
 def _role(tag: str, attributes: dict[str, str]) -> int:
     if tag in ("html", "body"):
         return PLAIN
-    names = [name for key in ("class", "id", "role", "itemprop") if key in attributes for name in attributes[key].split()]
+    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
     words = {word.lower() for name in names if not _DESCRIPTIVE.match(name) for word in _NAME_WORD.findall(name)}
     if tag == "main":
         return MAIN
