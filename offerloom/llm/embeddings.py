@@ -5,7 +5,9 @@
 3. Every node searches the united graph in each of its shards, and verifies what it finds.
 4. A sample of the nodes is compared with all of them. If too many links were missed, the search widens.
 
-Tasks return a count and a root per node, never the pairs, so a large group of near copies stays small.
+Tasks return a count and a root per node, never the pairs. A shard that is too large is cut into parts,
+and every two parts are a task. That would still be quadratic for a huge group of near copies, so those
+within half the linking angle of the group's centre form a *clique*: they are all linked, without a search.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ log = logging.getLogger(__name__)
 
 _SHARD = ("shard", "dimensions")
 _ATTEMPTS = 4
+_CLIQUE_SAMPLES = 8  # the audited vectors that a group must have for its centre to be looked for
+_PARTS_PER_CLIQUE = 2**32
 
 
 @dataclass(frozen=True)
@@ -47,7 +51,9 @@ class GraphSettings:
     min_recall: float = 0.95
 
 
-def embedding_groups(embeddings: DataFrame, threshold: float = 0.95, settings: GraphSettings = GraphSettings()) -> DataFrame:
+def embedding_groups(
+    embeddings: DataFrame, threshold: float = 0.95, settings: GraphSettings = GraphSettings()
+) -> DataFrame:
     """One row per row of ``embeddings`` (``vec_id``, ``embedding``) that tells its near duplicates.
 
     Two rows link if they are found with a cosine of at least ``threshold`` in double precision.
@@ -97,8 +103,10 @@ def _audited_search(nodes: DataFrame, threshold: float, settings: GraphSettings)
     truth = _true_link_counts(nodes, sample.slice(0, settings.audit_rows), threshold)
 
     for _ in range(_ATTEMPTS):
-        placed = _place_in_shards(nodes, _unit_vectors(sample["embedding"], dimensions), count, settings)
-        findings = materialize(_search(placed, _united_edges(placed, threshold, settings), threshold, settings))
+        assigned = _assign(nodes, _unit_vectors(sample["embedding"], dimensions), count, threshold, settings)
+        placed = _in_parts(assigned, 2 * settings.shard_rows)
+        searched = _search(placed, _united_edges(placed, threshold, settings), threshold, settings)
+        findings = materialize(searched.unionByName(_within_cliques(assigned)))
         found = dict(findings.where(F.col("node").isin(list(truth))).groupBy("node").sum("links").collect())
         # Large groups hold most of the links, so the mean over the vectors must be high as well.
         shares = [found.get(node, 0) / links for node, links in truth.items()]
@@ -142,38 +150,73 @@ def _true_link_counts(nodes: DataFrame, probes: pa.Table, threshold: float) -> d
     return dict(nodes.mapInArrow(compare, "node bigint, links bigint").groupBy("node").sum("links").collect())
 
 
-def _place_in_shards(nodes: DataFrame, sample: np.ndarray, count: int, settings: GraphSettings) -> DataFrame:
-    """Each node once per ``shard`` of its ``shards``, with the ``part`` that it has among the shard's ``parts``.
+def _assign(nodes: DataFrame, sample: np.ndarray, count: int, threshold: float, settings: GraphSettings) -> DataFrame:
+    """Each node with its ``shards``, and its ``clique`` from 1, or 0 for none.
 
     A shard is a pair of cluster centres, one for each half of the dimensions (Babenko and Lempitsky,
     "The Inverted Multi-Index", 2012), so a few thousand centres make millions of shards.
     """
-    overlap = settings.overlap
-    per_half = math.ceil(math.sqrt(count * overlap / settings.shard_rows))
-    halves = np.array_split(np.arange(sample.shape[1]), 2)
-    centres = [k_means(sample[:, half].astype(np.float32), per_half) for half in halves] if count else []
     dimensions = sample.shape[1]
+    per_half = math.ceil(math.sqrt(count * settings.overlap / settings.shard_rows))
+    halves = np.array_split(sample.astype(np.float32), 2, axis=1)
+    centres = [k_means(half, per_half) for half in halves] if count else []
+    group_centres = _group_centres(sample[: settings.audit_rows], threshold)
+    half_angle_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _in_blocks(batches):
             vectors = _unit_vectors(block["embedding"], dimensions)
-            shards, distances = np.zeros((len(vectors), 1), np.int64), np.zeros((len(vectors), 1))
-            for half, own in zip(halves, centres):
-                totals = (distances[:, :, None] + distances_to(own, vectors[:, half])[:, None]).reshape(len(vectors), -1)
-                nearest = np.argpartition(totals, min(overlap, totals.shape[1]) - 1, axis=1)[:, :overlap]
-                shards = np.take_along_axis(shards, nearest // len(own), 1) * len(own) + nearest % len(own)
-                distances = np.take_along_axis(totals, nearest, 1)
-            yield block.append_column("shards", pa.array(shards.tolist(), pa.list_(pa.int64())))
-
-    inputs = nodes.drop("first_id")
-    schema = inputs.withColumn("shards", F.lit(None).cast("array<bigint>")).schema
-    assigned = materialize(inputs.mapInArrow(assign, schema))
-    placed = assigned.withColumn("dimensions", F.size("embedding")).withColumn("shard", F.explode("shards"))
-    sizes = placed.groupBy(*_SHARD).agg(F.ceil(F.count("*") / (2 * settings.shard_rows)).alias("parts"))
+            shards = _nearest_shards(vectors, centres, settings.overlap)
+            cosines = np.pad(vectors @ group_centres.T, ((0, 0), (1, 0)), constant_values=half_angle_cosine)
+            block = block.append_column("shards", pa.array(shards.tolist()))
+            yield block.append_column("clique", pa.array(cosines.argmax(axis=1)))
+
+    inputs = nodes.drop("first_id").withColumn("dimensions", F.size("embedding"))
+    return materialize(inputs.mapInArrow(assign, f"{inputs.schema.toDDL()}, shards array<bigint>, clique bigint"))
+
+
+def _nearest_shards(vectors: np.ndarray, centres: list[np.ndarray], count: int) -> np.ndarray:
+    shards, distances = np.zeros((len(vectors), 1), np.int64), np.zeros((len(vectors), 1))
+    for half, own in zip(np.array_split(vectors, 2, axis=1), centres):
+        totals = (distances[:, :, None] + distances_to(own, half)[:, None]).reshape(len(vectors), -1)
+        nearest = np.argpartition(totals, min(count, totals.shape[1]) - 1, axis=1)[:, :count]
+        shards = np.take_along_axis(shards, nearest // len(own), 1) * len(own) + nearest % len(own)
+        distances = np.take_along_axis(totals, nearest, 1)
+    return shards
+
+
+def _group_centres(sample: np.ndarray, threshold: float) -> np.ndarray:
+    """The mean direction of each group of near copies that is large enough to show in a small sample."""
+    is_near, centres = sample @ sample.T >= threshold, []
+    while (sizes := is_near.sum(axis=1)).max(initial=0) >= _CLIQUE_SAMPLES:
+        members = np.flatnonzero(is_near[sizes.argmax()])
+        centres.append(sample[members].sum(axis=0))
+        is_near[:, members] = False
+    return np.reshape([centre / np.linalg.norm(centre) for centre in centres], (-1, sample.shape[1]))
+
+
+def _within_cliques(assigned: DataFrame) -> DataFrame:
+    """What :func:`_search` would find among the members of each clique: everyone else."""
+    keys = ["clique", "dimensions"]
+    members = assigned.where(F.col("clique") > 0).select(*keys, "node", "copies")
+    cliques = members.groupBy(*keys).agg(F.sum("copies").alias("size"), F.min("node").alias("root"))
+    return lookup(members, cliques, keys).select("node", (F.col("size") - F.col("copies")).alias("links"), "root")
+
+
+def _in_parts(assigned: DataFrame, part_rows: int) -> DataFrame:
+    """Each node once per ``shard``, with its ``part`` there. A part holds one clique, or nodes of none.
+
+    ``layout`` lists the cliques of the shard with the number of ``parts`` of each.
+    """
+    placed = assigned.withColumn("shard", F.explode("shards"))
+    sizes = placed.groupBy(*_SHARD, "clique").agg(F.ceil(F.count("*") / part_rows).alias("parts"))
+    layouts = sizes.groupBy(*_SHARD).agg(F.collect_list(F.struct("clique", "parts")).alias("layout"))
+    undivided = F.expr("array(named_struct('clique', 0L, 'parts', 1L))")
+    own_parts = F.map_from_entries("layout")[F.col("clique")]
     return (
-        lookup(placed, materialize(sizes.where(F.col("parts") > 1)), _SHARD, "left")
-        .fillna({"parts": 1})
-        .withColumn("part", F.pmod("node", "parts"))
+        lookup(placed, materialize(layouts.where(F.col("layout") != undivided)), _SHARD, "left")
+        .withColumn("layout", F.coalesce("layout", undivided))
+        .withColumn("part", F.col("clique") * _PARTS_PER_CLIQUE + F.pmod("node", own_parts))
     )
 
 
@@ -207,11 +250,13 @@ def _search(placed: DataFrame, edges: DataFrame, threshold: float, settings: Gra
         shard, _, low, high = (value.as_py() for value in key)
         rows = rows.sort_by("node")
         ids, copies, parts = (rows[name].to_numpy() for name in ("node", "copies", "part"))
-        vectors, asking, members = _unit_vectors(rows["embedding"]), np.flatnonzero(parts == low), np.flatnonzero(parts == high)
+        vectors = _unit_vectors(rows["embedding"])
+        asking, members = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
         linked = np.zeros((len(asking), len(members)), bool)
         if linked.size:
             graph = _local_edges(ids[members], rows["neighbours"].take(members))
-            linked = range_search(vectors[members], graph, None if low == high else vectors[asking], settings.beam, threshold)
+            queries = None if low == high else vectors[asking]
+            linked = range_search(vectors[members], graph, queries, settings.beam, threshold)
 
         # Two nodes may meet in several shards. Their link counts in the first of these only.
         shards = pc.list_flatten(rows["shards"]).to_numpy().reshape(len(ids), -1)
@@ -220,15 +265,18 @@ def _search(placed: DataFrame, edges: DataFrame, threshold: float, settings: Gra
                 linked &= (own[:, None] != theirs) | (theirs >= shard)
         ones, others = np.nonzero(np.triu(linked) if low == high else linked)
         ones, others = asking[ones], members[others]
-        links = (np.bincount(ones, copies[others], len(ids)) + np.bincount(others, copies[ones], len(ids))).astype(np.int64)
+        links = np.bincount(ones, copies[others], len(ids)) + np.bincount(others, copies[ones], len(ids))
         roots = ids[smallest_reachable(len(ids), ones, others)]
-        return pa.table({"node": ids, "links": links, "root": roots}).filter(links > 0)
+        return pa.table({"node": ids, "links": links.astype(np.int64), "root": roots}).filter(links > 0)
 
+    met = F.filter("layout", lambda other: (other["clique"] != F.col("clique")) | (F.col("clique") == 0))
+    first_part = F.col("met.clique") * _PARTS_PER_CLIQUE
     tiles = (
         placed.join(edges.hint("merge"), "node")
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        .withColumn("met", F.explode(met))
+        .withColumn("other", F.explode(F.sequence(first_part, first_part + F.col("met.parts") - 1)))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-        .drop("other", "parts")
+        .drop("layout", "met", "other", "clique")
     )
     return _per_group(tiles, [*_SHARD, "low", "high"], search, "node bigint, links bigint, root bigint")
 
