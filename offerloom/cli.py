@@ -7,6 +7,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -29,21 +30,21 @@ Job = Callable[..., DataFrame | None]
 _MODULES = (services, scraping, offers, storage, storefront, catalog, shoppers, freshness, streams, models)
 
 
-def jobs() -> dict[str, Job]:
-    """All jobs by name."""
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Job]:
+    """All jobs by name: the public functions of the modules."""
     return {
         name: job
-        for module in _MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
     """One command per job, described by its docstring."""
-    parser = argparse.ArgumentParser(prog="offerloom", description="Run a job on retail offers.")
+    parser = argparse.ArgumentParser(prog="offerloom", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name, help=description.splitlines()[0].replace("%", "%%"), description=description
@@ -68,14 +69,14 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(option, type=kind, default=parameter.default, help=note)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run the chosen job, and show or write its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     job, master, destination = (options.pop(name) for name in ("job", "master", "result"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("offerloom").setLevel(logging.INFO)
 
-    result = jobs()[job](build_session(master), **options)
+    result = jobs(modules)[job](build_session(master), **options)
     if result is None:
         return
     if destination:
