@@ -28,7 +28,9 @@ def labelled_sample(
     A document or text that is labelled both ways counts as 1. Only the chosen texts are shuffled.
     """
     mark = F.col(label).cast("int")
-    marks = labels.where(mark.isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max(mark).alias("label"))
+    marks = labels.where(mark.isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
+        F.max(mark).alias("label")
+    )
     sizes = dict(marks.groupBy("label").count().collect())
     shares = F.lit([2 * rows_per_class / sizes.get(value, 1) for value in (0, 1)])
     chosen = (

@@ -1,18 +1,15 @@
-"""Ready-made jobs: each applies one operator to a whole table in the folder ``tables``, and reports on every row.
-
-The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic), ``benchmark``
-(item_id, text), ``pages`` (page_id, url, html), ``embeddings`` (vec_id, embedding) and
-``conversations`` (conv_id, turn, role, text).
-"""
+"""Ready-made jobs: each applies one operator to a whole table in the folder ``tables``, and reports on every row."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerloom.llm.chat import format_conversations
 from offerloom.llm.decontamination import mark_contamination
 from offerloom.llm.embeddings import embedding_groups
 from offerloom.llm.examples import is_held_out
+from offerloom.llm.inputs import corpus_table, training_labels
 from offerloom.llm.lines import dedup_lines
 from offerloom.llm.main_text import extract_main_text, train_block_classifier
 from offerloom.llm.mentions import KINDS
@@ -22,17 +19,6 @@ from offerloom.llm.quality import score_quality, train_quality_model
 from offerloom.llm.simhash import simhash_groups
 from offerloom.llm.toxicity import score_toxicity, train_toxicity_model
 from offerloom.session import materialize
-from offerloom.sources.inputs import table_path
-
-
-def corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """A whole input table, with the columns that it has."""
-    return spark.read.parquet(table_path(tables, name))
-
-
-def training_labels(spark: SparkSession, tables: str) -> DataFrame:
-    """The labels that classifiers may learn from: all but those of the held-out documents."""
-    return corpus_table(spark, tables, "labels").where(~is_held_out(F.col("doc_id")))
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
@@ -112,5 +98,10 @@ def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, tables: str) -> DataFrame:
+    """Format every conversation for training, with the spans of its loss mask."""
+    return format_conversations(corpus_table(spark, tables, "conversations"))
+
+
 def _score_report(scored: DataFrame) -> DataFrame:
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")

@@ -1,5 +1,25 @@
 """The results of the jobs in plain DuckDB SQL, where SQL can state them, for the tests."""
 
+# Without what is taken of each document, which goes by a hash. Each round caps the sources that are over.
+MIX_TARGETS = r"""
+WITH RECURSIVE sized AS (
+    SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size FROM documents
+), sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size,
+           1 + (row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 AS weight
+    FROM sized GROUP BY source
+), rounds(round, per_weight) AS (
+    SELECT 0, 0e0
+    UNION ALL
+    SELECT round + 1, (
+        SELECT sum(source_size * if(weight * per_weight > 3 * source_size, -2, 1))
+               / sum(if(weight * per_weight > 3 * source_size, 0, weight))
+        FROM sources)
+    FROM rounds WHERE round < (SELECT count(*) FROM sources)
+)
+SELECT doc_id, size, source_size, least(3 * source_size, weight * (SELECT max(per_weight) FROM rounds)) AS target
+FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source"""
+
 BENCHMARK_OVERLAP = r"""
 WITH texts AS (
     SELECT true AS is_doc, row_number() OVER () AS row_no, doc_id, NULL AS item_id, text FROM documents

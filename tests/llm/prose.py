@@ -1,0 +1,21 @@
+"""Made-up prose for the tests."""
+
+from __future__ import annotations
+
+import random
+
+from tests.llm.conftest import CLASHING
+
+_SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu zä".split()
+
+
+def words(chance: random.Random, count: int) -> list[str]:
+    return ["".join(chance.choices(_SYLLABLES, k=chance.choice([1, 2, 2, 3]))) for _ in range(count)]
+
+
+def prose(chance: random.Random, count: int) -> str:
+    return " ".join(words(chance, count))
+
+
+def assert_extra_columns_kept(rows: list[dict], but: tuple[str, ...] = ()) -> None:
+    assert all(row[name] == name for row in rows for name in CLASHING if name not in but)
