@@ -21,6 +21,8 @@ FEATURE_BITS = 21
 SHAPE_GRAM = 4
 CALIBRATION_FOLDS = 3
 KEEP_FROM = 0.3
+# Added to the squared length of every text's vector, so that one chance word cannot decide a very short text.
+LENGTH_PADDING = 100.0
 
 # What a token's first or last byte is: punctuation (0), a digit (1), a capital (2) or another letter (3).
 _BYTE_SHAPES = np.array(
@@ -40,7 +42,7 @@ class QualityModel:
         """The chance that each text is good."""
         owners, features = gram_indicators(texts)
         ratios = self.ratios[features]
-        lengths = np.sqrt(np.bincount(owners, ratios**2, len(texts))).clip(1e-9)
+        lengths = np.sqrt(np.bincount(owners, ratios**2, len(texts)) + LENGTH_PADDING)
         return sigmoid(np.bincount(owners, ratios * self.weights[features], len(texts)) / lengths + self.bias)
 
 
@@ -59,7 +61,11 @@ def train_quality_model(
     is fitted on folds which the machine has not seen. Without bad examples, as with empty tables,
     every text scores 1; with only bad ones, 0.
     """
-    texts, marks = labelled_sample(docs, labels, label, rows_per_class, bytes_per_class)
+    return fit_classifier(*labelled_sample(docs, labels, label, rows_per_class, bytes_per_class), cost)
+
+
+def fit_classifier(texts: list[bytes], marks: np.ndarray, cost: float) -> QualityModel:
+    """Train on texts that are marked 1 for good and 0 for bad. The same input gives the same model."""
     if marks.all() or not marks.any():
         nothing = np.zeros(2**FEATURE_BITS, np.float32)
         return QualityModel(nothing, nothing, np.inf if marks.all() else -np.inf)
@@ -153,6 +159,6 @@ def _fit_machine(rows: list[np.ndarray], marks: np.ndarray, cost: float) -> tupl
 
 
 def _scaled(features: np.ndarray, ratios: np.ndarray) -> np.ndarray:
-    """A text's indicators times their ratios, at unit length so that long and short texts weigh alike."""
+    """A text's indicators times their ratios, at about unit length so that long and short texts weigh alike."""
     values = ratios[features]
-    return values / max(float(np.sqrt(values @ values)), 1e-9)
+    return values / np.sqrt(values @ values + LENGTH_PADDING)
