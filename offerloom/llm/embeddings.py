@@ -96,14 +96,16 @@ def embedding_groups(
 
 
 def _audited_search(nodes: DataFrame, threshold: float, settings: GraphSettings) -> tuple[DataFrame, float]:
-    count, dimensions = nodes.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
+    size = F.size("embedding")
+    count, dimensions = nodes.agg(F.count("*"), F.coalesce(F.mode(size, deterministic=True), F.lit(1))).first()
     sample_rows = max(settings.sample_values // dimensions, 1)
-    drawn = nodes.where(is_drawn("node", 2 * sample_rows / max(count, 1))).orderBy(draw("node")).limit(sample_rows)
-    sample = drawn.select("node", "embedding").toArrow().sort_by("node")
-    truth = _true_link_counts(nodes, sample.slice(0, settings.audit_rows), threshold)
+    drawn = nodes.where((size == dimensions) & is_drawn("node", 2 * sample_rows / max(count, 1)))
+    fetched = drawn.select("node", "embedding").orderBy(draw("node")).limit(sample_rows).toArrow().sort_by("node")
+    sample, audited = _unit_vectors(fetched["embedding"], dimensions), slice(settings.audit_rows)
+    truth = _true_link_counts(nodes, fetched["node"].to_numpy()[audited], sample[audited], threshold)
 
     for _ in range(_ATTEMPTS):
-        assigned = _assign(nodes, _unit_vectors(sample["embedding"], dimensions), count, threshold, settings)
+        assigned = _assign(nodes, sample, count, threshold, settings)
         placed = _in_parts(assigned, 2 * settings.shard_rows)
         searched = _search(placed, _united_edges(placed, threshold, settings), threshold, settings)
         findings = materialize(searched.unionByName(_within_cliques(assigned)))
@@ -118,36 +120,36 @@ def _audited_search(nodes: DataFrame, threshold: float, settings: GraphSettings)
     raise RuntimeError(f"the search found only {recall:.1%} of the audited links; use larger shards or a higher degree")
 
 
-def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray, dimensions: int | None = None) -> np.ndarray:
-    """The vectors at length 1 in double precision, filled up with zeros to the same number of dimensions."""
-    sizes = pc.list_value_length(embeddings).to_numpy()
-    vectors = np.zeros((len(sizes), dimensions or sizes.max(initial=1)))
-    vectors[np.arange(vectors.shape[1]) < sizes[:, None]] = pc.list_flatten(embeddings).to_numpy()
+def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    """The vectors at length 1 in double precision, and then cut or filled up with zeros to ``dimensions``."""
+    rows, columns = count_off(pc.list_value_length(embeddings).to_numpy())
+    values, starts = pc.list_flatten(embeddings).to_numpy().astype(float), np.flatnonzero(columns == 0)
     # Scaling by a power of two first is exact, and keeps the squares from overflowing or vanishing.
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    values = np.ldexp(values, -np.frexp(np.maximum.reduceat(np.abs(values), starts))[1][rows])
+    values /= np.sqrt(np.add.reduceat(values**2, starts))[rows]
+    vectors, fits = np.zeros((len(embeddings), dimensions)), columns < dimensions
+    vectors[rows[fits], columns[fits]] = values[fits]
+    return vectors
 
 
 def _in_blocks(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
     return (batch.slice(start, rows) for batch in batches for start in range(0, batch.num_rows, rows))
 
 
-def _true_link_counts(nodes: DataFrame, probes: pa.Table, threshold: float) -> dict[int, int]:
+def _true_link_counts(nodes: DataFrame, ids: np.ndarray, probes: np.ndarray, threshold: float) -> dict[int, int]:
     """By brute force over all nodes, the number of links of each probe that has any."""
-    probe_nodes, probe_vectors = probes["node"].to_numpy(), _unit_vectors(probes["embedding"])
-    probe_sizes = pc.list_value_length(probes["embedding"]).to_numpy()
+    dimensions = probes.shape[1]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = np.zeros(len(probe_nodes), np.int64)
+        links = np.zeros(len(ids), np.int64)
         for block in _in_blocks(batches):
-            vectors, sizes = _unit_vectors(block["embedding"]), pc.list_value_length(block["embedding"]).to_numpy()
-            width = min(vectors.shape[1], probe_vectors.shape[1])
-            probe, row = np.nonzero(probe_vectors[:, :width] @ vectors[:, :width].T >= threshold)
-            counts = (probe_sizes[probe] == sizes[row]) & (probe_nodes[probe] != block["node"].to_numpy()[row])
-            np.add.at(links, probe, counts * block["copies"].to_numpy()[row])
-        yield pa.record_batch({"node": probe_nodes[links > 0], "links": links[links > 0]})
+            probe, row = np.nonzero(probes @ _unit_vectors(block["embedding"], dimensions).T >= threshold)
+            is_another = ids[probe] != block["node"].to_numpy()[row]
+            np.add.at(links, probe, is_another * block["copies"].to_numpy()[row])
+        yield pa.record_batch({"node": ids[links > 0], "links": links[links > 0]})
 
-    return dict(nodes.mapInArrow(compare, "node bigint, links bigint").groupBy("node").sum("links").collect())
+    peers = nodes.where(F.size("embedding") == dimensions)
+    return dict(peers.mapInArrow(compare, "node bigint, links bigint").groupBy("node").sum("links").collect())
 
 
 def _assign(nodes: DataFrame, sample: np.ndarray, count: int, threshold: float, settings: GraphSettings) -> DataFrame:
@@ -231,7 +233,8 @@ def _united_edges(placed: DataFrame, threshold: float, settings: GraphSettings)
     def build(members: pa.Table) -> pa.Table:
         members = members.sort_by("node")
         ids = members["node"].to_numpy()
-        edges = build_graph(_unit_vectors(members["embedding"]), settings.degree, settings.beam, threshold)
+        vectors = _unit_vectors(members["embedding"], members["dimensions"][0].as_py())
+        edges = build_graph(vectors, settings.degree, settings.beam, threshold)
         offsets = np.cumsum([0, *(edges < len(ids)).sum(axis=1)], dtype=np.int32)
         return pa.table({"node": ids, "neighbours": pa.ListArray.from_arrays(offsets, ids[edges[edges < len(ids)]])})
 
@@ -247,10 +250,10 @@ def _search(placed: DataFrame, edges: DataFrame, threshold: float, settings: Gra
     """
 
     def search(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        shard, _, low, high = (value.as_py() for value in key)
+        shard, dimensions, low, high = (value.as_py() for value in key)
         rows = rows.sort_by("node")
         ids, copies, parts = (rows[name].to_numpy() for name in ("node", "copies", "part"))
-        vectors = _unit_vectors(rows["embedding"])
+        vectors = _unit_vectors(rows["embedding"], dimensions)
         asking, members = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
         linked = np.zeros((len(asking), len(members)), bool)
         if linked.size:

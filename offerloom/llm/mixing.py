@@ -89,7 +89,7 @@ def plan_mix(
     budgets = tuple(sorted({float(budget) for budget in budgets}))
     targets = materialize(_targets(draws, weights, budgets, max_epochs))
     thresholds = targets.drop("wanted").join(_thresholds(draws, targets), ["source", "budget"], "left")
-    return MixPlan(drawn, materialize(thresholds.coalesce(1)), budgets)
+    return MixPlan(drawn, materialize(thresholds), budgets)
 
 
 def _source_key() -> Column:
