@@ -2,12 +2,10 @@ import duckdb
 import pytest
 
 from tests.helpers import frame
+from tests.llm.helpers import CLASHING
 
 CORPUS_TABLES = ("documents", "labels", "benchmark", "pages", "embeddings", "conversations")
 
-# Names that the operators use for their own working columns and results, and one that needs quoting.
-CLASHING = ("doc", "size", "score", "kept", "_kept", "_found", "_document", "line", "id", "row", "node", "spans", "a.b")
-
 
 @pytest.fixture(scope="session")
 def corpus_sql(sample):

@@ -10,7 +10,7 @@ from offerloom.llm import jobs, quality, recurrent, toxicity
 from offerloom.llm.examples import labelled_sample
 from offerloom.llm.inputs import training_labels
 from tests.helpers import frame, rows_of
-from tests.llm.prose import assert_extra_columns_kept, prose, words
+from tests.llm.helpers import assert_extra_columns_kept, prose, words
 
 LABELS = "doc_id bigint, quality int, toxic int"
 INSULTS = ["grumbix", "grumbixen", "grumbixy", "snarlop", "snarlops"]
@@ -93,6 +93,7 @@ def test_junk_is_recognised_in_words_that_were_never_seen(spark, table):
     kept = rows_of(quality.keep_good_documents(unseen, model))
     assert sorted(row["doc_id"] for row in kept) == [1, 4]
     assert_extra_columns_kept(kept)
+    assert model.score([prose(chance, 3).encode() for _ in range(2_000)]).min() >= quality.KEEP_FROM
 
 
 def test_coordinate_descent_reaches_the_least_hinge_loss():

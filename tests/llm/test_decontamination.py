@@ -1,5 +1,4 @@
 import random
-import re
 
 import numpy as np
 import pytest
@@ -10,27 +9,11 @@ from offerloom.llm import jobs, jobs_sql
 from offerloom.llm.decontamination import decontaminate, mark_contamination
 from offerloom.llm.words import Words
 from tests.helpers import assert_same_rows, rows_of
-from tests.llm.prose import assert_extra_columns_kept, prose, words
+from tests.llm.helpers import assert_extra_columns_kept, plain_overlap, plain_words, prose, words
 
 ITEMS = "item_id bigint, text string"
 
 
-def plain_words(text: str | None) -> list[bytes]:
-    return re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
-
-
-def by_brute_force(text: str | None, items: list[tuple]) -> tuple[int, int, list[str]]:
-    own, hit, ids = plain_words(text), set(), set()
-    for item_id, item in items:
-        width = min(len(theirs := plain_words(item)), 10)
-        windows = {tuple(theirs[start : start + width]) for start in range(len(theirs) - width + 1)} - {()}
-        for start in range(len(own) - width + 1):
-            if tuple(own[start : start + width]) in windows:
-                hit.update(range(start, start + width))
-                ids.add(item_id)
-    return len(own), len(hit), sorted(map(str, ids - {None}))
-
-
 @settings(deadline=None)
 @given(st.lists(st.text("aAbÉé1 _\n\x00😀", max_size=40), max_size=5))
 def test_words_and_their_hashes_match_a_plain_split(texts):
@@ -72,7 +55,7 @@ def test_odd_rows_agree_with_brute_force(table, broadcast_bytes):
     rows = rows_of(mark_contamination(docs, table(items, ITEMS), broadcast_bytes=broadcast_bytes))
     assert len(rows) == len(texts) + 2
     for row in rows:
-        assert (row["n_words"], row["n_hit"], row["item_ids"]) == by_brute_force(row["text"], items)
+        assert (row["n_words"], row["n_hit"], row["item_ids"]) == plain_overlap(row["text"], items)
         assert row["contaminated"] == (row["n_hit"] > 0)
     assert_extra_columns_kept(rows)
 

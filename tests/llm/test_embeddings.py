@@ -6,7 +6,7 @@ import pytest
 from offerloom.llm import flat_graph, jobs
 from offerloom.llm.embeddings import GraphSettings, embedding_groups
 from tests.helpers import rows_of
-from tests.llm.test_simhash import plain_components
+from tests.llm.helpers import plain_components
 
 SCHEMA = "vec_id bigint, embedding array<double>"
 

@@ -4,7 +4,7 @@ import pytest
 
 from offerloom.llm.lines import dedup_lines
 from tests.helpers import physical_plan, rows_of
-from tests.llm.prose import assert_extra_columns_kept, prose
+from tests.llm.helpers import assert_extra_columns_kept, prose
 
 
 def is_within(one: str, other: str, edits: int) -> bool:

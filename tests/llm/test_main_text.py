@@ -15,7 +15,7 @@ from offerloom.llm.inputs import corpus_table
 from offerloom.llm.main_text import PRIOR_WEIGHTS, extract_main_text, main_text, train_block_classifier
 from offerloom.llm.min_cut import source_side
 from tests.helpers import rows_of
-from tests.llm.prose import assert_extra_columns_kept
+from tests.llm.helpers import assert_extra_columns_kept
 
 ONE = "The river rose through the night, and by morning the lower town could be reached only by boat."
 TWO = "Engineers said that the old wall had held, but that the pumps behind it were never meant for so much water."

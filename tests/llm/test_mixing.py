@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from offerloom.llm import jobs, jobs_sql
 from offerloom.llm.mixing import cycling_weights, plan_mix
 from tests.helpers import assert_same_rows, frame, physical_plan, rows_of
-from tests.llm.prose import assert_extra_columns_kept
+from tests.llm.helpers import assert_extra_columns_kept
 
 SCHEMA = "doc_id bigint, source string, text string"
 

@@ -13,7 +13,7 @@ from offerloom.llm import jobs
 from offerloom.llm.mentions import KINDS, mentions_in, rule_spans
 from offerloom.llm.personal_data import find_personal_data, redact
 from tests.helpers import rows_of
-from tests.llm.prose import prose
+from tests.llm.helpers import prose
 
 
 def plain_rule_spans(text: str) -> list[tuple[int, int, str]]:

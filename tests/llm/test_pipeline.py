@@ -7,9 +7,7 @@ from offerloom.llm import jobs_sql
 from offerloom.llm.inputs import corpus_table
 from offerloom.session import materialize
 from tests.helpers import rows_of
-from tests.llm.prose import assert_extra_columns_kept
-from tests.llm.test_decontamination import by_brute_force
-from tests.llm.test_simhash import plain_fingerprint
+from tests.llm.helpers import assert_extra_columns_kept, plain_fingerprint, plain_overlap
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +42,7 @@ def test_exactly_the_documents_with_benchmark_passages_go(stages, sample, corpus
     dropped = ids(stages["near_dedup"]) - ids(stages["decontamination"])
     suspects = dropped | {row["doc_id"] for row in corpus_sql(jobs_sql.BENCHMARK_OVERLAP) if row["contaminated"]}
     leaking = [
-        row for row in stages["near_dedup"] if row["doc_id"] in suspects and by_brute_force(row["text"], items)[1]
+        row for row in stages["near_dedup"] if row["doc_id"] in suspects and plain_overlap(row["text"], items)[1]
     ]
     assert dropped and dropped == ids(leaking)
 

@@ -3,40 +3,23 @@ import random
 
 import numpy as np
 import pytest
-import xxhash
 
 from offerloom.llm import components, jobs
 from offerloom.llm.pigeonhole import allocate_thresholds, group_correlated_bits, hamming_links
 from offerloom.llm.simhash import drop_near_duplicates, simhash_groups
 from offerloom.session import materialize
 from tests.helpers import frame, rows_of
-from tests.llm.prose import assert_extra_columns_kept, prose
+from tests.llm.helpers import assert_extra_columns_kept, plain_components, plain_fingerprint, prose
 
 
-def plain_fingerprint(text: str) -> int:
-    words = text.encode().lower().split()
-    shingles = [b" ".join(words[start : start + 3]) for start in range(max(len(words) - 2, bool(words)))]
-    hashes = np.array([xxhash.xxh64(shingle, seed=42).intdigest() for shingle in shingles], np.uint64)
-    return sum(1 << bit for bit in range(64) if 2 * np.count_nonzero(hashes >> bit & 1) > len(hashes))
-
-
-def plain_components(nodes, links) -> dict:
-    smallest = {node: node for node in nodes}
-    while unsettled := [link for link in links if smallest[link[0]] != smallest[link[1]]]:
-        for one, other in unsettled:
-            smallest[one] = smallest[other] = min(smallest[one], smallest[other])
-    return smallest
-
-
-def test_the_sample_is_grouped_as_by_brute_force(spark, sample):
-    prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in sample.rows("documents")}
-    links = [(a, b) for a, b in itertools.combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2]
+def test_the_sample_is_grouped_as_by_brute_force(spark, large_sample):
+    prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in large_sample.rows("documents")}
+    ids, values = np.array(list(prints)), np.array(list(prints.values()), np.uint64)
+    links = [(doc, other) for doc in prints for other in ids[np.bitwise_count(values ^ prints[doc]) <= 2].tolist()]
     assert any(prints[a] != prints[b] for a, b in links)
     smallest = plain_components(prints, links)
-    found = {
-        row["doc_id"]: (row["fingerprint"], row["component_id"])
-        for row in rows_of(jobs.similar_documents(spark, sample.folder))
-    }
+    rows = rows_of(jobs.similar_documents(spark, large_sample.folder))
+    found = {row["doc_id"]: (row["fingerprint"], row["component_id"]) for row in rows}
     assert found == {doc: (f"{prints[doc]:016x}", smallest[doc]) for doc in prints}
 
 
