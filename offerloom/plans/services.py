@@ -16,6 +16,7 @@ from offerloom.sources.cassandra import CassandraWriter
 from offerloom.sources.inputs import read_table, stream_parquet
 from offerloom.sources.pages import load_page_folder
 from offerloom.sources.store import DealStore
+from offerloom.sources.tables import Table
 from offerloom.sources.topic import open_topic
 from offerloom.streaming.backlog import drain
 from offerloom.streaming.ingest import STOP, DealIngest
@@ -89,6 +90,19 @@ def compact_store(spark: SparkSession, store: str) -> DataFrame:
     return opened.describe()
 
 
+def compact_table(spark: SparkSession, table: str) -> None:
+    """Merge the many small writes of a table that is only appended to, such as ``offers`` or ``rejects``.
+
+    Its stream may be running. The folders that this leaves unused are logged.
+    """
+    opened = Table(spark, table)
+    versions = opened.live_versions()
+    if len(versions) > 1:
+        opened.rewrite(opened.read_versions(versions), through=versions[-1])
+    for folder in opened.obsolete_folders():
+        logger.info("no longer read: %s", folder)
+
+
 def retrain(spark: SparkSession, tables: str, models: str, *, weeks: int = 1, clock: str | None = None) -> DataFrame:
     """Let a click model trained on the latest feedback challenge the one in service, and list all trials.
 

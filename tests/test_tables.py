@@ -89,6 +89,13 @@ def test_a_write_made_during_a_compaction_is_kept(spark, rows, tmp_path):
     assert content(table.read()) == [(1, "a", 1), (2, "b", 1)]
 
 
+def test_appends_are_merged_into_one_write_and_the_last_is_still_not_repeated(spark, rows, tmp_path):
+    table = Table(spark, str(tmp_path), SCHEMA).append(rows((1, "a", 1)), "x").append(rows((1, "a", 1)), "y")
+    services.compact_table(spark, str(tmp_path))
+    assert len(table.append(rows((2, "replayed", 1)), "y").live_versions()) == 1
+    assert content(table.read()) == [(1, "a", 1)] * 2
+
+
 def test_a_lookup_follows_rows_that_change_their_owner(spark, rows, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], precedence=["turn"], lookup_by="owner")
     table.seed(rows((1, "a", None), (2, "a", 5), (3, "b", 5), (4, "b", 5), (5, "a", 5)))
