@@ -12,11 +12,14 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.text import or_empty
+from offerloom.operators.joins import lookup
 
 
 @dataclass(frozen=True)
@@ -40,15 +43,17 @@ class ChatTemplate:
 
     def escape(self, text: Column) -> Column:
         """Put a backslash after the first character of each control string, and of each that looks escaped already."""
-        return F.regexp_replace(text, self._after_openers(""), r"$1\\")
+        return self._replace_after_openers(text, "", r"\\")
 
     def unescape(self, text: Column) -> Column:
         """Undo :meth:`escape`."""
-        return F.regexp_replace(text, self._after_openers(r"\\"), "$1")
+        return self._replace_after_openers(text, r"\\", "")
 
-    def _after_openers(self, consumed: str) -> str:
+    def _replace_after_openers(self, text: Column, old: str, new: str) -> Column:
         openers = (rf"{re.escape(control[0])}(?=\\*+{re.escape(control[1:])})" for control in self.controls)
-        return f"({'|'.join(openers)}){consumed}"
+        # Most texts have no such character, and a plain search tells that far sooner than the expression.
+        has_opener = reduce(or_, (text.contains(first) for first in sorted({each[0] for each in self.controls})))
+        return F.when(has_opener, F.regexp_replace(text, f"({'|'.join(openers)}){old}", f"$1{new}")).otherwise(text)
 
 
 def format_conversations(
@@ -108,33 +113,41 @@ def conversation_digests(segments: DataFrame, template: ChatTemplate = ChatTempl
 
     ``turns_sha256`` covers role, line break, text, line break of each of the ``n_turns`` turns.
     ``loss_chars`` and ``loss_sha256`` cover the text under the mask. SHA-256 cannot be computed in
-    parts, so this check, unlike the formatting, needs each conversation to fit in one row.
+    parts, so this check, unlike the formatting, needs each conversation to fit in one row. Only
+    conversations of several segments are shuffled with their text for that.
     """
-    turns = read_turns(F.col("text"), template)
-    transcript = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    read = F.struct(
+
+    def digest(text: Column, is_due: Column) -> Column:
+        return F.when(is_due, F.sha2(text, 256)).otherwise(text)
+
+    keyed = segments.select(F.struct("conv_id").alias("key"), "segment", "text", "loss_spans")
+    divided = keyed.groupBy("key").agg(F.count("*").alias("segments")).where(F.col("segments") > 1)
+    is_whole = F.col("segments").isNull()
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    part = F.struct(
         "segment",
-        F.array_join(transcript, "").alias("transcript"),
-        read_loss_text(F.col("text"), F.col("loss_spans"), template).alias("learned"),
+        digest(F.array_join(lines, ""), is_whole).alias("transcript"),
+        digest(F.col("learned"), is_whole).alias("learned"),
     )
-    conversations = (
-        segments.withColumn("turns", turns)
-        .select("conv_id", F.size("turns").alias("n_turns"), F.length("text").alias("chars"), read.alias("read"))
-        .groupBy("conv_id")
+    return (
+        lookup(keyed, divided, ["key"], "left")
+        .withColumn("turns", read_turns(F.col("text"), template))
+        .withColumn("learned", read_loss_text(F.col("text"), F.col("loss_spans"), template))
+        .groupBy("key.conv_id", "segments")
         .agg(
-            F.sum("n_turns").alias("n_turns"),
-            F.sum("chars").alias("chars"),
-            F.sort_array(F.collect_list("read")).alias("read"),
+            F.sum(F.size("turns")).alias("n_turns"),
+            F.sum(F.length("learned")).alias("loss_chars"),
+            F.sum(F.length("text")).alias("formatted_chars"),
+            F.sort_array(F.collect_list(part)).alias("parts"),
+        )
+        .select(
+            "conv_id",
+            "n_turns",
+            digest(F.array_join("parts.transcript", ""), ~is_whole).alias("turns_sha256"),
+            "loss_chars",
+            digest(F.array_join("parts.learned", ""), ~is_whole).alias("loss_sha256"),
+            "formatted_chars",
         )
-    )
-    learned = F.array_join("read.learned", "")
-    return conversations.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("read.transcript", ""), 256).alias("turns_sha256"),
-        F.length(learned).cast("long").alias("loss_chars"),
-        F.sha2(learned, 256).alias("loss_sha256"),
-        F.col("chars").alias("formatted_chars"),
     )
 
 
