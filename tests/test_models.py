@@ -249,17 +249,32 @@ def test_segments_are_compact_and_distances_are_to_their_true_means(spark, sampl
     assert dict(sizes.collect()) == found.segment.value_counts().to_dict()
 
 
-def test_matched_listings_are_those_whose_addresses_name_one_product(spark, large_sample, tmp_path):
-    """The model sees only names, so the model code in each address is an independent check."""
-    found = models.learned_product_matching(spark, large_sample.folder, tmp_path).toArrow().to_pandas()
-    found["truth"] = [re.search(r"[a-z]{3}\d{4}|$", url)[0] or url for url in found.product_url]
+def pairwise_quality(found: pd.DataFrame) -> tuple[float, float]:
+    """The precision and recall of the pairs in one ``cluster_url``, against those with one ``truth``."""
 
     def pairs(*columns: str) -> float:
         sizes = found.groupby(list(columns)).size()
         return (sizes * (sizes - 1) / 2).sum()
 
-    assert pairs("cluster_url", "truth") / pairs("cluster_url") >= 0.98
-    assert pairs("cluster_url", "truth") / pairs("truth") >= 0.98
+    return pairs("cluster_url", "truth") / pairs("cluster_url"), pairs("cluster_url", "truth") / pairs("truth")
+
+
+def test_sellers_names_are_matched_although_most_have_no_code(spark, large_sample, tmp_path):
+    """The model never sees the barcodes, and most products have siblings in another size or colour."""
+    listings = table(large_sample.rows("marketplace_listings")).astype({"listing_id": str})
+    listings = listings.rename(columns={"listing_id": "product_url", "barcode": "truth"})
+    write_rows(tmp_path, "snapshot_deals", listings[["product_url", "product_name"]].to_dict("records"))
+    found = models.learned_product_matching(spark, str(tmp_path)).toArrow().to_pandas().merge(listings)
+    precision, recall = pairwise_quality(found[found.truth.fillna("") != ""])
+    assert precision >= 0.9 and recall >= 0.5
+
+
+def test_matched_listings_are_those_whose_addresses_name_one_product(spark, large_sample, tmp_path):
+    """The model sees only names, so the model code in each address is an independent check."""
+    found = models.learned_product_matching(spark, large_sample.folder, tmp_path).toArrow().to_pandas()
+    found["truth"] = [re.search(r"[a-z]{3}\d{4}|$", url)[0] or url for url in found.product_url]
+    precision, recall = pairwise_quality(found)
+    assert precision >= 0.98 and recall >= 0.98
     assert report(spark, tmp_path)["auc"] >= 0.98
 
 
