@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.llm.columns import draw, is_drawn, text_bytes
 from offerloom.llm.words import in_chunks
-from offerloom.session import spread
+from offerloom.session import materialize, spread
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -25,34 +26,35 @@ def labelled_sample(
     """Distinct whole texts and their labels, within both bounds for each of the labels 0 and 1.
 
     The choice and the order go by hashes, so they repeat. Other labels, null among them, are ignored.
-    A document or text that is labelled both ways counts as 1. Only the chosen texts are shuffled.
+    A document or text that is labelled both ways counts as 1. A text of over a quarter of the
+    bytes is passed over. Only the chosen texts are shuffled.
     """
     mark = F.col(label).cast("int")
-    marks = labels.where(mark.isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
-        F.max(mark).alias("label")
-    )
+    usable = labels.where(mark.isin(0, 1) & F.col("doc_id").isNotNull())
+    marks = materialize(usable.groupBy("doc_id").agg(F.max(mark).alias("label")))
     sizes = dict(marks.groupBy("label").count().collect())
-    shares = F.lit([2 * rows_per_class / sizes.get(value, 1) for value in (0, 1)])
-    chosen = (
-        marks.where(is_drawn("doc_id", F.get(shares, "label")))
-        .withColumn("turn", F.row_number().over(Window.partitionBy("label").orderBy(draw("doc_id"), "doc_id")))
-        .where(F.col("turn") <= rows_per_class)
-    )
-    by_draw = Window.partitionBy("label").orderBy("draw")
-    sample = (
+
+    def chosen(value: int) -> DataFrame:
+        # Thinning out first keeps every task from sending its own leading rows to the one that picks.
+        likely = marks.where((F.col("label") == value) & is_drawn("doc_id", 2 * rows_per_class / sizes.get(value, 1)))
+        return likely.orderBy(draw("doc_id")).limit(rows_per_class)
+
+    examples = materialize(
         docs.select("doc_id", text_bytes().alias("text"))
-        .join(F.broadcast(chosen), "doc_id")
+        .join(F.broadcast(chosen(0).union(chosen(1))), "doc_id")
         .where(F.length("text") <= bytes_per_class // 4)
         .groupBy("text")
         .agg(F.max("label").alias("label"))
-        .withColumn("draw", draw("text"))
-        .withColumn("turn", F.row_number().over(by_draw))
-        .where(F.col("turn") <= rows_per_class)
-        .withColumn("bytes", F.sum(F.length("text")).over(by_draw))
-        .where(F.col("bytes") <= bytes_per_class)
-        .toArrow()
-        .sort_by("draw")
+        .withColumns({"draw": draw("text"), "size": F.length("text")})
     )
+
+    def last_draw(value: int) -> int:
+        leading = examples.where(F.col("label") == value).select("draw", "size").orderBy("draw").take(rows_per_class)
+        totals = itertools.accumulate(row.size for row in leading)
+        return max((row.draw for row, total in zip(leading, totals) if total <= bytes_per_class), default=-1)
+
+    fits = F.col("draw") <= F.when(F.col("label") == 0, last_draw(0)).otherwise(last_draw(1))
+    sample = examples.where(fits).toArrow().sort_by("draw")
     return sample["text"].to_pylist(), sample["label"].to_numpy()
 
 
