@@ -9,7 +9,9 @@ them differently. Pages are independent, so the job is one pass without a shuffl
 from __future__ import annotations
 
 import heapq
+import itertools
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +27,12 @@ from offerloom.session import spread
 
 # What is assumed of each feature of a block before any page has been seen.
 PRIOR_WEIGHTS = {
-    "bias": -2.0, "log_words": 0.7, "link_share": -3.0, "ends_sentence": 0.8, "is_heading": 1.0, "is_p": 1.0
+    "bias": -2.0,
+    "log_words": 0.7,
+    "link_share": -3.0,
+    "ends_sentence": 0.8,
+    "is_heading": 1.0,
+    "is_paragraph": 1.0,
 }
 
 # Log-odds: the most that a block's text can say, and what its place says.
@@ -39,6 +46,8 @@ IN_FURNITURE = -12.0
 ADJACENCY = 0.75
 SIBLINGS = 2.0
 
+HEADLINE_REACH = 3  # blocks: a byline and a date may stand between a headline and its article
+
 _UNITS = 100  # capacities are whole numbers, in hundredths of log-odds
 _WHOLE_PAGE = ("", "html", "body")
 
@@ -138,9 +147,10 @@ class _Layout:
             last_sibling[family] = number
 
     def _find_anchors(self, blocks: list[Block]) -> set[Block]:
-        """The article's headlines, or else the last one above it, and its longest block that is no link."""
+        """The article's headlines, or else one just above it, and its longest block that is no link."""
         headlines = [block for block in blocks if self._elements[block.element].tag == "h1"]
-        above = [block for block in headlines if block.element < self._core]
+        before = list(itertools.takewhile(lambda block: not self._is_in_core(block), self.blocks))
+        above = [block for block in before[-HEADLINE_REACH:] if block in headlines]
         prose = (block for block in blocks if self._is_in_core(block) and block.link_share < 0.5)
         longest = heapq.nlargest(1, prose, key=lambda block: len(block.text))
         return {*(list(filter(self._is_in_core, headlines)) or above[-1:]), *longest}
@@ -199,31 +209,35 @@ class _Layout:
         That is the marked element with the most prose, where holding a headline counts threefold.
         A main area that has the headline and the paragraphs in a container of their own yields to it.
         """
-        elements, own = self._elements, self._prose(blocks)
+        elements = self._elements
         is_headline = [False] * len(elements)
         for block in blocks:
             is_headline[block.element] = elements[block.element].tag == "h1"
-        densest = self._densest_container(own, is_headline)
-        prose, headlines = self._within_each(own), self._within_each(is_headline)
+        densest = self._densest_container(blocks, is_headline)
+        prose, headlines = self._within_each(self._prose(blocks)), self._within_each(is_headline)
+        headed = densest
+        while headed and (not headlines[headed] or elements[headed].role == HEADER):
+            headed = elements[headed].parent
         for role in (ARTICLE, MAIN):
             marked = [number for number, element in enumerate(elements) if element.role == role and prose[number]]
             best = max(marked, key=lambda number: prose[number] * (3 if headlines[number] else 1), default=None)
             if best is not None and (role == ARTICLE and headlines[best] or 4 * prose[best] >= prose[0]):
-                yields = role == MAIN and best < densest < elements[best].end and headlines[densest]
-                return densest if yields else best, True
+                return headed if role == MAIN and best < headed < elements[best].end else best, True
         return densest, False
 
-    def _densest_container(self, own: list[float], is_headline: list[bool]) -> int:
+    def _densest_container(self, blocks: list[Block], is_headline: list[bool]) -> int:
         """The element whose children have the most prose, or its parent if it is one of several like sections.
 
         Prose beside a headline counts threefold, and that of grandchildren half.
         """
         elements = self._elements
         titled = {element.parent for element, flag in zip(elements, is_headline) if flag}
+        own, block_counts = self._prose(blocks), Counter(block.element for block in blocks)
         density = [0.0] * len(elements)
         for number, element in enumerate(elements):
-            container = number if min(element.end, len(elements)) > number + 1 else element.parent
-            density[container] += own[number] * (3 if container in titled else 1)
+            is_container = min(element.end, len(elements)) > number + 1 or block_counts[number] > 1
+            container = number if is_container else element.parent
+            density[container] += own[number] * (3 if container in titled and not is_headline[number] else 1)
             density[elements[container].parent] += own[number] / 2 if container else 0
         best = max(range(len(elements)), key=lambda number: (density[number], number))
         family, parent = self._family(best), elements[best].parent

@@ -88,7 +88,7 @@ class Page:
         self._open: list[tuple[str, int, bool]] = []  # a tag, and the element and muting to return to after it
         self._open_counts = defaultdict(int)
         self._element, self._is_muted = 0, False
-        self._pieces, self._linked = [], 0
+        self._pieces, self._linked, self._is_at_break = [], 0, False
 
         parts = _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
         self._add_text(parts[0])
@@ -105,9 +105,17 @@ class Page:
         if not self._is_muted:
             text = decoded(text)
             self._pieces.append(text)
+            self._is_at_break &= text.isspace()
             if self._open_counts["a"]:
                 self._linked += len(text.strip())
 
+    def _break_line(self) -> None:
+        """One line break is white space, and a second one after it ends the block."""
+        if self._is_at_break:
+            self._end_block()
+        self._add_text(" ")
+        self._is_at_break = True
+
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
@@ -121,7 +129,7 @@ class Page:
             while (current := self.elements[self._element].tag) in ("p", *_ENDED_BY.get(tag, ())):
                 self._end(current)
         elif tag == "br":
-            self._add_text(" ")
+            self._break_line()
         elif tag == "a":
             self._end(tag)
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(markup)}
@@ -163,7 +171,7 @@ def _role(tag: str, attributes: dict[str, str]) -> int:
         return MAIN
     if words & FURNITURE_WORDS:
         return FURNITURE
-    if tag == "header" or "header" in words:
+    if tag == "header" or "header" in words and tag not in HEADINGS:
         return HEADER
     if tag in FURNITURE_TAGS:
         return FURNITURE

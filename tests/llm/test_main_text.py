@@ -46,6 +46,12 @@ LAYOUTS = {
         <div class=c3>{f"<div class=d4><a href=/u>Ann</a><p>{CHATTER}</p></div>" * 3}</div></div>""",
     "sections": f"""<div>{CHATTER[:60]}</div><div><h1>Flood</h1><section><p>{ONE}</section>
         <section><p>It was cold.<p>{TWO}</section></div><div><p>© The Daily</div>""",
+    "line breaks": f"""<table><tr><td><ul>{MENU}</ul><td><b>Flood</b><br><br>{ONE}<br> <br>It was cold.<br><br>{TWO}
+        <td>Our offices are open from nine to five.</table>""",
+    "nested body": f"""<main><div><h1>Flood</h1><div><p>{ONE}<p>It was cold.<p>{TWO}</div></div>
+        <div><p>{CHATTER[:100]}</div></main>""",
+    "site name": f"""<h1>The Daily</h1><ul>{MENU}</ul>
+        <div><h2 class=header>Flood</h2><p>{ONE}<p>It was cold.<p>{TWO}</div>""",
     "flat": f"<div><a href=/>Home</a> | <a href=/w>World</a></div>{BODY}<div>© 2026</div>",
     "unclosed menu": f"<nav><ul>{MENU}</ul><article>{BODY}</article><footer>Contact",
     "teasers": f"<article>{BODY}</article><div><article><h3><a href=/b>Storm</a></h3><p>{CHATTER}</article></div>",
