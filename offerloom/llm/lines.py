@@ -133,11 +133,14 @@ def _suspects(docs: DataFrame, firsts: DataFrame, max_edits: int) -> DataFrame:
         .groupBy(*_PLACE)
         .agg(F.bool_and(segment == 0).alias("same_head"), F.bool_and(segment == max_edits).alias("same_tail"))
     )
-    wanted = F.collect_list(F.struct("line_no", "same_head", "same_tail")).alias("wanted")
+    (name,) = spare_names(docs, "wanted")
+    listed = F.collect_list(F.struct("line_no", "same_head", "same_tail")).alias(name)
+    # The condition always holds. It keeps columns from being pruned, which would take a shuffle of its own.
+    wanted = F.when(F.struct("*").cast("string") != "", F.col(name)).alias("wanted")
     shortest_segment = F.greatest(((F.length("line") - max_edits) / (max_edits + 1)).cast("int"), F.lit(0))
     return (
-        _bring_to_documents(docs.select("doc_id", "text"), sharing, wanted, "inner")
-        .select(*_document(), _lines().alias("lines"), "wanted")
+        _bring_to_documents(docs, sharing, listed, "inner")
+        .select(*_document(), _lines().alias("lines"), wanted)
         .select(*_DOCUMENT, "lines", F.inline("wanted"))
         .withColumn("line", _trimmed(F.get("lines", "line_no")))
         .select(
