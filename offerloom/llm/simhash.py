@@ -80,7 +80,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """Exactly one row of each group of :func:`simhash_groups`, also where rows repeat, with all its columns."""
     (key,) = spare_names(docs, "document")
     groups = simhash_groups(docs, shingle_words, max_distance)
-    kept = groups.where("kept").groupBy(F.struct("doc_id", "text_hash").alias(key)).count()
-    keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    # Repeated rows are thinned out before the one shuffle, which the join then reuses.
-    return keyed.dropDuplicates([key]).join(kept.select(key).hint("merge"), key).drop(key)
+    kept = groups.where("kept").select(F.struct("doc_id", "text_hash").alias(key)).distinct()
+    # Repeated rows are thinned out before the shuffle. The join reuses it only if its keys need no further cast.
+    keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text")).cast(kept.schema[key].dataType))
+    return keyed.dropDuplicates([key]).join(kept.hint("merge"), key).drop(key)

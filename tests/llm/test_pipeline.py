@@ -6,7 +6,7 @@ import corpus_pipeline
 from offerloom.llm import jobs_sql
 from offerloom.llm.inputs import corpus_table
 from offerloom.session import materialize
-from tests.helpers import rows_of
+from tests.helpers import physical_plan, rows_of
 from tests.llm.helpers import assert_extra_columns_kept, plain_fingerprint, plain_overlap
 
 
@@ -59,6 +59,21 @@ def test_a_run_gives_the_mix_of_what_the_stages_kept(spark, stages, sample):
     )
 
 
+def test_removing_lines_reuses_one_shuffle_of_the_documents(spark, sample):
+    docs = corpus_table(spark, sample.folder, "documents")
+    result = corpus_pipeline.remove_repeated_lines(spark, docs, sample.folder)
+    result.collect()
+    executed = physical_plan(result).partition("Initial Plan")[0]
+    assert len(re.findall(r"- Exchange hashpartitioning\(.*xxhash64\(text", executed)) == 1
+
+
+def test_removing_near_duplicates_joins_the_documents_where_they_were_thinned_out(spark, sample):
+    docs = corpus_table(spark, sample.folder, "documents")
+    plan = physical_plan(corpus_pipeline.remove_near_duplicates(spark, docs, sample.folder))
+    above_the_documents = plan.partition("FileScan")[0]
+    assert "first(text" in above_the_documents and above_the_documents.count("Exchange") == 1
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_every_stage_takes_odd_rows_and_none(spark, sample, table, stage):
     schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
