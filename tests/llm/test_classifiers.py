@@ -30,11 +30,12 @@ def test_held_out_documents_of_both_classes_are_recognised(spark, large_sample,
     for row in rows:
         assert row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0)
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= threshold)
-    truth = {row["doc_id"]: row[label] for row in large_sample.rows("labels")}
+    # In the sample, junk often has the toxic label of the text that it replaced, and no insult that could be read.
+    readable = [row for row in large_sample.rows("labels") if row["quality"] or not row[label]]
+    truth = {row["doc_id"]: row[label] for row in readable}
     for value in (0, 1):
-        assert np.mean(
-            [row["predicted"] == value for row in rows if row["held_out"] and truth.get(row["doc_id"]) == value]
-        ) >= 0.95
+        members = [row for row in rows if row["held_out"] and truth.get(row["doc_id"]) == value]
+        assert np.mean([row["predicted"] == value for row in members]) >= 0.95
 
 
 def test_no_held_out_label_is_learnt_from(spark, sample):
