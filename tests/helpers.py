@@ -29,8 +29,8 @@ class Dataset:
     def __init__(self, folder: str):
         self.folder = folder
         self._database = duckdb.connect()
-        for name in TABLES:
-            self._database.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            self._database.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
 
     def sql(self, query: str) -> list[dict]:
         return self._database.sql(query).to_arrow_table().to_pylist()
