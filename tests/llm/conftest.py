@@ -1,20 +1,8 @@
-import duckdb
 import pytest
 
 from tests.helpers import frame
 from tests.llm.helpers import CLASHING
 
-CORPUS_TABLES = ("documents", "labels", "benchmark", "pages", "embeddings", "conversations")
-
-
-@pytest.fixture(scope="session")
-def corpus_sql(sample):
-    """Runs DuckDB SQL over the corpus tables of the sample."""
-    database = duckdb.connect()
-    for name in CORPUS_TABLES:
-        database.sql(f"CREATE VIEW {name} AS FROM '{sample.folder}/{name}.parquet'")
-    return lambda query: database.sql(query).to_arrow_table().to_pylist()
-
 
 @pytest.fixture(scope="session")
 def table(spark):

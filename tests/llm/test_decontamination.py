@@ -23,8 +23,8 @@ def test_words_and_their_hashes_match_a_plain_split(texts):
     assert len(set(zip(spelled, found.hashes))) == len(set(spelled)) == len(np.unique(found.hashes))
 
 
-def test_the_sample_agrees_with_sql(spark, sample, corpus_sql):
-    expected = corpus_sql(jobs_sql.BENCHMARK_OVERLAP)
+def test_the_sample_agrees_with_sql(spark, sample):
+    expected = sample.sql(jobs_sql.BENCHMARK_OVERLAP)
     assert any(row["contaminated"] for row in expected)
     assert_same_rows(jobs.benchmark_overlap(spark, sample.folder), expected)
 

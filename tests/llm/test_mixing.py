@@ -38,10 +38,10 @@ def assert_mix_meets_targets(rows: list[dict]) -> None:
         assert abs(taken[source] - target) <= max(row["size"] for row in rows if row["source"] == source) / 2 + 1e-6
 
 
-def test_the_sample_is_mixed_to_its_targets_without_python(spark, sample, corpus_sql):
+def test_the_sample_is_mixed_to_its_targets_without_python(spark, sample):
     mix = jobs.source_mix(spark, sample.folder)
     rows = rows_of(mix)
-    assert_same_rows(rows, corpus_sql(jobs_sql.MIX_TARGETS), ignoring=("taken", "copies", "source"))
+    assert_same_rows(rows, sample.sql(jobs_sql.MIX_TARGETS), ignoring=("taken", "copies", "source"))
     assert_mix_meets_targets(rows)
     assert "Python" not in physical_plan(mix) and "Sort" not in physical_plan(mix)
 

@@ -37,10 +37,10 @@ def test_no_line_and_no_fingerprint_is_left_twice(stages):
     assert len({plain_fingerprint(row["text"]) for row in stages["near_dedup"]}) == len(stages["near_dedup"])
 
 
-def test_exactly_the_documents_with_benchmark_passages_go(stages, sample, corpus_sql):
+def test_exactly_the_documents_with_benchmark_passages_go(stages, sample):
     items = [(row["item_id"], row["text"]) for row in sample.rows("benchmark")]
     dropped = ids(stages["near_dedup"]) - ids(stages["decontamination"])
-    suspects = dropped | {row["doc_id"] for row in corpus_sql(jobs_sql.BENCHMARK_OVERLAP) if row["contaminated"]}
+    suspects = dropped | {row["doc_id"] for row in sample.sql(jobs_sql.BENCHMARK_OVERLAP) if row["contaminated"]}
     leaking = [
         row for row in stages["near_dedup"] if row["doc_id"] in suspects and plain_overlap(row["text"], items)[1]
     ]
