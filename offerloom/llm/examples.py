@@ -54,8 +54,9 @@ def labelled_sample(
         return max((row.draw for row, total in zip(leading, totals) if total <= bytes_per_class), default=-1)
 
     fits = F.col("draw") <= F.when(F.col("label") == 0, last_draw(0)).otherwise(last_draw(1))
-    sample = examples.where(fits).toArrow().sort_by("draw")
-    return sample["text"].to_pylist(), sample["label"].to_numpy()
+    sample = examples.where(fits).toArrow().sort_by("draw").to_pydict()
+    pa.default_memory_pool().release_unused()
+    return sample["text"], np.array(sample["label"], int)
 
 
 def with_scores(docs: DataFrame, score: Callable[[list[bytes]], np.ndarray], threshold: float) -> DataFrame:

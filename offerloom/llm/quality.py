@@ -126,8 +126,10 @@ def log_count_ratios(rows: list[np.ndarray], marks: np.ndarray) -> np.ndarray:
     for features, mark in zip(rows, marks):
         counts[mark, features] += 1
     totals = counts.sum(axis=1, keepdims=True).clip(1)
-    bad, good = counts / totals + 2 / totals.sum()
-    return np.log(good / bad)
+    counts /= totals
+    counts += 2 / totals.sum()
+    bad, good = np.log(counts, out=counts)
+    return good - bad
 
 
 def fit_hinge(
