@@ -1,8 +1,8 @@
 """Near-duplicate vectors by cosine, found in proximity graphs over overlapping shards.
 
 1. Equal vectors become one node, and each node joins the shards of its nearest cluster centres.
-2. Each shard builds a robust-pruned graph, and a node's edges from all its shards are united.
-3. Every node searches the united graph in each of its shards, and verifies what it finds.
+2. Each shard builds a robust-pruned graph, and sends each edge to all the shards that hold both its ends.
+3. Every node searches the united edges in each of its shards, and verifies what it finds.
 4. A sample of the nodes is compared with all of them. If too many links were missed, the search widens.
 
 Tasks return a count and a root per node, never the pairs. A shard that is too large is cut into parts,
@@ -12,6 +12,7 @@ within half the linking angle of the group's centre form a *clique*: they are al
 
 from __future__ import annotations
 
+import itertools
 import logging
 import math
 from collections.abc import Iterator
@@ -20,10 +21,11 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from offerloom.llm.arrays import count_off, distances_to, k_means, places_in
+from offerloom.llm.arrays import count_off, distances_to, distinct, k_means, places_in
 from offerloom.llm.columns import draw, is_drawn
 from offerloom.llm.components import component_roots, smallest_reachable
 from offerloom.llm.flat_graph import build_graph, range_search
@@ -33,6 +35,16 @@ from offerloom.session import materialize, shuffle_partitions
 log = logging.getLogger(__name__)
 
 _SHARD = ("shard", "dimensions")
+_TILE = (*_SHARD, "low", "high")
+_EDGE_LISTS = pa.schema(
+    {
+        "shard": pa.int64(),
+        "dimensions": pa.int32(),
+        "clique": pa.int64(),
+        "node": pa.int64(),
+        "neighbours": pa.list_(pa.int64()),
+    }
+)
 _ATTEMPTS = 4
 _CLIQUE_SAMPLES = 8  # the audited vectors that a group must have for its centre to be looked for
 _PARTS_PER_CLIQUE = 2**32
@@ -106,8 +118,12 @@ def _audited_search(nodes: DataFrame, threshold: float, settings: GraphSettings)
 
     for _ in range(_ATTEMPTS):
         assigned = _assign(nodes, sample, count, threshold, settings)
-        placed = _in_parts(assigned, 2 * settings.shard_rows)
-        searched = _search(placed, _united_edges(placed, threshold, settings), threshold, settings)
+        placed = assigned.withColumn("shard", F.explode("shards"))
+        layouts = _divided_shards(placed, 2 * settings.shard_rows)
+        # Building and searching read the same shuffle of the vectors. Only edges move in between.
+        tiles = _by_tile(_in_tiles(placed, layouts))
+        edges = _in_tiles(_edge_lists(tiles, threshold, settings), layouts).where(F.col("part") == F.col("high"))
+        searched = _search(tiles, _by_tile(edges.drop("clique", "part")), threshold, settings)
         findings = materialize(searched.unionByName(_within_cliques(assigned)))
         found = dict(findings.where(F.col("node").isin(list(truth))).groupBy("node").sum("links").collect())
         # Large groups hold most of the links, so the mean over the vectors must be high as well.
@@ -205,89 +221,103 @@ def _within_cliques(assigned: DataFrame) -> DataFrame:
     return lookup(members, cliques, keys).select("node", (F.col("size") - F.col("copies")).alias("links"), "root")
 
 
-def _in_parts(assigned: DataFrame, part_rows: int) -> DataFrame:
-    """Each node once per ``shard``, with its ``part`` there. A part holds one clique, or nodes of none.
-
-    ``layout`` lists the cliques of the shard with the number of ``parts`` of each.
-    """
-    placed = assigned.withColumn("shard", F.explode("shards"))
+def _divided_shards(placed: DataFrame, part_rows: int) -> DataFrame:
+    """The ``layout`` of each shard that is not one plain part: its cliques, and the number of ``parts`` of each."""
     sizes = placed.groupBy(*_SHARD, "clique").agg(F.ceil(F.count("*") / part_rows).alias("parts"))
     layouts = sizes.groupBy(*_SHARD).agg(F.collect_list(F.struct("clique", "parts")).alias("layout"))
-    undivided = F.expr("array(named_struct('clique', 0L, 'parts', 1L))")
-    own_parts = F.map_from_entries("layout")[F.col("clique")]
+    return materialize(layouts.where(F.exists("layout", lambda each: (each["clique"] > 0) | (each["parts"] > 1))))
+
+
+def _in_tiles(placed: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Give each row of a node in a shard its ``part``, and repeat it for each tile of a ``low`` and a ``high`` part.
+
+    A part holds one clique, or nodes of none. It meets itself, and every other part but those of its own clique.
+    """
+    layout = F.coalesce("layout", F.expr("array(named_struct('clique', 0L, 'parts', 1L))"))
+    part = F.col("clique") * _PARTS_PER_CLIQUE + F.pmod("node", F.map_from_entries(layout)[F.col("clique")])
+    first = F.col("met.clique") * _PARTS_PER_CLIQUE
+    is_own_clique = (F.col("met.clique") == F.col("clique")) & (F.col("clique") > 0)
+    others = F.when(is_own_clique, F.array("part")).otherwise(F.sequence(first, first + F.col("met.parts") - 1))
     return (
-        lookup(placed, materialize(layouts.where(F.col("layout") != undivided)), _SHARD, "left")
-        .withColumn("layout", F.coalesce("layout", undivided))
-        .withColumn("part", F.col("clique") * _PARTS_PER_CLIQUE + F.pmod("node", own_parts))
+        # Neither side is an aggregate, so adaptive execution can split a crowded shard.
+        placed.join(layouts, list(_SHARD), "left")
+        .withColumns({"part": part, "met": F.explode(layout)})
+        .withColumn("other", F.explode(others))
+        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+        .drop("layout", "met", "other")
     )
 
 
-def _per_group(rows: DataFrame, keys: list[str], task, schema: str) -> DataFrame:
-    """Apply ``task`` to each group, on a fixed number of tasks: the groups are small in bytes but costly."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys).applyInArrow(task, schema)
+def _by_tile(rows: DataFrame) -> GroupedData:
+    """Group on a fixed number of tasks: tiles are small in bytes but costly."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *_TILE).groupBy(*_TILE)
 
 
-def _united_edges(placed: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    """Each node's ``neighbours`` in the graphs of all its shards: at most ``overlap * degree``."""
+def _edge_lists(tiles: GroupedData, threshold: float, settings: GraphSettings) -> DataFrame:
+    """Build each part's graph, and list for every ``shard`` of a ``node`` its ``neighbours`` that are there too."""
 
-    def build(members: pa.Table) -> pa.Table:
+    def build(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
+        _, dimensions, low, high = (value.as_py() for value in key)
+        if low != high:
+            return _EDGE_LISTS.empty_table()
         members = members.sort_by("node")
-        ids = members["node"].to_numpy()
-        vectors = _unit_vectors(members["embedding"], members["dimensions"][0].as_py())
-        edges = build_graph(vectors, settings.degree, settings.beam, threshold)
-        offsets = np.cumsum([0, *(edges < len(ids)).sum(axis=1)], dtype=np.int32)
-        return pa.table({"node": ids, "neighbours": pa.ListArray.from_arrays(offsets, ids[edges[edges < len(ids)]])})
+        ids, shards = members["node"].to_numpy(), _shards_of(members)
+        edges = build_graph(_unit_vectors(members["embedding"], dimensions), settings.degree, settings.beam, threshold)
+        shards_of_ends = np.pad(shards, ((0, 1), (0, 0)), constant_values=-1)[edges]
+        lists = []
+        for shard in shards.T:
+            stays = (shards_of_ends == shard[:, None, None]).any(axis=2)
+            offsets = np.cumsum(np.append(0, stays.sum(axis=1)), dtype=np.int32)
+            neighbours = pa.ListArray.from_arrays(offsets, ids[edges[stays]])
+            columns = [shard, members["dimensions"], members["clique"], ids, neighbours]
+            lists.append(pa.table(columns, schema=_EDGE_LISTS).filter(stays.any(axis=1)))
+        return pa.concat_tables(lists)
 
-    members = placed.select(*_SHARD, "part", "node", "embedding")
-    lists = _per_group(members, [*_SHARD, "part"], build, "node bigint, neighbours array<bigint>")
-    return lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
+    return tiles.applyInArrow(build, from_arrow_schema(_EDGE_LISTS))
 
 
-def _search(placed: DataFrame, edges: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    """Per task, each linked ``node`` with the ``links`` found for it there and the ``root`` that they lead to.
+def _search(tiles: GroupedData, edges: GroupedData, threshold: float, settings: GraphSettings) -> DataFrame:
+    """Per tile, each linked ``node`` with the ``links`` found for it there and the ``root`` that they lead to.
 
-    A task has one part of a shard, or two, of which the lower searches the graph of the higher.
+    A tile has one part of a shard, or two, of which the lower searches the graph of the higher.
     """
 
-    def search(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+    def search(key: tuple[pa.Scalar, ...], rows: pa.Table, lists: pa.Table) -> pa.Table:
         shard, dimensions, low, high = (value.as_py() for value in key)
         rows = rows.sort_by("node")
         ids, copies, parts = (rows[name].to_numpy() for name in ("node", "copies", "part"))
-        vectors = _unit_vectors(rows["embedding"], dimensions)
         asking, members = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
         linked = np.zeros((len(asking), len(members)), bool)
-        if linked.size:
-            graph = _local_edges(ids[members], rows["neighbours"].take(members))
-            queries = None if low == high else vectors[asking]
+        is_one_clique = low == high >= _PARTS_PER_CLIQUE
+        if linked.size and not is_one_clique:
+            vectors = _unit_vectors(rows["embedding"], dimensions)
+            graph, queries = _united_edges(ids[members], lists), None if low == high else vectors[asking]
             linked = range_search(vectors[members], graph, queries, settings.beam, threshold)
-
-        # Two nodes may meet in several shards. Their link counts in the first of these only.
-        shards = pc.list_flatten(rows["shards"]).to_numpy().reshape(len(ids), -1)
-        for own in shards[asking].T:
-            for theirs in shards[members].T:
-                linked &= (own[:, None] != theirs) | (theirs >= shard)
         ones, others = np.nonzero(np.triu(linked) if low == high else linked)
         ones, others = asking[ones], members[others]
+
+        # Two nodes may meet in several shards. Their link counts in the first of these only.
+        for own, theirs in itertools.product(_shards_of(rows).T, repeat=2):
+            is_first = (own[ones] != theirs[others]) | (own[ones] >= shard)
+            ones, others = ones[is_first], others[is_first]
         links = np.bincount(ones, copies[others], len(ids)) + np.bincount(others, copies[ones], len(ids))
         roots = ids[smallest_reachable(len(ids), ones, others)]
         return pa.table({"node": ids, "links": links.astype(np.int64), "root": roots}).filter(links > 0)
 
-    met = F.filter("layout", lambda other: (other["clique"] != F.col("clique")) | (F.col("clique") == 0))
-    first_part = F.col("met.clique") * _PARTS_PER_CLIQUE
-    tiles = (
-        placed.join(edges.hint("merge"), "node")
-        .withColumn("met", F.explode(met))
-        .withColumn("other", F.explode(F.sequence(first_part, first_part + F.col("met.parts") - 1)))
-        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-        .drop("layout", "met", "other", "clique")
-    )
-    return _per_group(tiles, [*_SHARD, "low", "high"], search, "node bigint, links bigint, root bigint")
+    return tiles.cogroup(edges).applyInArrow(search, "node bigint, links bigint, root bigint")
+
+
+def _shards_of(rows: pa.Table) -> np.ndarray:
+    return pc.list_flatten(rows["shards"]).to_numpy().reshape(rows.num_rows, -1)
 
 
-def _local_edges(ids: np.ndarray, neighbours: pa.ChunkedArray) -> np.ndarray:
-    """The edges that stay among the sorted ``ids``, by position."""
-    rows, columns = count_off(pc.list_value_length(neighbours).to_numpy())
-    edges = np.full((len(ids), columns.max(initial=0) + 1), len(ids))
-    edges[rows, columns] = places_in(ids, pc.list_flatten(neighbours).to_numpy())
-    edges.sort(axis=1)
-    return edges[:, : (edges < len(ids)).sum(axis=1).max(initial=1)]
+def _united_edges(ids: np.ndarray, lists: pa.Table) -> np.ndarray:
+    """The distinct edges of all ``lists`` that stay among the sorted ``ids``, by position."""
+    count = len(ids)
+    tails = np.repeat(places_in(ids, lists["node"].to_numpy()), pc.list_value_length(lists["neighbours"]).to_numpy())
+    heads = places_in(ids, pc.list_flatten(lists["neighbours"]).to_numpy())
+    tails, heads = np.divmod(distinct((tails * count + heads)[heads < count]), count)
+    _, slots = count_off(np.bincount(tails, minlength=count))
+    edges = np.full((count, slots.max(initial=0) + 1), count)
+    edges[tails, slots] = heads
+    return edges
