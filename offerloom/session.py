@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_temporary_steps: ContextVar[list[str] | None] = ContextVar("temporary_steps", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs. Results are the same on any other session."""
@@ -91,10 +94,33 @@ def pin(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Like :func:`pin`, but as a Parquet table: readers can skip columns and know its true size."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "step")
+    folder = new_folder(rows.sparkSession, "step")
+    if (steps := _temporary_steps.get()) is not None:
+        steps.append(folder)
+    return written_to(rows, folder)
+
+
+def written_to(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` as Parquet to a folder that does not exist yet, and read them from there."""
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the tables that :func:`materialize` made in it on this thread.
+
+    Whatever is needed afterwards must have been written elsewhere by then.
+    """
+    steps = []
+    token = _temporary_steps.set(steps)
+    try:
+        yield
+    finally:
+        _temporary_steps.reset(token)
+        for folder in steps:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 @contextmanager

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from offerloom.session import cached, default_settings
+from offerloom.session import cached, default_settings, temporary_steps
 
 logger = logging.getLogger(__name__)
 
@@ -78,7 +78,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def handle(self, batch: Batch) -> None:
-        """Apply one non-empty batch of the prepared stream."""
+        """Apply one non-empty batch of the prepared stream. Its intermediate tables are removed afterwards."""
 
     def start(self, source: DataFrame, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
         """Start in the background, from the saved progress if there is any."""
@@ -94,7 +94,7 @@ class StreamJob(ABC):
     def _take_batch(self, rows: DataFrame, number: int) -> None:
         # The query's id lives in its checkpoint, so a new checkpoint cannot repeat old labels.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(self._in_own_session(rows)) as rows:
+        with temporary_steps(self.spark), cached(self._in_own_session(rows)) as rows:
             size = rows.count()
             logger.info("%s: batch %d has %d rows", type(self).__name__, number, size)
             if size:
