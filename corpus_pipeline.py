@@ -15,7 +15,7 @@ from offerloom.llm.lines import dedup_lines
 from offerloom.llm.mixing import cycling_weights, plan_mix
 from offerloom.llm.quality import keep_good_documents, train_quality_model
 from offerloom.llm.simhash import drop_near_duplicates
-from offerloom.session import materialize
+from offerloom.session import new_folder, temporary_steps, written_to
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +58,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages, and return the mix."""
+    """Take ``documents`` through all stages, and return the mix. Of each stage, only its result stays on disk."""
     docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with temporary_steps(spark):
+            docs = written_to(stage(spark, docs, sf_dir), new_folder(spark, name))
     return docs
