@@ -11,7 +11,7 @@ from __future__ import annotations
 import heapq
 import itertools
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +22,19 @@ from pyspark.sql import functions as F
 from offerloom.llm.arrays import fit_logistic
 from offerloom.llm.columns import draw, is_drawn, text_bytes
 from offerloom.llm.min_cut import source_side
-from offerloom.llm.page_blocks import ARTICLE, FURNITURE, HEADER, HEADINGS, MAIN, Block, Page
+from offerloom.llm.page_blocks import Block, Page
+from offerloom.llm.page_roles import (
+    ADVERT_CAPTION,
+    APPENDAGE_CAPTION,
+    ARTICLE,
+    FURNITURE,
+    FURNITURE_TAGS,
+    HEADER,
+    HEADINGS,
+    MAIN,
+    PLAIN,
+    WIDGET,
+)
 from offerloom.session import spread
 
 # What is assumed of each feature of a block before any page has been seen.
@@ -50,6 +62,9 @@ HEADLINE_REACH = 3  # blocks: a byline and a date may stand between a headline a
 
 _UNITS = 100  # capacities are whole numbers, in hundredths of log-odds
 _WHOLE_PAGE = ("", "html", "body")
+# Elements that arrange text within an article, and are never the article themselves.
+_ARRANGEMENTS = frozenset("blockquote dl figure ol table tbody tfoot thead tr ul".split())
+_SENTENCE_ENDS = '.!?…。؟"”'
 
 
 def train_block_classifier(pages: DataFrame, max_pages: int = 1_000, max_blocks: int = 50_000) -> np.ndarray:
@@ -112,8 +127,7 @@ class _Layout:
     def features(self, block: Block) -> list[float]:
         """The values that go with :data:`PRIOR_WEIGHTS`. Words are estimated, as not all scripts use spaces."""
         tag = self._elements[block.element].tag
-        ends_sentence = block.text[-1] in '.!?…。؟"”'
-        flags = map(float, (ends_sentence, tag in HEADINGS, tag == "p"))
+        flags = map(float, (block.text[-1] in _SENTENCE_ENDS, tag in HEADINGS, tag == "p"))
         return [1.0, math.log1p(len(block.text) / 6), block.link_share, *flags]
 
     def labelled_features(self) -> list[list[float]]:
@@ -147,13 +161,21 @@ class _Layout:
             last_sibling[family] = number
 
     def _find_anchors(self, blocks: list[Block]) -> set[Block]:
-        """The article's headlines, or else one just above it, and its longest block that is no link."""
-        headlines = [block for block in blocks if self._elements[block.element].tag == "h1"]
+        """The article's longest block that is no link, and its headlines or else one just above it with its lead."""
+        prose = {block for block in blocks if block.link_share < 0.5}
+        inside = list(filter(self._is_in_core, blocks))
+        longest = heapq.nlargest(1, (block for block in inside if block in prose), key=lambda block: len(block.text))
+        headlines = {block for block in blocks if self._elements[block.element].tag == "h1"}
+        if own := headlines.intersection(inside):
+            return {*longest, *own}
+        lead = []
         before = list(itertools.takewhile(lambda block: not self._is_in_core(block), self.blocks))
-        above = [block for block in before[-HEADLINE_REACH:] if block in headlines]
-        prose = (block for block in blocks if self._is_in_core(block) and block.link_share < 0.5)
-        longest = heapq.nlargest(1, prose, key=lambda block: len(block.text))
-        return {*(list(filter(self._is_in_core, headlines)) or above[-1:]), *longest}
+        for block in reversed(before[-HEADLINE_REACH:]):
+            if block in headlines:
+                return {*longest, block, *lead}
+            if block in prose and self._elements[block.element].tag == "p" and block.text[-1] in _SENTENCE_ENDS:
+                lead.append(block)
+        return set(longest)
 
     def _is_in_core(self, block: Block) -> bool:
         return self._core <= block.element < self._elements[self._core].end
@@ -185,23 +207,81 @@ class _Layout:
         return amounts
 
     def _find_furniture(self) -> list[bool]:
-        """Which elements are, or lie in, menus, adverts and the like.
+        """Which elements are, or lie in, menus, adverts, comments and the like.
 
-        A header inside the article is the article's own. An element that holds most of the prose
-        and the page's landmarks only wraps the page, as some forms do, whatever it is called.
+        A header is the article's own if it lies inside it, or has a headline and follows the site's.
+        Widgets are furniture, except on pages that are built of them and have hardly any other prose.
         """
-        elements = self._elements
-        prose = self._within_each(self._prose(self.blocks))
-        headlines = self._within_each([element.tag in ("h1", "main") for element in elements])
+        elements, own = self._elements, self._prose(self.blocks)
+        headlines = self._within_each([element.tag == "h1" for element in elements])
+        is_in_article = self._inherited({n for n, element in enumerate(elements) if element.role in (MAIN, ARTICLE)})
+        by_role = defaultdict(set)
+        for number, element in enumerate(elements):
+            by_role[element.role].add(number)
+        first_header_end = elements[min(by_role[HEADER], default=0)].end
+        headers = {n for n in by_role[HEADER] if not (is_in_article[n] or headlines[n] and n >= first_header_end)}
+
+        marked = by_role[FURNITURE].union(headers, self._captioned(headlines), self._nested_comments(headlines))
+        wrappers = self._wrappers(own)
+        strict, lenient = self._inherited((marked | by_role[WIDGET]) - wrappers), self._inherited(marked - wrappers)
+        left_by_strict, left_by_lenient = (sum(own) - sum(itertools.compress(own, each)) for each in (strict, lenient))
+        return strict if 10 * left_by_strict >= left_by_lenient else lenient
+
+    def _inherited(self, numbers: set[int]) -> list[bool]:
+        """Which elements are among those with the given numbers, or lie in one."""
+        flags = [False] * len(self._elements)
+        for number, element in enumerate(self._elements):
+            flags[number] = number in numbers or flags[element.parent]
+        return flags
+
+    def _wrappers(self, own_prose: list[float]) -> set[int]:
+        """The elements that only wrap the page, as some forms do, whatever they are called.
+
+        They hold most of the prose and the landmarks, or all the headlines and an article that has one.
+        """
+        elements, prose = self._elements, self._within_each(own_prose)
+        landmarks = self._within_each([element.tag in ("h1", "main") for element in elements])
         articles = self._within_each([element.role == ARTICLE for element in elements])
-        is_furniture, is_in_article = [False] * len(elements), [False] * len(elements)
+        titled = self._within_each([element.tag == "article" and count for element, count in zip(elements, landmarks)])
+
+        def wraps(number: int) -> bool:
+            if titled[number] and landmarks[number] == landmarks[0] and elements[number].tag not in FURNITURE_TAGS:
+                return True
+            has_landmark = landmarks[number] > 0 or articles[number] == 1 and not landmarks[0]
+            return has_landmark and 2 * prose[number] > prose[0] and articles[number] == articles[0]
+
+        return set(filter(wraps, range(len(elements))))
+
+    def _captioned(self, headlines: list[float]) -> Iterator[int]:
+        """Captions like "Advertisement", and the sections that a heading like "3 comments" opens after some prose."""
+        elements, opened, follows_prose = self._elements, set(), False
+        counts = Counter(block.element for block in self.blocks)
+        sizes = self._within_each([counts[number] for number in range(len(elements))])
+        for block in self.blocks:
+            begun, number, tag = [], block.element, elements[block.element].tag
+            while number and number not in opened and not headlines[number]:
+                opened.add(number)
+                begun.append(number)
+                number = elements[number].parent
+            is_caption = APPENDAGE_CAPTION.fullmatch(block.text)
+            if is_caption or ADVERT_CAPTION.fullmatch(block.text):
+                yield from (number for number in begun if sizes[number] == 1)
+            if is_caption and follows_prose and tag in HEADINGS:
+                section = next((number for number in begun if sizes[number] > 1), 0)
+                if elements[section].role == PLAIN and elements[section].tag not in _WHOLE_PAGE:
+                    yield section
+            follows_prose |= tag == "p"
+
+    def _nested_comments(self, headlines: list[float]) -> Iterator[int]:
+        """The articles that follow several paragraphs within another, which is how HTML marks a comment."""
+        elements, paragraphs = self._elements, Counter()
+        article_of = [0] * len(elements)
         for number, element in enumerate(elements):
-            is_in_article[number] = is_in_article[element.parent] or element.role in (MAIN, ARTICLE)
-            is_marked = element.role == FURNITURE or element.role == HEADER and not is_in_article[number]
-            wraps = 2 * prose[number] > prose[0] and articles[number] == articles[0]
-            wraps = wraps and (headlines[number] or articles[number] == 1 and not headlines[0])
-            is_furniture[number] = is_furniture[element.parent] or is_marked and not wraps
-        return is_furniture
+            outer = article_of[element.parent]
+            article_of[number] = number if element.role == ARTICLE else outer
+            paragraphs[outer] += element.tag == "p"
+            if element.role == ARTICLE and outer and paragraphs[outer] > 1 and not headlines[number]:
+                yield number
 
     def _find_article(self, blocks: list[Block]) -> tuple[int, bool]:
         """The element that holds the article, and whether the page marks it as such.
@@ -222,7 +302,10 @@ class _Layout:
             marked = [number for number, element in enumerate(elements) if element.role == role and prose[number]]
             best = max(marked, key=lambda number: prose[number] * (3 if headlines[number] else 1), default=None)
             if best is not None and (role == ARTICLE and headlines[best] or 4 * prose[best] >= prose[0]):
-                return headed if role == MAIN and best < headed < elements[best].end else best, True
+                if role == MAIN and best < headed < elements[best].end:
+                    return headed, True
+                is_section = role == MAIN and not headlines[best] and self._has_like_sibling(best, prose)
+                return elements[best].parent if is_section else best, True
         return densest, False
 
     def _densest_container(self, blocks: list[Block], is_headline: list[bool]) -> int:
@@ -233,13 +316,18 @@ class _Layout:
         elements = self._elements
         titled = {element.parent for element, flag in zip(elements, is_headline) if flag}
         own, block_counts = self._prose(blocks), Counter(block.element for block in blocks)
-        density = [0.0] * len(elements)
+        density, holders = [0.0] * len(elements), list(range(len(elements)))
         for number, element in enumerate(elements):
+            if element.tag in _ARRANGEMENTS:
+                holders[number] = holders[element.parent]
             is_container = min(element.end, len(elements)) > number + 1 or block_counts[number] > 1
-            container = number if is_container else element.parent
+            container = holders[number if is_container else element.parent]
             density[container] += own[number] * (3 if container in titled and not is_headline[number] else 1)
             density[elements[container].parent] += own[number] / 2 if container else 0
         best = max(range(len(elements)), key=lambda number: (density[number], number))
-        family, parent = self._family(best), elements[best].parent
-        sections = sum(amount > 0 and self._family(number) == family for number, amount in enumerate(density))
-        return parent if family and sections > 1 and best not in titled else best
+        return elements[best].parent if best not in titled and self._has_like_sibling(best, density) else best
+
+    def _has_like_sibling(self, number: int, prose: list[float]) -> bool:
+        """Whether an element is one of several sections of the same tag and class that have prose."""
+        family = self._family(number)
+        return bool(family) and sum(amount > 0 and self._family(n) == family for n, amount in enumerate(prose)) > 1

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import lru_cache
 
+from offerloom.llm.page_roles import FURNITURE, PLAIN, WIDGET, role_of
 from offerloom.operators.markup import VOID_TAGS, decoded
 
 # Elements that start a new block, and those whose content is never shown as text.
@@ -15,20 +17,6 @@ BLOCK_TAGS = frozenset(
     summary table tbody td tfoot th thead tr ul""".split()
 )
 UNSHOWN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-
-# The tags, roles and words of class names and ids that mark a page's furniture, and its article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs
-    comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion
-    disqus footer gdpr login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination
-    popup promo recommended related replies reply respond share sharing sidebar signup social sponsor sponsored
-    subscribe toolbar topbar widget""".split()
-)
-ARTICLE_WORDS = frozenset("article content entry main post story".split())
-
-PLAIN, FURNITURE, HEADER, MAIN, ARTICLE = range(5)
 
 _ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
 _MARKUP = re.compile(
@@ -41,9 +29,6 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""", re.ASCII)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Class names that tell what an element has or is about, not what it is.
-_DESCRIPTIVE = re.compile(r"(?:has|with|no|tag|category)[-_]")
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
@@ -83,7 +68,7 @@ class Page:
     """
 
     def __init__(self, html: str):
-        self.elements = [Element("", PLAIN, 0, 0)]
+        self.elements = [Element("", "", PLAIN, 0)]
         self.blocks: list[Block] = []
         self._open: list[tuple[str, int, bool]] = []  # a tag, and the element and muting to return to after it
         self._open_counts = defaultdict(int)
@@ -132,22 +117,23 @@ class Page:
             self._break_line()
         elif tag == "a":
             self._end(tag)
-        attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(markup)}
+        attributes, role = _read_tag(tag, markup)
         if tag in VOID_TAGS or markup[-2:] in ("/", " /", '"/', "'/") or tag == "a" and "href" not in attributes:
             return
 
         self._open.append((tag, self._element, self._is_muted))
         self._open_counts[tag] += 1
-        role = _role(tag, attributes)
         is_hidden = "hidden" in attributes or "style" in attributes and _HIDING.search(attributes["style"])
-        if is_hidden or tag in UNSHOWN_TAGS or role == FURNITURE and not is_block and not self._is_in_code():
+        if is_hidden or tag in UNSHOWN_TAGS or role in (FURNITURE, WIDGET) and not is_block and not self._is_in_code():
             self._is_muted = True
         if is_block:
             self.elements.append(Element(tag, attributes.get("class", ""), role, self._element))
             self._element = len(self.elements) - 1
 
     def _end(self, tag: str) -> None:
-        """End the innermost such element and whatever is open inside it. A stray end tag is ignored."""
+        """End the innermost such element and whatever is open inside it. Of stray end tags, only ``</p>`` counts."""
+        if tag == "p":
+            self._end_block()
         ended = None
         while ended != tag and self._open_counts[tag]:
             ended, outer, self._is_muted = self._open.pop()
@@ -162,17 +148,8 @@ class Page:
         return bool(self._open_counts["pre"] or self._open_counts["code"])
 
 
-def _role(tag: str, attributes: dict[str, str]) -> int:
-    if tag in ("html", "body"):
-        return PLAIN
-    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
-    words = {word.lower() for name in names if not _DESCRIPTIVE.match(name) for word in _NAME_WORD.findall(name)}
-    if tag == "main":
-        return MAIN
-    if words & FURNITURE_WORDS:
-        return FURNITURE
-    if tag == "header" or "header" in words and tag not in HEADINGS:
-        return HEADER
-    if tag in FURNITURE_TAGS:
-        return FURNITURE
-    return ARTICLE if tag == "article" else MAIN if words & ARTICLE_WORDS and tag in ("div", "section", "td") else PLAIN
+@lru_cache(maxsize=256)
+def _read_tag(tag: str, markup: str) -> tuple[dict[str, str], int]:
+    """The attributes and the role of a start tag. Pages repeat a few tags many times."""
+    attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(markup)}
+    return attributes, role_of(tag, attributes)

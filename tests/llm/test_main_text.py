@@ -21,7 +21,8 @@ ONE = "The river rose through the night, and by morning the lower town could be
 TWO = "Engineers said that the old wall had held, but that the pumps behind it were never meant for so much water."
 CHATTER = "I have lived there for thirty years and I must say that I have never read such nonsense, honestly. " * 3
 MENU = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "World", "Sport", "About us"))
-BODY = f"<h1>Flood</h1><p>{ONE}</p><p>It was cold.</p><p>{TWO}</p>"
+PARAGRAPHS = f"<p>{ONE}</p><p>It was cold.</p><p>{TWO}</p>"
+BODY = f"<h1>Flood</h1>{PARAGRAPHS}"
 ARTICLE = f"Flood\n\n{ONE}\n\nIt was cold.\n\n{TWO}"
 
 LAYOUTS = {
@@ -55,6 +56,34 @@ LAYOUTS = {
     "flat": f"<div><a href=/>Home</a> | <a href=/w>World</a></div>{BODY}<div>© 2026</div>",
     "unclosed menu": f"<nav><ul>{MENU}</ul><article>{BODY}</article><footer>Contact",
     "teasers": f"<article>{BODY}</article><div><article><h3><a href=/b>Storm</a></h3><p>{CHATTER}</article></div>",
+    "state in a class": f"<article class='post comments-open'>{BODY}</article><div id=comments><p>{CHATTER * 2}</div>",
+    "wrapper named for its sidebar": f"""<div class=layout-sidebar-right><article>{BODY}</article></div>
+        <section class=comments>{f"<article><p>{CHATTER}</article>" * 2}</section>""",
+    "captioned comments inside": f"""<article>{BODY}
+        <section><h2>3 Comments</h2>{f"<div><b>Ann</b><p>{CHATTER}</div>" * 3}</section></article>""",
+    "captioned comments beside": f"""<div><h2>Flood</h2>{PARAGRAPHS}</div>
+        <div><h3>Reader comments</h3>{f"<p>{CHATTER}" * 3}</div>""",
+    "captioned links": f"<article>{BODY}<div><h3>Related articles</h3><ul>{MENU}</ul></div></article>",
+    "captioned advert": f"<article><h1>Flood</h1><div><span>Advertisement</span></div>{PARAGRAPHS}</article>",
+    "declared roles": f"""<main><a class=sr-only href=#c>Skip to content</a>{BODY}<p class=hidden>Thanks for voting.
+        <section aria-label=Comments><p>{CHATTER}</section><div aria-hidden=true><p>{CHATTER}</div>
+        <div itemtype="https://schema.org/Comment"><p>{CHATTER}</div></main>""",
+    "names without hyphens": f"""<div id=mainmenu><p>Welcome.</div><div>{BODY}<div class=usercomments><p>{CHATTER}</div>
+        <div class=sharebuttons>Tell your friends.</div></div><div id=rightsidebar><p>{CHATTER}</div>""",
+    "second header": f"""<header><a href=/>The Daily</a></header>
+        <div><header><h1>Flood</h1></header><div class=entry-content>{PARAGRAPHS}</div></div>""",
+    "body split by an advert": f"""<div><h1>Flood</h1><div class=story-text><p>{ONE}</div><div class=ad>Buy boots.</div>
+        <div class=story-text><p>It was cold.<p>{TWO}</div></div>""",
+    "id made from the headline": f"<article><h1 id=social-flood>Flood</h1>{PARAGRAPHS}</article>",
+    "post in a widget": f"""<div class="widget Blog"><div class=post><h3>Flood</h3>
+        <div class=post-body>{PARAGRAPHS}</div></div></div><div class="widget Profile"><p>About me and my dog.</div>""",
+    "built of widgets": f"<main><div class=widget><h1>Flood</h1></div><div class=widget>{PARAGRAPHS}</div></main>",
+    "widget inside": f"<article>{BODY}<div class=widget><p>{CHATTER}</div></article>",
+    "lead above the body": f"<div><h1>Flood</h1><p>{ONE}</p><div class=article-body><p>It was cold.<p>{TWO}</div></div>",
+    "quotation, list and table": f"""<nav>{MENU}</nav><div><h1>Flood</h1><blockquote><p>{ONE}</blockquote>
+        <ul><li>It was cold.</ul><table><tr><td>{TWO}</table></div>""",
+    "nested articles": f"<article>{BODY}<section>{f'<article><p>{CHATTER}</article>' * 2}</section></article>",
+    "end tags alone": f"<article><h1>Flood</h1>{ONE}</p>It was cold.</p>{TWO}</article>",
 }
 
 
@@ -71,6 +100,23 @@ def test_the_article_is_found_in_any_layout(weights, layout):
     assert main_text(page.encode(), weights) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article><h1>Comments</h1>{PARAGRAPHS}</article>",
+        f"<div><p>Advertisement</p>{PARAGRAPHS}</div>",
+        f"<p>Welcome.</p><div><a href=#below>3 comments</a>{PARAGRAPHS}</div>",
+        f"<p>Welcome.</p><h1>Flood</h1><div><span>3 comments</span>{PARAGRAPHS}</div>",
+        f"<article><p>{ONE}<section><h2>Comments from the mayor</h2><p>{TWO}</section></article>",
+        f"<article><p>{ONE}<div class='commentary shareholders'><p>{TWO}</div></article>",
+        f"<article><h1>Flood</h1><article><p>{ONE}</article><article><p>{TWO}</article></article>",
+    ],
+    ids=["headline", "advert", "link", "counter", "heading", "class", "live report"],
+)
+def test_what_only_resembles_furniture_costs_no_paragraph(weights, page):
+    assert {ONE, TWO} <= set(main_text(page.encode(), weights).split("\n\n"))
+
+
 def test_text_is_decoded_and_its_white_space_squeezed(weights):
     page = "<article><P>Fish &amp;\n\tchips&nbsp;&#8364;5, <b>h</b>ot<br>and "
     page += "<a href='?a>b'>good</a>: 1 &lt; 2 < 3</p><p>cut <i"
