@@ -1,7 +1,7 @@
 """A toxicity classifier: a recurrent network reads every overlapping window of a text, and the worst one counts.
 
-Each word enters as an embedding of its own and as the mean embedding of its character 4-grams, so
-that new inflections and spellings are recognised too. Labels are per document while abuse is local,
+Each word enters as an embedding of its own and as the mean embedding of its character 4-grams and stems,
+so that new inflections and spellings are recognised too. Labels are per document while abuse is local,
 so training corrects the network on the window that it rates worst in each document. The model is
 fitted on a bounded sample and applied to every document in one pass, without a shuffle.
 """
@@ -21,6 +21,7 @@ from offerloom.llm.words import Words
 WINDOW_WORDS = 32
 WINDOW_STRIDE = 24
 GRAM_BITS = 18
+SHORTEST_STEM, LONGEST_STEM = 4, 8  # in bytes
 EMBEDDING_SIZE = 7
 STATE_SIZE = 12
 
@@ -168,14 +169,19 @@ class _Reading:
 
 
 def _character_grams(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed runs of four bytes in the chosen words, whose edges count as bytes, and whose each run is."""
+    """Which of the chosen words each gram is from, and its hash.
+
+    A word's grams are its runs of four bytes, edges included, and the stems that its inflections share.
+    """
     starts, lengths = words.starts[chosen], (words.ends - words.starts)[chosen]
     spellers, numbers = count_off((lengths - 1).clip(1))
     opens = numbers == 0
     offsets = numbers - 1 + opens
     grams = words.lowered_bytes(starts[spellers] + offsets, np.minimum(lengths[spellers] - offsets, 4 - opens))
     grams[opens] <<= 8
-    return spellers, (scramble(grams) >> 64 - GRAM_BITS).view(np.int64)
+    stemmed, extra = count_off((np.minimum(lengths, LONGEST_STEM) - SHORTEST_STEM + 1).clip(0))
+    stems = ~words.lowered_bytes(starts[stemmed], SHORTEST_STEM + extra)
+    return np.append(spellers, stemmed), (scramble(np.append(grams, stems)) >> 64 - GRAM_BITS).view(np.int64)
 
 
 def _without_near_copies(texts: list[bytes], marks: np.ndarray) -> tuple[list[bytes], np.ndarray]:

@@ -36,6 +36,8 @@ def test_held_out_documents_of_both_classes_are_recognised(spark, large_sample,
     for value in (0, 1):
         members = [row for row in rows if row["held_out"] and truth.get(row["doc_id"]) == value]
         assert np.mean([row["predicted"] == value for row in members]) >= 0.95
+    marked = {row["doc_id"] for row in large_sample.rows("labels") if row[label]}
+    assert np.mean([row["predicted"] for row in rows if row["held_out"] and row["doc_id"] in marked]) >= 0.9
 
 
 def test_no_held_out_label_is_learnt_from(spark, sample):
