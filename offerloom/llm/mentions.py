@@ -33,24 +33,27 @@ _CANDIDATE = re.compile(
     )""",
     re.VERBOSE,
 )
+# An address in words, as in "ann dot lee (at) example dot org". Where "at" comes twice, the second one is its own.
+_AT, _DOT = r"(?: ?[\[(]at[\])] ?| at )", r"(?: ?[\[(]dot[\])] ?| dot |\.)"
+_DOMAIN = rf"{_AT}[\w-]++(?:{_DOT}[\w-]++)++"
+_SPELLED_OUT = re.compile(rf"(?<![\w.%+-])[\w.%+-]++(?:{_DOT}[\w%+-]++){{0,3}}+{_DOMAIN}(?!{_DOMAIN})", re.IGNORECASE)
+_SPELLINGS = ("(at)", "[at]", "(dot)", "[dot]", " dot ")
 _SHORTEST_CANDIDATE = 6
 _WORD = re.compile(WORD_PATTERN)
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-_PLAIN_BYTES = bytes(byte for byte in range(256) if chr(byte) not in string.digits + "@[")
+_PLAIN_BYTES = bytes(byte for byte in range(256) if chr(byte) not in string.digits + "@")
 
 
 def mentions_in(data: bytes) -> list[tuple[int, int, str | None, str, list[str]]]:
     """The start, end, kind, text and lexical patterns of each mention. A candidate has no kind."""
-    if not data.translate(None, _PLAIN_BYTES):
+    is_spelled_out = _has_spelling(data)
+    if not is_spelled_out and not data.translate(None, _PLAIN_BYTES):
         return []
     text = data.decode(errors="replace")
-    spans = sorted(rule_spans(text))
-    starts = [start for start, _, _ in spans]
-    covered = list(itertools.accumulate((end for _, end, _ in spans), max, initial=0))
-    for candidate in _CANDIDATE.finditer(text):
-        start, end = candidate.span()
-        if end - start >= _SHORTEST_CANDIDATE and covered[bisect.bisect_left(starts, end)] <= start:
-            spans.append((start, end, None))
+    spans = list(rule_spans(text))
+    if is_spelled_out:
+        spans += _apart_from(spans, (each for each in _SPELLED_OUT.finditer(text) if _has_spelling(each[0].encode())))
+    spans += _apart_from(spans, (each for each in _CANDIDATE.finditer(text) if len(each[0]) >= _SHORTEST_CANDIDATE))
     return [(start, end, kind, text[start:end].lower(), _patterns(text, start, end)) for start, end, kind in spans]
 
 
@@ -69,6 +72,19 @@ def rule_spans(text: str) -> Iterator[tuple[int, int, str]]:
             yield *match.span(), "phone"
 
 
+def _has_spelling(data: bytes) -> bool:
+    lowered = data.lower()
+    return any(spelling.encode() in lowered for spelling in _SPELLINGS)
+
+
+def _apart_from(spans: list[tuple], matches: Iterator[re.Match]) -> list[tuple[int, int, None]]:
+    """The matches that overlap none of ``spans``, as spans without a kind."""
+    taken = sorted((start, end) for start, end, _ in spans)
+    covered = list(itertools.accumulate((end for _, end in taken), max, initial=0))
+    offered = (match.span() for match in matches)
+    return [(start, end, None) for start, end in offered if covered[bisect.bisect_left(taken, (end,))] <= start]
+
+
 def _digits(text: str) -> list[int]:
     return [int(character) for character in text if character.isdigit()]
 

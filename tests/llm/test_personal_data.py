@@ -5,6 +5,7 @@ import random
 import re
 import time
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -47,10 +48,23 @@ def test_the_rules_equal_their_plain_expressions(pieces):
     assert sorted(rule_spans(text)) == sorted(plain_rule_spans(text))
 
 
+@pytest.mark.parametrize(
+    "text, candidates",
+    [
+        ("Mail me at ann dot lee at example dot org at noon.", ["ann dot lee at example dot org"]),
+        ("Ann1984 (AT) example (DOT) org", ["ann1984 (at) example (dot) org"]),
+        ("Ask bo [at] example.org.", ["bo [at] example.org"]),
+        ("Look at example.org, where the dot is red.", []),
+    ],
+)
+def test_an_address_in_words_is_one_candidate(text, candidates):
+    assert [(kind, value) for _, _, kind, value, _ in mentions_in(text.encode())] == [(None, c) for c in candidates]
+
+
 def test_hostile_texts_are_scanned_in_linear_time():
     started = time.process_time()
-    for unit in ("a", "1", "1 ", "1.", "a@", "+1(", "a-", "1 a", "1) "):
-        mentions_in((unit * 100_000 + "x @ 1").encode())
+    for unit in ("a", "1", "1 ", "1.", "a@", "+1(", "a-", "1 a", "1) ", "a dot ", "a at ", "a(at)", "a."):
+        mentions_in((unit * 100_000 + "x @ 1 (dot)").encode())
     assert time.process_time() - started < 10
 
 
@@ -72,7 +86,9 @@ def test_patterns_discover_identifiers_and_these_further_patterns(table, as_if_l
     sayings += [f"ring me on {number}" for number in local]
     # No rule matches after "hotline", so this pattern can only be learnt from discovered numbers.
     sayings += [f"hotline {number}" for number in [*local, "555-0199"]]
-    sayings += [f"write to name{number}@example.com" for number in range(10)] + ["write to ann[at]example.org"]
+    disguised = ["ann[at]example.org", "bo at example dot org"]
+    sayings += [f"write to name{number}@example.com" for number in range(10)]
+    sayings += [f"write to {address}" for address in disguised]
     # "the" is followed by many addresses, but far more often by ordinary words.
     sayings += [
         f"the 10.0.0.{number}" for number in range(10)
@@ -82,7 +98,8 @@ def test_patterns_discover_identifiers_and_these_further_patterns(table, as_if_l
     discovered = {
         (row["text"][s["start"] : s["end"]], s["kind"]) for row in rows for s in row["spans"] if s["discovered"]
     }
-    assert discovered == {(number, "phone") for number in [*local, "555-0199"]} | {("ann[at]example.org", "email")}
+    phones = {(number, "phone") for number in [*local, "555-0199"]}
+    assert discovered == phones | {(address, "email") for address in disguised}
 
 
 def test_odd_rows_are_redacted(table):
