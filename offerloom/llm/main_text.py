@@ -241,7 +241,8 @@ class _Layout:
         """
         elements, prose = self._elements, self._within_each(own_prose)
         landmarks = self._within_each([element.tag in ("h1", "main") for element in elements])
-        articles = self._within_each([element.role == ARTICLE for element in elements])
+        is_aside = self._inherited({n for n, element in enumerate(elements) if element.tag in ("aside", "footer")})
+        articles = self._within_each([each.role == ARTICLE and not aside for each, aside in zip(elements, is_aside)])
         titled = self._within_each([element.tag == "article" and count for element, count in zip(elements, landmarks)])
 
         def wraps(number: int) -> bool:
@@ -266,12 +267,21 @@ class _Layout:
             is_caption = APPENDAGE_CAPTION.fullmatch(block.text)
             if is_caption or ADVERT_CAPTION.fullmatch(block.text):
                 yield from (number for number in begun if sizes[number] == 1)
-            if is_caption and follows_prose and tag in HEADINGS:
+            if is_caption and follows_prose and begun and tag in HEADINGS:
                 section = next((number for number in begun if sizes[number] > 1), 0)
-                if elements[section].role == PLAIN and elements[section].tag not in _WHOLE_PAGE:
-                    yield section
+                is_own = elements[section].role == PLAIN and elements[section].tag not in _WHOLE_PAGE
+                yield from [section] if is_own else self._under_heading(block.element)
             follows_prose |= tag == "p"
 
+    def _under_heading(self, number: int) -> Iterator[int]:
+        """The siblings that follow a heading, until a paragraph or a heading as high resumes the article."""
+        elements, heading = self._elements, self._elements[number]
+        while (number := elements[number].end) < len(elements) and elements[number].parent == heading.parent:
+            if (tag := elements[number].tag) == "p" or tag in HEADINGS and tag <= heading.tag:
+                break
+            if elements[number].role == PLAIN:
+                yield number
+
     def _nested_comments(self, headlines: list[float]) -> Iterator[int]:
         """The articles that follow several paragraphs within another, which is how HTML marks a comment."""
         elements, paragraphs = self._elements, Counter()

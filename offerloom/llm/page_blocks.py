@@ -108,7 +108,8 @@ class Page:
             self._pieces, self._linked = [], 0
 
     def _start(self, tag: str, markup: str) -> None:
-        is_block = tag in BLOCK_TAGS
+        attributes, role = _read_tag(tag, markup)
+        is_block = tag in BLOCK_TAGS or "-" in tag and role != PLAIN
         if is_block:
             self._end_block()
             while (current := self.elements[self._element].tag) in ("p", *_ENDED_BY.get(tag, ())):
@@ -117,7 +118,6 @@ class Page:
             self._break_line()
         elif tag == "a":
             self._end(tag)
-        attributes, role = _read_tag(tag, markup)
         if tag in VOID_TAGS or markup[-2:] in ("/", " /", '"/', "'/") or tag == "a" and "href" not in attributes:
             return
 

@@ -14,7 +14,7 @@ FURNITURE_WORDS = """ad ads adsense advert advertisement advertising adverts ale
     breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog discussion
     disqus footer gdpr login masthead menu modal nav navigation newsletter notice pager pagination popup promo
     recommended related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe
-    toolbar topbar""".split()
+    toc toolbar topbar""".split()
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 # Words that names attach to those of furniture without a hyphen, as in "mainmenu" and "sharebuttons".
 QUALIFIERS = """area bar block bottom box buttons container form left links list main page posts right section site
@@ -34,6 +34,7 @@ APPENDAGE_CAPTION = re.compile(
 ADVERT_CAPTION = re.compile(r"advertisement|sponsored(?: content)?|anzeige|werbung|publicité|publicidad", re.IGNORECASE)
 
 _FURNITURE_NAME = re.compile("(?:{0})?(?:{1})(?:{0})?".format("|".join(QUALIFIERS), "|".join(FURNITURE_WORDS)))
+_FLOATING = re.compile(r"position\s*:\s*fixed", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Class names that tell what an element has or is about, not what it is.
 _DESCRIPTIVE = re.compile(r"(?:has|with|no|tag|category|topic)[-_]|(?:comments|ads)[-_](?:open|closed|enabled|free)$")
@@ -45,9 +46,7 @@ def role_of(tag: str, attributes: dict[str, str]) -> int:
         return PLAIN
     if tag == "main":
         return MAIN
-    # The id of a heading is made from its words.
-    keys = ("class", "role", "itemprop") if tag in HEADINGS else ("class", "role", "itemprop", "id")
-    names = " ".join(attributes.get(key, "") for key in keys).split()
+    names = _names(tag, attributes)
     words = {word.lower() for name in names if not _DESCRIPTIVE.match(name) for word in _NAME_WORD.findall(name)}
     if any(map(_FURNITURE_NAME.fullmatch, words)) or _is_declared_aside(names, attributes):
         return FURNITURE
@@ -60,8 +59,16 @@ def role_of(tag: str, attributes: dict[str, str]) -> int:
     return ARTICLE if tag == "article" else MAIN if words & ARTICLE_WORDS and tag in ("div", "section", "td") else PLAIN
 
 
+def _names(tag: str, attributes: dict[str, str]) -> list[str]:
+    """What the site calls an element. A custom tag is such a name; the id of a heading is made from its words."""
+    keys = ["class", "role", "itemprop", "data-testid", "data-component"] + ([] if tag in HEADINGS else ["id"])
+    return " ".join(attributes.get(key, "") for key in keys).split() + ([tag] if "-" in tag else [])
+
+
 def _is_declared_aside(names: list[str], attributes: dict[str, str]) -> bool:
-    """Whether what is meant for screen readers and search engines sets the element apart from the article."""
+    """Whether the element is unseen, floats over the page, is an advert's slot or is labelled as an appendage."""
     captions = attributes.get("aria-label", ""), attributes.get("itemtype", "").rpartition("/")[2]
     is_unseen = attributes.get("aria-hidden") == "true" or names == ["hidden"] or not SPOKEN_ONLY.isdisjoint(names)
-    return is_unseen or any(map(APPENDAGE_CAPTION.fullmatch, captions))
+    floats = _FLOATING.search(attributes.get("style", "")) is not None
+    is_slot = any(key.startswith("data-ad-") for key in attributes)
+    return is_unseen or floats or is_slot or any(map(APPENDAGE_CAPTION.fullmatch, captions))

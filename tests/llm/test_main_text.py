@@ -83,6 +83,14 @@ LAYOUTS = {
     "quotation, list and table": f"""<nav>{MENU}</nav><div><h1>Flood</h1><blockquote><p>{ONE}</blockquote>
         <ul><li>It was cold.</ul><table><tr><td>{TWO}</table></div>""",
     "nested articles": f"<article>{BODY}<section>{f'<article><p>{CHATTER}</article>' * 2}</section></article>",
+    "table of contents": f"<main><h1>Flood</h1><div id=toc><h2>Contents</h2><ul>{MENU}</ul></div>{PARAGRAPHS}</main>",
+    "comments under a heading": f"<main>{BODY}<h2>Comments</h2>{f'<div><p>{CHATTER}</div>' * 2}</main>",
+    "floating notice": f"<div style='position: fixed'><p>{CHATTER * 2}</div><div><h2>Flood</h2>{PARAGRAPHS}</div>",
+    "teaser in the footer": f"<div class=content-sidebar-wrap>{BODY}</div><footer><article><p>Storm.</article></footer>",
+    "custom tags": f"""<site-header><p>The Daily, since 1900.</p></site-header>
+        <app-root>{BODY}<app-comments><p>{CHATTER}</p></app-comments><amp-ad>Buy boots.</amp-ad></app-root>""",
+    "data attributes": f"""<main>{BODY}<div data-testid=comment-list><p>{CHATTER}</div>
+        <div data-ad-slot=3>Buy boots today.</div></main>""",
     "end tags alone": f"<article><h1>Flood</h1>{ONE}</p>It was cold.</p>{TWO}</article>",
 }
 
@@ -110,8 +118,11 @@ def test_the_article_is_found_in_any_layout(weights, layout):
         f"<article><p>{ONE}<section><h2>Comments from the mayor</h2><p>{TWO}</section></article>",
         f"<article><p>{ONE}<div class='commentary shareholders'><p>{TWO}</div></article>",
         f"<article><h1>Flood</h1><article><p>{ONE}</article><article><p>{TWO}</article></article>",
+        f"<article><p>{ONE}<h2>Related stories</h2><ul>{MENU}</ul><h2>The wall</h2><p>{TWO}</article>",
+        f"<article><p>{ONE}<h3>Related stories</h3><ul>{MENU}</ul><p>{TWO}</article>",
+        f"<app-sidebar-layout>{BODY}</app-sidebar-layout>",
     ],
-    ids=["headline", "advert", "link", "counter", "heading", "class", "live report"],
+    ids=["headline", "advert", "link", "counter", "heading", "class", "live report", "next section", "inset", "app"],
 )
 def test_what_only_resembles_furniture_costs_no_paragraph(weights, page):
     assert {ONE, TWO} <= set(main_text(page.encode(), weights).split("\n\n"))
