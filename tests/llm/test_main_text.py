@@ -79,14 +79,16 @@ LAYOUTS = {
         <div class=post-body>{PARAGRAPHS}</div></div></div><div class="widget Profile"><p>About me and my dog.</div>""",
     "built of widgets": f"<main><div class=widget><h1>Flood</h1></div><div class=widget>{PARAGRAPHS}</div></main>",
     "widget inside": f"<article>{BODY}<div class=widget><p>{CHATTER}</div></article>",
-    "lead above the body": f"<div><h1>Flood</h1><p>{ONE}</p><div class=article-body><p>It was cold.<p>{TWO}</div></div>",
+    "lead above the body": f"""<div><h1>Flood</h1><p>{ONE}</p>
+        <div class=article-body><p>It was cold.<p>{TWO}</div></div>""",
     "quotation, list and table": f"""<nav>{MENU}</nav><div><h1>Flood</h1><blockquote><p>{ONE}</blockquote>
         <ul><li>It was cold.</ul><table><tr><td>{TWO}</table></div>""",
     "nested articles": f"<article>{BODY}<section>{f'<article><p>{CHATTER}</article>' * 2}</section></article>",
     "table of contents": f"<main><h1>Flood</h1><div id=toc><h2>Contents</h2><ul>{MENU}</ul></div>{PARAGRAPHS}</main>",
     "comments under a heading": f"<main>{BODY}<h2>Comments</h2>{f'<div><p>{CHATTER}</div>' * 2}</main>",
     "floating notice": f"<div style='position: fixed'><p>{CHATTER * 2}</div><div><h2>Flood</h2>{PARAGRAPHS}</div>",
-    "teaser in the footer": f"<div class=content-sidebar-wrap>{BODY}</div><footer><article><p>Storm.</article></footer>",
+    "teaser in the footer": f"""<div class=content-sidebar-wrap>{BODY}</div>
+        <footer><article><p>Storm.</article></footer>""",
     "custom tags": f"""<site-header><p>The Daily, since 1900.</p></site-header>
         <app-root>{BODY}<app-comments><p>{CHATTER}</p></app-comments><amp-ad>Buy boots.</amp-ad></app-root>""",
     "data attributes": f"""<main>{BODY}<div data-testid=comment-list><p>{CHATTER}</div>
