@@ -5,13 +5,13 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.functions.text import word_set
-from offerloom.learning.training import fit_and_save, term_hasher
+from offerloom.learning.ridge import fit_weights, present_features
+from offerloom.learning.training import NothingToLearn, term_hasher
 from offerloom.operators.catalog import current_deals, listed, priced
 from offerloom.operators.joins import lookup
 from offerloom.operators.ordered import lower_medians
@@ -33,25 +33,34 @@ def usual_prices(deals: DataFrame) -> DataFrame:
 class PriceModel:
     """One sparse ridge regression of the log price on all words of the name, the category and the retailer."""
 
-    regression: PipelineModel
+    hasher: HashingTF
+    weights: DataFrame
 
     @classmethod
     def train(cls, listings: DataFrame, folder: str) -> PriceModel:
         """Learn from :func:`usual_prices`, and save to ``folder``."""
         examples = materialize(_with_terms(_with_robust_label(listings)))
-        regression = LinearRegression(regParam=RIDGE / max(examples.count(), 1), standardization=False, solver="l-bfgs")
-        return cls(fit_and_save([term_hasher(examples, "terms"), regression], examples, folder))
+        if examples.isEmpty():
+            raise NothingToLearn(f"there are no examples for the model at {folder}")
+        hasher = term_hasher(examples, "terms")
+        weights = fit_weights(hasher.transform(examples), hasher.getNumFeatures(), RIDGE, f"{folder}/weights")
+        hasher.save(f"{folder}/hasher")
+        return cls(hasher, weights)
 
     @classmethod
     def load(cls, folder: str) -> PriceModel:
         """The model that :meth:`train` saved to ``folder``."""
-        return cls(PipelineModel.load(folder))
+        return cls(HashingTF.load(f"{folder}/hasher"), SparkSession.active().read.parquet(f"{folder}/weights"))
 
     def predict(self, listings: DataFrame) -> DataFrame:
         """Add ``predicted_price`` to rows with a ``product_name``, ``category`` and ``retailer``."""
-        log_price = F.greatest(F.least("prediction", F.lit(_LOG_PRICE_LIMIT)), F.lit(-_LOG_PRICE_LIMIT))
-        predicted = self.regression.transform(_with_terms(listings))
-        return predicted.select(*listings.columns, F.exp(log_price).alias("predicted_price"))
+        described = _with_terms(listings).withColumn("description", F.to_json("terms"))
+        hashed = self.hasher.transform(materialize(described.select("description", "terms").distinct()))
+        features = hashed.select("description", F.explode(present_features()).alias("feature"))
+        log_price = F.greatest(F.least(F.sum("weight"), F.lit(_LOG_PRICE_LIMIT)), F.lit(-_LOG_PRICE_LIMIT))
+        weighted = lookup(features, self.weights, ["feature"])
+        prices = materialize(weighted.groupBy("description").agg(F.exp(log_price).alias("predicted_price")))
+        return lookup(described, prices, ["description"]).select(*listings.columns, "predicted_price")
 
 
 def error_report(predicted: DataFrame, training: DataFrame) -> DataFrame:
