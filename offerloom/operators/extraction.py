@@ -36,6 +36,8 @@ _CARD_FIELDS = ("title", "price", "old_price", "link")
 _MATCH = pa.struct({"selector_no": pa.int32(), "texts": pa.list_(pa.string()), "href": pa.string()})
 _CARD = pa.struct({field: pa.list_(_MATCH) for field in _CARD_FIELDS})
 _SCAN = pa.struct({"group_no": pa.int32(), "cards": pa.list_(_CARD), "error": pa.string()})
+# As Python objects, the cards of a page take many times the room of its HTML, so only so much is scanned at once.
+_SCAN_BYTES = 2**20
 
 # What a cascade demands of a selector's value before it stops trying further selectors.
 _QUALIFIES: dict[str, Callable[[Column], Column]] = {
@@ -90,9 +92,14 @@ def _page_scanner(selectors: dict[str, tuple]) -> Callable[[Iterator[pa.RecordBa
     def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finders = {retailer: markup.CardFinder(*lists) for retailer, lists in selectors.items()}
         for batch in batches:
-            pages = zip(batch["retailer"].to_pylist(), batch["html"])
-            scans = [scan_page(finders.get(retailer), html.as_py()) for retailer, html in pages]
-            yield batch.drop_columns("html").append_column("scan", pa.array(scans, _SCAN))
+            kept, scans, scanned_bytes = batch.drop_columns("html"), [], 0
+            for end, (retailer, page) in enumerate(zip(batch["retailer"], batch["html"]), 1):
+                html = page.as_py()
+                scans.append(scan_page(finders.get(retailer.as_py()), html))
+                scanned_bytes += len(html or b"")
+                if scanned_bytes >= _SCAN_BYTES or end == len(batch):
+                    yield kept[end - len(scans) : end].append_column("scan", pa.array(scans, _SCAN))
+                    scans, scanned_bytes = [], 0
 
     return scan_batches
 
