@@ -68,6 +68,7 @@ def long_pages(spark, sample, tmp_path, monkeypatch) -> str:
     "job",
     [
         scraping.retailer_coverage,
+        scraping.pages_to_store,
     ],
     ids=lambda job: job.__name__,
 )
