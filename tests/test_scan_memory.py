@@ -69,6 +69,7 @@ def long_pages(spark, sample, tmp_path, monkeypatch) -> str:
     [
         scraping.retailer_coverage,
         scraping.pages_to_store,
+        scraping.cascade_selector_usage,
     ],
     ids=lambda job: job.__name__,
 )
