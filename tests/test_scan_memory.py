@@ -70,6 +70,7 @@ def long_pages(spark, sample, tmp_path, monkeypatch) -> str:
         scraping.retailer_coverage,
         scraping.pages_to_store,
         scraping.cascade_selector_usage,
+        scraping.extract_retailers,
     ],
     ids=lambda job: job.__name__,
 )
