@@ -71,6 +71,7 @@ def long_pages(spark, sample, tmp_path, monkeypatch) -> str:
         scraping.pages_to_store,
         scraping.cascade_selector_usage,
         scraping.extract_retailers,
+        scraping.run_counts,
     ],
     ids=lambda job: job.__name__,
 )
