@@ -72,6 +72,7 @@ def long_pages(spark, sample, tmp_path, monkeypatch) -> str:
         scraping.cascade_selector_usage,
         scraping.extract_retailers,
         scraping.run_counts,
+        scraping.selector_drift,
     ],
     ids=lambda job: job.__name__,
 )
