@@ -73,6 +73,7 @@ def long_pages(spark, sample, tmp_path, monkeypatch) -> str:
         scraping.extract_retailers,
         scraping.run_counts,
         scraping.selector_drift,
+        scraping.extract_cascade,
     ],
     ids=lambda job: job.__name__,
 )
