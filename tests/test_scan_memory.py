@@ -74,6 +74,7 @@ def long_pages(spark, sample, tmp_path, monkeypatch) -> str:
         scraping.run_counts,
         scraping.selector_drift,
         scraping.extract_cascade,
+        scraping.scrape_run_ingest,
     ],
     ids=lambda job: job.__name__,
 )
