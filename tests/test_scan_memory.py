@@ -75,6 +75,7 @@ def long_pages(spark, sample, tmp_path, monkeypatch) -> str:
         scraping.selector_drift,
         scraping.extract_cascade,
         scraping.scrape_run_ingest,
+        scraping.card_rejects,
     ],
     ids=lambda job: job.__name__,
 )
