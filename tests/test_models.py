@@ -205,6 +205,18 @@ def test_names_without_codes_are_compared_although_a_stranger_sorts_between_them
     assert (keys[2], keys[0]) in pairs
 
 
+def test_more_training_pairs_make_more_tasks_and_not_larger_ones(spark, tmp_path, monkeypatch):
+    def task_sizes(stages, examples, folder):
+        return [row["count"] for row in examples.groupBy(F.spark_partition_id()).count().collect()]
+
+    monkeypatch.setattr(matching, "fit_and_save", task_sizes)
+    pairs = spark.range(600_000, numPartitions=1).selectExpr(
+        "'hot' AS key", "string(id) AS other_key", "double(id % 2) AS same_code", "double(1 - id % 2) AS other_code"
+    )
+    sizes = matching.MatchModel.train(pairs, str(tmp_path)).classifier
+    assert sum(sizes) == 1_200_000 and max(sizes) <= 105_000
+
+
 def test_fair_prices_beat_the_category_median(spark, large_sample, tmp_path):
     predictions = rows_of(models.fair_price_model(spark, large_sample.folder, tmp_path))
     held_out = large_sample.sql(f"""
