@@ -7,6 +7,8 @@ import pytest
 
 from offerloom.operators import extraction, markup
 from offerloom.plans import scraping
+from offerloom.sources.inputs import read_table, stream_table
+from offerloom.streaming.pages import PageExtraction
 from tests.helpers import copy_tables, rows_of, write_rows
 
 CARD = '<div class="card"><h3>Air Fryer</h3><b class="price">9</b></div>'
@@ -81,3 +83,8 @@ def long_pages(spark, sample, tmp_path, monkeypatch) -> str:
 )
 def test_jobs_scan_long_pages_a_few_at_a_time(spark, long_pages, job):
     assert rows_of(job(spark, long_pages))
+
+
+def test_the_stream_scans_long_pages_a_few_at_a_time(spark, long_pages, tmp_path):
+    job = PageExtraction(spark, f"{tmp_path}/output", read_table(spark, long_pages, "retailer_profiles"))
+    assert rows_of(job.run(stream_table(spark, long_pages, "listing_pages")).offers.read())
