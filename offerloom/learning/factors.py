@@ -2,34 +2,67 @@
 
 MLlib's version brings all visits of a user or listing to one task. Here they are summed into that
 owner's normal equations by an ordinary aggregate, so the busiest owner is fitted like any other.
+The visits are placed in blocks of owners once. An iteration then moves each partner's features to
+the blocks that need them, and one set of equations per owner.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.operators.joins import lookup
-from offerloom.session import materialize
+from offerloom.operators.joins import Salting
+from offerloom.session import cached, materialize, tasks_for
 
 RANK = 8
 RIDGE = 0.1  # per visit
 CONFIDENCE = 5.0  # per unit of a visit's strength, beyond the 1 that every unvisited pair has
+BLOCK_VISITS = 500_000
+
+
+@dataclass(frozen=True)
+class _Side:
+    """The visits, laid out for fitting the ids in the column ``owner``."""
+
+    owner: str
+    partner: str
+    blocks: int
+    visits: DataFrame  # one partition per ``_block``
+    routes: DataFrame  # the ``_blocks`` in which each partner has visits
 
 
 def factorize(visits: DataFrame, one: str, other: str, iterations: int = 6) -> tuple[DataFrame, DataFrame]:
     """The ``features`` of each id in the columns ``one`` and ``other`` of distinct visits with a ``strength``."""
     noise = F.array(*(F.hash(other, F.lit(axis)) / 2.0**32 for axis in range(RANK)))
     others = materialize(visits.select(other).distinct().withColumn("features", noise))
-    for _ in range(iterations):
-        ones = _best_features(visits, one, other, others)
-        others = _best_features(visits, other, one, ones)
+    busy_cores = min(tasks_for(visits), visits.sparkSession.sparkContext.defaultParallelism)
+    blocks = max(visits.count() // BLOCK_VISITS + 1, busy_cores)
+    weighted = visits.select(one, other, (CONFIDENCE * F.col("strength")).alias("confidence"))
+    with cached(_in_blocks(weighted, one, blocks)) as by_one, cached(_in_blocks(weighted, other, blocks)) as by_other:
+        one_side = _Side(one, other, blocks, by_one, _routes(by_one, other))
+        other_side = _Side(other, one, blocks, by_other, _routes(by_other, one))
+        for _ in range(iterations):
+            ones = _best_features(one_side, others)
+            others = _best_features(other_side, ones)
     return ones, others
 
 
-def _best_features(visits: DataFrame, owner: str, partner: str, fixed: DataFrame) -> DataFrame:
+def _in_blocks(visits: DataFrame, owner: str, blocks: int) -> DataFrame:
+    """Bring each owner's visits into one ``_block``. Those of a very busy owner are spread over all blocks."""
+    salted = Salting.measure(visits, [owner]).scatter(visits)
+    placed = salted.withColumn("_block", F.pmod(F.hash(owner, "_salt"), F.lit(blocks))).drop("_salt")
+    return placed.repartitionById(blocks, "_block")
+
+
+def _routes(placed: DataFrame, partner: str) -> DataFrame:
+    return materialize(placed.groupBy(partner).agg(F.collect_set("_block").alias("_blocks")))
+
+
+def _best_features(side: _Side, fixed: DataFrame) -> DataFrame:
     """The least-squares features of each owner while those of the partners stay as they are."""
     upper = np.triu_indices(RANK)
     all_pairs = np.array(fixed.agg(_summed_products("1")).first()[0])
@@ -43,9 +76,14 @@ def _best_features(visits: DataFrame, owner: str, partner: str, fixed: DataFrame
         return pa.array(solved[..., 0].tolist())
 
     targets = ", ".join(f"sum((1 + confidence) * features[{axis}])" for axis in range(RANK))
+    sent = (
+        fixed.join(side.routes.hint("merge"), side.partner)
+        .select(side.partner, "features", F.explode("_blocks").alias("_block"))
+        .repartitionById(side.blocks, "_block")
+    )
     equations = (
-        lookup(visits.withColumn("confidence", CONFIDENCE * F.col("strength")), fixed, [partner])
-        .groupBy(owner)
+        side.visits.join(sent.hint("shuffle_hash"), ["_block", side.partner])
+        .groupBy(side.owner)
         .agg(
             _summed_products("confidence").alias("products"),
             F.expr(f"array({targets}) AS targets"),
@@ -53,7 +91,7 @@ def _best_features(visits: DataFrame, owner: str, partner: str, fixed: DataFrame
         )
     )
     features = F.arrow_udf(solve, "array<double>")("products", "targets", "visits")
-    return materialize(equations.select(owner, features.alias("features")))
+    return materialize(equations.select(side.owner, features.alias("features")))
 
 
 def _summed_products(weight: str) -> Column:

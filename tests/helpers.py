@@ -109,6 +109,20 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(result: DataFrame) -> int:
+    """Compute ``result``, and add up the uncompressed size of its shuffles."""
+
+    def below(step) -> int:
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        own = step.metrics().apply("dataSize").value() if step.nodeName() == "Exchange" else 0
+        return own + sum(below(step.children().apply(index)) for index in range(step.children().size()))
+
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan()
+    return below(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+
+
 class Crash(Exception):
     """A failure injected by a test."""
 
