@@ -17,7 +17,9 @@ from offerloom.operators.graphs import with_node_ids
 from offerloom.operators.joins import TILE_ROWS, join_in_tiles, lookup
 from offerloom.operators.ordered import number_rows
 from offerloom.operators.ranking import top_k
-from offerloom.session import materialize
+from offerloom.session import materialize, shuffle_partitions
+
+PAIRS_PER_TASK = 2_000_000  # so many are counted in memory
 
 _ENDS = ("node", "audience", "other_node", "other_audience")
 _BITMAP_WORDS = 4
@@ -34,20 +36,22 @@ def audience_neighbours(
     touches = of_known_shoppers(events).where(is_event(*EVENT_WEIGHTS)).select("user_id", "deal_id")
     visits = materialize(with_deal(touches, listed(deals), "product_url").select("user_id", "product_url").distinct())
     heavy = materialize(visits.groupBy("user_id").count().where(F.col("count") > heavy_above))
-    audiences = visits.groupBy("product_url").agg(F.count("*").alias("audience"))
+    heavy_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("user_id"), F.lit(64)))
+    marked = lookup(visits, heavy.select("user_id", heavy_bit.alias("heavy_bit")), ["user_id"], "left")
+    audiences = marked.groupBy("product_url").agg(
+        F.count("*").alias("audience"), F.zeroifnull(F.bit_or("heavy_bit")).alias("heavy_bits")
+    )
     listings = with_node_ids(audiences.where(F.col("audience") >= min_shared), "product_url", "node")
 
-    visits = lookup(visits, listings, ["product_url"]).select("user_id", "node", "audience")
-    covisited = _covisited(materialize(lookup(visits, heavy, ["user_id"], "left_anti")))
+    visits = lookup(visits, listings, ["product_url"]).select("user_id", "node", "audience", "heavy_bits")
+    covisited = _covisited(materialize(lookup(visits, heavy, ["user_id"], "left_anti")), min_shared)
     if heavy.isEmpty():
-        best = _best(covisited, k, min_shared)
+        best = _best(_both_ways(covisited), k, min_shared)
     else:
         heavy_sets = _heavy_sets(visits, heavy)
         best = _best(_with_heavy_users(materialize(covisited), heavy_sets, k, min_shared), k, min_shared)
         further = _sharing_heavy_users(heavy_sets, _floors(best, k), k, min_shared)
-        found = best.unionByName(_best(further, k, min_shared))
-        # A pair found both ways has its full count, the greater one, from the co-visits.
-        best = _best(found.groupBy(*_ENDS).agg(F.max("shared_users").alias("shared_users")), k, min_shared)
+        best = _best(_fullest_counts(best, _best(further, k, min_shared)), k, min_shared)
 
     urls = listings.select("node", "product_url")
     named = lookup(best.join(urls, "node"), urls.toDF("other_node", "other_url"), ["other_node"])
@@ -68,11 +72,35 @@ def _similarity(shared: Column) -> Column:
     return shared / (F.col("audience") + F.col("other_audience") - shared)
 
 
-def _covisited(visits: DataFrame) -> DataFrame:
-    """Pairs with their ordinary ``shared_users``. Each is counted once and then given both directions."""
-    pairs = join_in_tiles(visits, visits.toDF("user_id", *_ENDS[2:]), ["user_id"])
-    counted = pairs.where(F.col("node") < F.col("other_node")).groupBy(*_ENDS).agg(F.count("*").alias("shared_users"))
-    return counted.select(F.stack(F.lit(2), *_ENDS, *_ENDS[2:], *_ENDS[:2]).alias(*_ENDS), "shared_users")
+def _fullest_counts(pairs: DataFrame, others: DataFrame) -> DataFrame:
+    """The pairs of both tables. Where a pair is in both, the greater count is the full one."""
+    found = pairs.select(*_ENDS, "shared_users").unionByName(others.select(*_ENDS, "shared_users"))
+    return found.groupBy(*_ENDS).agg(F.max("shared_users").alias("shared_users"))
+
+
+def _covisited(visits: DataFrame, min_shared: int) -> DataFrame:
+    """Each pair once with its ordinary ``shared_users``, if they are enough or it ``may_share_heavy`` users too.
+
+    Every heavy user sets one of a listing's ``heavy_bits``, so listings without a common bit share none.
+    """
+    per_user = visits.groupBy("user_id").count()
+    pair_count = per_user.agg(F.zeroifnull(F.sum(F.col("count") * (F.col("count") - 1)))).first()[0] // 2
+    tasks = max(pair_count // PAIRS_PER_TASK + 1, shuffle_partitions(visits.sparkSession))
+    may_share_heavy = F.col("heavy_bits").bitwiseAND(F.col("other_heavy_bits")) != 0
+    return (
+        join_in_tiles(visits, visits.toDF("user_id", *_ENDS[2:], "other_heavy_bits"), ["user_id"])
+        .where(F.col("node") < F.col("other_node"))
+        .select(*_ENDS, may_share_heavy.alias("may_share_heavy"))
+        # Few pairs repeat within a task, so counting them before the shuffle would only spill them.
+        .repartition(tasks, "node", "other_node")
+        .groupBy(*_ENDS, "may_share_heavy")
+        .agg(F.count("*").alias("shared_users"))
+        .where((F.col("shared_users") >= min_shared) | F.col("may_share_heavy"))
+    )
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.stack(F.lit(2), *_ENDS, *_ENDS[2:], *_ENDS[:2]).alias(*_ENDS), "shared_users")
 
 
 def _heavy_sets(visits: DataFrame, heavy: DataFrame) -> DataFrame:
@@ -87,14 +115,16 @@ def _heavy_sets(visits: DataFrame, heavy: DataFrame) -> DataFrame:
 
 
 def _with_heavy_users(covisited: DataFrame, heavy_sets: DataFrame, k: int, min_shared: int) -> DataFrame:
-    """The co-visited pairs whose audiences are alike enough in size to reach the floor, with all ``shared_users``."""
-    hopeful = lookup(covisited, _floors(_best(covisited, k, min_shared), k), ["node"], "left")
+    """The best co-visited pairs, and those that heavy users could lift to the floor, with all ``shared_users``."""
+    best = _best(_both_ways(covisited), k, min_shared)
+    hopeful = lookup(_both_ways(covisited.where("may_share_heavy")), _floors(best, k), ["node"], "left")
     hopeful = hopeful.where(_similarity(F.least("audience", "other_audience")) >= F.zeroifnull("floor"))
     sets = heavy_sets.select("node", "users")
     other_sets = sets.toDF("other_node", "other_users")
     both = lookup(lookup(hopeful, sets, ["node"], "left"), other_sets, ["other_node"], "left")
     heavy_shared = F.zeroifnull(F.array_size(F.array_intersect("users", "other_users")))
-    return both.withColumn("shared_users", F.col("shared_users") + heavy_shared)
+    lifted = both.withColumn("shared_users", F.col("shared_users") + heavy_shared)
+    return _fullest_counts(best, _best(lifted, k, min_shared))
 
 
 def _sharing_heavy_users(heavy_sets: DataFrame, floors: DataFrame, k: int, min_shared: int) -> DataFrame:

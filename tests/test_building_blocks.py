@@ -148,6 +148,26 @@ def test_neighbours_are_exact_however_many_users_count_as_heavy(spark, sample, h
     assert_same_rows(found, sample.sql(AUDIENCE_NEIGHBOURS))
 
 
+def test_a_heavy_user_does_not_make_all_chance_pairs_go_to_disk(spark, monkeypatch):
+    sizes = []
+
+    def measured(rows):
+        written = materialize(rows)
+        sizes.append(written.count())
+        return written
+
+    monkeypatch.setattr(neighbours, "materialize", measured)
+    # On a grid of listings, each user sees one row or one column, and the heavy one a row and a listing more.
+    seen = [(user, str(n)) for n in range(144) for user in (f"row{n // 12}", f"column{n % 12}")]
+    seen += [("heavy", str(n)) for n in range(13)]
+    events = frame(spark, seen, "user_id string, deal_id string").withColumn("event_type", F.lit("view"))
+    deals = spark.range(144).selectExpr("string(id) AS id", "string(id) AS product_url")
+    found = neighbours.audience_neighbours(events, deals, k=12, heavy_above=12)
+    expected = {(a, b) for a in range(12) for b in range(12) if a != b} | {(0, 12), (12, 0)}
+    assert {(int(row.product_url), int(row.other_url)) for row in found.collect()} == expected
+    assert max(sizes) <= len(seen)
+
+
 @pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
 def test_a_few_rows_do_not_make_a_large_table_shuffle(spark, how):
     table = materialize(spark.range(100_000).selectExpr("id", "string(id) AS name"))
