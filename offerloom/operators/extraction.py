@@ -23,7 +23,7 @@ from offerloom.operators import markup
 from offerloom.operators.ordered import in_order, running_total
 from offerloom.operators.profiles import CASCADE, checked_profiles
 from offerloom.schemas import NOT_AVAILABLE, TITLE_LIMIT
-from offerloom.session import spread
+from offerloom.session import limit_arrow_batches, spread
 
 # The helper travels with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
@@ -52,8 +52,10 @@ def find_cards(pages: DataFrame, profiles: DataFrame, *, read_fields: bool = Tru
 
     The status is ``no_profile``, ``failed`` (no page, an error page, or one that could not be
     scanned, with the cause in ``error``), ``no_cards`` or ``ok``. Without ``read_fields`` the
-    cards are only counted, which is faster.
+    cards are only counted, which is faster. Pages are large rows, so this applies
+    :func:`~offerloom.session.limit_arrow_batches` to their session.
     """
+    limit_arrow_batches(pages.sparkSession)
     selectors = {
         row.retailer: (row.card_selectors, [row[f"{field}_selectors"] if read_fields else [] for field in _CARD_FIELDS])
         for row in checked_profiles(profiles)

@@ -1,6 +1,7 @@
 """What a task holds while it scans pages does not depend on how many pages it is handed."""
 
 import tracemalloc
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import pytest
@@ -9,9 +10,11 @@ from offerloom.operators import extraction, markup
 from offerloom.plans import scraping
 from offerloom.sources.inputs import read_table, stream_table
 from offerloom.streaming.pages import PageExtraction
-from tests.helpers import copy_tables, rows_of, write_rows
+from tests.awkward import profile
+from tests.helpers import copy_tables, rows_of, settings, write_rows
 
 CARD = '<div class="card"><h3>Air Fryer</h3><b class="price">9</b></div>'
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def peak_bytes(work) -> int:
@@ -88,3 +91,51 @@ def test_jobs_scan_long_pages_a_few_at_a_time(spark, long_pages, job):
 def test_the_stream_scans_long_pages_a_few_at_a_time(spark, long_pages, tmp_path):
     job = PageExtraction(spark, f"{tmp_path}/output", read_table(spark, long_pages, "retailer_profiles"))
     assert rows_of(job.run(stream_table(spark, long_pages, "listing_pages")).offers.read())
+
+
+def write_shop(folder, page_sizes: list[int]) -> str:
+    """Tables of one shop whose pages have these sizes and end in their only card."""
+    time = datetime(2026, 3, 2, tzinfo=UTC)
+    page = {"run_id": 1, "retailer": "Shop", "fetched_at": time}
+    pages = [page | {"page_id": number, "html": CARD.rjust(size)} for number, size in enumerate(page_sizes)]
+    write_rows(folder, "listing_pages", pages)
+    write_rows(folder, "retailer_profiles", [profile("Shop", 1)])
+    write_rows(folder, "scrape_runs", [{"run_id": 1, "started_at": time}])
+    return str(folder)
+
+
+@pytest.fixture
+def backlog(spark, tmp_path, monkeypatch) -> tuple[str, int]:
+    """Tables with 12 MB of pages for each task, and the number of pages. The scan fails if handed over 6 MB at once."""
+    page_scanner = extraction._page_scanner
+
+    def watched_scanner(selectors):
+        scan = page_scanner(selectors)
+
+        def checked(batch):
+            if batch.nbytes > 6_000_000:
+                raise MemoryError(f"handed {batch.nbytes} bytes at once")
+            return batch
+
+        return lambda batches: scan(map(checked, batches))
+
+    monkeypatch.setattr(extraction, "_page_scanner", watched_scanner)
+    spark.conf.unset(BATCH_BYTES)
+    pages = 12 * spark.sparkContext.defaultParallelism
+    return write_shop(tmp_path / "tables", [1_000_000] * pages), pages
+
+
+def test_a_page_larger_than_a_batch_is_read_whole(spark, tmp_path):
+    offers = rows_of(scraping.extract_cascade(spark, write_shop(tmp_path, [100, 10_000_000, 100])))
+    assert sorted((offer["page_id"], offer["item"]) for offer in offers) == [(n, "Air Fryer") for n in range(3)]
+
+
+def test_a_batch_size_that_the_session_chose_is_kept(spark, tmp_path):
+    with settings(spark, {BATCH_BYTES: "1000"}):
+        assert len(rows_of(scraping.extract_cascade(spark, write_shop(tmp_path, [100])))) == 1
+        assert spark.conf.get(BATCH_BYTES) == "1000"
+
+
+def test_the_store_is_filled_from_small_batches(spark, backlog):
+    tables, pages = backlog
+    assert [deal["item"] for deal in rows_of(scraping.pages_to_store(spark, tables))] == ["Air Fryer"] * pages
