@@ -92,7 +92,7 @@ def _page_scanner(selectors: dict[str, tuple]) -> Callable[[Iterator[pa.RecordBa
             return (None, None, repr(error))
 
     def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finders = {retailer: markup.CardFinder(*lists) for retailer, lists in selectors.items()}
+        finders = markup.card_finders(selectors)
         for batch in batches:
             kept, scans, scanned_bytes = batch.drop_columns("html"), [], 0
             for end, (retailer, page) in enumerate(zip(batch["retailer"], batch["html"]), 1):

@@ -139,3 +139,26 @@ def test_a_batch_size_that_the_session_chose_is_kept(spark, tmp_path):
 def test_the_store_is_filled_from_small_batches(spark, backlog):
     tables, pages = backlog
     assert [deal["item"] for deal in rows_of(scraping.pages_to_store(spark, tables))] == ["Air Fryer"] * pages
+
+
+def test_more_retailers_take_no_more_memory():
+    def scan(count: int) -> None:
+        shops = [f"Shop {number}" for number in range(count)]
+        batch = pa.record_batch({"retailer": shops, "html": [page] * count})
+        scanner = extraction._page_scanner(dict.fromkeys(shops, ([".card"], [["h3"]] * 4)))
+        assert [len(each["cards"]) for piece in scanner(iter([batch])) for each in piece["scan"]] == [1] * count
+
+    page = ("".join(f'<a href="/item/{number}"></a>' for number in range(10_000)) + CARD).encode()
+    assert peak_bytes(lambda: scan(12)) < 2 * peak_bytes(lambda: scan(2))
+
+
+def test_retailers_read_the_same_tag_each_by_their_own_selectors():
+    finders = markup.card_finders({"Titles": ([".card"], [["h3"]]), "Prices": ([".card"], [[".price"]])})
+    assert finders["Titles"].cards(CARD) == (1, [([(1, ["Air Fryer"], None)],)])
+    assert finders["Prices"].cards(CARD) == (1, [([(1, ["9"], None)],)])
+
+
+def test_selector_usage_is_counted_from_small_batches(spark, backlog):
+    tables, pages = backlog
+    usage = rows_of(scraping.cascade_selector_usage(spark, tables))
+    assert {row["field"]: row["won_cards"] for row in usage if row["won_cards"]} == {"title": pages, "price": pages}
