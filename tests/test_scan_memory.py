@@ -162,3 +162,9 @@ def test_selector_usage_is_counted_from_small_batches(spark, backlog):
     tables, pages = backlog
     usage = rows_of(scraping.cascade_selector_usage(spark, tables))
     assert {row["field"]: row["won_cards"] for row in usage if row["won_cards"]} == {"title": pages, "price": pages}
+
+
+def test_a_run_is_numbered_across_small_batches(spark, backlog):
+    tables, pages = backlog
+    offers = rows_of(scraping.extract_retailers(spark, tables))
+    assert sorted((offer["page_id"], offer["offer_no"]) for offer in offers) == [(n, n + 1) for n in range(pages)]
