@@ -168,3 +168,9 @@ def test_a_run_is_numbered_across_small_batches(spark, backlog):
     tables, pages = backlog
     offers = rows_of(scraping.extract_retailers(spark, tables))
     assert sorted((offer["page_id"], offer["offer_no"]) for offer in offers) == [(n, n + 1) for n in range(pages)]
+
+
+def test_a_run_is_tallied_from_small_batches(spark, backlog):
+    tables, pages = backlog
+    tallies = rows_of(scraping.run_counts(spark, tables))
+    assert {row["retailer"]: row["valid_offers"] for row in tallies} == {"Shop": pages, None: pages}
