@@ -174,3 +174,8 @@ def test_a_run_is_tallied_from_small_batches(spark, backlog):
     tables, pages = backlog
     tallies = rows_of(scraping.run_counts(spark, tables))
     assert {row["retailer"]: row["valid_offers"] for row in tallies} == {"Shop": pages, None: pages}
+
+
+def test_drift_is_judged_from_small_batches(spark, backlog):
+    tables, pages = backlog
+    assert [day["primary_pages"] for day in rows_of(scraping.selector_drift(spark, tables))] == [pages]
