@@ -179,3 +179,8 @@ def test_a_run_is_tallied_from_small_batches(spark, backlog):
 def test_drift_is_judged_from_small_batches(spark, backlog):
     tables, pages = backlog
     assert [day["primary_pages"] for day in rows_of(scraping.selector_drift(spark, tables))] == [pages]
+
+
+def test_cascades_are_read_from_small_batches(spark, backlog):
+    tables, pages = backlog
+    assert sorted(offer["page_id"] for offer in rows_of(scraping.extract_cascade(spark, tables))) == list(range(pages))
