@@ -184,3 +184,9 @@ def test_drift_is_judged_from_small_batches(spark, backlog):
 def test_cascades_are_read_from_small_batches(spark, backlog):
     tables, pages = backlog
     assert sorted(offer["page_id"] for offer in rows_of(scraping.extract_cascade(spark, tables))) == list(range(pages))
+
+
+def test_a_scrape_is_published_from_small_batches(spark, backlog):
+    tables, pages = backlog
+    messages = rows_of(scraping.scrape_run_ingest(spark, tables))
+    assert sorted(message["page_id"] for message in messages) == list(range(pages))
