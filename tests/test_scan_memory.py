@@ -190,3 +190,8 @@ def test_a_scrape_is_published_from_small_batches(spark, backlog):
     tables, pages = backlog
     messages = rows_of(scraping.scrape_run_ingest(spark, tables))
     assert sorted(message["page_id"] for message in messages) == list(range(pages))
+
+
+def test_faulty_cards_are_found_in_small_batches(spark, backlog):
+    tables, pages = backlog
+    assert [card["reason"] for card in rows_of(scraping.card_rejects(spark, tables))] == ["no_link"] * pages
