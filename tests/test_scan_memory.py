@@ -195,3 +195,10 @@ def test_a_scrape_is_published_from_small_batches(spark, backlog):
 def test_faulty_cards_are_found_in_small_batches(spark, backlog):
     tables, pages = backlog
     assert [card["reason"] for card in rows_of(scraping.card_rejects(spark, tables))] == ["no_link"] * pages
+
+
+def test_the_stream_takes_a_backlog_in_small_batches(spark, backlog, tmp_path):
+    tables, pages = backlog
+    job = PageExtraction(spark, f"{tmp_path}/output", read_table(spark, tables, "retailer_profiles"))
+    offers = rows_of(job.run(stream_table(spark, tables, "listing_pages")).offers.read())
+    assert sorted(offer["page_id"] for offer in offers) == list(range(pages))
