@@ -232,11 +232,14 @@ def newest_per_pair(recommendations: DataFrame) -> DataFrame:
     return latest(recommendations.dropna(subset=pair), pair, ["recommendation_timestamp", "recommendation_id"])
 
 
-def with_deal_details(recommendations: DataFrame, deals: DataFrame) -> DataFrame:
-    """Add what the stored ``deals`` say now about each recommended one, and whether it was found there."""
+def with_deal_details(recommendations: DataFrame, deals: DataFrame, *, origin: DataFrame | None = None) -> DataFrame:
+    """Add what the stored ``deals`` say now about each recommended one, and whether it was found there.
+
+    ``origin`` is the table that the recommendations were picked from, as in :func:`lookup`.
+    """
     details = ["item", "retailer", "price", "discount", "url"]
     stored = deals.select("deal_id", F.lit(True).alias("deal_found"), *details)
-    found = lookup(recommendations, stored, ["deal_id"], "left")
+    found = lookup(recommendations, stored, ["deal_id"], "left", origin=origin)
     others = recommendations.drop("user_id", "deal_id").columns
     return found.fillna({"deal_found": False}).select("user_id", "deal_id", *others, "deal_found", *details)
 

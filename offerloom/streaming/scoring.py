@@ -37,7 +37,7 @@ def categorized(messages: DataFrame, categories: DataFrame) -> DataFrame:
     The rows are written out, so that the joins that follow can tell how few they are.
     """
     distinct = messages.select(*_SCORED_FIELDS, F.zeroifnull(stated_percent(F.col("discount"))).alias("pct")).distinct()
-    return materialize(lookup(distinct, categories, ["url"], "left"))
+    return materialize(lookup(distinct, categories, ["url"], "left", origin=messages))
 
 
 def interest_scores(messages: DataFrame, affinity: DataFrame, min_score: float) -> DataFrame:
@@ -82,8 +82,9 @@ class DealConsumer(DealIngest):
 
     def served(self) -> DataFrame:
         """From the store, each user's newest recommendation of each deal, with what the deal is now."""
-        newest = recommend.newest_per_pair(self.store.recommendations.read())
-        return recommend.with_deal_details(newest, self.store.read_deals())
+        stored = self.store.recommendations
+        newest = recommend.newest_per_pair(stored.read())
+        return recommend.with_deal_details(newest, self.store.read_deals(), origin=stored.log.read())
 
     def _write_both(self, messages: DataFrame, label: str) -> None:
         self._persevere(self.writer.upsert_deals, messages, label)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from offerloom import session
 from offerloom.schemas import TABLES
 from offerloom.sources.tables import Table
 
@@ -123,6 +124,20 @@ def shuffled_bytes(result: DataFrame) -> int:
     return below(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
 
 
+@contextmanager
+def intermediate_tables():
+    """The rows of each table that ``materialize`` writes within the block."""
+    write, tables = session.written_to, []
+
+    def write_and_keep(rows, folder):
+        written = write(rows, folder)
+        tables.append(rows_of(written))
+        return written
+
+    with mock.patch.object(session, "written_to", write_and_keep):
+        yield tables
+
+
 class Crash(Exception):
     """A failure injected by a test."""
 

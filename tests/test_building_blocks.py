@@ -17,7 +17,7 @@ from offerloom.plans.common import snapshot_of
 from offerloom.plans.shoppers_sql import AUDIENCE_NEIGHBOURS
 from offerloom.session import materialize
 from offerloom.sources.inputs import read_table
-from tests.helpers import assert_same_rows, frame, physical_plan, rows_of, settings
+from tests.helpers import assert_same_rows, frame, intermediate_tables, physical_plan, rows_of, settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -110,6 +110,20 @@ def test_sampling_for_hot_keys_does_not_repeat_an_aggregation(spark, skewed):
     assert "Aggregate" not in physical_plan(lookup(skewed.distinct(), table, ["key"]))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_that_knows_the_origin_of_its_rows_writes_neither_side_out(spark, skewed, how):
+    table = frame(spark, [("hot", 1), ("hot", 1), ("a", 2), (None, 3)], "key string, detail int").distinct()
+    rows = skewed.distinct()
+    with intermediate_tables() as written:
+        assert_same_rows(lookup(rows, table, ["key"], how, origin=skewed), rows_of(rows.join(table, "key", how)))
+    assert not written
+
+
+def test_a_hot_key_that_is_found_in_the_origin_is_spread_over_the_tasks(spark, skewed):
+    table = frame(spark, [("hot", 1)], "key string, detail int").distinct()
+    assert largest_share(lookup(skewed.distinct(), table, ["key"], "left", origin=skewed)) < 0.45
+
+
 def test_a_tiled_join_gives_each_match_once_and_spreads_them(skewed):
     other = skewed.limit(50).select("key", F.col("turn").alias("other_turn"))
     tiled = join_in_tiles(skewed, other, ["key"])

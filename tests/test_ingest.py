@@ -26,7 +26,7 @@ from offerloom.streaming.ingest import QUARANTINE, ArrivalCounts, AuditedIngest,
 from offerloom.streaming.listings import PriceDropAlerts
 from offerloom.streaming.scoring import DealConsumer
 from tests.awkward import CUT
-from tests.helpers import Crash, assert_same_rows, frame, rows_of, run_through_crashes, write_rows
+from tests.helpers import Crash, assert_same_rows, frame, intermediate_tables, rows_of, run_through_crashes, write_rows
 
 
 def record(offset: int, payload: dict | bytes) -> dict:
@@ -200,6 +200,38 @@ def test_a_consumer_writes_deals_first_and_retries_through_its_writer(spark, sto
     assert written == [("msg:0:7", "ann", "a", 0.3)] and "the store is down" in caplog.text
 
 
+def test_a_consumer_copies_its_messages_once_and_its_store_never(spark, as_if_large, store, tmp_path):
+    # Made up for the test: a deal that comes twice and is corrected, and deals without a link or a user.
+    offer = {"deal_id": "a", "user_id": "ann", "url": "/a", "price": 9}
+    payloads = [
+        offer,
+        {**offer, "url": "", "price": 8},
+        {"deal_id": "b", "user_id": "bob", "discount": "60%"},
+        {"deal_id": "c", "discount": "90%"},
+    ]
+    write_rows(tmp_path, "deal_topic", [record(0, offer), *(record(*numbered) for numbered in enumerate(payloads))])
+    earlier = [("r1", "ann", "a"), ("r2", "ann", "gone"), ("r3", "ann", None), ("r4", None, "a")]
+    store.recommendations.seed(frame(spark, [(*row, 0.1, None) for row in earlier], TABLES["recommended_deals"]))
+    categories = frame(spark, [("/a", "fans")], "url string, category string")
+    affinity = frame(spark, [("ann", "fans", 1, 1)], "user_id string, category string, weight bigint, total bigint")
+
+    job = DealConsumer(spark, store, f"{tmp_path}/checkpoint", categories, affinity)
+    with intermediate_tables() as written:
+        served = job.run(FolderTopic(spark, f"{tmp_path}/deal_topic.parquet").read_stream()).served()
+    assert sorted(served.select("user_id", "deal_id", "recommendation_id", "deal_found", "price").collect()) == [
+        ("ann", "a", "msg:0:0", True, 8),
+        ("ann", "gone", "r2", False, None),
+        ("bob", "b", "msg:0:2", True, None),
+    ]
+    assert [len(table) for table in written] == [len(payloads)]
+
+
+def test_a_consumer_serves_nothing_from_an_empty_store(spark, as_if_large, store, tmp_path):
+    categories = frame(spark, [], "url string, category string")
+    affinity = frame(spark, [], "user_id string, category string, weight bigint, total bigint")
+    assert DealConsumer(spark, store, f"{tmp_path}/checkpoint", categories, affinity).served().isEmpty()
+
+
 def test_a_rejected_message_is_kept_once_and_replaces_no_clean_deal(spark, topic, tmp_path):
     for _ in range(2):
         write_rows(tmp_path, "deal_topic", [record(5, {"deal_id": "b", "price": 0})])
