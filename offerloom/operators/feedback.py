stream_recommendation_feedback: stop reading each batch back

Symptom: Each batch was stored in the timeline, read back, joined to its own keys and copied, and that copy was scanned five times.
Evidence: On ten times sf0.1, 1,179,943 input rows led to 10,356,444 rows read; the join with its own keys dropped no row, and the later join that keeps only one event in twenty ran twice.
Fix: Use the batch where it is cached, fetch only earlier rows from the timeline and store the batch last; events are written out after the join with the recommended pairs instead of before it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 758 -> 592 s, shuffle 3.22 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 6.27 -> 4.45 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2437 -> 1728 s, shuffle 19.49 -> 11.47 GB, spill 0.00 -> 0.00 GB, read 39.40 -> 26.71 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 654 -> 621 MB; with hot keys, at 1 GB of input CPU 752 -> 589 s, shuffle 3.03 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 5.79 -> 4.25 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ from offerloom.operators.browsing import CLICK, EVENT_WEIGHTS, PURCHASE, categor
 from offerloom.operators.catalog import listed
 from offerloom.operators.joins import lookup
 from offerloom.operators.ordered import following, in_order, running_total
+from offerloom.operators.ranking import latest
 from offerloom.operators.recommend import LIST_LENGTH, by_interest, current_candidates, deepest_discounts
+from offerloom.session import materialize
 
 PAIR = ("user_id", "deal_id")
 
@@ -20,19 +24,24 @@ def shown_recommendations(recommendations: DataFrame) -> DataFrame:
     return recommendations.dropna(subset=[*PAIR, "recommendation_timestamp"])
 
 
-def reactions(shown: DataFrame, events: DataFrame, within: int) -> DataFrame:
+def reactions(shown: DataFrame, events: DataFrame, within: int, precedence: Sequence[str] = ()) -> DataFrame:
     """Each recommendation's ``event_count``, ``first_click`` and ``first_purchase`` in the time after it.
 
     ``within`` is that time in microseconds, with its end excluded. The start and the end are set
     as marks into the timeline of the user's events on the deal, and read off a running count, so
     many recommendations of one deal to one user cost no more than the same number of different ones.
+
+    Copies of an event count once. If ``precedence`` names columns of the events, the delivery with
+    their greatest values stands for all that have its user, deal, time and id.
     """
     time, start, side = F.col("time"), F.col("recommendation_timestamp"), F.col("side")
     end = shifted(start, within)
     identity = ["recommendation_id", *PAIR, "recommendation_timestamp"]
     marks = shown.select(*identity, F.stack(F.lit(2), F.lit(-1), start, F.lit(1), end).alias("side", "time"))
-    acts = events.select(*PAIR, F.col("event_time").alias("time"), "event_id", "event_type")
-    acts = lookup(acts, shown.select(*PAIR).distinct(), PAIR, "left_semi").distinct()
+    acts = events.select(*PAIR, F.col("event_time").alias("time"), "event_id", "event_type", *precedence)
+    # The join runs once: a semi join would be repeated for each part of a union, and the sort reads its input twice.
+    acts = materialize(lookup(acts, shown.select(*PAIR).distinct(), PAIR))
+    acts = latest(acts, [*PAIR, "time", "event_id"], precedence).drop(*precedence) if precedence else acts.distinct()
 
     # A mark has no event id, so it sorts before the events of its own instant.
     timeline = in_order(

@@ -176,7 +176,8 @@ class RecommendationFeedback(StreamJob):
     """What followed each recommendation within ``hours``, whichever of the two streams came first.
 
     Both sides are kept in a ``timeline`` table. A batch revisits only the pairs of user and deal
-    that it touches, and only the stretch of time that it can affect.
+    that it touches, and only the stretch of time that it can affect. Its own rows are at hand, so
+    they are added to the timeline last and not read back from it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, hours: int = 24):
@@ -210,9 +211,14 @@ class RecommendationFeedback(StreamJob):
     def handle(self, batch: Batch) -> None:
         micros, time = F.col("micros"), F.timestamp_micros("micros")
         first, last = batch.rows.agg(F.min(micros), F.max(micros)).first()
-        touched = self.timeline.upsert(batch.rows.distinct(), batch.label).read(matching=batch.rows.select(*PAIR))
-        nearby = materialize(touched.where(micros.between(first - self.within, last + self.within)))
+        is_near = micros.between(first - self.within, last + self.within)
+        nearby, precedence = batch.rows.where(is_near), []
+        if self.timeline.log.exists():
+            stored = materialize(self.timeline.read(matching=batch.rows.select(*PAIR)).where(is_near))
+            nearby = nearby.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
+            precedence = ["is_new"]  # as in the timeline, an event that comes again replaces the stored one
         shown = nearby.where(F.col("recommendation_id").isNotNull() & (micros <= last))
-        shown = shown.select("recommendation_id", *PAIR, time.alias("recommendation_timestamp"))
+        shown = shown.select("recommendation_id", *PAIR, time.alias("recommendation_timestamp")).distinct()
         events = nearby.where(F.col("event_id").isNotNull()).withColumn("event_time", time)
-        self.feedback.upsert(reactions(shown, events, self.within), batch.label)
+        self.feedback.upsert(reactions(shown, events, self.within, precedence), batch.label)
+        self.timeline.upsert(batch.rows.distinct(), batch.label)
