@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offerloom.functions.times import HOUR, elapsed, interval_start
+from offerloom.functions.times import DAY, HOUR, elapsed, interval_start, shifted
 from offerloom.operators.browsing import CLICK, EVENT_WEIGHTS, PURCHASE, SESSION_GAP, event_weight, is_event, with_deal
 from offerloom.operators.catalog import listed
 from offerloom.operators.feedback import PAIR, reactions, shown_recommendations
 from offerloom.operators.ranking import top_k
-from offerloom.session import cached, materialize
+from offerloom.session import cached, materialize, shuffle_partitions
 from offerloom.sources.tables import KeyedTable
 from offerloom.streaming.job import Batch, StreamJob, first_deliveries
 
@@ -132,6 +132,9 @@ class BrowseSessions(StreamJob):
 class TrendingListings(StreamJob):
     """The ``k`` most browsed listings of each category, over a day that slides by six hours."""
 
+    _SLIDE = 6 * HOUR
+    _EVENTS_PER_TASK = 25_000
+
     def __init__(self, spark: SparkSession, folder: str, deals: DataFrame, k: int = 5):
         super().__init__(spark, f"{folder}/checkpoint")
         self.deals = listed(deals).where(F.col("category").isNotNull())
@@ -157,10 +160,7 @@ class TrendingListings(StreamJob):
 
     def handle(self, batch: Batch) -> None:
         listing, ranking = self.weights.key, ["window_start", "category"]
-        gains = with_deal(batch.rows, self.deals, "category", "product_url").withColumn(
-            "window_start", F.window("event_time", "24 hours", "6 hours")["start"]
-        )
-        gains = materialize(gains.groupBy(*listing).agg(F.sum("weight").alias("weight")))
+        gains = self._gains(batch)
         stored = self.weights.read(matching=gains)
         totals = stored.unionByName(gains).groupBy(*listing).agg(F.sum("weight").alias("weight"))
         with cached(totals) as risen:
@@ -171,6 +171,18 @@ class TrendingListings(StreamJob):
             self.rankings.upsert(top_k(contenders, ranking, [F.desc("weight"), "product_url"], self.k), batch.label)
             self.weights.upsert(risen, batch.label)
 
+    def _gains(self, batch: Batch) -> DataFrame:
+        """The weight that each listing gains in six hours, repeated for each window that holds those hours."""
+        listing, start = ["category", "product_url"], F.col("slide_start")
+        events = with_deal(batch.rows.dropna(subset=["event_time"]), self.deals, *listing)
+        slides = events.groupBy(*listing, interval_start(F.col("event_time"), self._SLIDE).alias("slide_start"))
+        sums = materialize(slides.agg(F.sum("weight").alias("weight")))
+        # Even the busiest listing has only four sums a day, so one task can add up all its windows.
+        # The count is set here, or the sums would be merged into few tasks before they multiply.
+        tasks = min(batch.size // self._EVENTS_PER_TASK + 1, shuffle_partitions(self.spark))
+        windows = F.array(*(shifted(start, -back) for back in range(0, DAY, self._SLIDE)))
+        return sums.repartition(tasks, *listing).select(F.explode(windows).alias("window_start"), *listing, "weight")
+
 
 class RecommendationFeedback(StreamJob):
     """What followed each recommendation within ``hours``, whichever of the two streams came first.

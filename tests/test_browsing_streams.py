@@ -65,3 +65,46 @@ def test_feedback_on_null_empty_and_repeated_rows(any_size, feedback_after):
         ("r2", 1, at(1), None),
         ("r3", 2, at(24), at(3)),
     ]
+
+
+@pytest.fixture
+def trends_after(spark, tmp_path):
+    deals = [("a", "fans", "/a"), ("b", "fans", "/b"), ("c", None, "/c"), ("d", "fans", ""), ("e", "fans", None)]
+    write_rows(tmp_path, "snapshot_deals", [dict(zip(("id", "category", "product_url"), deal)) for deal in deals])
+
+    def deliver(events: list[dict]) -> dict[float, list[tuple]]:
+        """The ranking of each window, by the hour at which it starts."""
+        write_rows(tmp_path, "deal_events", events)
+        rankings = streams.stream_trending_listings(spark, str(tmp_path), f"{tmp_path}/output")
+        by_hour = {}
+        for row in rows_of(rankings.orderBy("rank_no")):
+            hour = (row["window_start"] - CUT) / timedelta(hours=1)
+            by_hour.setdefault(hour, []).append((row["product_url"], row["weight"]))
+        return by_hour
+
+    return deliver
+
+
+def test_trends_are_summed_before_they_are_repeated_for_each_window(trends_after):
+    with intermediate_tables() as written:
+        rankings = trends_after([event(1, "view", 0), event(2, "click", 5.9)])
+    assert rankings == dict.fromkeys((-18, -12, -6, 0), [("/a", 3)])
+    assert [len(table) for table in written] == [1]
+
+
+def test_trends_on_null_empty_repeated_and_late_rows(any_size, trends_after):
+    assert trends_after([]) == {}
+
+    unlisted = [event(10 + number, "view", 0, deal=deal) for number, deal in enumerate(("c", "d", "e", "x", None))]
+    assert trends_after([*unlisted, event(8, None, 0), event(9, "view", None)]) == {}
+
+    before_1970 = -24 * 25_000
+    trends_after([event(1, "click", 0, user=None)] * 2 + [event(2, "view", 6), event(3, "view", before_1970 + 1)])
+    assert trends_after([event(2, "view", 6), event(4, "purchase", -7, deal="b"), event(5, "view", 7)]) == {
+        **{before_1970 - back: [("/a", 1)] for back in (0, 6, 12, 18)},
+        **dict.fromkeys((-30, -24), [("/b", 5)]),
+        -18: [("/b", 5), ("/a", 2)],
+        -12: [("/b", 5), ("/a", 4)],
+        **dict.fromkeys((-6, 0), [("/a", 4)]),
+        6: [("/a", 2)],
+    }
